@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from oreflow.functions.sql import literal
+from oreflow.functions.sql import ddl, literal
 from oreflow.runs import Clock
 from oreflow.storage.files import new_token
 from oreflow.storage.snapshots import Lake
@@ -41,7 +41,7 @@ class RunLog:
         self._group = TableGroup(lake.spark, lake.files, f"{_TABLE}/_commits")
 
     def read(self) -> DataFrame:
-        return self._group.read(_TABLE, RUN_LOG_COLUMNS, self._group.loads())
+        return self._group.read(_TABLE, ddl(RUN_LOG_COLUMNS), self._group.loads())
 
     def append(self, entries: DataFrame, key: str) -> None:
         """Add entries, such as those of an earlier system, unless entries with that key were added before."""

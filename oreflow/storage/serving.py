@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from oreflow.functions.dates import utc_date, year_month
-from oreflow.functions.sql import literal
+from oreflow.functions.sql import ddl, literal
 from oreflow.operators.conform import conform
 from oreflow.operators.frames import aggregate, union_all, with_columns
 from oreflow.operators.gold import SUMMARIES
@@ -159,8 +159,8 @@ class Serving:
         return sorted(publications, key=lambda publication: publication.run)
 
     def _read(self, table: str, publications: Sequence[Publication]) -> DataFrame:
-        columns = {**LAYOUTS[table].columns, LAYOUTS[table].partition: "string"}
-        return self._group.read(f"{self._path}/{table}", columns, _loads_of(table, publications), partitioned=True)
+        schema = ddl({**LAYOUTS[table].columns, LAYOUTS[table].partition: "string"})
+        return self._group.read(f"{self._path}/{table}", schema, _loads_of(table, publications), partitioned=True)
 
     def _write(self, load: str, table: str, rows: DataFrame, runs: Sequence[Run]) -> int:
         layout, path = LAYOUTS[table], f"{self._path}/{table}"

@@ -14,9 +14,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from oreflow.functions.sql import ddl, quoted
-from oreflow.operators.frames import aggregate, empty_frame, observe
+from oreflow.functions.sql import quoted
+from oreflow.operators.frames import aggregate, observe
 from oreflow.storage.files import Files, new_token, path_segment
 
 # A keyed table is rewritten once this many loads have to be combined to read it.
@@ -71,15 +72,13 @@ class TableGroup:
         """Whether the folders of these loads are all there."""
         return {f"{table}/load={load}" for load in loads} <= set(self._files.find(f"{table}/load=*"))
 
-    def read(self, table: str, columns: Mapping[str, str], loads: Sequence[str], partitioned: bool = False) -> DataFrame:
-        """The rows of some loads. If ``partitioned``, ``columns`` may name ``load`` and the partitions below it."""
-        if not loads:
-            return empty_frame(self.spark, columns)
-        reader = self.spark.read.schema(ddl(columns))
+    def read(self, table: str, schema: StructType | str, loads: Sequence[str], partitioned: bool = False) -> DataFrame:
+        """The rows of some loads. If they are ``partitioned``, the schema includes their partition columns."""
+        reader = self.spark.read.schema(schema)
         folders = [self._files.read_uri(f"{table}/load={load}") for load in loads]
-        if not partitioned:
+        if not (partitioned and folders):
             return reader.parquet(*folders)
-        return reader.option("basePath", self._files.write_uri(table)).parquet(*folders).selectExpr(*map(quoted, columns))
+        return reader.option("basePath", self._files.write_uri(table)).parquet(*folders).drop("load")
 
 
 class AppendTable:
@@ -95,18 +94,23 @@ class AppendTable:
         """Add rows, unless a load with that key is already there. Returns the number of rows in that load."""
         if load := self._group.find(key):
             return self._group.details(load)["row_count"]
+        fields = {field.name: field for field in self._schema()}
+        for field in rows.schema.toNullable():
+            if fields.setdefault(field.name, field).dataType != field.dataType:
+                raise TypeError(f"The column {field.name} is stored as {fields[field.name].dataType.simpleString()}")
         load = self._group.begin(key)
         row_count = self._group.write(load, "rows", rows)
-        self._group.commit(load, {"row_count": row_count, "columns": self._columns() | dict(rows.dtypes)})
+        self._group.commit(load, {"row_count": row_count, "schema": StructType(list(fields.values())).jsonValue()})
         return row_count
 
     def read(self, key: str | None = None) -> DataFrame:
         """All rows, or those of the load with that key."""
         loads = self._group.loads() if key is None else list(filter(None, [self._group.find(key)]))
-        return self._group.read("rows", self._columns(), loads)
+        return self._group.read("rows", self._schema(), loads)
 
-    def _columns(self) -> dict[str, str]:
-        return self._group.latest_details().get("columns", {})
+    def _schema(self) -> StructType:
+        details = self._group.latest_details()
+        return StructType.fromJson(details["schema"]) if details else StructType()
 
 
 class KeyedTable:
@@ -147,10 +151,10 @@ class KeyedTable:
         loads = self._group.loads()
         if not loads:
             raise FileNotFoundError("The table has no committed load")
-        columns = self._group.details(loads[-1])["columns"] | {"_load": "string", "_deleted": "boolean"}
-        rows = self._group.read("rows", columns, loads[:1])
+        schema = StructType.fromJson(self._group.details(loads[-1])["schema"])
+        rows = self._group.read("rows", schema, loads[:1])
         if loads[1:]:
-            changes = self._group.read("rows", columns, loads[1:])
+            changes = self._group.read("rows", schema, loads[1:])
             same_key = F.expr(" AND ".join(f"stored.{key} <=> changed.{key}" for key in self._keys))
             unchanged = rows.alias("stored").join(changes.alias("changed"), same_key, "left_anti")
             newest = aggregate(changes, self._keys, "max_by(struct(*), _load) AS _newest").select("_newest.*")
@@ -159,5 +163,6 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, key: str, deleted: str, replace: bool, notes: Mapping[str, Any]) -> None:
         load = self._group.begin(key)
-        self._group.write(load, "rows", rows.selectExpr("*", f"'{load}' AS _load", f"({deleted}) IS TRUE AS _deleted"))
-        self._group.commit(load, {"columns": dict(rows.dtypes), "notes": notes}, replace)
+        versions = rows.selectExpr("*", f"'{load}' AS _load", f"({deleted}) IS TRUE AS _deleted")
+        self._group.write(load, "rows", versions)
+        self._group.commit(load, {"schema": versions.schema.jsonValue(), "notes": notes}, replace)

@@ -1,9 +1,10 @@
 """The four tables of the upload job. A run's rows appear in all of them at once, or in none."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from oreflow.functions.sql import ddl
 from oreflow.runs import EXTRACTED_AT, RUN_ID, SILVER_PROCESSED_AT, SOURCE_TABLE, Run
 from oreflow.session import in_parallel
 from oreflow.storage.run_log import RowCounts
@@ -73,10 +74,10 @@ class UploadStore:
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """A table's rows of all runs, or of one. A blank or unknown id gives no rows."""
         loads = self._group.loads() if run_id is None else list(filter(None, [self._group.find(run_id)]))
-        return self._group.read(*_TABLES[table], loads)
+        return self._read(table, loads)
 
     def read_latest(self, table: str) -> DataFrame:
-        return self._group.read(*_TABLES[table], self._group.loads()[-1:])
+        return self._read(table, self._group.loads()[-1:])
 
     def find_run(self, run_id: str) -> tuple[Run, RowCounts] | None:
         """A stored run, with the row counts for its log entry."""
@@ -94,3 +95,7 @@ class UploadStore:
 
         in_parallel(self._group.spark, write, _TABLES)
         self._group.commit(load, {**run.to_record(), "row_counts": row_counts})
+
+    def _read(self, table: str, loads: Sequence[str]) -> DataFrame:
+        path, columns = _TABLES[table]
+        return self._group.read(path, ddl(columns), loads)

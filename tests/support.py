@@ -1,18 +1,25 @@
 """Helpers for comparing results and building small inputs."""
 
 import datetime as dt
+import hashlib
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from oreflow.functions.sql import ddl
 from oreflow.queries.tables import TABLES, table_path
 from oreflow.runs import Run
+from oreflow.storage.files import Files
 
 
 def data_dir(scale: str) -> str:
@@ -37,7 +44,63 @@ def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def table_of(spark: SparkSession, name: str, records: Iterable[Mapping]) -> DataFrame:
+    """Rows shaped like one of the shop's tables. Columns that a record lacks are null."""
+    return frame(spark, ddl(TABLES[name]), ([record.get(column) for column in TABLES[name]] for record in records))
+
+
+def write_parquet(rows: DataFrame, path: Path | str) -> None:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.toArrow(), path)
+
+
+def object_table(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
+    """An inbox table with the given files, each a minute younger than the one before."""
+    records = (
+        {
+            "source_key": key,
+            "etag": f'"{hashlib.md5(content).hexdigest()}"',
+            "source_size": len(content),
+            "source_last_modified": utc("2025-01-01") + dt.timedelta(minutes=number),
+            "content": content,
+        }
+        for number, (key, content) in enumerate(files.items())
+    )
+    return table_of(spark, "upload_objects", records)
+
+
+def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
+    for key, content in files.items():
+        (folder / key).parent.mkdir(parents=True, exist_ok=True)
+        (folder / key).write_bytes(content)
+    return str(folder)
+
+
+def files_under(folder: Path | str) -> dict[Path, int]:
+    """Every file and its modification time."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """A made-up crash."""
+
+
+@contextmanager
+def stopping_at_commit(path_part: str, after: bool = False) -> Iterator[None]:
+    """Crash just before, or just ``after``, any commit whose path holds that text."""
+    create = Files.create_json
+
+    def create_or_stop(files: Files, path: str, record: object) -> None:
+        if after or path_part not in path:
+            create(files, path, record)
+        if path_part in path:
+            raise Stopped(path)
+
+    with mock.patch.object(Files, "create_json", create_or_stop):
+        yield
 
 
 def _tuples(table: pa.Table) -> list[tuple]:
