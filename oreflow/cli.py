@@ -129,7 +129,8 @@ def _parser() -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(required=True)
 
     def add(command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = subparsers.add_parser(command.__name__, help=command.__doc__, description=command.__doc__, parents=parents)
+        purpose = command.__doc__
+        added = subparsers.add_parser(command.__name__, help=purpose, description=purpose, parents=parents)
         added.add_argument("--lake", required=True, help="the lake's root folder or URI")
         added.set_defaults(command=command)
         return added

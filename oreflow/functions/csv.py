@@ -41,8 +41,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _LINE_END = r"\r?\n"
 
 
-def null_if_token(field: str) -> str:
-    return f"CASE WHEN {field} NOT IN ({literals(NULL_TOKENS)}) THEN {field} END"
+def is_null_token(field: str) -> str:
+    return f"({field} IN ({literals(NULL_TOKENS)}))"
 
 
 def without_byte_order_mark(text: str) -> str:

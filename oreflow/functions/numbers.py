@@ -5,6 +5,8 @@ from oreflow.functions.sql import matches
 # Spark's casts also take "1d", "0x1p3" and "NaN", so texts are held against these patterns first.
 INTEGER = r"[+-]?[0-9]++"
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_ZERO = r"[+-]?[0.]++(?:[eE].*)?"
+_AT_MOST_19_DIGITS = r"[+-]?[0.]*+(?:[0-9]\.?){1,19}+[0.]*+(?:[eE].*)?"
 
 
 def finite(number: str) -> str:
@@ -21,33 +23,30 @@ def parse_number(text: str) -> str:
     return f"CASE WHEN {matches(text, NUMBER)} THEN {finite(f'double({text})')} END"
 
 
-def _scientific_parts(text: str) -> tuple[str, str, str]:
-    """Sign, digits and power of a number, which equals ``sign 0.digits * 10 ** power``. Zero has no digits."""
-    mantissa = f"substring_index(substring_index({text}, 'e', 1), 'E', 1)"
-    exponent = f"IF({mantissa} = {text}, 0, double(substring({text}, length({mantissa}) + 2)))"
-    from_first_digit = f"replace(trim(LEADING '+-0.' FROM {mantissa}), '.')"
-    return (
-        f"IF(startswith({text}, '-'), '-', '')",
-        f"trim(TRAILING '0' FROM {from_first_digit})",
-        f"(length({from_first_digit}) - length(split_part({mantissa}, '.', 2)) + {exponent})",
-    )
-
-
 def parse_whole_number(text: str) -> str:
     """The 64-bit integer that a text spells exactly, as "3", "3.0" and "0.3e1" do, else null."""
-    sign, digits, power = _scientific_parts(text)
+    # From 1 upwards and with at most 19 significant digits, a number loses nothing in this decimal type.
+    exact = f"try_cast({text} AS DECIMAL(38, 19))"
     return f"""CASE
         WHEN {matches(text, INTEGER)} THEN try_cast({text} AS BIGINT)
         WHEN NOT {matches(text, NUMBER)} THEN NULL
-        WHEN {digits} = '' THEN 0
-        WHEN {power} >= length({digits}) AND {power} <= 19
-            THEN try_cast(concat({sign}, rpad({digits}, int({power}), '0')) AS BIGINT)
+        WHEN {matches(text, _ZERO)} THEN 0
+        WHEN {matches(text, _AT_MOST_19_DIGITS)} AND abs(double({text})) >= 1 AND {exact} % 1 = 0
+            THEN try_cast({exact} AS BIGINT)
     END"""
 
 
 def number_identity(text: str) -> str:
-    """A text that two spellings of a number share exactly if their values are equal, however long they are."""
-    sign, digits, power = _scientific_parts(text)
+    """A text that two spellings of a number share exactly if their values are equal, however long they are.
+
+    It holds the sign, the significant digits and the power of ten.
+    """
+    mantissa = f"substring_index(substring_index({text}, 'e', 1), 'E', 1)"
+    exponent = f"IF({mantissa} = {text}, 0, double(substring({text}, length({mantissa}) + 2)))"
+    from_first_digit = f"replace(trim(LEADING '+-0.' FROM {mantissa}), '.')"
+    sign = f"IF(startswith({text}, '-'), '-', '')"
+    digits = f"trim(TRAILING '0' FROM {from_first_digit})"
+    power = f"length({from_first_digit}) - length(split_part({mantissa}, '.', 2)) + {exponent}"
     return f"IF({digits} = '', '0', concat({sign}, {digits}, 'e', string({power})))"
 
 

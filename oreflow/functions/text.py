@@ -16,7 +16,10 @@ EMAIL = r"(?U)[^@\s]+@[^@\s]+\.[^@\s]+"
 
 
 def strip(text: str) -> str:
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without outer white space. Trimming by a set is slow, so a text with visible ASCII ends is spared it."""
+    last_byte = f"substr(binary({text}), -1)"
+    has_visible_ends = f"{text} >= '!' AND {text} < '~' AND {last_byte} >= binary('!') AND {last_byte} <= binary('~')"
+    return f"IF({has_visible_ends}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def null_if_missing(text: str) -> str:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from oreflow.functions.csv import CsvFormat, null_if_token
+from oreflow.functions.csv import CsvFormat, is_null_token
 from oreflow.functions.names import header_names
 from oreflow.functions.numbers import INTEGER, NUMBER, number_identity
 from oreflow.functions.sql import literal, literals, matches
@@ -119,8 +119,8 @@ def _parse(chunks: DataFrame, csv: CsvFormat, trim: bool) -> DataFrame:
         chunks, {"lines": csv.records("coalesce(text, '')"), "error": f"coalesce(error, {undecodable})"}, drop=["text"]
     )
 
-    cell = null_if_token("field")
-    cells = f"transform({csv.fields('line')}, field -> {strip(cell) if trim else cell})"
+    cell = f"IF({is_null_token('field')}, NULL, {strip('field') if trim else 'field'})"
+    cells = f"transform({csv.fields('line')}, field -> {cell})"
     if trim:
         cells = f"transform({cells}, cell -> {null_if_missing('cell')})"
     unclosed = f"IF({csv.ends_inside_quotes('try_element_at(lines, -1)')}, 'A quoted field is never closed', NULL)"

@@ -52,6 +52,17 @@ def new_rows(new: DataFrame, old: DataFrame, key: str = "id") -> DataFrame:
     return join_lookup(new, known, [key], "left_anti").select(*map(quoted, new.columns))
 
 
+def changed_rows(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Each distinct row that the two tables hold a different number of times, with both numbers.
+
+    A corrected order shows as two rows, its old form and its new one. This needs no key, and only one shuffle.
+    """
+    columns = [quoted(name) for name in new.columns]
+    both = new.selectExpr(*columns, "true AS _is_new").unionByName(old.selectExpr(*columns, "false AS _is_new"))
+    counted = aggregate(both, columns, "count_if(NOT _is_new) AS old_copies", "count_if(_is_new) AS new_copies")
+    return counted.where("old_copies != new_copies")
+
+
 def merge_runs(
     state: DataFrame | None, extracts: DataFrame, runs: Sequence[Run], newest: Run, key: str, columns: Sequence[str]
 ) -> DataFrame:

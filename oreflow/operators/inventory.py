@@ -10,6 +10,7 @@ from oreflow.functions.dates import ISO_DATE
 from oreflow.functions.sql import literal, literals
 from oreflow.operators.frames import aggregate, compute_once, union_all
 from oreflow.operators.gold import SUMMARIES
+from oreflow.runs import UPLOAD_JOB
 
 LAYERS = ("bronze", "silver", "gold")
 LOCATION = ["bucket_name", "object_key"]
@@ -102,7 +103,7 @@ def layer_audit(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def run_lineage_audit(snapshots: DataFrame, run_log: DataFrame, upload_job: str) -> DataFrame:
+def run_lineage_audit(snapshots: DataFrame, run_log: DataFrame, upload_job: str = UPLOAD_JOB) -> DataFrame:
     """Per run in the log or the lake: the datasets that it reached in each layer, and a verdict.
 
     A successful run of the ``upload_job`` is complete with a silver set; any other needs bronze, silver and six gold.

@@ -67,6 +67,18 @@ def as_table(silver: DataFrame, source_key: str, etag: str) -> DataFrame:
     return rows.selectExpr(*columns, "row_number AS _row_number", *_LINEAGE)
 
 
+def layouts(rows: DataFrame) -> DataFrame:
+    """The sets of column names that uploads use, with their files and clean rows. A rare one hints at schema drift."""
+    files = aggregate(rows, [*VERSION, "column_names"], "count(*) AS row_count")
+    return aggregate(
+        files,
+        ["array_join(sort_array(column_names), ',') AS layout"],
+        "count(*) AS file_count",
+        "sum(row_count) AS row_count",
+        "min(source_key) AS example_key",
+    )
+
+
 def monthly_sales(rows: DataFrame) -> DataFrame:
     """Sales per month from all uploads that have an order_date and a value column, in any position.
 

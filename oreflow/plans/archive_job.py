@@ -65,7 +65,7 @@ def run_archive_job(
     """Archive the result of ``query`` or, without one, the whole ``table``, uncleaned and under safe column names.
 
     Both are looked up in ``database``, where a table is named schema.table, or else in Spark's catalog. The source is
-    read once, into staging, and the CSV is made from those rows. A restart with the same ``run_id`` stages no row twice.
+    read once, into staging, and the CSV is made from those rows. A restart under the same id stages no row twice.
     """
     run = Run.start(run_id, clock)
     files, segment = Files(spark, lake_root), path_segment(name)

@@ -27,7 +27,8 @@ def merge_extracts(
     table = KeyedTable(extracts.sparkSession, table_root, [key])
     merged = [Run.from_record(record) for record in table.notes().get("runs", [])]
     known = {run.run_id for run in merged}
-    for batch in itertools.batched((run for run in history.list_runs(extracts) if run.run_id not in known), RUNS_PER_PASS):
+    unmerged = (run for run in history.list_runs(extracts) if run.run_id not in known)
+    for batch in itertools.batched(unmerged, RUNS_PER_PASS):
         state = table.read() if merged else None
         merged += batch
         rows = history.merge_runs(state, extracts, batch, max(merged), key, columns)

@@ -14,31 +14,36 @@ from oreflow.plans import stages
 from oreflow.plans.steps import Steps
 from oreflow.plans.table_job import refine
 from oreflow.runs import RUN_ID, Clock, Run, utc_now
-from oreflow.storage.run_log import COUNT_COLUMNS, RunLog
+from oreflow.storage.run_log import COUNT_COLUMNS, RowCounts, RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake, Snapshot, runs_per_pass
 
 
-def publish(lake: Lake, dataset: str, run: Run | None = None, clock: Clock = utc_now) -> dict[str, int]:
+def publish(lake: Lake, dataset: str, run: Run | None = None, clock: Clock = utc_now) -> RowCounts:
     """Add one run's silver and gold, by default the newest whole run's, to the serving tables.
 
-    Earlier runs stay, and a run that is already served adds nothing. Returns the rows that each table gained.
+    Earlier runs stay, and a run that is already served adds nothing. The load is logged under the id of the run.
+    Returns the rows that each table gained.
     """
-    return _serve(lake, dataset, run, f"publish_{dataset}", clock, replace=False)
+    run = run or lake.latest_whole_run(dataset)
+    logged_id = (run or Run.start()).run_id
+    with RunLog(lake).recording(f"publish_{dataset}", [logged_id], clock) as counts:
+        counts[logged_id] |= _serve(lake, dataset, run, replace=False)
+    return counts[logged_id]
 
 
-def rebuild_serving(lake: Lake, dataset: str, clock: Clock = utc_now) -> dict[str, int]:
+def rebuild_serving(lake: Lake, dataset: str, clock: Clock = utc_now) -> RowCounts:
     """Replace all that the serving tables hold by the lake's newest whole run. Their old content isn't even read."""
-    return _serve(lake, dataset, None, f"rebuild_{dataset}", clock, replace=True)
+    logged_id = Run.start().run_id
+    with RunLog(lake).recording(f"rebuild_{dataset}", [logged_id], clock) as counts:
+        counts[logged_id] |= _serve(lake, dataset, lake.latest_whole_run(dataset), replace=True)
+    return counts[logged_id]
 
 
-def _serve(lake: Lake, dataset: str, run: Run | None, job: str, clock: Clock, replace: bool) -> dict[str, int]:
-    own_id = Run.start(clock=clock).run_id
-    with RunLog(lake).recording(job, [own_id], clock) as counts:
-        if (run := run or lake.latest_whole_run(dataset)) is None:
-            raise FileNotFoundError(f"No run of {dataset} has silver and all six summaries")
-        counts[own_id] |= Serving(lake, dataset).publish([run], lake.read_bundle(dataset, [run]), replace)
-    return counts[own_id]
+def _serve(lake: Lake, dataset: str, run: Run | None, replace: bool) -> RowCounts:
+    if run is None:
+        raise FileNotFoundError(f"No run of {dataset} has silver and all six summaries")
+    return Serving(lake, dataset).publish([run], lake.read_bundle(dataset, [run]), replace)
 
 
 def zero_missing_values(silver: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from oreflow.operators import estimates, inventory, monitoring, sales_reports, upload_rows
 from oreflow.plans import analysis
-from oreflow.plans.upload_job import UPLOAD_JOB
 from oreflow.sources.folders import list_lake
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
@@ -43,6 +42,10 @@ class Stored:
     def runs(self) -> DataFrame:
         return RunLog(self.lake).read()
 
+    def table_runs(self) -> DataFrame:
+        """The log entries of the jobs that are meant to leave bronze, silver and gold snapshots."""
+        return self.runs().where("pipeline_name RLIKE '^(sync|backfill)_'")
+
     def listing(self) -> DataFrame:
         return list_lake(self.lake.spark, self.lake.files.root)
 
@@ -52,50 +55,49 @@ class Stored:
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     # Sales
-    "dashboard": lambda lake: analysis.sales_dashboard(lake.serving),
-    "sales_kpis": lambda lake: sales_reports.headline_figures(lake.served("daily")),
-    "revenue_by_category": lambda lake: sales_reports.category_chart(lake.served("by_category")),
-    "revenue_by_region": lambda lake: sales_reports.region_chart(lake.served("by_region")),
-    "orders_by_region": lambda lake: sales_reports.busiest_regions(lake.served("by_region")),
-    "top_categories": lambda lake: sales_reports.category_ranking(lake.served("by_category")),
-    "daily_revenue_trend": lambda lake: sales_reports.revenue_trend(lake.served("daily")),
-    "daily_sales_table": lambda lake: sales_reports.sales_table(lake.served("daily")),
-    "revenue_last_7_days": lambda lake: sales_reports.recent_days(lake.served("daily"), lake.now.date()),
-    "weekly_revenue": lambda lake: sales_reports.recent_weeks(lake.served("weekly")),
-    "monthly_revenue": lambda lake: sales_reports.all_months(lake.served("monthly")),
-    "yearly_revenue": lambda lake: sales_reports.all_years(lake.served("yearly")),
-    "order_status_mix": lambda lake: sales_reports.status_mix(lake.served("silver")),
-    "region_value_stats": lambda lake: sales_reports.value_statistics(lake.served("silver")),
-    "approx_unique_customers": lambda lake: estimates.customer_estimates(lake.served("silver")),
-    "approx_order_value_percentiles": lambda lake: estimates.value_percentiles(lake.served("silver")),
-    "forecast_daily_revenue": lambda lake: estimates.forecast_revenue(lake.served("daily"), lake.now.date()),
-    "uploaded_orders_monthly": lambda lake: upload_rows.monthly_sales(lake.uploads("silver")),
+    "dashboard": lambda stored: analysis.sales_dashboard(stored.serving),
+    "sales_kpis": lambda stored: sales_reports.headline_figures(stored.served("daily")),
+    "revenue_by_category": lambda stored: sales_reports.category_chart(stored.served("by_category")),
+    "revenue_by_region": lambda stored: sales_reports.region_chart(stored.served("by_region")),
+    "orders_by_region": lambda stored: sales_reports.busiest_regions(stored.served("by_region")),
+    "top_categories": lambda stored: sales_reports.category_ranking(stored.served("by_category")),
+    "daily_revenue_trend": lambda stored: sales_reports.revenue_trend(stored.served("daily")),
+    "daily_sales_table": lambda stored: sales_reports.sales_table(stored.served("daily")),
+    "revenue_last_7_days": lambda stored: sales_reports.recent_days(stored.served("daily"), stored.now.date()),
+    "weekly_revenue": lambda stored: sales_reports.recent_weeks(stored.served("weekly")),
+    "monthly_revenue": lambda stored: sales_reports.all_months(stored.served("monthly")),
+    "yearly_revenue": lambda stored: sales_reports.all_years(stored.served("yearly")),
+    "order_status_mix": lambda stored: sales_reports.status_mix(stored.served("silver")),
+    "region_value_stats": lambda stored: sales_reports.value_statistics(stored.served("silver")),
+    "approx_unique_customers": lambda stored: estimates.customer_estimates(stored.served("silver")),
+    "approx_order_value_percentiles": lambda stored: estimates.value_percentiles(stored.served("silver")),
+    "forecast_daily_revenue": lambda stored: estimates.forecast_revenue(stored.served("daily"), stored.now.date()),
+    "uploaded_orders_monthly": lambda stored: upload_rows.monthly_sales(stored.uploads("silver")),
     # Monitoring
-    "system_pulse": lambda lake: monitoring.pulse(lake.runs(), lake.uploads("quality"), lake.uploads("ledger")),
-    "run_throughput": lambda lake: monitoring.throughput(lake.runs(), lake.last_week),
-    "recent_runs": lambda lake: monitoring.latest_runs(lake.runs(), lake.now),
-    "recent_failed_runs": lambda lake: monitoring.latest_failures(lake.runs()),
-    "run_success_rate": lambda lake: monitoring.success_rates(lake.runs(), lake.now),
-    "time_since_last_success": lambda lake: monitoring.last_successes(lake.runs(), lake.now),
-    "run_status_mix": lambda lake: monitoring.run_statuses(lake.runs()),
-    "detect_slow_runs": lambda lake: monitoring.slow_runs(lake.runs()),
-    "csv_quality_over_time": lambda lake: monitoring.quality_over_time(lake.uploads("quality"), lake.last_week),
-    "csv_quality_summary": lambda lake: monitoring.latest_quality(lake.uploads("quality")),
-    "csv_status_mix": lambda lake: monitoring.upload_statuses(lake.uploads("ledger"), lake.last_week),
-    "recent_upload_events": lambda lake: monitoring.latest_uploads(lake.uploads("ledger")),
-    "failed_uploads": lambda lake: monitoring.upload_failures(lake.uploads("ledger")),
+    "upload_layouts": lambda stored: upload_rows.layouts(stored.uploads("silver")),
+    "system_pulse": lambda stored: monitoring.pulse(stored.runs(), stored.uploads("quality"), stored.uploads("ledger")),
+    "run_throughput": lambda stored: monitoring.throughput(stored.runs(), stored.last_week),
+    "recent_runs": lambda stored: monitoring.latest_runs(stored.runs(), stored.now),
+    "recent_failed_runs": lambda stored: monitoring.latest_failures(stored.runs()),
+    "run_success_rate": lambda stored: monitoring.success_rates(stored.runs(), stored.now),
+    "time_since_last_success": lambda stored: monitoring.last_successes(stored.runs(), stored.now),
+    "run_status_mix": lambda stored: monitoring.run_statuses(stored.runs()),
+    "detect_slow_runs": lambda stored: monitoring.slow_runs(stored.runs()),
+    "csv_quality_over_time": lambda stored: monitoring.quality_over_time(stored.uploads("quality"), stored.last_week),
+    "csv_quality_summary": lambda stored: monitoring.latest_quality(stored.uploads("quality")),
+    "csv_status_mix": lambda stored: monitoring.upload_statuses(stored.uploads("ledger"), stored.last_week),
+    "recent_upload_events": lambda stored: monitoring.latest_uploads(stored.uploads("ledger")),
+    "failed_uploads": lambda stored: monitoring.upload_failures(stored.uploads("ledger")),
     # Audits
-    "audit_upload_logs": lambda lake: monitoring.cross_check_uploads(
-        lake.uploads("ledger"), lake.uploads("quality"), lake.runs()
-    ),
-    "audit_serving_tables": lambda lake: lake.serving.audit(),
-    "served_totals": lambda lake: analysis.served_totals(lake.serving),
-    "audit_lake_layers": lambda lake: inventory.layer_audit(lake.snapshots()),
-    "audit_run_lineage": lambda lake: inventory.run_lineage_audit(
-        lake.snapshots(), lake.runs().where("pipeline_name RLIKE '^(sync|backfill|reprocess)_'"), UPLOAD_JOB
+    "audit_upload_logs": lambda stored: monitoring.cross_check_uploads(
+        stored.uploads("ledger"), stored.uploads("quality"), stored.runs()
     ),
-    "latest_snapshot_objects": lambda lake: inventory.latest_snapshots(lake.snapshots()),
-    "resolve_gold_bundle": lambda lake: inventory.latest_gold_bundles(lake.snapshots()),
-    "list_partitions": lambda lake: inventory.partitions(lake.listing()),
-    "catalog_lake_objects": lambda lake: inventory.catalog_entries(lake.listing()),
+    "audit_serving_tables": lambda stored: stored.serving.audit(),
+    "served_totals": lambda stored: analysis.served_totals(stored.serving),
+    "audit_lake_layers": lambda stored: inventory.layer_audit(stored.snapshots()),
+    "audit_run_lineage": lambda stored: inventory.run_lineage_audit(stored.snapshots(), stored.table_runs()),
+    "latest_snapshot_objects": lambda stored: inventory.latest_snapshots(stored.snapshots()),
+    "resolve_gold_bundle": lambda stored: inventory.latest_gold_bundles(stored.snapshots()),
+    "list_partitions": lambda stored: inventory.partitions(stored.listing()),
+    "catalog_lake_objects": lambda stored: inventory.catalog_entries(stored.listing()),
 }

@@ -14,7 +14,7 @@ from oreflow.operators import csv_cleaning, upload_rows
 from oreflow.operators.frames import checkpoint, checkpoint_and_measure, with_columns
 from oreflow.operators.upload_queue import LOADED, Scope, discover, in_queue_order, pending_files
 from oreflow.plans.steps import Steps
-from oreflow.runs import Clock, Run, utc_now
+from oreflow.runs import UPLOAD_JOB, Clock, Run, utc_now
 from oreflow.sources.inbox import FolderInbox, Inbox
 from oreflow.storage.run_log import RowCounts, RunLog
 from oreflow.storage.snapshots import Lake
@@ -22,8 +22,6 @@ from oreflow.storage.uploads import UploadStore
 
 logger = logging.getLogger(__name__)
 
-UPLOAD_JOB = "csv_intake"
-
 
 @dataclass(frozen=True)
 class UploadJob:

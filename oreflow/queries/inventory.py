@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.operators import inventory
 from oreflow.plans.incremental import update_catalog
-from oreflow.plans.upload_job import UPLOAD_JOB
 from oreflow.queries.tables import read_table
 from oreflow.session import scratch_folder
 
@@ -91,7 +90,7 @@ LAYER_AUDIT_SQL = f"""
 
 def audit_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run traced through the layers, to find successes that lack snapshots and snapshots that lack a run."""
-    return inventory.run_lineage_audit(_snapshots(spark, data_dir), read_table(spark, data_dir, "job_runs"), UPLOAD_JOB)
+    return inventory.run_lineage_audit(_snapshots(spark, data_dir), read_table(spark, data_dir, "job_runs"))
 
 
 RUN_LINEAGE_SQL = f"""

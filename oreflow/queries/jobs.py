@@ -47,6 +47,20 @@ def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_SUMMARIES_SQL = sql.summaries_of(sql.SILVER)
 
 
+def table_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entry that one run of the table job leaves in the run log: status, times and five row counts."""
+    return RunLog(_run_in_new_lake(spark, order_source(spark, data_dir, "source_orders"))).read().drop("run_id")
+
+
+TABLE_JOB_LOG_SQL = f"""
+    SELECT 'sync_source_orders' AS pipeline_name, 'success' AS status, {sql.NOW} AS started_at, {sql.NOW} AS ended_at,
+        count(*) AS rows_extracted, count(*) AS rows_silver, count(DISTINCT order_date) AS rows_gold_daily,
+        count(DISTINCT region) AS rows_gold_region, count(DISTINCT category) AS rows_gold_category,
+        NULL::VARCHAR AS error_message, {sql.NOW} AS _created_at
+    FROM {sql.SILVER}
+"""
+
+
 def medallion_run_unit_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same job on the orders priced by the unit. Revenue is derived, and without emails no customer is counted."""
     return _gold_of_one_run(spark, order_source(spark, data_dir, "sales_orders"))
@@ -128,7 +142,7 @@ SALES_AND_RUNS_BY_MONTH = """
 
 
 def ad_hoc_serving_sql(spark: SparkSession, data_dir: str, statement: str = SALES_AND_RUNS_BY_MONTH) -> DataFrame:
-    """An analyst's SQL over the served orders and the run log: by default sales, cancellations and failures by month."""
+    """An analyst's SQL over the served orders and the run log: by default sales and failed runs by month."""
     source = order_source(spark, data_dir, "source_orders")
     lake = _run_in_new_lake(spark, source)
     RunLog(lake).append(read_table(spark, data_dir, "job_runs"), "earlier-runs")

@@ -160,7 +160,7 @@ QUARTERLY_REGION_SALES = MetricRequest(
 
 
 def metric_query(spark: SparkSession, data_dir: str, request: MetricRequest = QUARTERLY_REGION_SALES) -> DataFrame:
-    """A chart request over the cleaned orders: by default the 100 best quarters of any region, for orders that stand."""
+    """A chart request over the cleaned orders: by default the 100 best quarters that any region had."""
     return answer(read_as_silver(spark, data_dir), request)
 
 

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.operators import history
-from oreflow.operators.gold import build_summary
+from oreflow.operators.gold import SUMMARIES, build_summary, stack_summaries
 from oreflow.operators.lineage import rows_by_source, rows_of_runs
 from oreflow.operators.silver import build_silver
 from oreflow.plans import incremental, recovery
@@ -78,20 +78,38 @@ def union_runs_of_date(spark: SparkSession, data_dir: str, day: dt.date = YESTER
 RUNS_OF_DATE_SQL = _snapshot_rows_sql("dt = '2025-06-29'")
 
 
-def snapshot_new_rows(spark: SparkSession, data_dir: str, today: dt.date = AS_OF.date()) -> DataFrame:
-    """The rows of today's last extract whose id yesterday's last extract lacks."""
+def _today_and_yesterday(spark: SparkSession, data_dir: str, today: dt.date) -> tuple[DataFrame, DataFrame]:
+    """The orders in the last extract of each of the two dates. A date without a run has none."""
     extracts = read_table(spark, data_dir, "bronze_orders")
     runs = history.list_runs(extracts)
 
     def last_extract(day: dt.date) -> DataFrame:
         return rows_of_runs(extracts, [run for run in runs if run.date == day][-1:]).selectExpr(*ORDER_COLUMNS)
 
-    return history.new_rows(last_extract(today), last_extract(today - dt.timedelta(days=1)))
+    return last_extract(today), last_extract(today - dt.timedelta(days=1))
+
+
+_TODAY_SQL = _snapshot_rows_sql("recency_on_date = 1 AND dt = '2025-06-30'")
+_YESTERDAY_SQL = _snapshot_rows_sql("recency_on_date = 1 AND dt = '2025-06-29'")
+
+
+def snapshot_new_rows(spark: SparkSession, data_dir: str, today: dt.date = AS_OF.date()) -> DataFrame:
+    """The rows of today's last extract whose id yesterday's last extract lacks."""
+    return history.new_rows(*_today_and_yesterday(spark, data_dir, today))
+
 
+SNAPSHOT_NEW_ROWS_SQL = f"SELECT {sql.ORDER_COLUMN_LIST} FROM ({_TODAY_SQL}) ANTI JOIN ({_YESTERDAY_SQL}) USING (id)"
 
-SNAPSHOT_NEW_ROWS_SQL = f"""
-    SELECT {sql.ORDER_COLUMN_LIST} FROM ({_snapshot_rows_sql("recency_on_date = 1 AND dt = '2025-06-30'")})
-    ANTI JOIN ({_snapshot_rows_sql("recency_on_date = 1 AND dt = '2025-06-29'")}) USING (id)
+
+def snapshot_changed_rows(spark: SparkSession, data_dir: str, today: dt.date = AS_OF.date()) -> DataFrame:
+    """Every row that appeared or vanished between yesterday's and today's last extract, corrections included."""
+    return history.changed_rows(*_today_and_yesterday(spark, data_dir, today))
+
+
+SNAPSHOT_CHANGED_ROWS_SQL = f"""
+    SELECT {sql.ORDER_COLUMN_LIST}, count(*) FILTER (dt = '2025-06-29') AS old_copies,
+        count(*) FILTER (dt = '2025-06-30') AS new_copies
+    FROM ({_TODAY_SQL} UNION ALL {_YESTERDAY_SQL}) GROUP BY ALL HAVING old_copies != new_copies
 """
 
 
@@ -191,3 +209,18 @@ BACKFILL_LOG_SQL = f"""
         coalesce(sum(value) FILTER (order_date IS NOT NULL), 0)::DOUBLE AS dated_revenue
     FROM {sql.silver_of_runs()} GROUP BY _pipeline_run_id, dt, run_rows
 """
+
+
+def read_gold_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake's six latest gold snapshots, all of one run, after the newest extract was refined."""
+    lake, runs = lake_of_extracts(spark, data_dir)
+    recovery.backfill(lake, DATASET, runs[-1:])
+    latest = lake.latest_whole_run(DATASET)
+    bundle = lake.read_bundle(DATASET, [latest] if latest else [])
+    return stack_summaries({name: bundle[name] for name in SUMMARIES})
+
+
+NEWEST_RUN_SUMMARIES_SQL = f"""
+    SELECT *, (SELECT _pipeline_run_id FROM {sql.RUNS} WHERE recency = 1) AS run_id
+    FROM ({sql.summaries_of(sql.silver_of_runs("recency = 1"))})
+"""

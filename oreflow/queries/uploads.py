@@ -25,21 +25,28 @@ def _job_with_ledger(spark: SparkSession, data_dir: str) -> UploadJob:
     return UploadJob(spark, scratch_folder(spark, "lake"), earlier_events=read_table(spark, data_dir, "upload_events"))
 
 
+def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV file version in the inbox, loaded or not, and whether it lies under the upload prefix."""
+    return upload_queue.discover(_inbox(spark, data_dir).files())
+
+
+CSV_FILES_SQL = """
+    SELECT source_key, trim(etag, '"') AS etag, source_size, source_last_modified,
+        starts_with(source_key, 'csv_upload/') AS in_prefix
+    FROM upload_objects WHERE source_key ILIKE '%.csv' AND trim(etag, '"') != ''
+"""
+
+
 def pending_upload_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that are still to load, in the order in which they would be taken."""
-    found = upload_queue.discover(_inbox(spark, data_dir).files())
+    found = discover_csv_files(spark, data_dir)
     pending = upload_queue.pending_files(found, read_table(spark, data_dir, "upload_events"))
     return upload_queue.in_queue_order(pending).selectExpr(*csv_cleaning.FILE, "in_prefix", "queue_no")
 
 
-PENDING_UPLOAD_QUEUE_SQL = """
+PENDING_UPLOAD_QUEUE_SQL = f"""
     SELECT *, row_number() OVER (ORDER BY in_prefix DESC, source_last_modified, source_key) AS queue_no
-    FROM (
-        SELECT source_key, trim(etag, '"') AS etag, source_size, source_last_modified,
-            starts_with(source_key, 'csv_upload/') AS in_prefix
-        FROM upload_objects WHERE source_key ILIKE '%.csv'
-    ) ANTI JOIN (FROM upload_events WHERE status = 'success') USING (source_key, etag)
-    WHERE etag != ''
+    FROM ({CSV_FILES_SQL}) ANTI JOIN (FROM upload_events WHERE status = 'success') USING (source_key, etag)
 """
 
 
@@ -60,12 +67,23 @@ def csv_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each readable upload's raw, clean, empty and repeated records, its null cells, and its percentage of clean rows."""
+    """Each readable upload's raw, clean, empty and repeated records, its null cells, and its share of clean rows."""
     readable = csv_cleaning.file_outcomes(_cleaned(spark, data_dir)).where("error IS NULL")
     counts = ["raw_rows", "cleaned_rows", "dropped_rows", "duplicate_rows", "null_cells"]
     return readable.selectExpr("source_key", *counts, "100D * cleaned_rows / raw_rows AS quality_score")
 
 
+def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV files that can't be read, each with the reason to give its sender."""
+    outcomes = csv_cleaning.file_outcomes(_cleaned(spark, data_dir))
+    return outcomes.where("error IS NOT NULL").select("source_key", "source_size", "error")
+
+
+def upload_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of columns that uploads come in, with their numbers of files and clean rows."""
+    return upload_rows.layouts(csv_cleaning.clean_rows(_cleaned(spark, data_dir)))
+
+
 def uploaded_orders_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales from the uploads that hold orders, whatever their header spelling and column order."""
     return upload_rows.monthly_sales(csv_cleaning.clean_rows(_cleaned(spark, data_dir)))

@@ -13,6 +13,9 @@ EXTRACTED_AT = "_extracted_at"
 SILVER_PROCESSED_AT = "_silver_processed_at"
 GOLD_PROCESSED_AT = "_gold_processed_at"
 
+# The upload job's name in the run log. Table jobs are named after their dataset.
+UPLOAD_JOB = "csv_intake"
+
 # Work on many runs shares one pass over the data between at most this many of them.
 RUNS_PER_PASS = 32
 

@@ -6,6 +6,7 @@ An inbox lists its files, and delivers their text in chunks that hold whole reco
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from oreflow.functions.csv import CsvFormat, without_byte_order_mark
 from oreflow.functions.sql import literal
@@ -47,7 +48,7 @@ class TableInbox(Inbox):
 
         small = objects.where(f"NOT {is_large}")
         cores = objects.sparkSession.sparkContext.defaultParallelism
-        if len(self._objects.inputFiles()) < cores:
+        if self._objects.rdd.getNumPartitions() < cores:
             small = small.repartition(cores, *VERSION)
         whole = self._texts(small, csv).selectExpr("*", "0 AS chunk_no", "true AS has_header")
 
@@ -57,11 +58,9 @@ class TableInbox(Inbox):
         # The task that reads a large file only finds where its records end. All other work follows the shuffle.
         line_count = r"(octet_length(text) - octet_length(replace(text, '\n')))"
         records_per_chunk = f"int({line_count} * least({self._chunk_bytes} / (octet_length(text) + 1), 1)) + 1"
-        pieces = self._texts(objects.where(is_large), csv).selectExpr(
-            *FILE, "error", f"posexplode(coalesce({csv.cut('text', records_per_chunk)}, array(NULL))) AS (chunk_no, text)"
-        )
-        split = pieces.repartition(_task_count(large_files), *CHUNK).selectExpr("*", "chunk_no = 0 AS has_header")
-        return Chunks(csv, whole, split)
+        pieces = f"posexplode(coalesce({csv.cut('text', records_per_chunk)}, array(NULL))) AS (chunk_no, text)"
+        split = _deal_out(self._texts(objects.where(is_large), csv).selectExpr(*FILE, "error", pieces), large_files)
+        return Chunks(csv, whole, split.selectExpr("*", "chunk_no = 0 AS has_header"))
 
     @staticmethod
     def _texts(objects: DataFrame, csv: CsvFormat) -> DataFrame:
@@ -89,22 +88,24 @@ class FolderInbox(Inbox):
         small, large = files.where(f"NOT {is_large}"), files.where(is_large)
 
         all_bytes = small.selectExpr("*", "0 AS chunk_no", "0L AS first_byte", "source_size AS end_byte")
-        whole = self._texts(all_bytes, _task_count(small), csv).selectExpr("*", "true AS has_header")
+        whole = self._texts(_deal_out(all_bytes, small), csv).selectExpr("*", "true AS has_header")
         if large.isEmpty():
             return Chunks(csv, whole)
         starts = f"posexplode(sequence(0L, source_size - 1, {self._chunk_bytes}L)) AS (chunk_no, first_byte)"
         ranges = large.selectExpr("*", starts).selectExpr("*", f"first_byte + {self._chunk_bytes} AS end_byte")
-        return Chunks(csv, whole, _align_to_records(self._texts(ranges, _task_count(large), csv), csv))
+        return Chunks(csv, whole, _align_to_records(self._texts(_deal_out(ranges, large), csv), csv))
 
-    def _texts(self, ranges: DataFrame, tasks: int, csv: CsvFormat) -> DataFrame:
-        blocks = read_ranges(ranges.repartition(tasks, *CHUNK), self._root).withColumn("text", csv.decode("content"))
+    def _texts(self, ranges: DataFrame, csv: CsvFormat) -> DataFrame:
+        blocks = read_ranges(ranges, self._root).withColumn("text", csv.decode("content"))
         text = f"IF(chunk_no = 0, {without_byte_order_mark('text')}, text) AS text"
         return blocks.selectExpr(*FILE, "chunk_no", text, "error")
 
 
-def _task_count(files: DataFrame) -> int:
+def _deal_out(chunks: DataFrame, files: DataFrame) -> DataFrame:
+    """Spread chunks over as many tasks as the size of their ``files`` calls for. A file's chunks take tasks in turn."""
     total_bytes = files.selectExpr("coalesce(sum(source_size), 0)").first()[0]
-    return max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
+    return chunks.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(source_key)) + chunk_no, {tasks}))"))
 
 
 def _align_to_records(blocks: DataFrame, csv: CsvFormat) -> DataFrame:

@@ -41,7 +41,7 @@ class RunLog:
         self._group = TableGroup(lake.spark, lake.files, f"{_TABLE}/_commits")
 
     def read(self) -> DataFrame:
-        return self._group.read(_TABLE, ddl(RUN_LOG_COLUMNS), self._group.loads())
+        return self._group.read_all(_TABLE, ddl(RUN_LOG_COLUMNS))
 
     def append(self, entries: DataFrame, key: str) -> None:
         """Add entries, such as those of an earlier system, unless entries with that key were added before."""
@@ -49,6 +49,7 @@ class RunLog:
             load = self._group.begin(key)
             self._group.write(load, _TABLE, entries)
             self._group.commit(load)
+            self._group.pack(_TABLE, ddl(RUN_LOG_COLUMNS))
 
     @contextmanager
     def recording(self, job: str, run_ids: Iterable[str], clock: Clock) -> Iterator[dict[str, RowCounts]]:
@@ -74,10 +75,11 @@ class RunLog:
     def _entries(
         self, job: str, counts: Mapping[str, RowCounts], start: dt.datetime, end: dt.datetime, error: str | None
     ) -> DataFrame:
+        status = "success" if error is None else "failed"
         rows = []
         for run_id, row_counts in counts.items():
-            status = "success" if error is None else "failed"
-            values = [run_id, job, status, start, end, *(row_counts.get(table, 0) for table in COUNT_COLUMNS), error, end]
+            logged_counts = (row_counts.get(table, 0) for table in COUNT_COLUMNS)
+            values = [run_id, job, status, start, end, *logged_counts, error, end]
             fields = (
                 f"CAST({literal(value)} AS {sql_type}) AS {name}"
                 for value, (name, sql_type) in zip(values, RUN_LOG_COLUMNS.items(), strict=True)

@@ -22,6 +22,8 @@ from oreflow.storage.files import Files, new_token, path_segment
 
 # A keyed table is rewritten once this many loads have to be combined to read it.
 COMPACT_AFTER_LOADS = 16
+# A log gains a tiny folder with every run. This many of them are copied into one, which readers then use instead.
+LOADS_PER_PACK = 200
 
 
 class TableGroup:
@@ -59,7 +61,9 @@ class TableGroup:
         last_number = max((int(load.partition("_")[0]) for load in self.loads()), default=0)
         return f"{last_number + 1:09d}_{new_token()}_{path_segment(key)}"
 
-    def write(self, load: str, table: str, rows: DataFrame, partition_by: Sequence[str] = (), subfolder: str = "") -> int:
+    def write(
+        self, load: str, table: str, rows: DataFrame, partition_by: Sequence[str] = (), subfolder: str = ""
+    ) -> int:
         """Write a load's rows for one table, and return their number."""
         counted, counts = observe(rows, {"rows": "count(*)"})
         counted.write.partitionBy(*partition_by).parquet(self._files.write_uri(f"{table}/load={load}/{subfolder}"))
@@ -80,6 +84,27 @@ class TableGroup:
             return reader.parquet(*folders)
         return reader.option("basePath", self._files.write_uri(table)).parquet(*folders).drop("load")
 
+    def read_all(self, table: str, schema: StructType | str) -> DataFrame:
+        packs, unpacked = self._packs(table)
+        return self.read(table, schema, packs + unpacked)
+
+    def pack(self, table: str, schema: StructType | str) -> None:
+        """Copy a table's latest loads into one folder, once there are ``LOADS_PER_PACK`` of them."""
+        _, unpacked = self._packs(table)
+        if len(unpacked) >= LOADS_PER_PACK:
+            pack = self.begin("pack")
+            self.write(pack, table, self.read(table, schema, unpacked).hint("rebalance"))
+            self._files.create_json(f"{table}/_packs/{pack}.json", {"pack": pack, "loads": unpacked})
+
+    def _packs(self, table: str) -> tuple[list[str], list[str]]:
+        """A table's packs, and the loads that are in none. Of packs that two jobs made at once, one is ignored."""
+        packs, unpacked = [], set(self.loads())
+        for record in map(self._files.read_json, self._files.find(f"{table}/_packs/*.json")):
+            if unpacked.issuperset(record["loads"]):
+                packs.append(record["pack"])
+                unpacked.difference_update(record["loads"])
+        return packs, sorted(unpacked)
+
 
 class AppendTable:
     """One table at ``root`` that only grows. Later loads may add columns, which are null in earlier rows."""

@@ -1,6 +1,6 @@
 """The four tables of the upload job. A run's rows appear in all of them at once, or in none."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -73,11 +73,13 @@ class UploadStore:
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """A table's rows of all runs, or of one. A blank or unknown id gives no rows."""
-        loads = self._group.loads() if run_id is None else list(filter(None, [self._group.find(run_id)]))
-        return self._read(table, loads)
+        if run_id is None:
+            return self._group.read_all(*_path_and_schema(table))
+        load = self._group.find(run_id)
+        return self._group.read(*_path_and_schema(table), [load] if load else [])
 
     def read_latest(self, table: str) -> DataFrame:
-        return self._read(table, self._group.loads()[-1:])
+        return self._group.read(*_path_and_schema(table), self._group.loads()[-1:])
 
     def find_run(self, run_id: str) -> tuple[Run, RowCounts] | None:
         """A stored run, with the row counts for its log entry."""
@@ -95,7 +97,10 @@ class UploadStore:
 
         in_parallel(self._group.spark, write, _TABLES)
         self._group.commit(load, {**run.to_record(), "row_counts": row_counts})
+        for log in ("quality", "ledger"):
+            self._group.pack(*_path_and_schema(log))
 
-    def _read(self, table: str, loads: Sequence[str]) -> DataFrame:
-        path, columns = _TABLES[table]
-        return self._group.read(path, ddl(columns), loads)
+
+def _path_and_schema(table: str) -> tuple[str, str]:
+    path, columns = _TABLES[table]
+    return path, ddl(columns)

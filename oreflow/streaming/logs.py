@@ -12,7 +12,9 @@ RUN_HEALTH_KEY = ["pipeline_name", "hour_start"]
 UPLOAD_STATE_KEY = ["source_key", "etag"]
 
 
-def maintain_run_health(runs: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def maintain_run_health(
+    runs: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Keep figures per job and UTC hour of the start, in a table keyed by ``RUN_HEALTH_KEY``."""
     hours = aggregate(
         runs,

@@ -60,7 +60,9 @@ def maintain_daily_summary(
         ),
     ]
     # In a stream, current_timestamp() is the batch's own time, which a restart reads back from the checkpoint.
-    sightings = facts.selectExpr("order_date", "current_timestamp() AS batch_time", f"inline(array({', '.join(entries)}))")
+    sightings = facts.selectExpr(
+        "order_date", "current_timestamp() AS batch_time", f"inline(array({', '.join(entries)}))"
+    )
     touched_entries = aggregate(
         sightings.where("member IS NOT NULL"),
         ["order_date", "kind", "member"],

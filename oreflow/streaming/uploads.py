@@ -15,7 +15,9 @@ from oreflow.streaming.batches import for_each_batch
 _ANY_EVENT = "true"
 
 
-def load_arriving_objects(job: UploadJob, objects: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def load_arriving_objects(
+    job: UploadJob, objects: DataFrame, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Load the files in a stream of rows that carry their bytes, shaped as for ``TableInbox``."""
 
     def load(batch: DataFrame, key: str) -> None:

@@ -111,11 +111,12 @@ def read_upload(content: bytes, separator: str = ",", encoding: str = "utf-8") -
 
 def random_file(rng: random.Random, separator: str = ",") -> str:
     """A small file made up for the tests, full of awkward fields, and sometimes deliberately broken."""
+    need_quotes = [f"c{separator}d", "e\nf", "g\r\nh\n\ni", '"']
     pools = [
         ["1", "01", "+1", "-0", "0", " 2 ", "NA", "", "12345678901234567890123", "12345678901234567890124"],
         ["1.0", "1", "1.", ".1e1", "10E-1", "0.10", "1e-1", "-.0", "0e9", "1e400", "1e401", "nan", "\u00a0100"],
         ["true", "TRUE", "False", "null", " None "],
-        ["a", "A", "é", "😀", 'x"y', "a\\", "#b", f"c{separator}d", "e\nf", "g\r\nh\n\ni", '"', "j\rk", " ", "1", "\x01"],
+        ["a", "A", "é", "😀", 'x"y', "a\\", "#b", *need_quotes, "j\rk", " ", "1", "\x01"],
         ["", " ", "N/A"],
     ]
     titles = ["Name", "name", "name_2", " 2024 Total", "", "%%%", "Số lượng", "col_1", "A\nB", f"x{separator}y"]

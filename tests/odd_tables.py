@@ -41,7 +41,11 @@ _EMAILS = ["a@shop.example", " a@shop.example ", "A@shop.example", "b@shop.examp
 _RUN_IDS = ["r1", "r2", "R1", "r10", "unassigned", "é"]
 _KEYS = ["csv_upload/a.csv", "csv_upload/b.CSV", "CSV_UPLOAD/c.csv", "d.csv", "legacy_upload/e.csv", "f.txt"]
 _ERRORS = [None, "", "bad", "Worse"]
-_COUNTS = [0, 1, 2, 16]
+
+
+def _counts_of(table: str) -> dict[str, list[int]]:
+    return {name: [0, 1, 2, 16] for name, sql_type in TABLES[table].items() if sql_type == "bigint"}
+
 
 _ORDER = {
     "name": _TEXTS,
@@ -72,12 +76,12 @@ _CHOICES = {
     | dict.fromkeys(["id", "value", "quantity"], _NUMBER_TEXTS)
     | {
         "order_date": ["2024-2-29", "2023-02-29", "1/5/2024", " 2024-01-05 10:00:00", "2024-01-05 about", "", None],
-        "created_at": ["2024-01-05", "2024-03-10 02:30:00", "2024-01-05T01:00:00.25-03:30", "2024-01-05T25:00:00", None],
+        "created_at": [*(f"2024-03-10{time}" for time in ("", " 02:30:00", "T01:00:00.25-03:30", "T25:00:00")), None],
         "ingested_at": _TIMES,
     },
     "bronze_orders": _ORDER
     | {"id": [*range(40), None], "_source_table": ["a.t", "a.T"], "created_at": [*_TIMES[:2], None]},
-    "upload_events": dict.fromkeys(["source_size", "row_count", "duplicate_rows", "dropped_rows"], _COUNTS)
+    "upload_events": _counts_of("upload_events")
     | {
         "source_key": _KEYS,
         "etag": [f"e{number}" for number in range(5)],
@@ -86,9 +90,9 @@ _CHOICES = {
         "pipeline_run_id": _RUN_IDS[:3],
         "error_message": _ERRORS,
     },
-    "upload_quality": dict.fromkeys(["raw_rows", "cleaned_rows", "dropped_rows", "duplicate_rows", "null_cells"], _COUNTS)
+    "upload_quality": _counts_of("upload_quality")
     | {"pipeline_run_id": _RUN_IDS[:3], "source_key": _KEYS, "source_etag": ["e0", "e1", "e2"], "processed_at": _TIMES},
-    "job_runs": {name: _COUNTS for name in TABLES["job_runs"] if name.startswith("rows_")}
+    "job_runs": _counts_of("job_runs")
     | {
         "run_id": [*_RUN_IDS[1:], *(f"only-logged-{number}" for number in range(20))],
         "pipeline_name": ["csv_intake", "sync_a", "Sync_a", *(f"sync_{number}" for number in range(9))],
@@ -125,9 +129,11 @@ def _lake_objects(rng: random.Random) -> list[dict]:
     odd_keys = ["x/dt=2025-02-30/r1.parquet", "x/dt=2025-6-1/r1.parquet", "x/dt=2025-06-03/", "x/dt=/a.b/c", "x/dt=1"]
     odd_keys += ["/dt=2025-06-03/r.parquet", "x/dt=2025-06-03/.parquet", "x/dt=2025-06-03/a/b.parquet", "README.", ".X"]
     locations += [("gold", key) for key in [*odd_keys, "_daily/dt=2025-06-03/r1.parquet"]]
-    locations += [("bronze", "lone/dt=2025-06-03/r2.parquet"), ("Gold", "x/dt=2025-06-03/q.parquet"), ("bronze", "d.csv")]
+    locations += [("bronze", "lone/dt=2025-06-03/r2.parquet"), ("Gold", "x/dt=2025-06-03/q.parquet")]
+    locations += [("bronze", "d.csv")]
+    times = _TIMES[2:5]
     return [
-        {"bucket_name": bucket, "object_key": key, "object_size_bytes": len(key), "last_modified": rng.choice(_TIMES[2:5])}
+        {"bucket_name": bucket, "object_key": key, "object_size_bytes": len(key), "last_modified": rng.choice(times)}
         for bucket, key in locations
     ]
 
@@ -152,10 +158,11 @@ def _upload_objects(rng: random.Random) -> list[dict]:
 
 def odd_records() -> dict[str, list[dict]]:
     rng = random.Random(1)
-    tables = {
-        name: [{"id": number} | {column: rng.choice(values) for column, values in choices.items()} for number in range(150)]
-        for name, choices in _CHOICES.items()
-    }
+
+    def draw(choices: dict[str, list]) -> dict:
+        return {column: rng.choice(values) for column, values in choices.items()}
+
+    tables = {name: [{"id": number} | draw(choices) for number in range(150)] for name, choices in _CHOICES.items()}
     for record in tables["bronze_orders"]:
         run_id, time = rng.choice(_EXTRACTS)
         record |= {"_pipeline_run_id": run_id, "_extracted_at": utc(time)}

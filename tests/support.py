@@ -143,7 +143,7 @@ def run_duckdb(statement: str, folder: str) -> pa.Table:
 
 
 def _shape(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(each.name, "timestamp" if pa.types.is_timestamp(each.type) else str(each.type)) for each in table.schema]
 
 
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:

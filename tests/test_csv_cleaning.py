@@ -134,9 +134,14 @@ def test_a_file_that_changes_or_vanishes_after_its_listing_fails_alone(spark, tm
     vanished = listed.where("source_key = 'same.csv'").replace("same.csv", "vanished.csv")
     write_files(tmp_path, {"changed.csv": b"a\n1\n2\n"})
     cleaned = csv_cleaning.clean_chunks(inbox.chunks(files=listed.union(vanished)))
-    outcomes = csv_cleaning.file_outcomes(cleaned).selectExpr("source_key", "left(error, 16)", "cleaned_rows")
+    outcomes = csv_cleaning.file_outcomes(cleaned).selectExpr("source_key", "split(error, ':')[0]", "cleaned_rows")
     assert_rows(
-        outcomes, [("same.csv", None, 1), ("changed.csv", "The file changed", 0), ("vanished.csv", "The file can't b", 0)]
+        outcomes,
+        [
+            ("same.csv", None, 1),
+            ("changed.csv", "The file changed after it was listed", 0),
+            ("vanished.csv", "The file can't be opened", 0),
+        ],
     )
 
 
@@ -148,7 +153,7 @@ def test_unusable_separators_are_refused(separator):
 
 def test_monthly_sales_find_their_columns_by_name(spark):
     files = {
-        "a.csv": b"Order Date,Value ($),Quantity\n2025-1-5,10.5,2\n1/31/2025,-3,2.5\n2025-02-30,9,1\n2025-02-01,x,3.0\n",
+        "a.csv": b"Order Date,Value ($),Quantity\n2025-1-5,10.5,2\n1/31/2025,-3,2.5\n2025-2-30,9,1\n2025-2-1,x,3.0\n",
         "b.csv": b"VALUE,order_date\n10.5,2025-1-5\n1e1,2025-01-06 23:59:59\n1,2025-01-06 soon\n",
         "c.csv": b"value,quantity,order_date\n1e999,1e30,2025-03-01\n",
         "no_orders.csv": b"order_date,amount\n2025-01-01,5\n",

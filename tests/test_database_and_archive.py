@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from oreflow.plans.archive_job import run_archive_job
 from oreflow.sources.database import Database, TableNotFound
@@ -33,10 +34,12 @@ def database(spark, tmp_path_factory):
     return Database(spark, url, connections=4)
 
 
-def test_a_table_is_read_whole_on_several_connections(database):
+def test_a_table_is_read_whole_and_evenly_despite_a_gap_in_its_keys(database):
     name, rows = database.read_table("main", 'Odd "Orders"')
-    assert name == 'main.Odd "Orders"' and rows.rdd.getNumPartitions() == 4
+    assert name == 'main.Odd "Orders"'
     assert_rows(rows, ROWS)
+    per_connection = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_connection) == 4 and max(per_connection) <= 7
 
 
 def test_the_first_matching_base_table_wins(database):
@@ -54,9 +57,8 @@ def test_without_a_match_the_error_lists_twenty_tables_per_schema(database):
 def test_a_database_query_takes_priority_and_gets_a_manifest(spark, database, lake_root):
     query = 'SELECT "Order No", "value", "notes", "created_at" FROM "main"."Odd ""Orders""" WHERE "Order No" <= 0;'
     source = {"table": "main.orders", "query": query}
-    archive = run_archive_job(
-        spark, lake_root, "early", **source, database=database, split_column="Order No", clock=lambda: utc("2025-02-01T10")
-    )
+    reading = {"database": database, "split_column": "Order No"}
+    archive = run_archive_job(spark, lake_root, "early", **source, **reading, clock=lambda: utc("2025-02-01T10"))
     assert_rows(archive.records(), [("-5", "12.50", "", "2025-01-31T08:05:09+00:00"), ("0", "", "x", "")])
     (path,) = Path(lake_root).glob("archive/early/dt=2025-02-01/early_20250201T100000Z_*.json")
     assert json.loads(path.read_text()) == {
@@ -94,6 +96,7 @@ def test_staging_grows_by_run_but_not_by_restart(spark, lake_root):
     with stopping_at_commit("archive/"), pytest.raises(Stopped):
         archive("monday")
     assert archive("monday").manifest["row_count"] == 1
-    assert_rows(archive("tuesday").staging.read().selectExpr("ingested_at_2", "isnull(ingested_at)"), [("own", False)] * 2)
+    staged = archive("tuesday").staging.read()
+    assert_rows(staged.selectExpr("ingested_at_2", "isnull(ingested_at)"), [("own", False)] * 2)
     with pytest.raises(ValueError, match="table or a query"):
         run_archive_job(spark, lake_root, "nothing")

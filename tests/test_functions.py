@@ -179,4 +179,5 @@ def test_text_table(spark):
     """)
     texts = as_text_table(rows)
     assert texts.columns == ["price_net", "a", "a_2", "s", "m", "b", "d", "nothing"]
-    assert rows_of(texts) == [("12.50", "True", '["x",null]', '{"k":null,"n":1}', '{"k":1}', "00FF", "2024-01-05", None)]
+    nested = ['["x",null]', '{"k":null,"n":1}', '{"k":1}']
+    assert rows_of(texts) == [("12.50", "True", *nested, "00FF", "2024-01-05", None)]

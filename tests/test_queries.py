@@ -41,17 +41,20 @@ STATEMENTS = {
     snapshots.read_snapshot_by_run: snapshots.SNAPSHOT_BY_RUN_SQL,
     snapshots.union_runs_of_date: snapshots.RUNS_OF_DATE_SQL,
     snapshots.snapshot_new_rows: snapshots.SNAPSHOT_NEW_ROWS_SQL,
+    snapshots.snapshot_changed_rows: snapshots.SNAPSHOT_CHANGED_ROWS_SQL,
     snapshots.snapshot_row_delta: snapshots.SNAPSHOT_ROW_DELTA_SQL,
     snapshots.audit_rows_by_source: snapshots.ROWS_BY_SOURCE_SQL,
     snapshots.merge_snapshots: snapshots.CURRENT_STATE_SQL,
     snapshots.upsert_gold_daily: snapshots.RESTATED_DAYS_SQL,
     snapshots.backfill_snapshots: snapshots.BACKFILL_LOG_SQL,
+    snapshots.read_gold_bundle: snapshots.NEWEST_RUN_SUMMARIES_SQL,
     inventory.list_partitions: inventory.PARTITIONS_SQL,
     inventory.latest_snapshot_objects: inventory.LATEST_SNAPSHOT_OBJECTS_SQL,
     inventory.resolve_gold_bundle: inventory.GOLD_BUNDLES_SQL,
     inventory.audit_lake_layers: inventory.LAYER_AUDIT_SQL,
     inventory.audit_run_lineage: inventory.RUN_LINEAGE_SQL,
     inventory.catalog_lake_objects: inventory.OBJECT_CATALOG_SQL,
+    uploads.discover_csv_files: uploads.CSV_FILES_SQL,
     uploads.pending_upload_queue: uploads.PENDING_UPLOAD_QUEUE_SQL,
     monitoring.system_pulse: monitoring.SYSTEM_PULSE_SQL,
     monitoring.run_throughput: monitoring.RUN_THROUGHPUT_SQL,
@@ -72,6 +75,7 @@ STATEMENTS = {
 # These run the whole table job, which refuses an empty source.
 TABLE_JOB_STATEMENTS = {
     jobs.medallion_run: jobs.ORDER_SUMMARIES_SQL,
+    jobs.table_job_log: jobs.TABLE_JOB_LOG_SQL,
     jobs.medallion_run_unit_price: jobs.UNIT_PRICE_SUMMARIES_SQL,
     jobs.medallion_run_custom_steps: jobs.CUSTOM_ORDER_SUMMARIES_SQL,
     jobs.run_user_block: jobs.CARRIER_REPORT_SQL,

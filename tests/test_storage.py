@@ -4,12 +4,17 @@ from pathlib import Path
 
 import pytest
 
+from oreflow.operators.inventory import catalog_entries
 from oreflow.operators.lineage import stamp_extract
+from oreflow.plans.incremental import update_catalog
 from oreflow.plans.stages import import_extracts
+from oreflow.runs import utc_now
+from oreflow.storage import tables
+from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.tables import AppendTable, KeyedTable
-from tests.support import Stopped, assert_rows, day, files_under, frame, run_at, stopping_at_commit
+from tests.support import Stopped, assert_rows, day, files_under, frame, run_at, stopping_at_commit, table_of
 
 EARLY = run_at("z-early", "2025-01-01T10:00")
 NOON = run_at("007", "2025-01-02T12:00")
@@ -94,6 +99,28 @@ def test_keyed_table_follows_upserts_and_deletes_through_compactions(spark, lake
         assert_rows(table.read(), expected.items())
 
 
+def test_a_long_log_is_read_from_few_folders(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "LOADS_PER_PACK", 3)
+    log = RunLog(lake)
+    for number in range(7):
+        with log.recording("job", [f"run-{number}"], utc_now):
+            pass
+    assert_rows(log.read().select("run_id"), [(f"run-{number}",) for number in range(7)])
+    assert len(log.read().inputFiles()) == 3
+
+
+def test_cataloguing_again_changes_only_what_changed(spark, lake_root):
+    def catalog(sizes):
+        listing = ({"bucket_name": "gold", "object_key": key, "object_size_bytes": size} for key, size in sizes.items())
+        stored = update_catalog(catalog_entries(table_of(spark, "lake_objects", listing)), lake_root)
+        return stored.select("object_key", "object_size_bytes")
+
+    catalog({"a": 1, "b": 2})
+    for _ in range(2):
+        assert_rows(catalog({"a": 1, "b": 3, "c": 4}), [("a", 1), ("b", 3), ("c", 4)])
+    assert spark.read.parquet(f"{lake_root}/rows").count() == 4
+
+
 def test_serving_keeps_history_and_the_newest_run_is_current(spark, lake):
     serving = Serving(lake, "orders")
     assert serving.current("silver").isEmpty()
@@ -105,7 +132,8 @@ def test_serving_keeps_history_and_the_newest_run_is_current(spark, lake):
     assert files_under(lake.files.root) == before
 
     assert_rows(serving.current("silver").select("id", "_pipeline_run_id"), [(8, "next"), (9, "next")])
-    assert_rows(serving.history("silver").select("id", "processed_month"), [(1, "2025-01"), (8, "2025-02"), (9, "2025-02")])
+    history = serving.history("silver").select("id", "processed_month")
+    assert_rows(history, [(1, "2025-01"), (8, "2025-02"), (9, "2025-02")])
     assert_rows(
         serving.audit(["silver", "daily"]),
         [("silver", True, 3, 2, EARLY.time, NEXT_MONTH.time), ("daily", False, 0, 0, None, None)],

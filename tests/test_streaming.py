@@ -55,7 +55,8 @@ def test_run_health(spark, tmp_path, folders, lake_root):
 
     def figures(runs):
         statuses = [run["status"] for run in runs]
-        durations = [int(run["ended_at"].timestamp()) - int(run["started_at"].timestamp()) for run in runs if run["ended_at"]]
+        ended = (run for run in runs if run["ended_at"])
+        durations = [int(run["ended_at"].timestamp()) - int(run["started_at"].timestamp()) for run in ended]
         sums = (sum(run[column] for run in runs) for column in ("rows_extracted", "rows_silver"))
         return len(runs), statuses.count("success"), statuses.count("failed"), *sums, max(durations, default=None)
 
@@ -115,4 +116,5 @@ def test_a_watched_folder_loads_new_content_under_an_old_key(spark, tmp_path, la
         wait_for_events(3)
     finally:
         query.stop()
-    assert_rows(job.store.read("ledger").select("source_key", "row_count"), [("a.csv", 1), ("a.csv", 2), ("empty.csv", 0)])
+    events = job.store.read("ledger").select("source_key", "row_count")
+    assert_rows(events, [("a.csv", 1), ("a.csv", 2), ("empty.csv", 0)])

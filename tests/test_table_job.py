@@ -67,11 +67,14 @@ def test_failed_checks_stop_the_run_and_are_logged(spark, lake_root, lake):
     def has_a_date(silver):
         return silver.where("order_date IS NULL")
 
+    def negate_values(silver):
+        return with_columns(silver, {"value": "-value"})
+
     attempts = {
         "has no rows": (source_of(spark, []), {}),
         "lacks the columns region": (source_of(spark), {"required_columns": ["id", "region"]}),
         "lacks the columns _pipeline_run_id": (source_of(spark), {"steps": Steps([lambda rows: rows.select("id")])}),
-        "2 negative values": (source_of(spark), {"steps": Steps([lambda rows: with_columns(rows, {"value": "-value"})])}),
+        "2 negative values": (source_of(spark), {"steps": Steps([negate_values])}),
         "1 rows fail the check has_a_date": (source_of(spark), {"steps": Steps(checks=[has_a_date])}),
         "database is down": (Source("orders", unreachable), {}),
     }
@@ -85,7 +88,8 @@ def test_failed_checks_stop_the_run_and_are_logged(spark, lake_root, lake):
 
 def test_a_second_run_becomes_current_even_where_its_summary_is_empty(spark, lake_root, lake):
     run_table_job(spark, source_of(spark), lake_root)
-    uncategorised = source_of(spark, [(7.0, day("2025-01-01"), [None])], "value double, order_date date, tags array<int>")
+    columns = "value double, order_date date, tags array<int>"
+    uncategorised = source_of(spark, [(7.0, day("2025-01-01"), [None])], columns)
     assert_rows(
         analysis.refresh_dashboard(spark, uncategorised, lake_root),
         [
@@ -152,7 +156,8 @@ def test_merging_run_by_run_in_any_order_equals_merging_at_once(spark, tmp_path)
         SECOND: [(1, None), (3, "z"), (3, "z")],
         THIRD: [(1, "d"), (1, None), (1, "é"), (2, None), (4, "e")],
     }
-    extracts = {run: stamp_extract(frame(spark, "id int, status string", rows), "t", run) for run, rows in contents.items()}
+    columns = "id int, status string"
+    extracts = {run: stamp_extract(frame(spark, columns, rows), "shop.orders", run) for run, rows in contents.items()}
     expected = [
         (1, "é", "run-1", "run-3", 3, False),
         (2, None, "run-1", "run-3", 2, False),

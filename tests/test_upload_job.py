@@ -71,8 +71,8 @@ def test_a_restart_after_a_stop_loses_and_doubles_nothing(spark, lake_root):
 
 
 def test_a_stopped_drain_goes_on_and_a_failing_file_blocks_nothing(spark, lake_root):
-    inbox = TableInbox(object_table(spark, {"csv_upload/oldest.csv": BROKEN, "b.csv": STOCK, "csv_upload/c.csv": STOCK}))
-    job = UploadJob(spark, lake_root)
+    files = {"csv_upload/oldest.csv": BROKEN, "b.csv": STOCK, "csv_upload/c.csv": STOCK}
+    job, inbox = UploadJob(spark, lake_root), TableInbox(object_table(spark, files))
     with stopping_at_commit("_backlog-2"), pytest.raises(Stopped):
         job.drain(inbox, 2, "backlog")
     assert [run.run_id for run in job.drain(inbox, 2, "backlog")] == ["backlog-1", "backlog-2"]

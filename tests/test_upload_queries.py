@@ -78,6 +78,20 @@ def test_quality_metrics(spark, folder, readable):
     assert_rows(uploads.csv_quality_metrics(spark, folder), expected)
 
 
+def test_unreadable_files(spark, folder, files, readable):
+    expected = [(file["source_key"], file["source_size"]) for file in files if file["source_key"] not in readable]
+    assert_rows(uploads.unreadable_uploads(spark, folder).drop("error"), expected)
+
+
+def test_layouts(spark, folder, readable):
+    layouts = defaultdict(dict)
+    for key, upload in readable.items():
+        if upload.rows:
+            layouts[",".join(sorted(upload.names))][key] = len(upload.rows)
+    expected = [(layout, len(sizes), sum(sizes.values()), min(sizes)) for layout, sizes in layouts.items()]
+    assert_rows(uploads.upload_layouts(spark, folder), expected)
+
+
 def month_of(text):
     forms = {r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d", r"[\d-]+ \d\d:\d\d:\d\d": "%Y-%m-%d %H:%M:%S", r"[\d/]+": "%m/%d/%Y"}
     try:
