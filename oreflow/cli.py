@@ -14,18 +14,32 @@ from oreflow.operators.upload_queue import Scope
 from oreflow.plans import recovery
 from oreflow.plans.analysis import run_sql
 from oreflow.plans.archive_job import run_archive_job
+from oreflow.plans.incremental import TRACKED_COLUMNS, CurrentState
 from oreflow.plans.reports import REPORTS, Stored
 from oreflow.plans.table_job import run_table_job
 from oreflow.plans.upload_job import UploadJob
+from oreflow.queries.tables import TABLES
 from oreflow.runs import utc_now
 from oreflow.session import build_session, scratch_folder
 from oreflow.sources.database import Database
 from oreflow.sources.source import Source, Table
+from oreflow.storage.files import path_segment
 from oreflow.storage.snapshots import Lake
+from oreflow.storage.tables import AppendTable, KeyedTable
+from oreflow.streaming import logs, orders
+from oreflow.streaming.batches import read_arrivals
 from oreflow.streaming.uploads import watch_folder
 
 type Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each streaming job, the table whose columns its input has, and the key of its result, if it has one.
+STREAMS = {
+    "silver": (orders.maintain_silver, "staged_orders", None),
+    "gold_daily": (orders.maintain_daily_summary, "source_orders", orders.DAILY_KEY),
+    "run_health": (logs.maintain_run_health, "job_runs", logs.RUN_HEALTH_KEY),
+    "upload_state": (logs.maintain_upload_state, "upload_events", logs.UPLOAD_STATE_KEY),
+}
+
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
@@ -98,6 +112,24 @@ def backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(recovery.backfill_report(lake, args.dataset), args)
 
 
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge new bronze snapshots into a table with the current state of each key."""
+    lake = Lake(spark, args.lake)
+    state = CurrentState(spark, lake.files.write_uri(f"state/{path_segment(args.dataset)}"), args.key, args.columns)
+    state.merge_snapshots(lake.bronze(args.dataset))
+    _deliver(state.read(), args)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    job, shaped_like, key = STREAMS[args.name]
+    root = f"{args.lake}/streams/{args.name}"
+    target = KeyedTable(spark, root, key) if key else AppendTable(spark, root)
+    arrivals = read_arrivals(spark, args.arrivals, TABLES[shaped_like])
+    job(arrivals, target, f"{root}/_progress", args.every).awaitTermination()
+    _deliver(target.read(), args)
+
+
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a sales report, monitoring report or audit."""
     _deliver(REPORTS[args.name](Stored(Lake(spark, args.lake), args.now or utc_now(), args.dataset)), args)
@@ -163,6 +195,15 @@ def _parser() -> argparse.ArgumentParser:
     add(backfill, dataset, result)
     add(sql, dataset, result).add_argument("statement")
 
+    options = add(merge, dataset, result)
+    options.add_argument("--key", default="id")
+    options.add_argument("--columns", nargs="+", default=TRACKED_COLUMNS, help="the columns whose state is kept")
+
+    options = add(stream, result)
+    options.add_argument("name", choices=STREAMS)
+    options.add_argument("--arrivals", required=True, help="the folder that new files appear in")
+    options.add_argument("--every", metavar="INTERVAL", help="keep running; without it, stop when all has been read")
+
     options = add(report, result)
     options.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     options.add_argument("--dataset", help="needed for the sales reports and serving audits")
@@ -171,6 +212,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the command that the arguments name, in ``spark`` or else in a new session."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args.command(spark or build_session(), args)

@@ -10,6 +10,7 @@ from oreflow.functions.numbers import finite, parse_number, parse_whole_number
 
 
 def to_double(value: str, data_type: T.DataType) -> str:
+    """NaN and the infinities don't fit."""
     match data_type:
         case T.StringType():
             return parse_number(value)
@@ -21,6 +22,7 @@ def to_double(value: str, data_type: T.DataType) -> str:
 
 
 def to_long(value: str, data_type: T.DataType) -> str:
+    """Fractions and numbers beyond 64 bits don't fit; nothing is cut off to make it fit."""
     match data_type:
         case T.StringType():
             return parse_whole_number(value)
@@ -32,6 +34,7 @@ def to_long(value: str, data_type: T.DataType) -> str:
 
 
 def to_date(value: str, data_type: T.DataType) -> str:
+    """An instant gives its UTC date."""
     match data_type:
         case T.StringType():
             return parse_date(value)

@@ -104,6 +104,7 @@ class CsvFormat:
         return f"""IF(contains({record}, '"'), transform({raw_fields}, raw -> {unquoted}), {plain_fields})"""
 
     def ends_inside_quotes(self, text: str) -> str:
+        """Whether a text that begins at the start of a record leaves a quoted field open."""
         field = self._field(closed=True)
         return f"(NOT {matches(text, f'{field}(?:(?:{self._escaped}|{_LINE_END}){field})*+')})"
 

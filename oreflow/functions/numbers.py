@@ -5,6 +5,7 @@ from oreflow.functions.sql import matches
 # Spark's casts also take "1d", "0x1p3" and "NaN", so texts are held against these patterns first.
 INTEGER = r"[+-]?[0-9]++"
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_JSON_NUMBER = r"-?[1-9][0-9]*+(?:\.[0-9]++)?"
 _ZERO = r"[+-]?[0.]++(?:[eE].*)?"
 _AT_MOST_19_DIGITS = r"[+-]?[0.]*+(?:[0-9]\.?){1,19}+[0.]*+(?:[eE].*)?"
 
@@ -41,19 +42,26 @@ def number_identity(text: str) -> str:
 
     It holds the sign, the significant digits and the power of ten.
     """
-    mantissa = f"substring_index(substring_index({text}, 'e', 1), 'E', 1)"
-    exponent = f"IF({mantissa} = {text}, 0, double(substring({text}, length({mantissa}) + 2)))"
-    from_first_digit = f"replace(trim(LEADING '+-0.' FROM {mantissa}), '.')"
     sign = f"IF(startswith({text}, '-'), '-', '')"
-    digits = f"trim(TRAILING '0' FROM {from_first_digit})"
-    power = f"length({from_first_digit}) - length(split_part({mantissa}, '.', 2)) + {exponent}"
-    return f"IF({digits} = '', '0', concat({sign}, {digits}, 'e', string({power})))"
+
+    def identity(mantissa: str, exponent: str) -> str:
+        pointless = f"replace({mantissa}, '.')"
+        digits = f"btrim({pointless}, '+-0')"
+        first_digit = f"length({pointless}) - length(trim(LEADING '+-0' FROM {pointless}))"
+        power = f"length(substring_index({mantissa}, '.', 1)) - ({first_digit}) + {exponent}"
+        return f"IF(btrim({mantissa}, '+-0.') = '', '0', concat({sign}, {digits}, 'e', string({power})))"
+
+    mantissa, exponent = (f"substring_index(lower({text}), 'e', {side})" for side in (1, -1))
+    # An exponent of more than 30 digits is compared as it is spelled.
+    scaled = f"coalesce({identity(mantissa, f'try_cast({exponent} AS DECIMAL(30, 0))')}, {text})"
+    return f"IF(contains({text}, 'e') OR contains({text}, 'E'), {scaled}, {identity(text, '0')})"
 
 
 def json_number(text: str) -> str:
     """A number respelled for JSON, which allows neither "+1", "01", ".5" nor "5."."""
     with_leading_digit = rf"regexp_replace({text}, r'(?<![0-9])\.', '0.')"
-    return rf"regexp_replace({with_leading_digit}, r'\A\+?(-?)0*(?=[0-9])|\.(?![0-9])', '$1')"
+    respelled = rf"regexp_replace({with_leading_digit}, r'\A\+?(-?)0*(?=[0-9])|\.(?![0-9])', '$1')"
+    return f"IF({matches(text, _PLAIN_JSON_NUMBER)}, {text}, {respelled})"
 
 
 def cents(amount: str) -> str:

@@ -22,6 +22,7 @@ class CheckFailed(Exception):
 
 
 def require_columns(frame: DataFrame, columns: Iterable[str], subject: str) -> None:
+    """Raise ``CheckFailed`` if the frame, which messages call ``subject``, lacks any of the columns."""
     if missing := [name for name in columns if name not in frame.columns]:
         raise CheckFailed(f"{subject} lacks the columns {', '.join(missing)}")
 
@@ -32,6 +33,7 @@ def null_count(frame: DataFrame, name: str) -> str:
 
 
 def warn_about_nulls(null_counts: Mapping[str, int | None], subject: str) -> None:
+    """Log a warning for each required field that has nulls."""
     for name, count in null_counts.items():
         if count:
             logger.warning("%s: the required field %s is null in %d rows", subject, name, count)

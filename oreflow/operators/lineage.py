@@ -23,6 +23,7 @@ def runs_table(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
 
 
 def rows_of_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    """The rows stamped with any of these runs. The filter reaches the scan, which skips the others' row groups."""
     return rows.where(f"{RUN_ID} IN ({literals(run.run_id for run in runs)})") if runs else rows.limit(0)
 
 

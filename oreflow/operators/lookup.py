@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oreflow.operators.frames import checkpoint_and_measure
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 32 * 2**20
 
 
 def join_lookup(

@@ -82,6 +82,7 @@ def latest_runs(runs: DataFrame, now: dt.datetime, limit: int = 30) -> DataFrame
 
 
 def latest_failures(runs: DataFrame, limit: int = 5) -> DataFrame:
+    """The start and error of the latest failed runs. A later success doesn't hide a failure."""
     failures = runs.where("status = 'failed'").select("run_id", "started_at", "error_message")
     return top_rows(failures, [F.desc("started_at"), "run_id", "error_message"], limit)
 
@@ -107,6 +108,7 @@ def last_successes(runs: DataFrame, now: dt.datetime) -> DataFrame:
 
 
 def run_statuses(runs: DataFrame) -> DataFrame:
+    """Logged runs per status, over all time and all jobs."""
     return aggregate(runs, ["status"], "count(*) AS run_count")
 
 
@@ -148,10 +150,12 @@ def latest_quality(quality: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def upload_statuses(events: DataFrame, period: TimeRange | None = None) -> DataFrame:
+    """Upload attempts per status in the period."""
     return aggregate(within(events, "processed_at", period), ["status"], "count(*) AS event_count")
 
 
 def latest_uploads(events: DataFrame, limit: int = 30) -> DataFrame:
+    """The latest upload attempts, of any status, with their counts and errors."""
     outcome = ["source_key", "status", "row_count", "duplicate_rows", "dropped_rows"]
     origin = ["pipeline_run_id", "error_message"]
     shown = events.select(*outcome, "processed_at", *origin)

@@ -12,6 +12,7 @@ from oreflow.operators.ranking import number_rows, rank_small_table, top_rows
 
 
 def _most_revenue_first(label: str) -> list[Column | str]:
+    """Revenues that are equal to the cent rank by label."""
     return [F.desc(F.round("revenue", 2)), label]
 
 
@@ -26,21 +27,23 @@ def headline_figures(daily: DataFrame) -> DataFrame:
     )
 
 
-def leaders_by_revenue(summary: DataFrame, label: str, limit: int) -> DataFrame:
-    """The regions or categories with the most revenue. Revenues equal to the cent rank by label."""
+def _leaders_by_revenue(summary: DataFrame, label: str, limit: int) -> DataFrame:
     revenues = summary.selectExpr("report_date", label, "total_revenue AS revenue")
     return top_rows(revenues, _most_revenue_first(label), limit)
 
 
 def category_chart(by_category: DataFrame, limit: int = 50) -> DataFrame:
-    return leaders_by_revenue(by_category, "category", limit)
+    """The categories with the most revenue."""
+    return _leaders_by_revenue(by_category, "category", limit)
 
 
 def region_chart(by_region: DataFrame, limit: int = 20) -> DataFrame:
-    return leaders_by_revenue(by_region, "region", limit)
+    """The regions with the most revenue."""
+    return _leaders_by_revenue(by_region, "region", limit)
 
 
 def busiest_regions(by_region: DataFrame, limit: int = 20) -> DataFrame:
+    """The regions with the most orders."""
     return top_rows(by_region.select("region", "order_count"), [F.desc("order_count"), "region"], limit)
 
 
@@ -70,16 +73,19 @@ def recent_days(daily: DataFrame, today: dt.date, days: int = 7) -> DataFrame:
 
 
 def recent_weeks(weekly: DataFrame, weeks: int = 12) -> DataFrame:
+    """Revenue and orders in the latest ISO weeks that have orders, newest first."""
     shown = weekly.select("year_week", "week_start", "total_revenue", "order_count")
     return top_rows(shown, [F.desc("week_start")], weeks)
 
 
 def all_months(monthly: DataFrame) -> DataFrame:
+    """Revenue and orders per month, newest first."""
     shown = monthly.select("year_month", "month_start", "total_revenue", "order_count")
     return rank_small_table(shown, [F.desc("month_start")])
 
 
 def all_years(yearly: DataFrame) -> DataFrame:
+    """Revenue, orders and the average order value per year, newest first."""
     return rank_small_table(yearly.select("year", "total_revenue", "order_count", "avg_order_value"), [F.desc("year")])
 
 

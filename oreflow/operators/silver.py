@@ -61,6 +61,7 @@ def tidy_cells(rows: DataFrame) -> DataFrame:
 
 
 def null_negatives(rows: DataFrame) -> DataFrame:
+    """Turn a negative value or quantity into null. Zero stays."""
     return with_columns(rows, {name: non_negative(name) for name in NEVER_NEGATIVE if name in rows.columns})
 
 

@@ -1,9 +1,9 @@
 """Jobs that bring a stored table up to date instead of building it anew."""
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreflow.operators import history
@@ -11,32 +11,50 @@ from oreflow.operators.frames import checkpoint_and_measure, empty_frame
 from oreflow.operators.inventory import LOCATION
 from oreflow.runs import RUNS_PER_PASS, Run
 from oreflow.storage.files import new_token
+from oreflow.storage.snapshots import Dataset
 from oreflow.storage.tables import KeyedTable
 
 TRACKED_COLUMNS = ("created_at", "status", "value", "order_date")
 
 
-def merge_extracts(
-    extracts: DataFrame, table_root: str, key: str = "id", columns: Sequence[str] = TRACKED_COLUMNS
-) -> DataFrame:
-    """Merge the runs in ``extracts`` into a stored table with the current state of each key, and return that table.
+class CurrentState:
+    """A stored table with the last known state of each ``key`` over all the full extracts merged into it.
 
     The table records its runs in the same commit as its rows, so a run is never merged twice. A full extract touches
-    nearly every key, so the table is written anew.
+    nearly every key, so each merge writes the table anew.
     """
-    table = KeyedTable(extracts.sparkSession, table_root, [key])
-    merged = [Run.from_record(record) for record in table.notes().get("runs", [])]
-    known = {run.run_id for run in merged}
-    unmerged = (run for run in history.list_runs(extracts) if run.run_id not in known)
-    for batch in itertools.batched(unmerged, RUNS_PER_PASS):
-        state = table.read() if merged else None
-        merged += batch
-        rows = history.merge_runs(state, extracts, batch, max(merged), key, columns)
-        table.replace(rows, batch[-1].run_id, {"runs": [run.to_record() for run in merged]})
-    if not merged:
-        placeholder = Run.start()
-        table.replace(history.merge_runs(None, extracts, [placeholder], placeholder, key, columns), "empty")
-    return table.read().drop("_first_run_at", "_last_run_at")
+
+    def __init__(
+        self, spark: SparkSession, root: str, key: str = "id", columns: Sequence[str] = TRACKED_COLUMNS
+    ) -> None:
+        self._table = KeyedTable(spark, root, [key])
+        self._key = key
+        self._columns = columns
+
+    def merge_extracts(self, extracts: DataFrame) -> None:
+        """Merge the runs in a table of stamped extracts."""
+        self._merge(history.list_runs(extracts), lambda runs: extracts)
+        if not self._table.exists():
+            no_run = Run.start()
+            self._table.replace(history.merge_runs(None, extracts, [no_run], no_run, self._key, self._columns), "empty")
+
+    def merge_snapshots(self, bronze: Dataset) -> None:
+        """Merge a dataset's snapshots. Only those that weren't merged before are read."""
+        snapshots = {snapshot.run: snapshot for snapshot in bronze.snapshots()}
+        self._merge(snapshots, lambda runs: bronze.read(*map(snapshots.get, runs)))
+
+    def read(self) -> DataFrame:
+        """One row per key: its tracked columns, first and last run, number of runs, and whether it has vanished."""
+        return self._table.read().drop("_first_run_at", "_last_run_at")
+
+    def _merge(self, runs: Iterable[Run], rows_of: Callable[[Sequence[Run]], DataFrame]) -> None:
+        merged = [Run.from_record(record) for record in self._table.notes().get("runs", [])]
+        known = {run.run_id for run in merged}
+        for batch in itertools.batched((run for run in runs if run.run_id not in known), RUNS_PER_PASS):
+            state = self._table.read() if merged else None
+            merged += batch
+            rows = history.merge_runs(state, rows_of(batch), batch, max(merged), self._key, self._columns)
+            self._table.replace(rows, batch[-1].run_id, {"runs": [run.to_record() for run in merged]})
 
 
 def update_daily_table(daily: DataFrame, table_root: str) -> DataFrame:

@@ -47,6 +47,7 @@ def _serve(lake: Lake, dataset: str, run: Run | None, replace: bool) -> RowCount
 
 
 def zero_missing_values(silver: DataFrame) -> DataFrame:
+    """The step that reprocessing applies unless it is given others."""
     return with_columns(silver, {"value": "coalesce(value, 0)"} if "value" in silver.columns else {})
 
 

@@ -140,7 +140,9 @@ ROWS_BY_SOURCE_SQL = """
 
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored row per order id over all extracts, with its last known state and whether it has vanished."""
-    return incremental.merge_extracts(read_table(spark, data_dir, "bronze_orders"), scratch_folder(spark, "state"))
+    state = incremental.CurrentState(spark, scratch_folder(spark, "state"))
+    state.merge_extracts(read_table(spark, data_dir, "bronze_orders"))
+    return state.read()
 
 
 CURRENT_STATE_SQL = f"""

@@ -83,6 +83,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the ``TABLES``. Declaring its schema saves the job that would infer it."""
     return spark.read.schema(ddl(TABLES[name])).parquet(table_path(data_dir, name))
 
 

@@ -22,6 +22,8 @@ TASK_BYTES = 64 * 2**20
 
 
 class Inbox(ABC):
+    """A store of uploaded files. Subclass it to give the upload job another source."""
+
     @abstractmethod
     def files(self) -> DataFrame:
         """Every stored file's ``source_key``, ``etag``, ``source_size`` and ``source_last_modified``."""

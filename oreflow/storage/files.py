@@ -41,6 +41,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(self.write_uri(path)))
 
+    def count(self, pattern: str) -> int:
+        """The number of paths that match a glob."""
+        found = self._system.globStatus(self._path(self.read_uri(pattern)))
+        return 0 if found is None else len(found)
+
     def find(self, pattern: str) -> list[str]:
         """The sorted paths that match a glob. A missing folder has none; any other storage error is raised."""
         found = self._system.globStatus(self._path(self.read_uri(pattern)))

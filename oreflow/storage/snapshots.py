@@ -11,7 +11,7 @@ The manifest is written last and names the attempt that finished. Without one, a
 import datetime as dt
 import itertools
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +81,7 @@ class Dataset:
         ]
 
     def commit(self, snapshots: Iterable[Snapshot]) -> None:
+        """Make staged snapshots visible. A run that already has one raises ``FileExistsError``."""
         for snapshot in snapshots:
             manifest = {
                 **snapshot.run.to_record(),
@@ -92,6 +93,7 @@ class Dataset:
             self._files.create_json(self._manifest(snapshot.run), manifest)
 
     def write(self, rows: DataFrame, run: Run) -> Snapshot:
+        """Stage and commit one run's rows."""
         (snapshot,) = self.stage(rows, [run])
         self.commit([snapshot])
         return snapshot
@@ -105,10 +107,14 @@ class Dataset:
         """All snapshots, or those of one date, oldest first."""
         return self._load(f"{self.path}/dt={day or '*'}/run_id=*/{MANIFEST}")
 
+    def newest_first(self) -> Iterator[Snapshot]:
+        """All snapshots. Older dates are only opened when the iteration reaches them."""
+        for folder in reversed(self._files.find(f"{self.path}/dt=????-??-??")):
+            yield from reversed(self.snapshots(_date_of(folder)))
+
     def latest(self, day: dt.date | None = None) -> Snapshot | None:
         """The newest snapshot of all, or the newest of exactly that date."""
-        days = [day] if day else map(_date_of, reversed(self._files.find(f"{self.path}/dt=????-??-??")))
-        return next((found[-1] for found in map(self.snapshots, days) if found), None)
+        return next(reversed(self.snapshots(day)) if day else self.newest_first(), None)
 
     def find(self, run_id: str) -> Snapshot | None:
         """A run's snapshot, whatever its date. A blank id finds nothing."""
@@ -116,6 +122,7 @@ class Dataset:
         return found[-1] if found else None
 
     def of_run(self, run: Run) -> Snapshot | None:
+        """A run's snapshot. Unlike ``find``, this looks only under the run's date."""
         return next(iter(self._load(self._manifest(run))), None)
 
     def read(self, *snapshots: Snapshot | None) -> DataFrame:
@@ -142,7 +149,7 @@ class Dataset:
         return f"{self._run_folder(run)}/{MANIFEST}"
 
     def _file_count(self, folder: str) -> int:
-        return len(self._files.find(f"{folder}/*.parquet"))
+        return self._files.count(f"{folder}/*.parquet")
 
     def _load(self, pattern: str) -> list[Snapshot]:
         snapshots = []
@@ -181,7 +188,7 @@ class Lake:
     def latest_whole_run(self, dataset: str) -> Run | None:
         """The newest run that has silver and all six summaries. Newer unfinished runs are passed over."""
         silver, *summaries = self.bundle(dataset).values()
-        runs = (snapshot.run for day in silver.dates() for snapshot in reversed(silver.snapshots(day)))
+        runs = (snapshot.run for snapshot in silver.newest_first())
         return next((run for run in runs if all(summary.of_run(run) for summary in summaries)), None)
 
     def read_bundle(self, dataset: str, runs: Sequence[Run]) -> dict[str, DataFrame]:

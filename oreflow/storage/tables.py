@@ -49,6 +49,7 @@ class TableGroup:
         return next((load for load in reversed(self.loads()) if load.split("_", 2)[2] == path_segment(key)), None)
 
     def details(self, load: str) -> dict[str, Any]:
+        """What was recorded with a load's commit."""
         (path,) = self._files.find(f"{self._commits}/{load}.*.json")
         return self._files.read_json(path)
 
@@ -70,6 +71,7 @@ class TableGroup:
         return counts.get["rows"]
 
     def commit(self, load: str, details: Mapping[str, Any] | None = None, replace: bool = False) -> None:
+        """Make all that a load wrote visible, and with ``replace`` hide the loads before it."""
         self._files.create_json(f"{self._commits}/{load}.{'replace' if replace else 'append'}.json", details or {})
 
     def holds(self, table: str, loads: Sequence[str]) -> bool:
@@ -85,6 +87,7 @@ class TableGroup:
         return reader.option("basePath", self._files.write_uri(table)).parquet(*folders).drop("load")
 
     def read_all(self, table: str, schema: StructType | str) -> DataFrame:
+        """The rows of all visible loads, taken from packs where there are any."""
         packs, unpacked = self._packs(table)
         return self.read(table, schema, packs + unpacked)
 
@@ -113,6 +116,7 @@ class AppendTable:
         self._group = TableGroup(spark, Files(spark, root))
 
     def has(self, key: str) -> bool:
+        """Whether a load with that key was committed."""
         return self._group.find(key) is not None
 
     def append(self, rows: DataFrame, key: str) -> int:
@@ -170,9 +174,11 @@ class KeyedTable:
             self.replace(self.read(), key)
 
     def replace(self, rows: DataFrame, key: str, notes: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the table's whole content, and record ``notes`` in the same commit."""
         self._store(rows, key, "false", replace=True, notes=notes or {})
 
     def read(self) -> DataFrame:
+        """The current rows. While the changes are small enough to broadcast, the first load isn't shuffled."""
         loads = self._group.loads()
         if not loads:
             raise FileNotFoundError("The table has no committed load")

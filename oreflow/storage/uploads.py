@@ -79,6 +79,7 @@ class UploadStore:
         return self._group.read(*_path_and_schema(table), [load] if load else [])
 
     def read_latest(self, table: str) -> DataFrame:
+        """A table's rows of the newest run."""
         return self._group.read(*_path_and_schema(table), self._group.loads()[-1:])
 
     def find_run(self, run_id: str) -> tuple[Run, RowCounts] | None:
@@ -89,6 +90,7 @@ class UploadStore:
         return Run.from_record(details), details["row_counts"]
 
     def add_run(self, run: Run, tables: Mapping[str, DataFrame], row_counts: RowCounts) -> None:
+        """Write a run's rows to all four tables, then commit them together."""
         load = self._group.begin(run.run_id)
 
         def write(table: str) -> int:

@@ -8,7 +8,10 @@ from tests.support import data_dir
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
+    """A session in a zone with a half-hour offset and daylight saving, which no result may depend on.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -17,7 +20,7 @@ def spark() -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

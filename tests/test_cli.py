@@ -1,12 +1,14 @@
 """The command line, and every named report on what its jobs stored."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from oreflow.cli import main
 from oreflow.plans.reports import REPORTS, Stored
+from oreflow.queries.gold import GOLD_DAILY_SQL
 from oreflow.queries.sales import SALES_KPIS_SQL
 from oreflow.queries.tables import AS_OF, table_path
 from oreflow.runs import utc_now
@@ -49,6 +51,13 @@ def test_a_report_can_be_written_out(spark, root, folders, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "kpis")), SALES_KPIS_SQL, folders["odd"])
 
 
+def test_a_stream_works_off_what_has_arrived(spark, root, folders, tmp_path):
+    orders = Path(table_path(folders["odd"], "source_orders")).read_bytes()
+    arrivals, output = write_files(tmp_path / "arrivals", {"orders.parquet": orders}), str(tmp_path / "daily")
+    main(["stream", "gold_daily", "--lake", root, "--arrivals", arrivals, "--output", output], spark)
+    assert_matches_sql(spark.read.parquet(output), GOLD_DAILY_SQL, folders["odd"])
+
+
 @pytest.mark.parametrize(
     ("arguments", "output"),
     [
@@ -56,6 +65,7 @@ def test_a_report_can_be_written_out(spark, root, folders, tmp_path):
         (["publish"], 'Rows added: {"silver": 0'),
         (["rebuild"], 'Rows served: {"silver": 150'),
         (["backfill"], "success"),
+        (["merge", "--columns", "status"], "is_deleted"),
         (["reprocess", "--date", "2020-01-01"], "That date has no run"),
         (["archive", "--query", "SELECT 1 AS `A b`"], '"a_b"'),
     ],

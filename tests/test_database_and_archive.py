@@ -30,8 +30,9 @@ def database(spark, tmp_path_factory):
     for table in ['"main"."ORDERS"', '"main"."orders"', '"branch"."Legacy"', *(f'"wide"."t{n:02}"' for n in range(22))]:
         statement.execute(f"CREATE TABLE {table} (note VARCHAR(9))")
     statement.execute('CREATE VIEW "branch"."orders" AS SELECT * FROM "main"."orders"')
-    frame(spark, SCHEMA, ROWS).write.jdbc(url, '"main"."Odd ""Orders"""')
-    return Database(spark, url, connections=4)
+    database = Database(spark, url, connections=4)
+    database.append(frame(spark, SCHEMA, ROWS), "main", 'Odd "Orders"')
+    return database
 
 
 def test_a_table_is_read_whole_and_evenly_despite_a_gap_in_its_keys(database):

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from oreflow.operators.checks import CheckFailed
 from oreflow.operators.frames import union_all, with_columns
@@ -63,6 +64,19 @@ def test_a_run_stopped_at_every_stage_shows_nothing_until_a_restart_finishes_it(
     )
 
 
+def test_a_task_that_dies_while_writing_doubles_neither_rows_nor_counts(spark, lake_root, lake):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("A made-up loss of the executor")
+
+    orders = spark.range(50_000, numPartitions=2).selectExpr("id", "1 AS value", "DATE'2025-01-01' AS order_date")
+    steps = Steps([lambda rows: rows.mapInArrow(die_on_first_attempt, rows.schema)])
+    run_table_job(spark, Source.of("shop.orders", orders), lake_root, steps=steps)
+    assert_rows(Serving(lake, "orders").current("daily").select("order_count", "total_revenue"), [(50_000, 50_000.0)])
+    assert_rows(RunLog(lake).read().select("rows_extracted", "rows_silver"), [(50_000, 50_000)])
+
+
 def test_failed_checks_stop_the_run_and_are_logged(spark, lake_root, lake):
     def has_a_date(silver):
         return silver.where("order_date IS NULL")
@@ -150,7 +164,7 @@ def test_reprocessing_takes_yesterday_and_leaves_other_snapshots(lake_with_bronz
     assert snapshot.run.run_id != FIRST.run_id and files_under(lake_root).items() > before.items()
 
 
-def test_merging_run_by_run_in_any_order_equals_merging_at_once(spark, tmp_path):
+def test_merging_run_by_run_in_any_order_equals_merging_at_once(spark, tmp_path, lake):
     contents = {
         FIRST: [(1, "a"), (2, "b"), (3, "c"), (None, "x")],
         SECOND: [(1, None), (3, "z"), (3, "z")],
@@ -165,16 +179,18 @@ def test_merging_run_by_run_in_any_order_equals_merging_at_once(spark, tmp_path)
         (4, "e", "run-3", "run-3", 1, False),
     ]
 
-    def merge(table, *runs):
-        return incremental.merge_extracts(union_all(map(extracts.get, runs)), str(tmp_path / table), columns=["status"])
-
-    assert_rows(merge("at_once", FIRST, SECOND, THIRD), expected)
-    merge("stepwise", SECOND)
-    with stopping_at_commit("run-3"), pytest.raises(Stopped):
-        merge("stepwise", THIRD)
-    merge("stepwise", SECOND, THIRD)
-    merge("stepwise", FIRST)
-    assert_rows(merge("stepwise", THIRD), expected)
+    at_once, stepwise = (incremental.CurrentState(spark, str(tmp_path / name), columns=["status"]) for name in "ab")
+    at_once.merge_extracts(union_all(extracts.values()))
+    assert_rows(at_once.read(), expected)
+
+    bronze = lake.bronze("orders")
+    for run in (SECOND, THIRD, FIRST):
+        bronze.write(extracts[run], run)
+        with stopping_at_commit(run.run_id), pytest.raises(Stopped):
+            stepwise.merge_snapshots(bronze)
+        stepwise.merge_snapshots(bronze)
+    stepwise.merge_extracts(extracts[THIRD])
+    assert_rows(stepwise.read(), expected)
 
 
 def test_the_daily_table_ends_equal_to_the_fresh_summary(spark, lake_root):
