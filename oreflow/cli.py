@@ -132,7 +132,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a sales report, monitoring report or audit."""
-    _deliver(REPORTS[args.name](Stored(Lake(spark, args.lake), args.now or utc_now(), args.dataset)), args)
+    stored = Stored(Lake(spark, args.lake), args.now or utc_now(), args.dataset, args.inbox)
+    _deliver(REPORTS[args.name](stored), args)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,7 +207,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(report, result)
     options.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
-    options.add_argument("--dataset", help="needed for the sales reports and serving audits")
+    options.add_argument("--dataset", help="needed for the reports on one source")
+    options.add_argument("--inbox", help="needed for stuck_uploads")
     options.add_argument("--now", type=dt.datetime.fromisoformat, help="the time to report for")
     return parser
 

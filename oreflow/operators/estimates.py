@@ -12,8 +12,9 @@ SKETCH_BITS = 15
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 10_000
 
-LEVEL_WEEKS = 4
+RECENT_WEEKS = 4
 WEEKS_PER_YEAR = 52
+HISTORY_WEEKS = 3 * WEEKS_PER_YEAR + RECENT_WEEKS
 
 
 def customer_estimates(silver: DataFrame) -> DataFrame:
@@ -53,38 +54,43 @@ def value_percentiles(silver: DataFrame) -> DataFrame:
 def forecast_revenue(daily: DataFrame, first_day: dt.date, days: int = 28) -> DataFrame:
     """Predict the revenue of ``days`` days from the daily summary before ``first_day``, beside what really came.
 
-    A prediction is the median of the last four weeks, times the weekday's median share of a week over the last year,
-    times how the same weeks moved a year ago. That last factor is noisy, so it is damped and bounded. Medians keep one
-    huge order from bending the forecast. The baseline to beat is the mean of the last four weeks' days.
+    The baseline to beat is the mean revenue of the 28 days before.
     """
     start = literal(first_day)
-    history_days = 7 * (WEEKS_PER_YEAR + LEVEL_WEEKS)
-    history = daily.where(f"order_date < {start} AND order_date >= date_sub({start}, {history_days})")
-    weeks = aggregate(
-        history.selectExpr("total_revenue", f"datediff(order_date, {start}) AS offset"),
-        ["-floor(offset / 7) AS weeks_ago"],
-        "sum(total_revenue) AS revenue",
-        *(f"sum(IF(pmod(offset, 7) = {day}, total_revenue, 0)) AS day_{day}" for day in range(7)),
-    )
-
-    def among_four_weeks(nearest: int) -> str:
-        return f"FILTER (WHERE weeks_ago >= {nearest} AND weeks_ago < {nearest + LEVEL_WEEKS})"
-
-    coming_last_year = f"median(revenue) {among_four_weeks(WEEKS_PER_YEAR + 1 - LEVEL_WEEKS)}"
-    recent_last_year = f"median(revenue) {among_four_weeks(WEEKS_PER_YEAR + 1)}"
-    shares = ", ".join(f"coalesce(median(try_divide(day_{day}, revenue)), 0)" for day in range(7))
-    model = weeks.selectExpr(
-        f"coalesce(sum(revenue) {among_four_weeks(1)}, 0) / {7 * LEVEL_WEEKS} AS baseline_revenue",
-        f"coalesce(median(revenue) {among_four_weeks(1)}, 0) AS level",
-        f"array({shares}) AS shares",
-        f"sqrt(least(greatest(coalesce(try_divide({coming_last_year}, {recent_last_year}), 1), 0.5), 2)) AS drift",
-    )
+    history = daily.where(f"order_date < {start} AND order_date >= date_sub({start}, {7 * HISTORY_WEEKS})")
+    model = _fit_weekly_model(history.selectExpr("*", f"datediff(order_date, {start}) AS offset"))
     predictions = model.selectExpr("*", f"explode(sequence(0, {literal(days - 1)}, 1)) AS offset").selectExpr(
         f"date_add({start}, offset) AS order_date",
         "baseline_revenue",
-        "greatest(level * shares[offset % 7] * drift, 0) AS predicted_revenue",
+        "greatest(weekly_orders * season * order_value * shares[offset % 7], 0) AS predicted_revenue",
     )
     actuals = daily.where(f"order_date >= {start} AND order_date < date_add({start}, {literal(days)})")
     return predictions.join(actuals, "order_date", "left").selectExpr(
         "order_date", "coalesce(total_revenue, 0) AS actual_revenue", "baseline_revenue", "predicted_revenue"
     )
+
+
+def _fit_weekly_model(history: DataFrame) -> DataFrame:
+    """One row with the factors of a prediction, from days at a negative ``offset``. Without history they are null.
+
+    The factors are the recent orders per week, how orders moved at this time of earlier years, the usual order value,
+    and each weekday's share of a week. Counts and medians keep one huge order from bending them.
+    """
+    weeks = aggregate(
+        history,
+        ["(-offset - 1) DIV 7 AS age"],
+        "sum(order_count) AS orders",
+        "sum(total_revenue) AS revenue",
+        *(f"sum(IF(pmod(offset, 7) = {day}, total_revenue, 0)) AS day_{day}" for day in range(7)),
+    )
+    recent = f"FILTER (WHERE age < {RECENT_WEEKS})"
+    before_in_earlier_years = f"FILTER (WHERE age >= {WEEKS_PER_YEAR} AND age % {WEEKS_PER_YEAR} < {RECENT_WEEKS})"
+    after_in_earlier_years = f"FILTER (WHERE age % {WEEKS_PER_YEAR} >= {WEEKS_PER_YEAR - RECENT_WEEKS})"
+    season = f"exp(avg(ln(orders)) {after_in_earlier_years} - avg(ln(orders)) {before_in_earlier_years})"
+    return weeks.selectExpr(
+        f"coalesce(sum(revenue) {recent}, 0) / {7 * RECENT_WEEKS} AS baseline_revenue",
+        f"median(orders) {recent} AS weekly_orders",
+        f"least(greatest(coalesce({season}, 1), 0.5), 2) AS season",
+        f"median(try_divide(revenue, orders)) FILTER (WHERE age < {WEEKS_PER_YEAR}) AS order_value",
+        f"array({', '.join(f'median(try_divide(day_{day}, revenue))' for day in range(7))}) AS shares",
+    )

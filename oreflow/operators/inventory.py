@@ -17,7 +17,7 @@ LOCATION = ["bucket_name", "object_key"]
 
 _PARTITION_KEY = rf"\A[^/]+/dt=({ISO_DATE})/"
 _GOLD_DATASET = rf"(?s)\A(.+)_({'|'.join(SUMMARIES)})\z"
-_SNAPSHOT_COLUMNS = ["bucket_name", "dataset", "dt", "run_id", "object_key", "object_size_bytes", "last_modified"]
+SNAPSHOT_COLUMNS = ["bucket_name", "dataset", "dt", "run_id", "object_key", "object_size_bytes", "last_modified"]
 
 
 def _dated_objects(listing: DataFrame, rest_of_key: str = "") -> DataFrame:
@@ -36,27 +36,14 @@ def partitions(listing: DataFrame) -> DataFrame:
 def snapshot_files(listing: DataFrame) -> DataFrame:
     """The snapshots that are single files, named DATASET/dt=DATE/RUN.parquet."""
     run_id = r"regexp_extract(object_key, r'/([^/]+)\.parquet\z', 1) AS run_id"
-    return _dated_objects(listing, r"[^/]+\.parquet\z").selectExpr("*", run_id).select(*_SNAPSHOT_COLUMNS)
-
-
-def snapshot_folders(listing: DataFrame) -> DataFrame:
-    """The committed snapshots that this library writes, DATASET/dt=DATE/run_id=RUN/, shaped as ``snapshot_files``."""
-    folders = aggregate(
-        _dated_objects(listing, "run_id=[^/]+/"),
-        ["bucket_name", "dataset", "dt", "substring_index(object_key, '/', 3) AS folder"],
-        "sum(object_size_bytes) AS object_size_bytes",
-        "max(last_modified) FILTER (WHERE endswith(object_key, '/_manifest.json')) AS last_modified",
-    )
-    committed = folders.where("last_modified IS NOT NULL")
-    named = committed.selectExpr("*", "folder AS object_key", "substring_index(folder, '=', -1) AS run_id")
-    return named.select(*_SNAPSHOT_COLUMNS)
+    return _dated_objects(listing, r"[^/]+\.parquet\z").selectExpr("*", run_id).select(*SNAPSHOT_COLUMNS)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each dataset's last snapshot of its newest date. Touching a file of an older date doesn't make it the latest."""
     latest = "max(struct(dt, last_modified, object_key, run_id, object_size_bytes)) AS latest"
     picked = aggregate(snapshots, ["bucket_name", "dataset"], latest)
-    return picked.select("bucket_name", "dataset", *(f"latest.{name}" for name in _SNAPSHOT_COLUMNS[2:]))
+    return picked.select("bucket_name", "dataset", *(f"latest.{name}" for name in SNAPSHOT_COLUMNS[2:]))
 
 
 def latest_gold_bundles(snapshots: DataFrame) -> DataFrame:

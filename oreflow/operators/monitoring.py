@@ -16,7 +16,7 @@ from oreflow.functions.numbers import percentage
 from oreflow.functions.sql import literal
 from oreflow.operators.frames import aggregate, union_all
 from oreflow.operators.lookup import join_lookup
-from oreflow.operators.ranking import top_rows
+from oreflow.operators.ranking import in_order, top_rows
 from oreflow.runs import utc_now
 
 
@@ -62,7 +62,7 @@ def pulse(runs: DataFrame, quality: DataFrame, events: DataFrame) -> DataFrame:
 def throughput(runs: DataFrame, period: TimeRange | None = None) -> DataFrame:
     """Rows extracted and cleaned by each run that started in the period, oldest first."""
     shown = within(runs, "started_at", period).select("run_id", "started_at", "rows_extracted", "rows_silver")
-    return shown.orderBy("started_at", "run_id")
+    return in_order(shown, ["started_at", "run_id"])
 
 
 def latest_runs(runs: DataFrame, now: dt.datetime, limit: int = 30) -> DataFrame:
@@ -137,7 +137,7 @@ def slow_runs(runs: DataFrame, tolerance: float = 1.5) -> DataFrame:
 def quality_over_time(quality: DataFrame, period: TimeRange | None = None) -> DataFrame:
     """Raw, cleaned and dropped rows of each file processed in the period, oldest first."""
     columns = ["source_key", "processed_at", "raw_rows", "cleaned_rows", "dropped_rows"]
-    return within(quality, "processed_at", period).select(*columns).orderBy("processed_at", "source_key")
+    return in_order(within(quality, "processed_at", period).select(*columns), ["processed_at", "source_key"])
 
 
 def latest_quality(quality: DataFrame, limit: int = 20) -> DataFrame:
@@ -165,7 +165,7 @@ def latest_uploads(events: DataFrame, limit: int = 30) -> DataFrame:
 def upload_failures(events: DataFrame) -> DataFrame:
     """Every failed attempt, newest first, also of files that loaded later."""
     failures = events.where("status = 'failed'").select("source_key", "status", "error_message", "processed_at")
-    return failures.orderBy(F.desc("processed_at"), "source_key")
+    return in_order(failures, [F.desc("processed_at"), "source_key"])
 
 
 def stuck_versions(events: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Numbering rows in a global order without sending a large table through one task."""
+"""Sorting and numbering rows without sending a large table through one task."""
 
 from collections.abc import Sequence
 
@@ -14,6 +14,11 @@ type Order = Sequence[Column | str]
 SINGLE_TASK_ROWS = 100_000
 
 
+def in_order(frame: DataFrame, order: Order) -> DataFrame:
+    """``orderBy`` that can spread a large group of equal rows over several tasks, by the partition they came from."""
+    return frame.selectExpr("*", "spark_partition_id() AS _origin").orderBy(*order, "_origin").drop("_origin")
+
+
 def rank_small_table(frame: DataFrame, order: Order, name: str = "row_rank") -> DataFrame:
     """Number from 1 the rows of a table whose size is bounded, by a limit or by the calendar."""
     return frame.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")

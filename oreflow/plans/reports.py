@@ -3,12 +3,14 @@
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from oreflow.operators import estimates, inventory, monitoring, sales_reports, upload_rows
+from oreflow.operators import checks, estimates, history, inventory, lineage, monitoring, sales_reports, upload_rows
 from oreflow.plans import analysis
-from oreflow.sources.folders import list_lake
+from oreflow.sources.folders import list_folder
+from oreflow.storage.contents import LakeContents
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake
@@ -17,40 +19,54 @@ from oreflow.storage.uploads import UploadStore
 
 @dataclass(frozen=True)
 class Stored:
-    """A lake's tables at the time ``now``. Only the sales reports need a ``dataset``."""
+    """A lake's tables at the time ``now``. Reports on one source need its ``dataset``, and a few need the ``inbox``."""
 
     lake: Lake
     now: dt.datetime
     dataset: str | None = None
+    inbox: str | None = None
 
     @property
     def serving(self) -> Serving:
-        if self.dataset is None:
-            raise ValueError("This report needs a dataset")
-        return Serving(self.lake, self.dataset)
+        return Serving(self.lake, _required(self.dataset, "a dataset"))
 
     @property
     def last_week(self) -> monitoring.TimeRange:
         return monitoring.TimeRange.last_days(7, until=self.now)
 
+    @cached_property
+    def contents(self) -> LakeContents:
+        return LakeContents(self.lake)
+
     def served(self, table: str) -> DataFrame:
         return self.serving.current(table)
 
     def uploads(self, table: str) -> DataFrame:
         return UploadStore(self.lake).read(table)
 
+    def inbox_files(self) -> DataFrame:
+        return list_folder(self.lake.spark, _required(self.inbox, "an inbox"))
+
     def runs(self) -> DataFrame:
         return RunLog(self.lake).read()
 
-    def table_runs(self) -> DataFrame:
-        """The log entries of the jobs that are meant to leave bronze, silver and gold snapshots."""
-        return self.runs().where("pipeline_name RLIKE '^(sync|backfill)_'")
+    def loading_runs(self) -> DataFrame:
+        """The log without the jobs that only fill serving tables."""
+        return self.runs().where("NOT pipeline_name RLIKE '^(publish|rebuild)_'")
+
+    def extracts(self, days_ago: int | None = None) -> DataFrame:
+        """The rows of all bronze snapshots, or of the last one of a day."""
+        bronze = self.lake.bronze(_required(self.dataset, "a dataset"))
+        if days_ago is None:
+            return bronze.read(*bronze.snapshots())
+        snapshot = bronze.latest(self.now.date() - dt.timedelta(days=days_ago))
+        return bronze.read(snapshot) if snapshot else bronze.read(bronze.latest()).limit(0)
 
-    def listing(self) -> DataFrame:
-        return list_lake(self.lake.spark, self.lake.files.root)
 
-    def snapshots(self) -> DataFrame:
-        return inventory.snapshot_folders(self.listing())
+def _required(value: str | None, what: str) -> str:
+    if value is None:
+        raise ValueError(f"This report needs {what}")
+    return value
 
 
 REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
@@ -88,16 +104,23 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "csv_status_mix": lambda stored: monitoring.upload_statuses(stored.uploads("ledger"), stored.last_week),
     "recent_upload_events": lambda stored: monitoring.latest_uploads(stored.uploads("ledger")),
     "failed_uploads": lambda stored: monitoring.upload_failures(stored.uploads("ledger")),
+    "stuck_uploads": lambda stored: monitoring.stuck_versions(stored.uploads("ledger"), stored.inbox_files()),
     # Audits
     "audit_upload_logs": lambda stored: monitoring.cross_check_uploads(
         stored.uploads("ledger"), stored.uploads("quality"), stored.runs()
     ),
     "audit_serving_tables": lambda stored: stored.serving.audit(),
     "served_totals": lambda stored: analysis.served_totals(stored.serving),
-    "audit_lake_layers": lambda stored: inventory.layer_audit(stored.snapshots()),
-    "audit_run_lineage": lambda stored: inventory.run_lineage_audit(stored.snapshots(), stored.table_runs()),
-    "latest_snapshot_objects": lambda stored: inventory.latest_snapshots(stored.snapshots()),
-    "resolve_gold_bundle": lambda stored: inventory.latest_gold_bundles(stored.snapshots()),
-    "list_partitions": lambda stored: inventory.partitions(stored.listing()),
-    "catalog_lake_objects": lambda stored: inventory.catalog_entries(stored.listing()),
+    "audit_rows_by_source": lambda stored: lineage.rows_by_source(stored.extracts()),
+    "check_required_fields": lambda stored: checks.required_field_report(stored.extracts()),
+    "snapshot_row_delta": lambda stored: history.row_count_changes(stored.extracts()),
+    "snapshot_new_rows": lambda stored: history.new_rows(stored.extracts(0), stored.extracts(1)),
+    "snapshot_changed_rows": lambda stored: history.changed_rows(stored.extracts(0), stored.extracts(1)),
+    "audit_lake_layers": lambda stored: inventory.layer_audit(stored.contents.snapshots()),
+    "audit_run_lineage": lambda stored: inventory.run_lineage_audit(stored.contents.snapshots(), stored.loading_runs()),
+    "latest_snapshot_objects": lambda stored: inventory.latest_snapshots(stored.contents.snapshots()),
+    "resolve_gold_bundle": lambda stored: inventory.latest_gold_bundles(stored.contents.snapshots()),
+    "list_partitions": lambda stored: inventory.partitions(stored.contents.listing()),
+    "catalog_lake_objects": lambda stored: inventory.catalog_entries(stored.contents.listing()),
+    "unused_folders": lambda stored: stored.contents.unused_folders(),
 }

@@ -4,6 +4,7 @@ Spark's own file sources skip empty files and names that start with "_" or ".",
 """
 
 import io
+import itertools
 import os
 from collections.abc import Iterator
 
@@ -24,6 +25,7 @@ ENTRY_SCHEMA = pa.schema(
 MAX_RECORD_SIZE = 128 * 2**20
 RECORD_TOO_LONG = "A record is longer than 128 MB"
 
+_ENTRIES_PER_BATCH = 10_000
 _BLOCKS_PER_BATCH = 16
 
 
@@ -36,8 +38,9 @@ def expand_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
         for folder in (entry["source_key"] for entry in entries if entry["is_folder"]):
             selector = fs.FileSelector(base + folder, recursive=recursive, allow_not_found=bool(folder))
             wanted = (fs.FileType.File,) if recursive else (fs.FileType.File, fs.FileType.Directory)
-            found = [_entry(base, info) for info in filesystem.get_file_info(selector) if info.type in wanted]
-            yield pa.RecordBatch.from_pylist(found, ENTRY_SCHEMA)
+            found = (_entry(base, info) for info in filesystem.get_file_info(selector) if info.type in wanted)
+            for some in itertools.batched(found, _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(list(some), ENTRY_SCHEMA)
 
 
 def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,16 +28,6 @@ def list_folder(spark: SparkSession, root: str, spread_levels: int = 2) -> DataF
     return checkpoint(files.drop("is_folder"))
 
 
-def list_lake(spark: SparkSession, root: str) -> DataFrame:
-    """The object listing of a lake whose top-level folders are its buckets."""
-    return list_folder(spark, root, spread_levels=3).selectExpr(
-        "substring_index(source_key, '/', 1) AS bucket_name",
-        "substring(source_key, instr(source_key, '/') + 1) AS object_key",
-        "source_size AS object_size_bytes",
-        "source_last_modified AS last_modified",
-    )
-
-
 def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
     """For listed files with a ``first_byte`` and ``end_byte``, add the ``content`` of the lines that start there.
 

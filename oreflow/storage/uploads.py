@@ -57,8 +57,9 @@ LEDGER_COLUMNS = {
     "error_message": "string",
 }
 
+SILVER_PATH = "silver/csv_upload"
 _TABLES = {
-    "silver": ("silver/csv_upload", SILVER_COLUMNS),
+    "silver": (SILVER_PATH, SILVER_COLUMNS),
     "row_store": ("uploads/csv_clean_rows", ROW_STORE_COLUMNS),
     "quality": ("uploads/csv_quality_metrics", QUALITY_COLUMNS),
     "ledger": ("uploads/csv_upload_events", LEDGER_COLUMNS),

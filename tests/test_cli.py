@@ -4,7 +4,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from oreflow.cli import main
 from oreflow.plans.reports import REPORTS, Stored
@@ -13,25 +12,29 @@ from oreflow.queries.sales import SALES_KPIS_SQL
 from oreflow.queries.tables import AS_OF, table_path
 from oreflow.runs import utc_now
 from oreflow.storage.snapshots import Lake
-from tests.support import assert_matches_sql, assert_rows, write_files
+from tests.support import Stopped, assert_matches_sql, assert_rows, stopping_at_commit, write_files
 
 
 @pytest.fixture(scope="module")
-def root(spark, folders, tmp_path_factory):
+def inbox(tmp_path_factory):
+    files = {"orders.csv": b"order_date;value\n2025-01-01;5\n", "empty.csv": b""}
+    return write_files(tmp_path_factory.mktemp("inbox"), files)
+
+
+@pytest.fixture(scope="module")
+def root(spark, folders, inbox, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("lake"))
     table = f"parquet.`{table_path(folders['odd'], 'source_orders')}`"
-    files = {"orders.csv": b"order_date;value\n2025-01-01;5\n", "empty.csv": b""}
     main(["table", "--lake", root, "--dataset", "orders", "--table", table, "--run-id", "first"], spark)
-    with pytest.raises(AnalysisException):
-        main(["table", "--lake", root, "--dataset", "orders", "--table", f"parquet.`{root}/absent`"], spark)
-    inbox = write_files(tmp_path_factory.mktemp("inbox"), files)
+    with stopping_at_commit("bronze/"), pytest.raises(Stopped):
+        main(["table", "--lake", root, "--dataset", "orders", "--table", table], spark)
     main(["uploads", "--lake", root, "--inbox", inbox, "--separator", ";", "--run-id", "intake"], spark)
     return root
 
 
 @pytest.fixture(scope="module")
-def stored(spark, root):
-    return Stored(Lake(spark, root), utc_now(), "orders")
+def stored(spark, root, inbox):
+    return Stored(Lake(spark, root), utc_now(), "orders", inbox)
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -43,7 +46,8 @@ def test_every_report_has_rows(stored, name):
 def test_the_audits_find_the_lake_whole(stored):
     layers = REPORTS["audit_lake_layers"](stored).where("dataset LIKE 'orders%'")
     assert_rows(layers.select("verdict", "snapshot_count"), [("present", 1)] * 8)
-    assert_rows(REPORTS["audit_run_lineage"](stored).where("run_id = 'first'"), [("first", 1, 1, 6, "complete")])
+    runs = REPORTS["audit_run_lineage"](stored).where("verdict != 'unsuccessful'")
+    assert_rows(runs, [("first", 1, 1, 6, "complete"), ("intake", 0, 1, 0, "complete")])
 
 
 def test_a_report_can_be_written_out(spark, root, folders, tmp_path):

@@ -70,7 +70,8 @@ def test_forecast_learns_weekdays_and_ignores_outliers_and_later_days(spark):
     by_weekday = [10.0, 10.0, 20.0, 0.0, 30.0, 80.0, 50.0]
     days = [first + dt.timedelta(days=offset) for offset in range(-70, 14)]
     revenue = {each: by_weekday[each.weekday()] if each < first else 1e6 for each in days} | {days[65]: 1e9}
-    daily = frame(spark, "order_date date, total_revenue double", (row for row in revenue.items() if row[1]))
+    rows = ((each, 5, amount) for each, amount in revenue.items() if amount)
+    daily = frame(spark, "order_date date, order_count bigint, total_revenue double", rows)
     predicted = {row[0]: row[3] for row in rows_of(estimates.forecast_revenue(daily, first, days=14))}
     assert predicted == pytest.approx({each: by_weekday[each.weekday()] for each in days[70:]})
 

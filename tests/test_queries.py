@@ -1,5 +1,7 @@
 """Every ready-made query that SQL can state, against its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from oreflow.queries import gold, inventory, jobs, monitoring, sales, silver, snapshots, uploads
@@ -87,10 +89,22 @@ def name_of(query):
     return query.__name__
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The outcomes of the selected comparisons. One small query leaves most cores idle, so they run side by side."""
+
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), STATEMENTS[query], folders[tables])
+
+    selected = (item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
+
+
 @pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)
-def test_query_matches_its_sql(spark, folders, query, tables):
-    assert_matches_sql(query(spark, folders[tables]), STATEMENTS[query], folders[tables])
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("query", TABLE_JOB_STATEMENTS, ids=name_of)

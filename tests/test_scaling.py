@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from contextlib import contextmanager
 from unittest import mock
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from oreflow.operators import csv_cleaning
 from oreflow.operators.frames import checkpoint
 from oreflow.operators.lookup import join_lookup
-from oreflow.operators.ranking import number_rows
+from oreflow.operators.ranking import in_order, number_rows
 from oreflow.queries import gold, monitoring, sales, silver, uploads
 from oreflow.session import shared_folder
 from oreflow.sources.inbox import TableInbox
@@ -101,6 +102,14 @@ def test_a_large_table_is_numbered_by_many_tasks(spark):
     assert_rows(numbered, [(number, *row) for number, row in enumerate(ordered, 1)])
 
 
+def test_sorting_spreads_a_group_of_equal_rows(spark):
+    rows = spark.range(9000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 4500) AS time")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        placed = in_order(rows, ["time"]).select("time", F.spark_partition_id()).collect()
+    assert [time for time, _ in placed] == sorted(time for time, _ in placed)
+    assert max(Counter(task for _, task in placed).values()) < 2500
+
+
 def test_a_lookup_is_broadcast_only_if_small_and_else_its_hot_key_is_split(spark):
     rows = spark.range(200_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 0, id % 1000) AS code")
     lookup = spark.range(1000).groupBy(F.expr("id % 500").alias("code")).count()

@@ -10,6 +10,7 @@ from oreflow.plans.incremental import update_catalog
 from oreflow.plans.stages import import_extracts
 from oreflow.runs import utc_now
 from oreflow.storage import tables
+from oreflow.storage.contents import LakeContents
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake
@@ -109,6 +110,22 @@ def test_a_long_log_is_read_from_few_folders(spark, lake, monkeypatch):
     assert len(log.read().inputFiles()) == 3
 
 
+def test_only_failed_attempts_and_replaced_loads_are_unused(spark, lake, monkeypatch):
+    orders = lake.bronze("orders")
+    (abandoned,) = orders.stage(ids(spark, 1), [LATE])
+    orders.write(ids(spark, 2), LATE)
+    table = KeyedTable(spark, lake.files.write_uri("state/orders"), ["id"])
+    table.upsert(ids(spark, 1), "old")
+    table.replace(ids(spark, 2), "new.replace")
+    table.upsert(ids(spark, 3), "newer")
+    monkeypatch.setattr(tables, "LOADS_PER_PACK", 1)
+    with RunLog(lake).recording("job", ["run"], utc_now):
+        pass
+
+    (replaced,) = lake.files.find("state/orders/rows/load=*_old")
+    assert_rows(LakeContents(lake).unused_folders().select("folder"), [(abandoned.folder,), (replaced,)])
+
+
 def test_cataloguing_again_changes_only_what_changed(spark, lake_root):
     def catalog(sizes):
         listing = ({"bucket_name": "gold", "object_key": key, "object_size_bytes": size} for key, size in sizes.items())
