@@ -15,7 +15,7 @@ from oreflow.functions.numbers import INTEGER, NUMBER, number_identity
 from oreflow.functions.sql import literal, literals, matches
 from oreflow.functions.text import null_if_missing, strip
 from oreflow.operators.frames import aggregate, checkpoint, compute_once, union_all, with_columns
-from oreflow.operators.lookup import join_lookup
+from oreflow.operators.lookup import join_lookup, join_shuffled
 
 VERSION = ["source_key", "etag"]
 FILE = [*VERSION, "source_size", "source_last_modified"]
@@ -30,6 +30,9 @@ _TYPE_CODES = {"empty": 0b000, "integer": 0b001, "number": 0b011, "boolean": 0b1
 _TYPE_PATTERNS = {"integer": INTEGER, "number": NUMBER, "boolean": "(?i)true|false"}
 NUMERIC_TYPES = literals(["integer", "number"])
 
+# Short records are padded only as they leave their chunk, whose size thus follows its text, however wide the header.
+_PADDED_CELLS = "concat(record, array_repeat(string(NULL), size(column_names) - size(record))) AS cells"
+
 
 @dataclass(frozen=True)
 class Chunks:
@@ -50,8 +53,13 @@ def read_records(chunks: Chunks) -> DataFrame:
     A file is unreadable if it has invalid bytes, an unclosed quote, a record wider than its header, or no data record.
     """
     files = union_all(_read(chunks, trim=False))
-    records = files.selectExpr(*VERSION, "record_offset", "posexplode(records) AS (position, cells)")
-    return records.selectExpr(*VERSION, "record_offset + position + 1 AS record_no", "cells")
+    records = files.selectExpr(*VERSION, "column_names", "record_offset", "posexplode(records) AS (position, record)")
+    return records.selectExpr(*VERSION, "record_offset + position + 1 AS record_no", _PADDED_CELLS)
+
+
+def unreadable_files(chunks: Chunks) -> DataFrame:
+    """The files that ``read_records`` passes over, each with its ``error``."""
+    return union_all(_read(chunks, trim=False)).where("chunk_no = 0 AND error IS NOT NULL").select(*FILE, "error")
 
 
 def column_schemas(chunks: Chunks) -> DataFrame:
@@ -85,23 +93,22 @@ def clean_chunks(chunks: Chunks) -> DataFrame:
 def clean_rows(cleaned: DataFrame) -> DataFrame:
     """One row per clean record, numbered from 1 in file order, with its file's column names and types."""
     described = [*FILE, "column_names", "column_types"]
-    rows = cleaned.selectExpr(*described, "row_offset", "posexplode(records) AS (position, cells)")
-    return rows.selectExpr(*described, "row_offset + position + 1 AS row_number", "cells")
+    rows = cleaned.selectExpr(*described, "row_offset", "posexplode(records) AS (position, record)")
+    return rows.selectExpr(*described, "row_offset + position + 1 AS row_number", _PADDED_CELLS)
 
 
 def file_outcomes(cleaned: DataFrame) -> DataFrame:
     """One row per file: why it is unreadable, if it is, and counts for which raw = cleaned + dropped + duplicate."""
-    null_cells = "size(filter(flatten(records), cell -> cell IS NULL))"
-    return aggregate(
-        cleaned,
-        FILE,
-        "max(error) AS error",
-        "sum(raw_rows) AS raw_rows",
-        "sum(size(records)) AS cleaned_rows",
-        "sum(raw_rows - filled_rows) AS dropped_rows",
-        "sum(filled_rows - size(records)) AS duplicate_rows",
-        f"sum({null_cells}) AS null_cells",
-    )
+    filled_cells = "size(filter(flatten(records), cell -> cell IS NOT NULL))"
+    counts = {
+        "raw_rows": "raw_rows",
+        "cleaned_rows": "size(records)",
+        "dropped_rows": "raw_rows - filled_rows",
+        "duplicate_rows": "filled_rows - size(records)",
+        "null_cells": f"IF(error IS NULL, bigint(size(records)) * size(column_names) - {filled_cells}, 0)",
+    }
+    totals = (f"sum({name}) AS {name}" for name in counts)
+    return aggregate(with_columns(cleaned, counts), FILE, "max(error) AS error", *totals)
 
 
 def _read(chunks: Chunks, trim: bool) -> list[DataFrame]:
@@ -163,23 +170,22 @@ def _share_file_facts(parsed: DataFrame) -> DataFrame:
     )
     profiles = aggregate(columns, VERSION, "sort_array(collect_list(struct(position, found))).found AS profile")
     own_parts = parsed.select(*FILE, "chunk_no", "has_header", "records")
-    return join_lookup(own_parts, facts.join(profiles, VERSION, "left"), CHUNK)
+    return join_lookup(own_parts, join_shuffled(facts, profiles, VERSION), CHUNK)
 
 
 def _apply_file_facts(parsed: DataFrame) -> DataFrame:
-    """Name and type the columns, pad short records, and empty the chunks of unreadable files."""
+    """Name and type the columns, and empty the chunks of unreadable files."""
     error = """coalesce(error, CASE
         WHEN header IS NULL THEN 'The file is empty'
         WHEN width > size(header) THEN 'A record has more fields than the header'
         WHEN file_records = 0 THEN 'The file has no data record'
     END)"""
-    padded = "transform(records, record -> concat(record, array_repeat(string(NULL), size(header) - size(record))))"
     type_names = " ".join(f"WHEN {code} THEN '{name}'" for name, code in _TYPE_CODES.items())
     return compute_once(
         parsed,
         {
             "error": error,
-            "records": f"IF({error} IS NULL, {padded}, array())",
+            "records": f"IF({error} IS NULL, records, array())",
             "column_names": header_names("header"),
             "column_types": f"transform(profile, found -> CASE found.code {type_names} ELSE 'text' END)",
         },
@@ -193,9 +199,13 @@ def _without_empty_records(chunks: DataFrame) -> DataFrame:
 
 
 def _keyed_records() -> str:
-    """For each of a chunk's records, its position and the key that equal records share."""
-    comparable = f"IF(cell IS NOT NULL AND type IN ({NUMERIC_TYPES}), {number_identity('cell')}, cell)"
-    key = f"zip_with(record, column_types, (cell, type) -> {comparable})"
+    """For each of a chunk's records, its position and a key that exactly the equal records share.
+
+    The key lists the filled cells with their places. A text comes after its length, so it can't pass for two cells.
+    """
+    text = "concat(string(length(cell)), ':', cell)"
+    value = f"IF(column_types[place] IN ({NUMERIC_TYPES}), {number_identity('cell')}, {text})"
+    key = f"concat_ws(',', transform(record, (cell, place) -> concat(string(place), '=', {value})))"
     return f"transform(records, (record, i) -> struct({key} AS key, i AS position))"
 
 
@@ -222,4 +232,4 @@ def _first_copies_in_file(chunks: DataFrame) -> DataFrame:
     offsets = kept.selectExpr(*CHUNK, "size(kept) AS row_count").selectExpr(
         *CHUNK, f"sum(row_count) OVER ({IN_FILE_ORDER}) - row_count AS row_offset"
     )
-    return join_lookup(chunks, kept.join(offsets, CHUNK), CHUNK)
+    return join_lookup(chunks, join_shuffled(kept, offsets, CHUNK), CHUNK)

@@ -1,4 +1,8 @@
-"""Joining a large, skewed table to a table with one row per key."""
+"""Joins that never broadcast on a guess.
+
+Spark estimates a plan's size from its input, which is far too low after a generator or a folder listing, and would
+broadcast such a side however large it is.
+"""
 
 from collections.abc import Sequence
 
@@ -10,6 +14,11 @@ from oreflow.operators.frames import checkpoint_and_measure
 BROADCAST_BYTES = 32 * 2**20
 
 
+def join_shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A sort-merge join, for two sides of any size."""
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
@@ -20,4 +29,6 @@ def join_lookup(
     lookup no longer carries the partitioning of the aggregation that made it.
     """
     lookup, size = checkpoint_and_measure(lookup, {"bytes": "coalesce(sum(octet_length(to_json(struct(*)))), 0)"})
-    return rows.join(F.broadcast(lookup) if size["bytes"] <= broadcast_bytes else lookup.hint("merge"), list(keys), how)
+    if size["bytes"] > broadcast_bytes:
+        return join_shuffled(rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how)

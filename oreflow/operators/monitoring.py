@@ -15,7 +15,7 @@ from oreflow.functions.dates import seconds_between
 from oreflow.functions.numbers import percentage
 from oreflow.functions.sql import literal
 from oreflow.operators.frames import aggregate, union_all
-from oreflow.operators.lookup import join_lookup
+from oreflow.operators.lookup import join_lookup, join_shuffled
 from oreflow.operators.ranking import in_order, top_rows
 from oreflow.runs import utc_now
 
@@ -186,7 +186,7 @@ def stuck_versions(events: DataFrame, files: DataFrame) -> DataFrame:
         "max(struct(processed_at, error_message)).error_message AS last_error",
         "bool_or(loaded) AS loaded",
     )
-    stuck = versions.where("NOT loaded").join(files.selectExpr(*version, "true AS listed"), version, "left")
+    stuck = join_shuffled(versions.where("NOT loaded"), files.selectExpr(*version, "true AS listed"), version)
     return stuck.selectExpr("* EXCEPT (loaded, listed)", "listed IS NOT NULL AS still_stored")
 
 

@@ -13,7 +13,7 @@ from oreflow.operators.lineage import runs_table
 from oreflow.plans import stages
 from oreflow.plans.steps import Steps
 from oreflow.plans.table_job import refine
-from oreflow.runs import RUN_ID, Clock, Run, utc_now
+from oreflow.runs import RUN_ID, Clock, Run, new_run_id, utc_now
 from oreflow.storage.run_log import COUNT_COLUMNS, RowCounts, RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake, Snapshot, runs_per_pass
@@ -26,7 +26,7 @@ def publish(lake: Lake, dataset: str, run: Run | None = None, clock: Clock = utc
     Returns the rows that each table gained.
     """
     run = run or lake.latest_whole_run(dataset)
-    logged_id = (run or Run.start()).run_id
+    logged_id = run.run_id if run else new_run_id()
     with RunLog(lake).recording(f"publish_{dataset}", [logged_id], clock) as counts:
         counts[logged_id] |= _serve(lake, dataset, run, replace=False)
     return counts[logged_id]
@@ -34,7 +34,7 @@ def publish(lake: Lake, dataset: str, run: Run | None = None, clock: Clock = utc
 
 def rebuild_serving(lake: Lake, dataset: str, clock: Clock = utc_now) -> RowCounts:
     """Replace all that the serving tables hold by the lake's newest whole run. Their old content isn't even read."""
-    logged_id = Run.start().run_id
+    logged_id = new_run_id()
     with RunLog(lake).recording(f"rebuild_{dataset}", [logged_id], clock) as counts:
         counts[logged_id] |= _serve(lake, dataset, lake.latest_whole_run(dataset), replace=True)
     return counts[logged_id]

@@ -2,7 +2,6 @@
 
 import itertools
 import logging
-import uuid
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
@@ -14,7 +13,7 @@ from oreflow.operators import csv_cleaning, upload_rows
 from oreflow.operators.frames import checkpoint, checkpoint_and_measure, with_columns
 from oreflow.operators.upload_queue import LOADED, Scope, discover, in_queue_order, pending_files
 from oreflow.plans.steps import Steps
-from oreflow.runs import UPLOAD_JOB, Clock, Run, utc_now
+from oreflow.runs import UPLOAD_JOB, Clock, Run, new_run_id, utc_now
 from oreflow.sources.inbox import FolderInbox, Inbox
 from oreflow.storage.run_log import RowCounts, RunLog
 from oreflow.storage.snapshots import Lake
@@ -88,7 +87,7 @@ class UploadJob:
 
         Their ids are ``<drain_id>-1``, ``-2`` and so on, so a stopped drain goes on if it gets the same id again.
         """
-        prefix = f"{drain_id or uuid.uuid4()}-"
+        prefix = f"{drain_id or new_run_id()}-"
         loaded_or_tried = f"{LOADED} OR startswith(pipeline_run_id, {literal(prefix)})"
         runs = (self.run(inbox, f"{prefix}{number}", file_limit, loaded_or_tried) for number in itertools.count(1))
         return list(itertools.takewhile(bool, runs))

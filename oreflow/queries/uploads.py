@@ -75,8 +75,7 @@ def csv_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that can't be read, each with the reason to give its sender."""
-    outcomes = csv_cleaning.file_outcomes(_cleaned(spark, data_dir))
-    return outcomes.where("error IS NOT NULL").select("source_key", "source_size", "error")
+    return csv_cleaning.unreadable_files(_inbox(spark, data_dir).chunks()).select("source_key", "source_size", "error")
 
 
 def upload_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,10 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.UTC)
 
 
+def new_run_id() -> str:
+    return str(uuid.uuid4())
+
+
 def as_utc(moment: dt.datetime) -> dt.datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC."""
     return moment.replace(tzinfo=dt.UTC) if moment.tzinfo is None else moment.astimezone(dt.UTC)
@@ -43,7 +47,7 @@ class Run:
     def start(cls, run_id: str | None = None, clock: Clock = utc_now, zone: str = "UTC") -> Self:
         """A run that begins now, dated in the reporting ``zone``, with a random id unless one is given."""
         time = as_utc(clock())
-        return cls(time, str(uuid.uuid4()) if run_id is None else run_id, time.astimezone(ZoneInfo(zone)).date())
+        return cls(time, new_run_id() if run_id is None else run_id, time.astimezone(ZoneInfo(zone)).date())
 
     @classmethod
     def from_record(cls, record: Mapping[str, str]) -> Self:

@@ -19,6 +19,8 @@ from oreflow.sources.folders import list_folder, read_ranges
 
 CHUNK_BYTES = 2**20
 TASK_BYTES = 64 * 2**20
+# Opening a file in an object store takes about as long as cleaning this many bytes.
+OPEN_COST_BYTES = 64 * 2**10
 
 
 class Inbox(ABC):
@@ -45,10 +47,10 @@ class TableInbox(Inbox):
         return self._objects.select(*FILE)
 
     def chunks(self, csv: CsvFormat = CsvFormat(), files: DataFrame | None = None) -> Chunks:
-        objects = csv_files(self._objects) if files is None else self._objects.join(files, VERSION, "left_semi")
+        objects = csv_files(self._objects) if files is None else self._objects_of(files)
         is_large = f"source_size > {self._chunk_bytes}"
 
-        small = objects.where(f"NOT {is_large}")
+        small = objects.where(f"NOT {is_large} OR source_size IS NULL")
         cores = objects.sparkSession.sparkContext.defaultParallelism
         if self._objects.rdd.getNumPartitions() < cores:
             small = small.repartition(cores, *VERSION)
@@ -57,12 +59,21 @@ class TableInbox(Inbox):
         large_files = (objects if files is None else files).where(is_large)
         if large_files.isEmpty():
             return Chunks(csv, whole)
-        # The task that reads a large file only finds where its records end. All other work follows the shuffle.
+        return Chunks(csv, whole, _deal_out(self._cut(objects.where(is_large), csv), large_files))
+
+    def _cut(self, objects: DataFrame, csv: CsvFormat) -> DataFrame:
+        """Cut large files at record ends. This is all that the task which reads such a file has to do."""
         line_count = r"(octet_length(text) - octet_length(replace(text, '\n')))"
         records_per_chunk = f"int({line_count} * least({self._chunk_bytes} / (octet_length(text) + 1), 1)) + 1"
         pieces = f"posexplode(coalesce({csv.cut('text', records_per_chunk)}, array(NULL))) AS (chunk_no, text)"
-        split = _deal_out(self._texts(objects.where(is_large), csv).selectExpr(*FILE, "error", pieces), large_files)
-        return Chunks(csv, whole, split.selectExpr("*", "chunk_no = 0 AS has_header"))
+        chunks = self._texts(objects, csv).selectExpr(*FILE, "error", pieces)
+        return chunks.selectExpr("*", "chunk_no = 0 AS has_header")
+
+    def _objects_of(self, files: DataFrame) -> DataFrame:
+        """The rows of some files. Their range of keys reaches the scan, which skips other folders' content."""
+        first, last = map(literal, files.selectExpr("min(source_key)", "max(source_key)").first())
+        nearby = self._objects.where(f"source_key >= {first} AND source_key <= {last}")
+        return join_lookup(nearby, files.select(*VERSION), VERSION, "left_semi")
 
     @staticmethod
     def _texts(objects: DataFrame, csv: CsvFormat) -> DataFrame:
@@ -105,7 +116,7 @@ class FolderInbox(Inbox):
 
 def _deal_out(chunks: DataFrame, files: DataFrame) -> DataFrame:
     """Spread chunks over as many tasks as the size of their ``files`` calls for. A file's chunks take tasks in turn."""
-    total_bytes = files.selectExpr("coalesce(sum(source_size), 0)").first()[0]
+    total_bytes = files.selectExpr(f"coalesce(sum(source_size + {OPEN_COST_BYTES}), 0)").first()[0]
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, total_bytes // TASK_BYTES)
     return chunks.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(source_key)) + chunk_no, {tasks}))"))
 

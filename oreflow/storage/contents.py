@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from oreflow.functions.dates import utc_date
 from oreflow.operators.frames import aggregate, union_all
 from oreflow.operators.inventory import SNAPSHOT_COLUMNS
+from oreflow.operators.lookup import join_lookup, join_shuffled
 from oreflow.sources.folders import list_folder, read_ranges
 from oreflow.storage.snapshots import MANIFEST, Lake
 from oreflow.storage.uploads import SILVER_PATH
@@ -61,7 +62,8 @@ class LakeContents:
         # A snapshot is known by its whole path, and a load, which spans tables, by its name.
         named = folders.where("folder != ''").selectExpr("*", "substring_index(folder, '/load=', -1) AS name")
         visible = union_all([self._committed_attempts(), self._visible_loads()]).selectExpr("name", "true AS found")
-        return named.join(visible, "name", "left").selectExpr("* EXCEPT (name, found)", "found IS TRUE AS is_visible")
+        marked = join_shuffled(named, visible, ["name"])
+        return marked.selectExpr("* EXCEPT (name, found)", "found IS TRUE AS is_visible")
 
     def _committed_attempts(self) -> DataFrame:
         manifests = self._files.where(f"endswith(source_key, '/{MANIFEST}')")
@@ -77,4 +79,4 @@ class LakeContents:
             "endswith(source_key, '.replace.json') AS replaces",
         )
         oldest = aggregate(commits.where("replaces"), ["commit_folder"], "max(name) AS oldest_visible")
-        return commits.join(oldest, "commit_folder", "left").where("(name < oldest_visible) IS NOT TRUE").select("name")
+        return join_lookup(commits, oldest, ["commit_folder"]).where("(name < oldest_visible) IS NOT TRUE")

@@ -9,6 +9,7 @@ import pytest
 from oreflow.functions.csv import CsvFormat
 from oreflow.operators import csv_cleaning, upload_rows
 from oreflow.operators.frames import checkpoint
+from oreflow.sources.folder_tasks import RECORD_TOO_LONG
 from oreflow.sources.inbox import FolderInbox, TableInbox
 from tests.csv_model import random_file, read_upload
 from tests.support import assert_rows, object_table, rows_of, run_at, write_files
@@ -31,6 +32,8 @@ ODD_FILES = {
     "late_bad_byte.csv": b"a\n" + b"cafe\n" * 30 + b"caf\xe9\n",
     "late_text.csv": b"n\n" + b"1\n01\n" * 30 + b"one\n",
     "long_field.csv": b'a,b\n"' + b'line ""one"",\n' * 3000 + b'",1\nlast,2\n',
+    "look_alike.csv": b'a,b\nx,y\n"x,1=1:y"\nx\nx,\n,x\n',
+    "wide_header.csv": b"," * 300 + b"\n1\n2\n1,\n",
     "same_record.csv": b"a,b\n" + b"7,x\n" * 500,
 }
 
@@ -107,8 +110,10 @@ def test_every_file_has_one_outcome(cleaned, files, uploads):
     assert_rows(outcomes, readable + unreadable)
 
 
-def test_unreadable_files_say_why(cleaned):
-    errors = dict(rows_of(csv_cleaning.file_outcomes(cleaned).select("source_key", "error")))
+def test_unreadable_files_say_why(chunks, cleaned):
+    found = rows_of(csv_cleaning.unreadable_files(chunks).select("source_key", "error"))
+    assert_rows(csv_cleaning.file_outcomes(cleaned).select("source_key", "error").dropna(), found)
+    errors = dict(found)
     assert errors["empty.csv"] == errors["blank.csv"] == "The file is empty"
     assert errors["header_only.csv"] == "The file has no data record"
     assert errors["open_quote.csv"] == "A quoted field is never closed"
@@ -145,6 +150,14 @@ def test_a_file_that_changes_or_vanishes_after_its_listing_fails_alone(spark, tm
     )
 
 
+def test_a_stray_quote_does_not_gather_a_whole_file_in_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("oreflow.sources.inbox.MAX_RECORD_SIZE", 500)
+    files = {"stray.csv": b'a\n"' + b"x\n" * 2000 + b'"\nlast\n', "sound.csv": b"a\n" + b'"x\ny"\n' * 500}
+    chunks = FolderInbox(spark, write_files(tmp_path, files), chunk_bytes=100).chunks()
+    assert chunks.split.selectExpr("max(length(text))").first()[0] < 200
+    assert_rows(csv_cleaning.unreadable_files(chunks).select("source_key", "error"), [("stray.csv", RECORD_TOO_LONG)])
+
+
 @pytest.mark.parametrize("separator", ["", ";;", '"', "\n"])
 def test_unusable_separators_are_refused(separator):
     with pytest.raises(ValueError, match="separator"):
