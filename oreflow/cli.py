@@ -30,7 +30,7 @@ from oreflow.streaming import logs, orders
 from oreflow.streaming.batches import read_arrivals
 from oreflow.streaming.uploads import watch_folder
 
-type Command = Callable[[SparkSession, argparse.Namespace], None]
+Command = Callable[[SparkSession, argparse.Namespace], None]
 
 # Each streaming job, the table whose columns its input has, and the key of its result, if it has one.
 STREAMS = {
@@ -58,8 +58,12 @@ def table(spark: SparkSession, args: argparse.Namespace) -> None:
     database = _database(spark, args)
 
     def open_table() -> Table:
+        if args.query:
+            rows = database.read_query(args.query, args.split_column) if database else spark.sql(args.query)
+            return Table(args.table or args.dataset, rows)
         if database:
-            return database.read_first_match(args.schemas, args.candidates or [args.dataset], args.table)
+            candidates = args.candidates or [args.dataset]
+            return database.read_first_match(args.schemas, candidates, args.table, args.split_column)
         return Table(args.table or args.dataset, spark.table(args.table or args.dataset))
 
     source = Source(args.dataset, open_table, args.unique_rows)
@@ -150,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
 
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--table", help="a table of the database or, without one, of Spark's catalog")
+    source.add_argument("--query", help="a query to read in place of the whole table")
+    source.add_argument("--split-column", help="a whole-number column whose ranges are read in parallel")
     source.add_argument("--jdbc-url")
     source.add_argument("--jdbc-options", type=Path, help="a JSON file with options such as user and password")
     source.add_argument("--connections", type=int, default=8, help="the most connections to read on at once")
@@ -175,9 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--require", nargs="+", default=[], metavar="COLUMN", help="fail if the table lacks one")
     options.add_argument("--zone", default="UTC", help="the time zone that dates the run")
 
-    options = add(archive, dataset, source, restartable)
-    options.add_argument("--query", help="takes priority over --table")
-    options.add_argument("--split-column", help="a whole-number column to read ranges of in parallel")
+    add(archive, dataset, source, restartable)
 
     options = add(uploads, restartable)
     options.add_argument("--inbox", required=True, help="the folder that files are uploaded to")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from oreflow.runs import as_utc
 
-type Value = str | int | dt.date | dt.datetime | None
+Value = str | int | dt.date | dt.datetime | None
 
 # Control characters, quotes, backslashes, and the "$" of a "${...}" that Spark would substitute.
 _NEEDS_ESCAPE = re.compile(r"[\x00-\x1f'\\]|\$(?=\{)")

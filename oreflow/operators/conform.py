@@ -12,7 +12,7 @@ from oreflow.functions.sql import Value, literal, quoted
 from oreflow.functions.text import strip
 from oreflow.operators.frames import column_types, with_columns
 
-type Conversion = Callable[[str, DataType], str]
+Conversion = Callable[[str, DataType], str]
 
 _CONVERSIONS: dict[str, Conversion] = {
     "string": to_text,

@@ -1,87 +1,32 @@
-"""Reading, typing and cleaning any number of CSV files, each with its own layout, in one Spark plan.
+"""Cleaning the chunks of CSV files: empty and repeated records go, and the others are numbered in file order.
 
-The unit of work is a chunk: a row that holds a bounded run of whole records of one file. Most files are one chunk,
-and are finished inside that row without any shuffle. A large file is many chunks spread over the cluster. They
-exchange only what one chunk can't know alone: header, column types, faults, record counts and repeated records.
+A file that is one chunk is finished inside that row. Only the chunks of a large file shuffle their records' keys.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from oreflow.functions.csv import CsvFormat, is_null_token
-from oreflow.functions.names import header_names
-from oreflow.functions.numbers import INTEGER, NUMBER, number_identity
-from oreflow.functions.sql import literal, literals, matches
-from oreflow.functions.text import null_if_missing, strip
+from oreflow.functions.numbers import number_identity
+from oreflow.operators.csv_reading import (
+    CHUNK,
+    FILE,
+    IN_FILE_ORDER,
+    NUMERIC_TYPES,
+    PADDED_CELLS,
+    VERSION,
+    Chunks,
+    parse_chunks,
+)
 from oreflow.operators.frames import aggregate, checkpoint, compute_once, union_all, with_columns
 from oreflow.operators.lookup import join_lookup, join_shuffled
 
-VERSION = ["source_key", "etag"]
-FILE = [*VERSION, "source_size", "source_last_modified"]
-CHUNK = [*VERSION, "chunk_no"]
-
-# Windows over the chunks of one file. They only ever see a small summary of each chunk, never its records.
-FILE_WINDOW = "PARTITION BY source_key, etag"
-IN_FILE_ORDER = f"{FILE_WINDOW} ORDER BY chunk_no"
-
-# Type codes are chosen so that OR-ing those of a column's chunks gives the code of the whole column.
-_TYPE_CODES = {"empty": 0b000, "integer": 0b001, "number": 0b011, "boolean": 0b100, "text": 0b111}
-_TYPE_PATTERNS = {"integer": INTEGER, "number": NUMBER, "boolean": "(?i)true|false"}
-NUMERIC_TYPES = literals(["integer", "number"])
-
-# Short records are padded only as they leave their chunk, whose size thus follows its text, however wide the header.
-_PADDED_CELLS = "concat(record, array_repeat(string(NULL), size(column_names) - size(record))) AS cells"
-
-
-@dataclass(frozen=True)
-class Chunks:
-    """The text of files in a ``csv`` format, as an inbox delivers it.
-
-    Rows have the ``FILE`` columns, ``chunk_no``, ``has_header``, ``text`` (null if it can't be decoded) and ``error``.
-    ``whole`` holds the files that are one chunk, and ``split`` the chunks of all others, if there are any.
-    """
-
-    csv: CsvFormat
-    whole: DataFrame
-    split: DataFrame | None = None
-
-
-def read_records(chunks: Chunks) -> DataFrame:
-    """One row per data record of each readable file: its number, and its untrimmed cells padded to the header.
-
-    A file is unreadable if it has invalid bytes, an unclosed quote, a record wider than its header, or no data record.
-    """
-    files = union_all(_read(chunks, trim=False))
-    records = files.selectExpr(*VERSION, "column_names", "record_offset", "posexplode(records) AS (position, record)")
-    return records.selectExpr(*VERSION, "record_offset + position + 1 AS record_no", _PADDED_CELLS)
-
-
-def unreadable_files(chunks: Chunks) -> DataFrame:
-    """The files that ``read_records`` passes over, each with its ``error``."""
-    return union_all(_read(chunks, trim=False)).where("chunk_no = 0 AND error IS NOT NULL").select(*FILE, "error")
-
-
-def column_schemas(chunks: Chunks) -> DataFrame:
-    """One row per column of each readable file: its name, the narrowest type that fits its cells, and their count."""
-    files = union_all(_read(chunks, trim=True)).where("has_header AND error IS NULL")
-    columns = "posexplode(arrays_zip(header, column_names, column_types, profile)) AS (column_index, found)"
-    return files.selectExpr(*VERSION, columns).selectExpr(
-        *VERSION,
-        "column_index",
-        "found.header AS raw_header",
-        "found.column_names AS column_name",
-        "found.column_types AS inferred_type",
-        "found.profile.filled AS filled_cells",
-    )
-
 
 def clean_chunks(chunks: Chunks) -> DataFrame:
     """Trim cells, drop empty records, and keep the first of equal records. Numeric columns compare by value.
 
-    The result is still one row per chunk, and is the input of ``clean_rows`` and ``file_outcomes``.
+    The result is the input of ``clean_rows`` and ``file_outcomes``. It is still one row per chunk, with its clean
+    ``records``, the number of clean rows before them, and how many records it had in all and with a filled cell.
     """
-    whole, *split = map(_without_empty_records, _read(chunks, trim=True))
+    whole, *split = map(_without_empty_records, parse_chunks(chunks, trim=True))
     marked = union_all([_first_copies_in_chunk(whole), *map(_first_copies_in_file, split)])
     described = marked.select(
         *FILE, "error", "column_names", "column_types", "raw_rows", "filled_rows", "row_offset", "records", "kept"
@@ -94,7 +39,7 @@ def clean_rows(cleaned: DataFrame) -> DataFrame:
     """One row per clean record, numbered from 1 in file order, with its file's column names and types."""
     described = [*FILE, "column_names", "column_types"]
     rows = cleaned.selectExpr(*described, "row_offset", "posexplode(records) AS (position, record)")
-    return rows.selectExpr(*described, "row_offset + position + 1 AS row_number", _PADDED_CELLS)
+    return rows.selectExpr(*described, "row_offset + position + 1 AS row_number", PADDED_CELLS)
 
 
 def file_outcomes(cleaned: DataFrame) -> DataFrame:
@@ -111,87 +56,6 @@ def file_outcomes(cleaned: DataFrame) -> DataFrame:
     return aggregate(with_columns(cleaned, counts), FILE, "max(error) AS error", *totals)
 
 
-def _read(chunks: Chunks, trim: bool) -> list[DataFrame]:
-    """The parsed chunks of whole files and, if there are any, those of split files. Each knows its file's facts."""
-    parsed = [_parse(chunks.whole, chunks.csv, trim)]
-    if chunks.split is not None:
-        parsed.append(_share_file_facts(_parse(chunks.split, chunks.csv, trim)))
-    return [_apply_file_facts(frame) for frame in parsed]
-
-
-def _parse(chunks: DataFrame, csv: CsvFormat, trim: bool) -> DataFrame:
-    """Split each chunk into records of cells, and describe it as if it were its whole file."""
-    undecodable = f"IF(text IS NULL, {literal(f'The file is not valid {csv.encoding}')}, NULL)"
-    lines = compute_once(
-        chunks, {"lines": csv.records("coalesce(text, '')"), "error": f"coalesce(error, {undecodable})"}, drop=["text"]
-    )
-
-    cell = f"IF({is_null_token('field')}, NULL, {strip('field') if trim else 'field'})"
-    cells = f"transform({csv.fields('line')}, field -> {cell})"
-    if trim:
-        cells = f"transform({cells}, cell -> {null_if_missing('cell')})"
-    unclosed = f"IF({csv.ends_inside_quotes('try_element_at(lines, -1)')}, 'A quoted field is never closed', NULL)"
-    parts = {
-        "header": f"IF(has_header, {csv.fields('get(lines, 0)')}, NULL)",
-        "records": f"transform(slice(lines, IF(has_header, 2, 1), size(lines)), line -> {cells})",
-        "error": f"coalesce(error, {unclosed})",
-    }
-
-    width = "greatest(array_size(header), array_max(transform(records, record -> size(record))), 0)"
-    filled_cells = "filter(transform(records, record -> get(record, i)), cell -> cell IS NOT NULL)"
-    fitting = " ".join(
-        f"WHEN forall(cells, cell -> {matches('cell', pattern)}) THEN {_TYPE_CODES[name]}"
-        for name, pattern in _TYPE_PATTERNS.items()
-    )
-    code = f"CASE WHEN size(cells) = 0 THEN {_TYPE_CODES['empty']} {fitting} ELSE {_TYPE_CODES['text']} END"
-    columns = f"transform(array_repeat(0, {width}), (unused, i) -> {filled_cells})"
-    facts = {
-        "width": width,
-        "profile": f"transform({columns}, cells -> struct({code} AS code, bigint(size(cells)) AS filled))",
-        "file_records": "bigint(size(records))",
-        "record_offset": "0L",
-    }
-    return with_columns(compute_once(lines, parts, drop=["lines"]), facts)
-
-
-def _share_file_facts(parsed: DataFrame) -> DataFrame:
-    """Replace what each chunk found by itself with what holds for its whole file."""
-    parsed = checkpoint(parsed)
-    facts = parsed.select(*CHUNK, "header", "width", "error", "file_records").selectExpr(
-        *CHUNK,
-        *(f"max({name}) OVER ({FILE_WINDOW}) AS {name}" for name in ("header", "width", "error")),
-        f"sum(file_records) OVER ({IN_FILE_ORDER}) - file_records AS record_offset",
-        f"sum(file_records) OVER ({FILE_WINDOW}) AS file_records",
-    )
-    columns = aggregate(
-        parsed.selectExpr(*VERSION, "posexplode(profile) AS (position, found)"),
-        [*VERSION, "position"],
-        "struct(bit_or(found.code) AS code, sum(found.filled) AS filled) AS found",
-    )
-    profiles = aggregate(columns, VERSION, "sort_array(collect_list(struct(position, found))).found AS profile")
-    own_parts = parsed.select(*FILE, "chunk_no", "has_header", "records")
-    return join_lookup(own_parts, join_shuffled(facts, profiles, VERSION), CHUNK)
-
-
-def _apply_file_facts(parsed: DataFrame) -> DataFrame:
-    """Name and type the columns, and empty the chunks of unreadable files."""
-    error = """coalesce(error, CASE
-        WHEN header IS NULL THEN 'The file is empty'
-        WHEN width > size(header) THEN 'A record has more fields than the header'
-        WHEN file_records = 0 THEN 'The file has no data record'
-    END)"""
-    type_names = " ".join(f"WHEN {code} THEN '{name}'" for name, code in _TYPE_CODES.items())
-    return compute_once(
-        parsed,
-        {
-            "error": error,
-            "records": f"IF({error} IS NULL, records, array())",
-            "column_names": header_names("header"),
-            "column_types": f"transform(profile, found -> CASE found.code {type_names} ELSE 'text' END)",
-        },
-    )
-
-
 def _without_empty_records(chunks: DataFrame) -> DataFrame:
     filled = "filter(records, record -> exists(record, cell -> cell IS NOT NULL))"
     counted = compute_once(chunks, {"raw_rows": "size(records)", "records": filled})

@@ -27,6 +27,6 @@ def with_names(rows: DataFrame, names: DataFrame, code: str, name: str, into: st
 
     Of several names for one code the smallest is taken, so rows are never doubled.
     """
-    added = quoted(into or name)
+    rows, added = rows.drop(into or name), quoted(into or name)
     lookup = aggregate(names, [quoted(code)], f"min({quoted(name)}) AS {added}")
     return join_lookup(rows, lookup, [code]).select(*map(quoted, rows.columns), added)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from oreflow.functions.sql import literals, quoted
 from oreflow.operators.frames import aggregate, checkpoint, checkpoint_and_measure
 
-type Order = Sequence[Column | str]
+Order = Sequence[Column | str]
 
 # Up to this many rows are numbered by a single task.
 SINGLE_TASK_ROWS = 100_000

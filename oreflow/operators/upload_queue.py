@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreflow.functions.sql import literal
-from oreflow.operators.csv_cleaning import FILE, VERSION
+from oreflow.operators.csv_reading import FILE, VERSION
 from oreflow.operators.frames import aggregate
 from oreflow.operators.ranking import number_rows
 

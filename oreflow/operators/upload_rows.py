@@ -9,7 +9,7 @@ from oreflow.functions.dates import parse_date, year_month
 from oreflow.functions.numbers import json_number, money_sum, non_negative, parse_number, parse_whole_number
 from oreflow.functions.sql import literal, quoted
 from oreflow.functions.text import json_string
-from oreflow.operators.csv_cleaning import NUMERIC_TYPES, VERSION
+from oreflow.operators.csv_reading import NUMERIC_TYPES, VERSION
 from oreflow.operators.frames import aggregate, compute_once, with_columns
 from oreflow.operators.lineage import stamp_extract
 from oreflow.runs import EXTRACTED_AT, RUN_ID, SILVER_PROCESSED_AT, SOURCE_TABLE, Run

@@ -1,6 +1,5 @@
 """Jobs that bring a stored table up to date instead of building it anew."""
 
-import itertools
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from oreflow.operators import history
 from oreflow.operators.frames import checkpoint_and_measure, empty_frame
 from oreflow.operators.inventory import LOCATION
-from oreflow.runs import RUNS_PER_PASS, Run
+from oreflow.runs import RUNS_PER_PASS, Run, in_batches
 from oreflow.storage.files import new_token
 from oreflow.storage.snapshots import Dataset
 from oreflow.storage.tables import KeyedTable
@@ -50,7 +49,7 @@ class CurrentState:
     def _merge(self, runs: Iterable[Run], rows_of: Callable[[Sequence[Run]], DataFrame]) -> None:
         merged = [Run.from_record(record) for record in self._table.notes().get("runs", [])]
         known = {run.run_id for run in merged}
-        for batch in itertools.batched((run for run in runs if run.run_id not in known), RUNS_PER_PASS):
+        for batch in in_batches([run for run in runs if run.run_id not in known], RUNS_PER_PASS):
             state = self._table.read() if merged else None
             merged += batch
             rows = history.merge_runs(state, rows_of(batch), batch, max(merged), self._key, self._columns)

@@ -13,11 +13,15 @@ from oreflow.operators.lineage import runs_table
 from oreflow.plans import stages
 from oreflow.plans.steps import Steps
 from oreflow.plans.table_job import refine
-from oreflow.runs import RUN_ID, Clock, Run, new_run_id, utc_now
+from oreflow.runs import RUN_ID, Clock, Run, in_batches, new_run_id, utc_now
 from oreflow.storage.run_log import COUNT_COLUMNS, RowCounts, RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake, Snapshot, runs_per_pass
 
+# Small runs share a pass up to about this many rows. A large run goes alone, which makes larger files and loses less
+# work in a stop.
+ROWS_PER_PASS = 200_000_000
+
 
 def publish(lake: Lake, dataset: str, run: Run | None = None, clock: Clock = utc_now) -> RowCounts:
     """Add one run's silver and gold, by default the newest whole run's, to the serving tables.
@@ -81,7 +85,7 @@ def backfill(
 ) -> None:
     """Build silver and gold for the stored bronze ``runs``, by default all, each under its own date and id.
 
-    Many runs share each pass over the data, without mixing. A run is logged as a success once its snapshots are
+    Small runs share each pass over the data, without mixing. A run is logged as a success once its snapshots are
     whole; a restart skips those and finishes the others.
     """
     logged = {row.run_id for row in _backfilled(lake, dataset).select("run_id").collect()}
@@ -116,5 +120,7 @@ def _backfilled(lake: Lake, dataset: str) -> DataFrame:
 
 def _batches(snapshots: Sequence[Snapshot], one_by_one: bool) -> Iterator[Sequence[Snapshot]]:
     """Runs that can share a pass. They need the same columns, because the columns decide which rules apply."""
-    for schema, alike in itertools.groupby(snapshots, lambda snapshot: snapshot.schema):
-        yield from itertools.batched(alike, 1 if one_by_one else runs_per_pass(schema.names))
+    for schema, group in itertools.groupby(snapshots, lambda snapshot: snapshot.schema):
+        alike = list(group)
+        fitting = ROWS_PER_PASS // max(1, *(snapshot.row_count for snapshot in alike))
+        yield from in_batches(alike, 1 if one_by_one else max(min(fitting, runs_per_pass(schema.names)), 1))

@@ -3,7 +3,6 @@
 A stage skips the runs that it has finished before, which is what makes every job safe to restart.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from oreflow.operators.history import list_runs
 from oreflow.operators.lineage import rows_of_runs, stamp_extract
 from oreflow.operators.silver import build_silver
 from oreflow.plans.steps import Steps
-from oreflow.runs import RUN_ID, SILVER_PROCESSED_AT, SOURCE_TABLE, Run
+from oreflow.runs import RUN_ID, SILVER_PROCESSED_AT, SOURCE_TABLE, Run, in_batches
 from oreflow.session import in_parallel
 from oreflow.sources.source import Source
 from oreflow.storage.snapshots import Dataset, Lake, Snapshot, runs_per_pass
@@ -37,8 +36,8 @@ def import_extracts(bronze: Dataset, extracts: DataFrame) -> list[Run]:
     """Keep each run in a table of stamped extracts as a bronze snapshot, under its own date and id."""
     runs = list_runs(extracts)
     stored = {snapshot.run.run_id for snapshot in bronze.snapshots()}
-    missing = (run for run in runs if run.run_id not in stored)
-    for batch in itertools.batched(missing, runs_per_pass(extracts.columns)):
+    missing = [run for run in runs if run.run_id not in stored]
+    for batch in in_batches(missing, runs_per_pass(extracts.columns)):
         bronze.commit(bronze.stage(rows_of_runs(extracts, batch), batch))
     return runs
 

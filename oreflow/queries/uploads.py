@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.functions.csv import CsvFormat
-from oreflow.operators import csv_cleaning, upload_queue, upload_rows
+from oreflow.operators import csv_cleaning, csv_reading, upload_queue, upload_rows
 from oreflow.operators.upload_queue import Scope
 from oreflow.plans.upload_job import UploadJob
 from oreflow.queries.tables import REPORT_RUN, read_table
@@ -41,7 +41,7 @@ def pending_upload_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that are still to load, in the order in which they would be taken."""
     found = discover_csv_files(spark, data_dir)
     pending = upload_queue.pending_files(found, read_table(spark, data_dir, "upload_events"))
-    return upload_queue.in_queue_order(pending).selectExpr(*csv_cleaning.FILE, "in_prefix", "queue_no")
+    return upload_queue.in_queue_order(pending).selectExpr(*csv_reading.FILE, "in_prefix", "queue_no")
 
 
 PENDING_UPLOAD_QUEUE_SQL = f"""
@@ -52,12 +52,12 @@ PENDING_UPLOAD_QUEUE_SQL = f"""
 
 def csv_read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of every readable upload, in file order, with null tokens recognised."""
-    return csv_cleaning.read_records(_inbox(spark, data_dir).chunks()).drop("etag")
+    return csv_reading.read_records(_inbox(spark, data_dir).chunks()).drop("etag")
 
 
 def csv_column_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable upload's schema: normalised, unique column names and inferred types."""
-    return csv_cleaning.column_schemas(_inbox(spark, data_dir).chunks()).drop("etag")
+    return csv_reading.column_schemas(_inbox(spark, data_dir).chunks()).drop("etag")
 
 
 def csv_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def csv_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that can't be read, each with the reason to give its sender."""
-    return csv_cleaning.unreadable_files(_inbox(spark, data_dir).chunks()).select("source_key", "source_size", "error")
+    return csv_reading.unreadable_files(_inbox(spark, data_dir).chunks()).select("source_key", "source_size", "error")
 
 
 def upload_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Self, TypeVar
 from zoneinfo import ZoneInfo
 
 RUN_ID = "_pipeline_run_id"
@@ -19,7 +19,12 @@ UPLOAD_JOB = "csv_intake"
 # Work on many runs shares one pass over the data between at most this many of them.
 RUNS_PER_PASS = 32
 
-type Clock = Callable[[], dt.datetime]
+Clock = Callable[[], dt.datetime]
+Item = TypeVar("Item")
+
+
+def in_batches(items: Sequence[Item], size: int) -> list[Sequence[Item]]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 def utc_now() -> dt.datetime:

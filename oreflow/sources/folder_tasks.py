@@ -39,8 +39,8 @@ def expand_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
             selector = fs.FileSelector(base + folder, recursive=recursive, allow_not_found=bool(folder))
             wanted = (fs.FileType.File,) if recursive else (fs.FileType.File, fs.FileType.Directory)
             found = (_entry(base, info) for info in filesystem.get_file_info(selector) if info.type in wanted)
-            for some in itertools.batched(found, _ENTRIES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(some), ENTRY_SCHEMA)
+            while some := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(some, ENTRY_SCHEMA)
 
 
 def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

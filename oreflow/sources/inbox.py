@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oreflow.functions.csv import CsvFormat, without_byte_order_mark
 from oreflow.functions.sql import literal
-from oreflow.operators.csv_cleaning import CHUNK, FILE, FILE_WINDOW, IN_FILE_ORDER, VERSION, Chunks
+from oreflow.operators.csv_reading import CHUNK, FILE, FILE_WINDOW, IN_FILE_ORDER, VERSION, Chunks
 from oreflow.operators.frames import aggregate, checkpoint
 from oreflow.operators.lookup import join_lookup
 from oreflow.operators.upload_queue import csv_files

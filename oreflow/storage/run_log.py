@@ -31,7 +31,7 @@ RUN_LOG_COLUMNS = {
     "_created_at": "timestamp",
 }
 
-type RowCounts = dict[str, int]
+RowCounts = dict[str, int]
 
 _TABLE = "logs/pipeline_runs"
 

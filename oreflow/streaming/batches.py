@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from oreflow.functions.sql import ddl
 from oreflow.storage.tables import AppendTable, KeyedTable
 
-type BatchHandler = Callable[[DataFrame, str], object]
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 def read_arrivals(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from oreflow.operators import frames
-from oreflow.operators.csv_cleaning import VERSION
+from oreflow.operators.csv_reading import VERSION
 from oreflow.plans.upload_job import UploadJob
 from oreflow.sources.inbox import TableInbox
 from oreflow.streaming.batches import for_each_batch

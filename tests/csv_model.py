@@ -15,7 +15,7 @@ TYPES = {
     "boolean": re.compile("true|false", re.ASCII | re.IGNORECASE),
 }
 
-type Record = list[str | None]
+Record = list[str | None]
 
 
 def split_records(text: str, separator: str) -> list[list[str]] | None:

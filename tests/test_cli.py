@@ -27,7 +27,7 @@ def root(spark, folders, inbox, tmp_path_factory):
     table = f"parquet.`{table_path(folders['odd'], 'source_orders')}`"
     main(["table", "--lake", root, "--dataset", "orders", "--table", table, "--run-id", "first"], spark)
     with stopping_at_commit("bronze/"), pytest.raises(Stopped):
-        main(["table", "--lake", root, "--dataset", "orders", "--table", table], spark)
+        main(["table", "--lake", root, "--dataset", "orders", "--query", f"SELECT id FROM {table}"], spark)
     main(["uploads", "--lake", root, "--inbox", inbox, "--separator", ";", "--run-id", "intake"], spark)
     return root
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from oreflow.functions.csv import CsvFormat
-from oreflow.operators import csv_cleaning, upload_rows
+from oreflow.operators import csv_cleaning, csv_reading, upload_rows
 from oreflow.operators.frames import checkpoint
 from oreflow.sources.folder_tasks import RECORD_TOO_LONG
 from oreflow.sources.inbox import FolderInbox, TableInbox
@@ -75,7 +75,7 @@ def test_the_model_agrees_with_a_file_cleaned_by_hand():
 
 def test_records(chunks, uploads):
     expected = [(key, no, cells) for key, upload in uploads.items() for no, cells in enumerate(upload.records, 1)]
-    assert_rows(csv_cleaning.read_records(chunks).drop("etag"), expected)
+    assert_rows(csv_reading.read_records(chunks).drop("etag"), expected)
 
 
 def test_column_schemas(chunks, uploads):
@@ -84,7 +84,7 @@ def test_column_schemas(chunks, uploads):
         for key, upload in uploads.items()
         for index, raw in enumerate(upload.header)
     ]
-    assert_rows(csv_cleaning.column_schemas(chunks).drop("etag"), expected)
+    assert_rows(csv_reading.column_schemas(chunks).drop("etag"), expected)
 
 
 def test_clean_rows_and_their_json(cleaned, uploads):
@@ -111,7 +111,7 @@ def test_every_file_has_one_outcome(cleaned, files, uploads):
 
 
 def test_unreadable_files_say_why(chunks, cleaned):
-    found = rows_of(csv_cleaning.unreadable_files(chunks).select("source_key", "error"))
+    found = rows_of(csv_reading.unreadable_files(chunks).select("source_key", "error"))
     assert_rows(csv_cleaning.file_outcomes(cleaned).select("source_key", "error").dropna(), found)
     errors = dict(found)
     assert errors["empty.csv"] == errors["blank.csv"] == "The file is empty"
@@ -130,7 +130,7 @@ def test_other_separators_and_encodings(spark, tmp_path, separator, encoding):
     chunks = FolderInbox(spark, write_files(tmp_path, files), chunk_bytes=200).chunks(CsvFormat(separator, encoding))
     uploads = {key: upload for key, content in files.items() if (upload := read_upload(content, separator, encoding))}
     expected = [(key, no, cells) for key, upload in uploads.items() for no, cells in enumerate(upload.records, 1)]
-    assert_rows(csv_cleaning.read_records(chunks).drop("etag"), expected)
+    assert_rows(csv_reading.read_records(chunks).drop("etag"), expected)
 
 
 def test_a_file_that_changes_or_vanishes_after_its_listing_fails_alone(spark, tmp_path):
@@ -155,7 +155,7 @@ def test_a_stray_quote_does_not_gather_a_whole_file_in_one_task(spark, tmp_path,
     files = {"stray.csv": b'a\n"' + b"x\n" * 2000 + b'"\nlast\n', "sound.csv": b"a\n" + b'"x\ny"\n' * 500}
     chunks = FolderInbox(spark, write_files(tmp_path, files), chunk_bytes=100).chunks()
     assert chunks.split.selectExpr("max(length(text))").first()[0] < 200
-    assert_rows(csv_cleaning.unreadable_files(chunks).select("source_key", "error"), [("stray.csv", RECORD_TOO_LONG)])
+    assert_rows(csv_reading.unreadable_files(chunks).select("source_key", "error"), [("stray.csv", RECORD_TOO_LONG)])
 
 
 @pytest.mark.parametrize("separator", ["", ";;", '"', "\n"])
