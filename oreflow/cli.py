@@ -212,7 +212,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(report, result)
     options.add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     options.add_argument("--dataset", help="needed for the reports on one source")
-    options.add_argument("--inbox", help="needed for stuck_uploads")
+    options.add_argument("--inbox", help="needed for the reports on pending and stuck uploads")
     options.add_argument("--now", type=dt.datetime.fromisoformat, help="the time to report for")
     return parser
 

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from oreflow.operators import checks, estimates, history, inventory, lineage, monitoring, sales_reports, upload_rows
+from oreflow.operators.upload_queue import discover, in_queue_order, pending_files
 from oreflow.plans import analysis
 from oreflow.sources.folders import list_folder
 from oreflow.storage.contents import LakeContents
@@ -104,6 +105,9 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "csv_status_mix": lambda stored: monitoring.upload_statuses(stored.uploads("ledger"), stored.last_week),
     "recent_upload_events": lambda stored: monitoring.latest_uploads(stored.uploads("ledger")),
     "failed_uploads": lambda stored: monitoring.upload_failures(stored.uploads("ledger")),
+    "pending_upload_queue": lambda stored: in_queue_order(
+        pending_files(discover(stored.inbox_files()), stored.uploads("ledger"))
+    ),
     "stuck_uploads": lambda stored: monitoring.stuck_versions(stored.uploads("ledger"), stored.inbox_files()),
     # Audits
     "audit_upload_logs": lambda stored: monitoring.cross_check_uploads(

@@ -1,11 +1,12 @@
 """Queries that run the table job or the raw archive, and return what it stored."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.functions.numbers import money_sum
-from oreflow.functions.sql import quoted
 from oreflow.operators import enrichment
 from oreflow.operators.frames import aggregate
 from oreflow.operators.gold import SUMMARIES, stack_summaries
@@ -14,21 +15,17 @@ from oreflow.plans.archive_job import run_archive_job
 from oreflow.plans.steps import Steps
 from oreflow.plans.table_job import run_table_job
 from oreflow.queries import sql_parts as sql
-from oreflow.queries.tables import order_source, read_table, report_clock, table_path
+from oreflow.queries.tables import order_source, read_table, report_clock
 from oreflow.runs import Run
 from oreflow.session import scratch_folder
 from oreflow.sources.source import Source
+from oreflow.storage.files import new_token
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.tables import AppendTable
 
 
-def served_gold(serving: Serving) -> DataFrame:
-    """All rows in the six gold serving tables, as one long table."""
-    return stack_summaries({name: serving.history(name) for name in SUMMARIES})
-
-
 def _run_in_new_lake(spark: SparkSession, source: Source, steps: Steps = Steps()) -> Lake:
     lake_root = scratch_folder(spark, "lake")
     run_table_job(spark, source, lake_root, clock=report_clock, steps=steps)
@@ -36,7 +33,8 @@ def _run_in_new_lake(spark: SparkSession, source: Source, steps: Steps = Steps()
 
 
 def _gold_of_one_run(spark: SparkSession, source: Source, steps: Steps = Steps()) -> DataFrame:
-    return served_gold(Serving(_run_in_new_lake(spark, source, steps), source.dataset)).drop("run_id")
+    serving = Serving(_run_in_new_lake(spark, source, steps), source.dataset)
+    return stack_summaries({name: serving.current(name) for name in SUMMARIES}).drop("run_id")
 
 
 def medallion_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,8 +160,15 @@ SALES_AND_RUNS_BY_MONTH_SQL = f"""
 """
 
 
-def _catalog_name(data_dir: str, table: str) -> str:
-    return f"parquet.{quoted(table_path(data_dir, table))}"
+@contextmanager
+def _in_catalog(spark: SparkSession, data_dir: str, table: str) -> Iterator[str]:
+    """The name of a view of the table, which lasts for the block and hides none of the session's own views."""
+    view = f"{table}_{new_token()}"
+    read_table(spark, data_dir, table).createTempView(view)
+    try:
+        yield view
+    finally:
+        spark.catalog.dropTempView(view)
 
 
 def _iso_time_sql(instant: str) -> str:
@@ -172,8 +177,9 @@ def _iso_time_sql(instant: str) -> str:
 
 def archive_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-text staging table after archiving the orders, uncleaned, as CSV with a manifest."""
-    lake_root, table = scratch_folder(spark, "lake"), _catalog_name(data_dir, "source_orders")
-    return run_archive_job(spark, lake_root, "source_orders", table=table, clock=report_clock).staging.read()
+    with _in_catalog(spark, data_dir, "source_orders") as table:
+        archive = run_archive_job(spark, scratch_folder(spark, "lake"), "orders", table=table, clock=report_clock)
+    return archive.staging.read()
 
 
 STAGED_ORDER_TEXTS_SQL = f"""
@@ -187,13 +193,14 @@ STAGED_ORDER_TEXTS_SQL = f"""
 
 def archive_raw_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records after archiving a user's query, whose column names are unsafe and whose values are nested."""
-    table = _catalog_name(data_dir, "custom_orders")
-    query = f"""
-        SELECT id AS `Order ID`, order_amount AS `1st Amount`, phone_number AS `Tel - Home`, is_gift AS `Gift?`,
-            tags AS `Extra`, shipping AS `EXTRA!`, created_at AS `Created At`
-        FROM {table} WHERE status = 'active'
-    """
-    return run_archive_job(spark, scratch_folder(spark, "lake"), "active_orders", table=table, query=query).records()
+    with _in_catalog(spark, data_dir, "custom_orders") as table:
+        query = f"""
+            SELECT id AS `Order ID`, order_amount AS `1st Amount`, phone_number AS `Tel - Home`, is_gift AS `Gift?`,
+                tags AS `Extra`, shipping AS `EXTRA!`, created_at AS `Created At`
+            FROM {table} WHERE status = 'active'
+        """
+        archive = run_archive_job(spark, scratch_folder(spark, "lake"), "active_orders", table=table, query=query)
+    return archive.records()
 
 
 ACTIVE_ORDER_TEXTS_SQL = f"""

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, so Spark had better split them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Row counts observed during a write come through this queue, which drops events when it is full.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never drop late rows, so their state outgrows the heap.
