@@ -86,13 +86,13 @@ def backfill(
     """Build silver and gold for the stored bronze ``runs``, by default all, each under its own date and id.
 
     Small runs share each pass over the data, without mixing. A run is logged as a success once its snapshots are
-    whole; a restart skips those and finishes the others.
+    whole; a restart skips those and finishes the others. Snapshots that exist are kept.
     """
     logged = {row.run_id for row in _backfilled(lake, dataset).select("run_id").collect()}
     stored = lake.bronze(dataset).snapshots()
     waiting = [each for each in stored if each.run.run_id not in logged and (runs is None or each.run in runs)]
     # User steps are written for the rows of one run.
-    for batch in _batches(waiting, one_by_one=steps != Steps()):
+    for batch in _shared_passes(waiting) if steps == Steps() else in_batches(waiting, 1):
         with RunLog(lake).recording(f"backfill_{dataset}", (each.run.run_id for each in batch), clock) as counts:
             refine(lake, dataset, batch, counts, steps)
             if steps.sinks:
@@ -118,9 +118,9 @@ def _backfilled(lake: Lake, dataset: str) -> DataFrame:
     return RunLog(lake).read().where(f"pipeline_name = {literal(f'backfill_{dataset}')} AND status = 'success'")
 
 
-def _batches(snapshots: Sequence[Snapshot], one_by_one: bool) -> Iterator[Sequence[Snapshot]]:
+def _shared_passes(snapshots: Sequence[Snapshot]) -> Iterator[Sequence[Snapshot]]:
     """Runs that can share a pass. They need the same columns, because the columns decide which rules apply."""
     for schema, group in itertools.groupby(snapshots, lambda snapshot: snapshot.schema):
         alike = list(group)
-        fitting = ROWS_PER_PASS // max(1, *(snapshot.row_count for snapshot in alike))
-        yield from in_batches(alike, 1 if one_by_one else max(min(fitting, runs_per_pass(schema.names)), 1))
+        largest = max(snapshot.row_count for snapshot in alike)
+        yield from in_batches(alike, min(ROWS_PER_PASS // (largest + 1), runs_per_pass(schema.names)) or 1)

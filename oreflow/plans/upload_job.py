@@ -1,7 +1,6 @@
 """The upload job: find file versions not yet loaded, clean and store their rows, and record how each one went."""
 
 import itertools
-import logging
 from dataclasses import KW_ONLY, dataclass
 from functools import cached_property
 
@@ -19,8 +18,6 @@ from oreflow.storage.run_log import RowCounts, RunLog
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.uploads import UploadStore
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class UploadJob:
@@ -57,7 +54,7 @@ class UploadJob:
     def run(
         self, inbox: Inbox | str, run_id: str | None = None, file_limit: int | None = None, settled_by: str = LOADED
     ) -> Run | None:
-        """Load the pending files, or the first ``file_limit`` of them with new files ahead of retries.
+        """Load the ``pending`` files, or the first ``file_limit`` of them with new files ahead of retries.
 
         With nothing pending it writes nothing and returns ``None``. A run that stops leaves its files pending, and a
         finished one is not repeated if it is started again with the same id.
@@ -69,13 +66,9 @@ class UploadJob:
         run, row_counts = finished or (Run.start(run_id, self.clock), None)
         with RunLog(self.lake).recording(UPLOAD_JOB, [run.run_id], self.clock) as counts:
             if row_counts is None:
-                files, queue = checkpoint_and_measure(self.pending(inbox, settled_by), {"length": "count(*)"})
-                if queue["length"] == 0:
-                    logger.info("No upload is pending")
+                if (files := _next_files(self.pending(inbox, settled_by), file_limit)) is None:
                     counts.clear()
                     return None
-                if file_limit is not None and queue["length"] > file_limit:
-                    files = in_queue_order(files, retries_last=True).where(f"queue_no <= {literal(file_limit)}")
                 row_counts = self._load(inbox, files, run)
             counts[run.run_id] |= row_counts
             if self.steps.sinks:
@@ -122,3 +115,13 @@ class UploadJob:
         }
         self.store.add_run(run, tables, row_counts)
         return row_counts
+
+
+def _next_files(pending: DataFrame, file_limit: int | None) -> DataFrame | None:
+    """The files for one run, fixed so that all its outputs agree on them, or ``None`` if there are none."""
+    files, queue = checkpoint_and_measure(pending, {"length": "count(*)"})
+    if queue["length"] == 0:
+        return None
+    if file_limit is None or queue["length"] <= file_limit:
+        return files
+    return in_queue_order(files, retries_last=True).where(f"queue_no <= {literal(file_limit)}")

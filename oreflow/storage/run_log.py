@@ -1,4 +1,4 @@
-"""The run log: one row for every outcome of every job in a lake."""
+"""The run log: one row for every outcome of the table, upload and recovery jobs."""
 
 import datetime as dt
 from collections.abc import Iterable, Iterator, Mapping

@@ -20,8 +20,10 @@ from oreflow.functions.sql import quoted
 from oreflow.operators.frames import aggregate, observe
 from oreflow.storage.files import Files, new_token, path_segment
 
-# A keyed table is rewritten once this many loads have to be combined to read it.
+# A keyed table is rewritten once it has this many loads, and their changes amount to this share of its rows. The share
+# keeps a trickle of changes from rewriting a huge table again and again.
 COMPACT_AFTER_LOADS = 16
+COMPACT_AFTER_SHARE = 0.1
 # A log gains a tiny folder with every run. This many of them are copied into one, which readers then use instead.
 LOADS_PER_PACK = 200
 
@@ -115,6 +117,9 @@ class AppendTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._group = TableGroup(spark, Files(spark, root))
 
+    def exists(self) -> bool:
+        return bool(self._group.loads())
+
     def has(self, key: str) -> bool:
         """Whether a load with that key was committed."""
         return self._group.find(key) is not None
@@ -145,8 +150,8 @@ class AppendTable:
 class KeyedTable:
     """One table at ``root`` that is unique by ``keys``.
 
-    An upsert writes only the changed rows, and a read lays them over the first load. Every ``compact_after`` loads the
-    result is written out as a new first load.
+    An upsert writes only the changed rows, and a read lays them over the first load. When the changes have piled up,
+    the result is written out as a new first load.
     """
 
     def __init__(
@@ -169,8 +174,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, key: str, delete_where: str = "false") -> None:
         """Insert or update ``rows``, which are unique by the keys. Those that meet ``delete_where`` are deleted."""
-        self._store(rows, key, delete_where, replace=False, notes={})
-        if len(self._group.loads()) >= self._compact_after:
+        first_rows, changed_rows = self._store(rows, key, delete_where, replace=False, notes={})
+        if len(self._group.loads()) >= self._compact_after and changed_rows >= COMPACT_AFTER_SHARE * first_rows:
             self.replace(self.read(), key)
 
     def replace(self, rows: DataFrame, key: str, notes: Mapping[str, Any] | None = None) -> None:
@@ -192,8 +197,12 @@ class KeyedTable:
             rows = unchanged.unionByName(newest)
         return rows.where("NOT _deleted").drop("_load", "_deleted")
 
-    def _store(self, rows: DataFrame, key: str, deleted: str, replace: bool, notes: Mapping[str, Any]) -> None:
+    def _store(self, rows: DataFrame, key: str, deleted: str, replace: bool, notes: Mapping[str, Any]) -> list[int]:
+        """Write and commit a load. Returns the number of rows in the first visible load, and in all later ones."""
+        earlier = {} if replace else self._group.latest_details()
         load = self._group.begin(key)
         versions = rows.selectExpr("*", f"'{load}' AS _load", f"({deleted}) IS TRUE AS _deleted")
-        self._group.write(load, "rows", versions)
-        self._group.commit(load, {"schema": versions.schema.jsonValue(), "notes": notes}, replace)
+        written = self._group.write(load, "rows", versions)
+        sizes = [earlier["sizes"][0], earlier["sizes"][1] + written] if earlier else [written, 0]
+        self._group.commit(load, {"schema": versions.schema.jsonValue(), "sizes": sizes, "notes": notes}, replace)
+        return sizes

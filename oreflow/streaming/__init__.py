@@ -3,4 +3,6 @@
 Each takes a streaming DataFrame and returns the started query. With ``every``, such as "5 minutes", it runs until
 stopped; without, it works off what has arrived and ends. No job sets a watermark, because rows may come years late
 and still have to count. Results don't depend on batch sizes, arrival order or restarts.
+
+A table and the ``checkpoint`` folder of the stream that fills it belong together; all executors must reach both.
 """

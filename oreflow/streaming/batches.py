@@ -34,12 +34,14 @@ def for_each_batch(
 
 
 def once_per_batch(table: AppendTable | KeyedTable, store: BatchHandler) -> BatchHandler:
-    """Guard ``store`` against a batch that reached the table just before a stop."""
+    """Guard ``store`` against a batch that reached the table just before a stop, and against a lost checkpoint."""
 
     def handle(batch: DataFrame, key: str) -> None:
         if table.has(key):
             # The batch must still be computed, or the stream's state would miss it.
             batch.write.format("noop").mode("append").save()
+        elif key.endswith("-0") and table.exists():
+            raise ValueError("A new stream would double the table's rows. Use its checkpoint, or a new table.")
         else:
             store(batch, key)
 

@@ -100,6 +100,15 @@ def test_keyed_table_follows_upserts_and_deletes_through_compactions(spark, lake
         assert_rows(table.read(), expected.items())
 
 
+def test_a_large_keyed_table_is_rewritten_only_for_many_changes(spark, lake_root):
+    table = KeyedTable(spark, lake_root, ["id"], compact_after=2)
+    table.upsert(spark.range(100), "first")
+    table.upsert(spark.range(6), "few")
+    assert table.has("first")
+    table.upsert(spark.range(6), "enough")
+    assert not table.has("first") and table.read().count() == 100
+
+
 def test_a_long_log_is_read_from_few_folders(spark, lake, monkeypatch):
     monkeypatch.setattr(tables, "LOADS_PER_PACK", 3)
     log = RunLog(lake)

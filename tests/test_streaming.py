@@ -15,7 +15,16 @@ from oreflow.queries.tables import TABLES, table_path
 from oreflow.storage.tables import AppendTable, KeyedTable
 from oreflow.streaming import logs, orders, uploads
 from oreflow.streaming.batches import read_arrivals
-from tests.support import assert_matches_sql, assert_rows, object_table, stopping_at_commit, write_files, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    day,
+    object_table,
+    stopping_at_commit,
+    table_of,
+    write_files,
+    write_parquet,
+)
 
 
 def stream_with_stops(spark, tmp_path, folder, name, job, table):
@@ -42,6 +51,15 @@ def test_daily_summary(spark, tmp_path, folders, lake_root):
     assert_matches_sql(table.read(), GOLD_DAILY_SQL, folders["odd"])
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_double_its_table(spark, tmp_path, lake_root):
+    write_parquet(table_of(spark, "source_orders", [{"order_date": day("2025-01-01")}]), tmp_path / "in" / "a.parquet")
+    stream = read_arrivals(spark, str(tmp_path / "in"), TABLES["source_orders"])
+    table = KeyedTable(spark, lake_root, orders.DAILY_KEY)
+    orders.maintain_daily_summary(stream, table, str(tmp_path / "progress")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="would double"):
+        orders.maintain_daily_summary(stream, table, str(tmp_path / "other progress")).awaitTermination()
+
+
 def test_silver(spark, tmp_path, folders, lake_root):
     table = AppendTable(spark, lake_root)
     stream_with_stops(spark, tmp_path, folders["usual"], "staged_orders", orders.maintain_silver, table)
