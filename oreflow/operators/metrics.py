@@ -12,7 +12,7 @@ from oreflow.functions.numbers import money_sum
 from oreflow.functions.sql import literal, quoted
 from oreflow.operators.conform import converted
 from oreflow.operators.frames import aggregate
-from oreflow.operators.ranking import SINGLE_TASK_ROWS, number_rows, top_rows
+from oreflow.operators.ranking import number_rows, top_rows
 
 AGGREGATES = {
     "count": "count({})".format,
@@ -25,6 +25,9 @@ AGGREGATES = {
 }
 GRAINS = ("day", "week", "month", "quarter", "year")
 
+# Up to this limit, one task can rank the top rows.
+SINGLE_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class Measure:

@@ -6,13 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oreflow.functions.sql import literals, quoted
-from oreflow.operators.frames import aggregate, checkpoint, checkpoint_and_measure
+from oreflow.operators.frames import aggregate, checkpoint
 
 Order = Sequence[Column | str]
 
-# Up to this many rows are numbered by a single task.
-SINGLE_TASK_ROWS = 100_000
-
 
 def in_order(frame: DataFrame, order: Order) -> DataFrame:
     """``orderBy`` that can spread a large group of equal rows over several tasks, by the partition they came from."""
@@ -29,28 +26,21 @@ def top_rows(frame: DataFrame, order: Order, limit: int) -> DataFrame:
     return rank_small_table(frame.orderBy(*order).limit(limit), order)
 
 
-def number_rows(
-    frame: DataFrame, order: Order, name: str, sql_type: str = "bigint", single_task_rows: int = SINGLE_TASK_ROWS
-) -> DataFrame:
+def number_rows(frame: DataFrame, order: Order, name: str, sql_type: str = "bigint") -> DataFrame:
     """Number from 1, without gaps, the rows of a table of any size.
 
-    A large table is sorted into ranges. A row's number is its place in its range plus the size of earlier ranges.
+    The table is sorted into ranges. A row's number is its place in its range plus the size of the earlier ranges.
     """
-    frame, size = checkpoint_and_measure(frame, {"rows": "count(*)"})
-    columns = [quoted(column) for column in frame.columns]
-    if size["rows"] <= single_task_rows:
-        placed, number = rank_small_table(frame, order, "_serial"), "_serial"
-    else:
-        serials = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
-        placed = checkpoint(frame.orderBy(*order).selectExpr("*", *serials))
-        number = f"_serial + array({literals(_serial_shifts(placed))})[_range]"
-    return placed.selectExpr(f"CAST({number} AS {sql_type}) AS {quoted(name)}", *columns)
+    serials = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+    placed = checkpoint(frame.orderBy(*order).selectExpr("*", *serials))
+    number = f"_serial + array({literals(_serial_shifts(placed))})[_range]"
+    return placed.selectExpr(f"CAST({number} AS {sql_type}) AS {quoted(name)}", *map(quoted, frame.columns))
 
 
 def _serial_shifts(placed: DataFrame) -> list[int]:
     """What to add to the serials of each range. This collects one row per partition."""
     ranges = sorted(aggregate(placed, ["_range"], "min(_serial)", "count(*)").collect())
-    shifts = [0] * (ranges[-1]["_range"] + 1)
+    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     next_number = 1
     for index, first_serial, row_count in ranges:
         shifts[index] = next_number - first_serial

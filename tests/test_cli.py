@@ -39,8 +39,9 @@ def stored(spark, root, inbox):
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_has_rows(stored, name):
-    when_orders_were_recent = replace(stored, now=AS_OF)
-    assert REPORTS[name](when_orders_were_recent if name == "revenue_last_7_days" else stored).collect()
+    extracted_at = stored.serving.runs()[-1].time
+    times = {"revenue_last_7_days": AS_OF, "snapshot_new_rows": extracted_at, "snapshot_changed_rows": extracted_at}
+    assert REPORTS[name](replace(stored, now=times.get(name, stored.now))).collect()
 
 
 def test_the_audits_find_the_lake_whole(stored):

@@ -96,7 +96,7 @@ def test_a_large_table_is_numbered_by_many_tasks(spark):
     rng = random.Random(2)
     rows = [(rng.choice([0, 0, rng.randrange(50)]), f"key {number}") for number in range(5000)]
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
-        numbered = number_rows(frame(spark, "score int, key string", rows), [F.desc("score"), "key"], "n", "int", 100)
+        numbered = number_rows(frame(spark, "score int, key string", rows), [F.desc("score"), "key"], "n")
     assert "Window" not in plan_of(numbered) and numbered.rdd.getNumPartitions() > 1
     ordered = sorted(rows, key=lambda row: (-row[0], row[1]))
     assert_rows(numbered, [(number, *row) for number, row in enumerate(ordered, 1)])
