@@ -43,7 +43,8 @@ STREAMS = {
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database | None:
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(spark, args.jdbc_url, options, args.connections) if args.jdbc_url else None
+    as_text = {name: value if isinstance(value, str) else json.dumps(value) for name, value in options.items()}
+    return Database(spark, args.jdbc_url, as_text, args.connections) if args.jdbc_url else None
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -85,7 +86,7 @@ def uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.watch:
         watch_folder(job, args.inbox, scratch_folder(spark, "watch"), args.watch).awaitTermination()
     elif args.drain:
-        print(f"Drained the backlog in {len(job.drain(args.inbox, args.drain, args.run_id))} runs")
+        print("Runs needed to drain the backlog:", len(job.drain(args.inbox, args.drain, args.run_id)))
     elif run := job.run(args.inbox, args.run_id, args.file_limit):
         print(f"Finished run {run.run_id}")
         job.store.read("ledger", run.run_id).groupBy("status").count().show()

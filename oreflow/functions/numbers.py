@@ -40,7 +40,8 @@ def parse_whole_number(text: str) -> str:
 def number_identity(text: str) -> str:
     """A text that two spellings of a number share exactly if their values are equal, however long they are.
 
-    It holds the sign, the significant digits and the power of ten.
+    It holds the sign, the significant digits and the power of ten: "12.50", "+012.5" and "1.25E1" all give "125e2",
+    for 0.125 times 10 to the 2nd.
     """
     sign = f"IF(startswith({text}, '-'), '-', '')"
 

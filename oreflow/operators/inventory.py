@@ -78,6 +78,7 @@ def layer_audit(snapshots: DataFrame) -> DataFrame:
         f"struct('{layer}' AS bucket_name, concat(dataset, '{suffix}') AS dataset, NULL AS held)"
         for layer, suffix in suffixes
     )
+    # Each dataset is mentioned once with what it holds if it is found, and once with null if it is expected.
     itself = "array(struct(bucket_name, dataset, held))"
     mentions = found.selectExpr(f"inline(IF(bucket_name = 'bronze', concat({itself}, array({expected})), {itself}))")
     return aggregate(

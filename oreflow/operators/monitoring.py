@@ -41,6 +41,7 @@ def within(rows: DataFrame, column: str, period: TimeRange | None = None) -> Dat
 
 def pulse(runs: DataFrame, quality: DataFrame, events: DataFrame) -> DataFrame:
     """One row of headline figures over all time. Empty logs give counts of 0, and null for the latest values."""
+    # The least struct that starts with the negated time is the latest row, and ties go to the smallest other values.
     run_figures = runs.selectExpr(
         "count(*) AS total_runs", "min(struct(-unix_micros(started_at), run_id, status)) AS last_run"
     )
@@ -214,6 +215,7 @@ def cross_check_uploads(events: DataFrame, quality: DataFrame, runs: DataFrame)
         "event_rows",
         "coalesce(quality_rows, 0) AS quality_rows",
         "coalesce(run_rows, 0) AS run_rows",
+        # Both hold only if all four extremes, and so all the counts, are one number.
         "fewest_stored = most_cleaned AND most_stored = fewest_cleaned AS counts_agree",
         "balanced",
     )

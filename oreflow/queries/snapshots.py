@@ -214,9 +214,9 @@ BACKFILL_LOG_SQL = f"""
 
 
 def read_gold_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's six latest gold snapshots, all of one run, after the newest extract was refined."""
-    lake, runs = lake_of_extracts(spark, data_dir)
-    recovery.backfill(lake, DATASET, runs[-1:])
+    """The lake's six latest gold snapshots, all of one run, after every stored extract was refined."""
+    lake, _ = lake_of_extracts(spark, data_dir)
+    recovery.backfill(lake, DATASET)
     latest = lake.latest_whole_run(DATASET)
     bundle = lake.read_bundle(DATASET, [latest] if latest else [])
     return stack_summaries({name: bundle[name] for name in SUMMARIES})

@@ -62,17 +62,13 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
     return filesystem, base.rstrip("/") + "/"
 
 
-def _etag(info: fs.FileInfo) -> str:
-    """Size and modification time mark a version, so finding new versions reads no content."""
-    return f"{info.size or 0:x}-{info.mtime_ns or 0:x}"
-
-
 def _entry(base: str, info: fs.FileInfo) -> dict:
+    """Size and modification time make the etag, so finding new versions reads no content."""
     return {
         "source_key": info.path.removeprefix(base),
-        "etag": _etag(info),
+        "etag": f"{info.size or 0:x}-{info.mtime_ns or 0:x}",
         "source_size": info.size,
-        "source_last_modified": (info.mtime_ns or 0) // 1000,
+        "source_last_modified": info.mtime,
         "is_folder": not info.is_file,
     }
 
@@ -86,7 +82,8 @@ def _read_block(filesystem: fs.FileSystem, base: str, block: dict) -> tuple[byte
                 file.readline(end - start + 1)
             content = file.read(max(end - file.tell(), 0))
             rest_of_line = file.readline(MAX_RECORD_SIZE) if content and not content.endswith(b"\n") else b""
-        if _etag(filesystem.get_file_info(path)) != block["etag"]:
+        now = filesystem.get_file_info(path)
+        if (now.size, now.mtime) != (block["source_size"], block["source_last_modified"]):
             return b"", "The file changed after it was listed"
     except (FileNotFoundError, PermissionError) as error:
         return b"", f"The file can't be opened: {error}"

@@ -39,8 +39,7 @@ class TableInbox(Inbox):
     """A table with one row per file version: the listed columns, and the bytes in ``content``."""
 
     def __init__(self, objects: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> None:
-        # Object stores list etags inside double quotes.
-        self._objects = objects.selectExpr("* EXCEPT (etag)", "btrim(etag, '\"') AS etag")
+        self._objects = _with_bare_etags(objects)
         self._chunk_bytes = chunk_bytes
 
     def files(self) -> DataFrame:
@@ -85,15 +84,23 @@ class FolderInbox(Inbox):
     """A folder that all executors can reach. Large files are read in byte ranges, so their size has no limit.
 
     Only files in UTF-16 or UTF-32 can't be cut that way, and are read whole.
+
+    A file system lists each folder in one sequence. Where that is too slow, pass the object store's inventory as
+    ``listing``, with the columns of ``files``. The store's own etags then mark the versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, chunk_bytes: int = 4 * CHUNK_BYTES) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, chunk_bytes: int = 4 * CHUNK_BYTES, listing: DataFrame | None = None
+    ) -> None:
         self._spark = spark
         self._root = root
+        self._listing = listing
         self._chunk_bytes = chunk_bytes
 
     def files(self) -> DataFrame:
-        return list_folder(self._spark, self._root)
+        if self._listing is None:
+            return list_folder(self._spark, self._root)
+        return _with_bare_etags(self._listing).select(*FILE)
 
     def chunks(self, csv: CsvFormat = CsvFormat(), files: DataFrame | None = None) -> Chunks:
         files = (csv_files(self.files()) if files is None else files).select(*FILE)
@@ -114,6 +121,11 @@ class FolderInbox(Inbox):
         return blocks.selectExpr(*FILE, "chunk_no", text, "error")
 
 
+def _with_bare_etags(listed: DataFrame) -> DataFrame:
+    """Object stores list etags inside double quotes."""
+    return listed.selectExpr("* EXCEPT (etag)", "btrim(etag, '\"') AS etag")
+
+
 def _deal_out(chunks: DataFrame, files: DataFrame) -> DataFrame:
     """Spread chunks over as many tasks as the size of their ``files`` calls for. A file's chunks take tasks in turn."""
     total_bytes = files.selectExpr(f"coalesce(sum(source_size + {OPEN_COST_BYTES}), 0)").first()[0]
@@ -161,10 +173,13 @@ def _block_heads(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
         "length(text) AS block_length",
         f"{csv.is_blank('text')} AS is_blank",
     )
+    # States are 0 outside quotes and 1 inside. A block starts in the end state of the last block that ends the same
+    # either way, turned over once for each flipping block since. A file starts outside.
     before = f"OVER ({IN_FILE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     flipped = outcomes.selectExpr("*", f"coalesce(sum(int(from_outside > from_inside)) {before}, 0) AS flips")
     last_known = f"last(IF(from_outside = from_inside, from_outside - flips, NULL), true) {before}"
     heads = flipped.selectExpr("*", f"int(pmod(coalesce({last_known}, 0) + flips, 2)) * possible_head AS head_length")
+    # A head belongs to the last block before it in which a record starts, which is one that isn't all head.
     owned = heads.selectExpr(
         *CHUNK,
         "head_length",

@@ -59,7 +59,8 @@ def maintain_daily_summary(
             for measure, column in DISTINCT_MEASURES.items()
         ),
     ]
-    # In a stream, current_timestamp() is the batch's own time, which a restart reads back from the checkpoint.
+    # In a stream, current_timestamp() is the batch's own time, which a restart reads back from the checkpoint. So an
+    # entry whose first and last batch time are equal was created by this batch.
     sightings = facts.selectExpr(
         "order_date", "current_timestamp() AS batch_time", f"inline(array({', '.join(entries)}))"
     )

@@ -56,6 +56,13 @@ def test_a_report_can_be_written_out(spark, root, folders, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "kpis")), SALES_KPIS_SQL, folders["odd"])
 
 
+def test_uploads_can_be_drained_until_none_is_pending(spark, tmp_path, lake_root, capsys):
+    arguments = ["uploads", "--lake", lake_root, "--inbox", write_files(tmp_path / "inbox", {"a.csv": b"x\n1\n"})]
+    main([*arguments, "--drain", "5"], spark)
+    main(arguments, spark)
+    assert capsys.readouterr().out == "Runs needed to drain the backlog: 1\nNo upload is pending\n"
+
+
 def test_a_stream_works_off_what_has_arrived(spark, root, folders, tmp_path):
     orders = Path(table_path(folders["odd"], "source_orders")).read_bytes()
     arrivals, output = write_files(tmp_path / "arrivals", {"orders.parquet": orders}), str(tmp_path / "daily")

@@ -9,8 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from oreflow.cli import main
 from oreflow.plans.archive_job import run_archive_job
 from oreflow.sources.database import Database, TableNotFound
+from oreflow.storage.serving import Serving
+from oreflow.storage.snapshots import Lake
 from tests.support import Stopped, assert_rows, day, frame, stopping_at_commit, utc
 
 SCHEMA = "`Order No` bigint, value decimal(12,2), notes string, order_date date, created_at timestamp"
@@ -43,6 +46,25 @@ def test_a_table_is_read_whole_and_evenly_despite_a_gap_in_its_keys(database):
     assert len(per_connection) == 4 and max(per_connection) <= 7
 
 
+@pytest.mark.parametrize(("row_count", "ranges"), [(0, 1), (1, 1), (2, 2), (40, 4)])
+def test_consecutive_keys_are_cut_into_equal_ranges(spark, database, row_count, ranges):
+    database.append(spark.range(row_count), "keys", f"first_{row_count}")
+    rows = database.read_table("keys", f"first_{row_count}").rows
+    assert rows.rdd.getNumPartitions() == ranges
+    assert_rows(rows, [(key,) for key in range(row_count)])
+
+
+def test_the_command_line_extracts_and_archives_a_database_table(spark, database, tmp_path, lake_root, capsys):
+    (tmp_path / "options.json").write_text('{"fetchsize": 5}')
+    login = ["--jdbc-url", database.url, "--jdbc-options", str(tmp_path / "options.json")]
+    target = ["--lake", lake_root, "--dataset", "orders"]
+    main(["table", *target, *login, "--schemas", "branch", "main", "--candidates", 'odd "orders"'], spark)
+    served = Serving(Lake(spark, lake_root), "orders").current("silver")
+    assert_rows(served.groupBy("_source_table").count(), [('main.Odd "Orders"', len(ROWS))])
+    main(["archive", *target, *login, "--table", 'main.Odd "Orders"'], spark)
+    assert f'"row_count": {len(ROWS)}' in capsys.readouterr().out
+
+
 def test_the_first_matching_base_table_wins(database):
     schemas = ["branch", "main"]
     assert database.find_table(schemas, ["orders", "LEGACY"]) == ("branch", "Legacy")

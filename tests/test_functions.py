@@ -172,6 +172,12 @@ def test_conform_drops_fills_and_narrows(spark):
     assert rows_of(fitted) == [(day("2024-01-05"), None, utc("2024-03-10T02:30:00.999"), None, "x")]
 
 
+def test_times_convert_by_their_utc_clock(spark):
+    rows = frame(spark, "instant timestamp, wall_clock timestamp_ntz", [(utc("2024-03-10T02:30"),) * 2])
+    fitted = conform(rows, {"instant": "date", "wall_clock": "string"})
+    assert rows_of(fitted) == [(day("2024-03-10"), "2024-03-10T02:30:00")]
+
+
 def test_text_table(spark):
     rows = spark.sql("""
         SELECT 12.50 AS `Price.Net`, true AS a, array('x', NULL) AS a, struct(NULL AS k, 1 AS n) AS s,

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -122,11 +123,13 @@ def test_a_lookup_is_broadcast_only_if_small_and_else_its_hot_key_is_split(spark
     assert "skew=true" in plan_of(matched) and "Broadcast" not in plan_of(matched)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_a_local_session_may_leave_the_shared_folder_unset():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
     session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    assert Path(shared_folder(session)).is_dir()
     session.conf.get.return_value = "hdfs://shared/"
     assert shared_folder(session) == "hdfs://shared"

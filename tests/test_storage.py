@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from oreflow.operators.frames import union_all
 from oreflow.operators.inventory import catalog_entries
 from oreflow.operators.lineage import stamp_extract
 from oreflow.plans.incremental import update_catalog
@@ -164,3 +165,12 @@ def test_serving_keeps_history_and_the_newest_run_is_current(spark, lake):
         serving.audit(["silver", "daily"]),
         [("silver", True, 3, 2, EARLY.time, NEXT_MONTH.time), ("daily", False, 0, 0, None, None)],
     )
+
+
+def test_publishing_several_runs_skips_those_already_served(spark, lake):
+    serving, runs = Serving(lake, "orders"), [EARLY, NOON, NEXT_MONTH]
+    rows = union_all(stamp_extract(ids(spark, number), "shop.orders", run) for number, run in enumerate(runs))
+    serving.publish([NOON], {"silver": rows.where("id = 1")})
+    assert serving.publish(runs, {"silver": rows}) == {"silver": 2}
+    assert_rows(serving.history("silver").select("id", "_pipeline_run_id"), enumerate(run.run_id for run in runs))
+    assert_rows(serving.current("silver").select("id"), [(2,)])

@@ -66,6 +66,15 @@ def test_silver(spark, tmp_path, folders, lake_root):
     assert_matches_sql(table.read(), SILVER_FROM_STAGING_SQL, folders["usual"])
 
 
+def test_copies_of_a_row_are_thinned_out_before_they_reach_the_state(spark, tmp_path, lake_root):
+    write_parquet(table_of(spark, "staged_orders", [{"id": "1"}] * 30_000), tmp_path / "in" / "a.parquet")
+    stream, table = read_arrivals(spark, str(tmp_path / "in"), TABLES["staged_orders"]), AppendTable(spark, lake_root)
+    query = orders.maintain_silver(stream, table, str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert_rows(table.read().select("id"), [(1,)])
+
+
 def test_run_health(spark, tmp_path, folders, lake_root):
     table, hours = KeyedTable(spark, lake_root, logs.RUN_HEALTH_KEY), defaultdict(list)
     for run in stream_with_stops(spark, tmp_path, folders["odd"], "job_runs", logs.maintain_run_health, table):

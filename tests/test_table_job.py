@@ -90,6 +90,7 @@ def test_failed_checks_stop_the_run_and_are_logged(spark, lake_root, lake):
         "lacks the columns _pipeline_run_id": (source_of(spark), {"steps": Steps([lambda rows: rows.select("id")])}),
         "2 negative values": (source_of(spark), {"steps": Steps([negate_values])}),
         "1 rows fail the check has_a_date": (source_of(spark), {"steps": Steps(checks=[has_a_date])}),
+        "a run without rows": (source_of(spark), {"steps": Steps([lambda rows: rows.where("id > 9")])}),
         "database is down": (Source("orders", unreachable), {}),
     }
     for message, (source, options) in attempts.items():
@@ -164,6 +165,25 @@ def test_reprocessing_takes_yesterday_and_leaves_other_snapshots(lake_with_bronz
     assert snapshot.run.run_id != FIRST.run_id and files_under(lake_root).items() > before.items()
 
 
+def test_backfill_and_reprocessing_give_user_steps_one_run_at_a_time(lake_with_bronze):
+    delivered = []
+    steps = Steps([lambda rows: rows.where("id = 3")], sinks=[lambda rows, run: delivered.append((run, rows.count()))])
+    recovery.backfill(lake_with_bronze, "orders", [FIRST, SECOND], steps)
+    snapshot = recovery.reprocess(lake_with_bronze, "orders", FIRST.date, steps)
+    assert delivered == [(FIRST, 1), (SECOND, 1), (snapshot.run, 1)]
+    with pytest.raises(FileNotFoundError, match="lacks the run run-3"):
+        recovery.publish(lake_with_bronze, "orders", THIRD)
+
+
+def test_more_runs_than_fit_one_pass_are_all_merged(spark, lake_root):
+    extracts = spark.range(40).selectExpr(
+        "int(id % 2) AS id", "string(id) AS _pipeline_run_id", "timestamp_seconds(id) AS _extracted_at", "id AS value"
+    )
+    state = incremental.CurrentState(spark, lake_root, columns=["value"])
+    state.merge_extracts(extracts)
+    assert_rows(state.read(), [(0, 38, "0", "38", 20, True), (1, 39, "1", "39", 20, False)])
+
+
 def test_merging_run_by_run_in_any_order_equals_merging_at_once(spark, tmp_path, lake):
     contents = {
         FIRST: [(1, "a"), (2, "b"), (3, "c"), (None, "x")],

@@ -1,6 +1,7 @@
 """The upload job: versions, retries, stops and user steps."""
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from oreflow.operators.upload_queue import Scope
 from oreflow.operators.upload_rows import as_table, cell
 from oreflow.plans.steps import Steps
 from oreflow.plans.upload_job import UploadJob
-from oreflow.sources.inbox import TableInbox
+from oreflow.sources.inbox import FolderInbox, TableInbox
 from oreflow.storage.run_log import RunLog
 from tests.support import Stopped, assert_rows, object_table, rows_of, stopping_at_commit, write_files
 
@@ -21,8 +22,8 @@ STOCK = b"SKU,On Hand,Checked?,Serial\n a ,1,true,1\na,01,true,1\n,,,\nb,2.5,NA,
 BROKEN = b'a\n"open'
 
 
-def events(job, run=None):
-    return job.store.read("ledger", run and run.run_id).select("source_key", "status", "row_count")
+def events(job, run):
+    return job.store.read("ledger", run.run_id).select("source_key", "status", "row_count")
 
 
 def test_a_folder_is_loaded_once_per_version_and_failures_are_retried(spark, tmp_path, lake_root):
@@ -52,6 +53,17 @@ def test_a_folder_is_loaded_once_per_version_and_failures_are_retried(spark, tmp
     assert job.store.read("silver", "").isEmpty() and job.store.read("silver", "unknown").isEmpty()
 
 
+def test_an_inventory_stands_in_for_the_listing_and_matches_an_earlier_ledger(spark, tmp_path, lake_root):
+    files = {"old.csv": b"a\n1\n", "new.csv": STOCK}
+    folder, inventory = write_files(tmp_path / "inbox", files | {"unlisted.csv": STOCK}), object_table(spark, files)
+    for key, modified in rows_of(inventory.select("source_key", "source_last_modified")):
+        os.utime(Path(folder, key), (modified.timestamp(),) * 2)
+    inbox = FolderInbox(spark, f"file://{folder}", listing=inventory.drop("content"))
+    earlier = inbox.files().where("source_key = 'old.csv'").selectExpr("*", "'success' AS status")
+    job = UploadJob(spark, lake_root, earlier_events=earlier)
+    assert_rows(events(job, job.run(inbox)), [("new.csv", "success", 2)])
+
+
 def test_with_nothing_pending_nothing_is_written(spark, lake_root):
     job = UploadJob(spark, lake_root, scope=Scope("wanted/", anywhere=False))
     assert job.run(TableInbox(object_table(spark, {"WANTED/a.csv": STOCK, "wanted/a.txt": STOCK}))) is None
