@@ -15,7 +15,8 @@ def read_arrivals(
     spark: SparkSession, folder: str, columns: Mapping[str, str], files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(columns))
+    # By default Spark ignores a file whose modification time lies a week behind the newest one's.
+    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", "36500d")
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs, across stops before and after a batch reaches its table."""
 
+import os
 import time
 from collections import defaultdict
 
@@ -60,6 +61,16 @@ def test_a_stream_that_lost_its_checkpoint_does_not_double_its_table(spark, tmp_
         orders.maintain_daily_summary(stream, table, str(tmp_path / "other progress")).awaitTermination()
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, tmp_path, lake_root):
+    table, order = KeyedTable(spark, lake_root, orders.DAILY_KEY), {"order_date": day("2025-01-01")}
+    for name, age_in_days in (("fresh.parquet", 0), ("restored.parquet", 400)):
+        write_parquet(table_of(spark, "source_orders", [order]), tmp_path / "in" / name)
+        os.utime(tmp_path / "in" / name, (time.time() - age_in_days * 86400,) * 2)
+        stream = read_arrivals(spark, str(tmp_path / "in"), TABLES["source_orders"])
+        orders.maintain_daily_summary(stream, table, str(tmp_path / "progress")).awaitTermination()
+    assert_rows(table.read().select("order_count"), [(2,)])
+
+
 def test_silver(spark, tmp_path, folders, lake_root):
     table = AppendTable(spark, lake_root)
     stream_with_stops(spark, tmp_path, folders["usual"], "staged_orders", orders.maintain_silver, table)
