@@ -66,10 +66,12 @@ class UploadJob:
         run, row_counts = finished or (Run.start(run_id, self.clock), None)
         with RunLog(self.lake).recording(UPLOAD_JOB, [run.run_id], self.clock) as counts:
             if row_counts is None:
+                load = self.store.begin(run)
                 if (files := _next_files(self.pending(inbox, settled_by), file_limit)) is None:
                     counts.clear()
                     return None
-                row_counts = self._load(inbox, files, run)
+                tables, row_counts = self._build_tables(inbox, files, run)
+                self.store.add_run(load, run, tables, row_counts)
             counts[run.run_id] |= row_counts
             if self.steps.sinks:
                 self.steps.deliver(self.store.read("silver", run.run_id), run)
@@ -88,8 +90,8 @@ class UploadJob:
     def _inbox(self, inbox: Inbox | str) -> Inbox:
         return inbox if isinstance(inbox, Inbox) else FolderInbox(self.spark, str(inbox))
 
-    def _load(self, inbox: Inbox, files: DataFrame, run: Run) -> RowCounts:
-        """Read and clean the files once, and fill all four tables from that."""
+    def _build_tables(self, inbox: Inbox, files: DataFrame, run: Run) -> tuple[dict[str, DataFrame], RowCounts]:
+        """Read and clean the files once, and derive from that the rows of all four tables and the counts to log."""
         cleaned, row_counts = checkpoint_and_measure(
             csv_cleaning.clean_chunks(inbox.chunks(self.csv, files)),
             {"bronze": "sum(raw_rows)", "silver": "sum(size(records))"},
@@ -113,8 +115,7 @@ class UploadJob:
             "quality": outcomes.where("cleaned_rows > 0"),
             "ledger": with_columns(outcomes, event),
         }
-        self.store.add_run(run, tables, row_counts)
-        return row_counts
+        return tables, row_counts
 
 
 def _next_files(pending: DataFrame, file_limit: int | None) -> DataFrame | None:

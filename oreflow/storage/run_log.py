@@ -40,7 +40,7 @@ class RunLog:
     """A lake's log, with the ``RUN_LOG_COLUMNS``. Any number of jobs can write to it at once."""
 
     def __init__(self, lake: Lake) -> None:
-        self._group = TableGroup(lake.spark, lake.files, f"{_TABLE}/_commits")
+        self._group = TableGroup(lake.spark, lake.files, f"{_TABLE}/_commits", shared=True)
 
     def read(self) -> DataFrame:
         return self._group.read_all(_TABLE, ddl(RUN_LOG_COLUMNS))

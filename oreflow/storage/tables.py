@@ -28,13 +28,22 @@ COMPACT_AFTER_SHARE = 0.1
 LOADS_PER_PACK = 200
 
 
+class OverlappingWrite(Exception):
+    """Another job changed the tables while this one worked from their earlier state. Run it again."""
+
+
 class TableGroup:
-    """Tables whose loads are committed together, in the folder ``commits``."""
+    """Tables whose loads are committed together, in the folder ``commits``.
+
+    Unless the group is ``shared``, a load fails if another was committed since it began. That is a check and no lock:
+    it misses only two commits in the same instant.
+    """
 
-    def __init__(self, spark: SparkSession, files: Files, commits: str = "_commits") -> None:
+    def __init__(self, spark: SparkSession, files: Files, commits: str = "_commits", shared: bool = False) -> None:
         self.spark = spark
         self._files = files
         self._commits = commits
+        self._shared = shared
 
     def loads(self) -> list[str]:
         """The visible loads, oldest first."""
@@ -61,8 +70,7 @@ class TableGroup:
 
     def begin(self, key: str) -> str:
         """The name of a new load."""
-        last_number = max((int(load.partition("_")[0]) for load in self.loads()), default=0)
-        return f"{last_number + 1:09d}_{new_token()}_{path_segment(key)}"
+        return f"{self._last_number() + 1:09d}_{new_token()}_{path_segment(key)}"
 
     def write(
         self, load: str, table: str, rows: DataFrame, partition_by: Sequence[str] = (), subfolder: str = ""
@@ -74,6 +82,8 @@ class TableGroup:
 
     def commit(self, load: str, details: Mapping[str, Any] | None = None, replace: bool = False) -> None:
         """Make all that a load wrote visible, and with ``replace`` hide the loads before it."""
+        if not self._shared and self._last_number() >= _number_of(load):
+            raise OverlappingWrite(f"Another job has written to {self._files.write_uri(self._commits)} meanwhile")
         self._files.create_json(f"{self._commits}/{load}.{'replace' if replace else 'append'}.json", details or {})
 
     def holds(self, table: str, loads: Sequence[str]) -> bool:
@@ -101,6 +111,9 @@ class TableGroup:
             self.write(pack, table, self.read(table, schema, unpacked).hint("rebalance"))
             self._files.create_json(f"{table}/_packs/{pack}.json", {"pack": pack, "loads": unpacked})
 
+    def _last_number(self) -> int:
+        return max(map(_number_of, self.loads()), default=0)
+
     def _packs(self, table: str) -> tuple[list[str], list[str]]:
         """A table's packs, and the loads that are in none. Of packs that two jobs made at once, one is ignored."""
         packs, unpacked = [], set(self.loads())
@@ -111,6 +124,10 @@ class TableGroup:
         return packs, sorted(unpacked)
 
 
+def _number_of(load: str) -> int:
+    return int(load.partition("_")[0])
+
+
 class AppendTable:
     """One table at ``root`` that only grows. Later loads may add columns, which are null in earlier rows."""
 

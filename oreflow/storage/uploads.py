@@ -90,9 +90,12 @@ class UploadStore:
         details = self._group.details(load)
         return Run.from_record(details), details["row_counts"]
 
-    def add_run(self, run: Run, tables: Mapping[str, DataFrame], row_counts: RowCounts) -> None:
+    def begin(self, run: Run) -> str:
+        """Name a run's load. Do so before reading the ledger, so that a run which overlaps another is noticed."""
+        return self._group.begin(run.run_id)
+
+    def add_run(self, load: str, run: Run, tables: Mapping[str, DataFrame], row_counts: RowCounts) -> None:
         """Write a run's rows to all four tables, then commit them together."""
-        load = self._group.begin(run.run_id)
 
         def write(table: str) -> int:
             path, columns = _TABLES[table]

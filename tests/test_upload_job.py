@@ -15,6 +15,7 @@ from oreflow.plans.steps import Steps
 from oreflow.plans.upload_job import UploadJob
 from oreflow.sources.inbox import FolderInbox, TableInbox
 from oreflow.storage.run_log import RunLog
+from oreflow.storage.tables import OverlappingWrite
 from tests.support import Stopped, assert_rows, object_table, rows_of, stopping_at_commit, write_files
 
 STOCK = b"SKU,On Hand,Checked?,Serial\n a ,1,true,1\na,01,true,1\n,,,\nb,2.5,NA," + b"9" * 30 + b"\n"
@@ -94,6 +95,18 @@ def test_a_stopped_drain_goes_on_and_a_failing_file_blocks_nothing(spark, lake_r
     )
 
 
+def test_a_run_that_another_overtakes_fails_and_doubles_nothing(spark, lake_root):
+    other, inbox = UploadJob(spark, lake_root), TableInbox(object_table(spark, {"stock.csv": STOCK}))
+
+    def let_the_other_finish(rows):
+        other.run(inbox, "fast")
+        return rows
+
+    with pytest.raises(OverlappingWrite):
+        UploadJob(spark, lake_root, steps=Steps([let_the_other_finish])).run(inbox, "slow")
+    assert_rows(other.store.read("row_store").select("pipeline_run_id", "row_number"), [("fast", 1), ("fast", 2)])
+
+
 def test_user_steps(spark, lake_root):
     def in_capitals(rows):
         return with_columns(rows, {"cells": "transform(cells, cell -> upper(cell))"})
