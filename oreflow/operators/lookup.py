@@ -9,9 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oreflow.functions.sql import quoted
 from oreflow.operators.frames import checkpoint_and_measure
 
 BROADCAST_BYTES = 32 * 2**20
+SIZE_IN_BYTES = "coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+
+_SALT = "_null_key_salt"
 
 
 def join_shuffled(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,7 +32,26 @@ def join_lookup(
     is joined by a shuffle whose hot partitions adaptive execution splits. It can do that only because the stored
     lookup no longer carries the partitioning of the aggregation that made it.
     """
-    lookup, size = checkpoint_and_measure(lookup, {"bytes": "coalesce(sum(octet_length(to_json(struct(*)))), 0)"})
-    if size["bytes"] > broadcast_bytes:
-        return join_shuffled(rows, lookup, keys, how)
-    return rows.join(F.broadcast(lookup), list(keys), how)
+    lookup, size = checkpoint_and_measure(lookup, {"bytes": SIZE_IN_BYTES})
+    return join_measured(rows, lookup, size["bytes"], keys, how, broadcast_bytes)
+
+
+def join_measured(
+    rows: DataFrame,
+    lookup: DataFrame,
+    lookup_bytes: int,
+    keys: Sequence[str],
+    how: str = "left",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """``join_lookup`` for a lookup that is stored already, and whose ``SIZE_IN_BYTES`` is known.
+
+    Rows with a null key match nothing, so a shuffle deals them out by the partition that they come from.
+    """
+    if lookup_bytes <= broadcast_bytes:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+    salted = rows.selectExpr("*", f"IF({has_null}, spark_partition_id(), 0) AS {_SALT}")
+    # A plain 0 would be folded into a filter, and leave the join keys.
+    lookup = lookup.selectExpr("*", f"IF({has_null}, -1, 0) AS {_SALT}")
+    return join_shuffled(salted, lookup, [*keys, _SALT], how).drop(_SALT)

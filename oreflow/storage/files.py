@@ -64,13 +64,16 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, record: Any) -> None:
+        self.create(path, json.dumps(record, indent=1).encode())
+
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
         if self.exists(path):
             raise FileExistsError(self.write_uri(path))
         draft = self._path(self.write_uri(f"{path}.{new_token()}.draft"))
         stream = self._system.create(draft, False)
         try:
-            stream.write(json.dumps(record, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._system.rename(draft, self._path(self.write_uri(path))):
