@@ -1,16 +1,20 @@
 """The operators with their production parameters, applied to the ``documents`` and ``labels`` tables of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oreflow.llm.corpus import single_spaced
 from oreflow.llm.exact_dedup import mark_exact_copies
+from oreflow.llm.fitting import labelled_texts
 from oreflow.llm.line_dedup import drop_template_lines
 from oreflow.llm.packing import pack_documents
+from oreflow.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
+from oreflow.llm.quality_rules import apply_quality_rules, fit_quality_rules
 from oreflow.llm.sentence_pieces import decode_pieces, encode_pieces
 from oreflow.llm.simhash import mark_near_copies
 from oreflow.llm.substring_dedup import remove_repeated_passages
 from oreflow.llm.token_counts import count_tokens
+from oreflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from oreflow.llm.vocabulary import vocabulary_file
 from oreflow.queries.tables import table_path
 
@@ -19,6 +23,10 @@ PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT_ID = 2
 CONTEXT_TOKENS = 1024
+TRUSTED_DOCUMENTS = 30_000
+SCORE_THRESHOLD = 0.3
+# For each label, the number of folds and the fold that no model learns from.
+HELD_OUT_FOLDS = {"quality": (5, 0), "toxic": (4, 2)}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +34,22 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema("doc_id bigint, text string").parquet(table_path(data_dir, "documents"))
+    return read_documents(spark, data_dir).select("doc_id", "text")
+
+
+def _is_held_out(label: str) -> Column:
+    n_folds, held_out = HELD_OUT_FOLDS[label]
+    return F.crc32(F.col("doc_id").cast("string")) % n_folds == held_out
+
+
+def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return labels.where(~_is_held_out(label)).select("doc_id", F.col(label).alias("label"))
+
+
+def _predictions(scored: DataFrame, score: str, label: str) -> DataFrame:
+    scores = scored.select("doc_id", _is_held_out(label).alias("held_out"), F.col(score).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +93,32 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def trained_quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The model that trusts the good documents of the training folds, and takes all documents as unlabelled."""
+    docs = _read_texts(spark, data_dir)
+    good = _training_labels(spark, data_dir, "quality").where("label = 1")
+    return fit_quality_model(labelled_texts(docs, good, TRUSTED_DOCUMENTS), docs)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, whether that passes, and whether its label was held out from training."""
+    scored = score_quality(_read_texts(spark, data_dir), trained_quality_model(spark, data_dir))
+    return _predictions(scored, "quality_score", "quality")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether it passes the fixed quality rules and the learned ones."""
+    docs = _read_texts(spark, data_dir)
+    return apply_quality_rules(docs, fit_quality_rules(docs, _training_labels(spark, data_dir, "quality"))).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, whether that flags it, and whether its label was held out from training."""
+    docs = _read_texts(spark, data_dir)
+    model = fit_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(score_toxicity(docs, model), "toxicity_score", "toxic")
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """The pieces of sequences of 4,096 tokens, each with its ids and their CRC-32."""
     pieces = pack_documents(docs, vocabulary_file(PACKING_TOKENIZER), END_OF_DOCUMENT_ID)
