@@ -24,8 +24,9 @@ class PieceModel:
         self.byte_ids = byte_ids
         # The score that SentencePiece gives to an unknown character.
         self._fallback_score = min(score for _, score in pieces.values()) - 10
-        self._prefixes: dict[str, tuple] = {piece[:end]: () for piece in pieces for end in range(1, len(piece))}
-        self._prefixes |= {piece: (score, (piece_id,)) for piece, (piece_id, score) in pieces.items()}
+        # A search for the pieces that end at a place goes on for as long as it finds an ending of some piece.
+        self._endings = {piece[start:]: -math.inf for piece in pieces for start in range(1, len(piece) - 1)}
+        self._endings |= {piece: score for piece, (_, score) in pieces.items()}
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -39,32 +40,27 @@ class PieceModel:
         plain = (piece_id for piece_id in range(len(model)) if not any(test(piece_id) for test in special))
         return cls({model.id_to_piece(i).replace(_BLANK, " "): (i, model.get_score(i)) for i in plain}, byte_ids)
 
-    def forward(self, text: str) -> tuple[list[float], list[list[Arc]]]:
-        """For each place, the best score of the text before it, and the arcs that end there."""
-        best = [0.0] * (len(text) + 1)
-        arcs: list[list[Arc]] = [[] for _ in best]
-        find = self._prefixes.get
-        for start, character in enumerate(text):
-            reached = best[start]
-            score, ids = find(character) or self._spell_in_bytes(character)
-            arcs[start + 1].append((reached + score, start, ids))
-            best[start + 1] = max(arcs[start + 1])[0]
-            for end in range(start + 2, len(best)):
-                piece = find(text[start:end])
-                if piece is None:
-                    break
-                if piece:
-                    arcs[end].append((reached + piece[0], start, piece[1]))
-        return best, arcs
+    def forward(self, text: str) -> list[float]:
+        """For each place, the best score of the text before it."""
+        best, find, fallback = [0.0], self._endings.get, self._fallback_score
+        for last, character in enumerate(text):
+            top, start, end = best[last] + find(character, fallback), last - 1, last + 1
+            while start >= 0 and (score := find(text[start:end])) is not None:
+                if best[start] + score > top:
+                    top = best[start] + score
+                start -= 1
+            best.append(top)
+        return best
 
     def best_path(self, text: str) -> tuple[float, float, list[int]]:
         """The best segmentation's score, its lead over the second best, and its ids."""
-        best, arcs = self.forward(text)
+        best = self.forward(text)
         lead, place, reversed_ids = math.inf, len(text), []
         while place:
-            *others, (total, place, ids) = sorted(arcs[place])
-            if others:
-                lead = min(lead, total - others[-1][0])
+            arcs = self._arcs(text, best, place)
+            total, place, ids = arcs.pop()
+            if arcs:
+                lead = min(lead, total - arcs[-1][0])
             reversed_ids += ids[::-1]
         return best[-1], lead, reversed_ids[::-1]
 
@@ -74,8 +70,8 @@ class PieceModel:
         Hypotheses grow from the end. What the rest can add to one is exactly its place's forward score, so the search
         expands only hypotheses that lie on the paths it returns. The first path is that of ``best_path``.
         """
-        lattices = [self.forward(text) for text in texts]
-        top = sum(best[-1] for best, _ in lattices)
+        forwards = [self.forward(text) for text in texts]
+        top = sum(best[-1] for best in forwards)
         # Of equal hypotheses the newest is taken, which finishes one path before it begins the next.
         ages = count(0, -1)
         agenda = [(0.0, next(ages), len(texts), 0, None)]
@@ -87,12 +83,23 @@ class PieceModel:
             if not place:
                 yield top - loss, _unwind(tail, len(texts))
                 continue
-            best, arcs = lattices[index]
-            for total, start, ids in sorted(arcs[place]):
+            best = forwards[index]
+            for total, start, ids in self._arcs(texts[index], best, place):
                 heapq.heappush(agenda, (loss + (best[place] - total), next(ages), index, start, (index, ids, tail)))
 
-    def _spell_in_bytes(self, character: str) -> tuple[float, tuple[int, ...]]:
-        return self._fallback_score, tuple(self.byte_ids[byte] for byte in character.encode())
+    def _arcs(self, text: str, best: list[float], end: int) -> list[Arc]:
+        """The arcs that end at a place, the best last."""
+        start, arcs = end - 1, []
+        if text[start] not in self.pieces:
+            byte_ids = tuple(self.byte_ids[byte] for byte in text[start].encode())
+            arcs.append((best[start] + self._fallback_score, start, byte_ids))
+            start -= 1
+        while start >= 0 and (ending := text[start:end]) in self._endings:
+            if piece := self.pieces.get(ending):
+                arcs.append((best[start] + piece[1], start, piece[:1]))
+            start -= 1
+        arcs.sort()
+        return arcs
 
 
 def _unwind(tail: tuple | None, n_texts: int) -> list[list[int]]:
