@@ -5,6 +5,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,8 +32,8 @@ def mark_near_copies(
     """Group the documents that a chain of fingerprints joins, each within ``max_distance`` bits of the next.
 
     Adds ``fingerprint`` (64 bits, as a signed bigint), ``component_id`` (the ``doc_id`` of the group's earliest row)
-    and ``kept``, which is true for that row alone. A text with fewer than ``shingle_words`` words is one shingle.
-    Texts without a word have fingerprint 0 and are linked like any other.
+    and ``kept``, which is true for that row alone. The case of A to Z is ignored, and a text with fewer than
+    ``shingle_words`` words is one shingle. Texts without a word have fingerprint 0 and are linked like any other.
 
     Equal fingerprints are merged before the search, so a group of copies takes part in it once. ``crowded_bucket``
     changes only how links are found, never which.
@@ -55,7 +56,7 @@ def mark_near_copies(
 
 def fingerprints(texts: pa.StringArray, shingle_words: int) -> dict[str, np.ndarray]:
     """A bit is set if it is set in the XXH64 of more than half of the text's shingles, repeats included."""
-    words = Words(texts)
+    words = Words(pc.ascii_lower(texts))
     lengths = np.minimum(words.counts, shingle_words)
     starts_shingle = words.starts_run(shingle_words)
     starts_shingle[words.offsets[:-1][words.counts > 0]] = True
