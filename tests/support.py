@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oreflow.functions.sql import ddl
-from oreflow.queries.tables import TABLES, table_path
+from oreflow.queries.tables import TABLES
 from oreflow.runs import Run
 from oreflow.storage.files import Files
 
@@ -84,6 +84,21 @@ def files_under(folder: Path | str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def plan_of(result: DataFrame) -> str:
+    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 class Stopped(Exception):
     """A made-up crash."""
 
@@ -135,10 +150,10 @@ def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def run_duckdb(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            if os.path.exists(path := table_path(folder, name)):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(statement))
 
 
