@@ -43,9 +43,9 @@ def number_identity(text: str) -> str:
     It holds the sign, the significant digits and the power of ten: "12.50", "+012.5" and "1.25E1" all give "125e2",
     for 0.125 times 10 to the 2nd.
     """
-    sign = f"IF(startswith({text}, '-'), '-', '')"
 
     def identity(mantissa: str, exponent: str) -> str:
+        sign = f"IF(startswith({mantissa}, '-'), '-', '')"
         pointless = f"replace({mantissa}, '.')"
         digits = f"btrim({pointless}, '+-0')"
         first_digit = f"length({pointless}) - length(trim(LEADING '+-0' FROM {pointless}))"
@@ -53,8 +53,9 @@ def number_identity(text: str) -> str:
         return f"IF(btrim({mantissa}, '+-0.') = '', '0', concat({sign}, {digits}, 'e', string({power})))"
 
     mantissa, exponent = (f"substring_index(lower({text}), 'e', {side})" for side in (1, -1))
-    # An exponent of more than 30 digits is compared as it is spelled.
-    scaled = f"coalesce({identity(mantissa, f'try_cast({exponent} AS DECIMAL(30, 0))')}, {text})"
+    # An exponent of more than 36 digits fits no type, so it and the mantissa are each compared by their own value.
+    apart = f"concat({identity(mantissa, '0')}, '^', {identity(exponent, '0')})"
+    scaled = f"coalesce({identity(mantissa, f'try_cast({exponent} AS DECIMAL(36, 0))')}, {apart})"
     return f"IF(contains({text}, 'e') OR contains({text}, 'E'), {scaled}, {identity(text, '0')})"
 
 
@@ -65,18 +66,31 @@ def json_number(text: str) -> str:
     return f"IF({matches(text, _PLAIN_JSON_NUMBER)}, {text}, {respelled})"
 
 
-def cents(amount: str) -> str:
-    """An amount of money in cents, still a double.
+def money(amount: str, times: str = "1") -> str:
+    """An amount, or a whole multiple of it, as whole ``cents`` if it is any, and else as a double ``rest``.
 
-    Whole cents add up exactly, so totals don't depend on the order of the rows. Fractions of a cent are kept.
+    Cents are decimals and add up exactly, so their totals don't depend on the order of the rows.
     """
-    whole = f"rint({amount} * 100)"
-    return f"IF({whole} / 100 = {amount}, {whole}, {amount} * 100)"
+    amount = f"double({amount})"
+    rounded = f"rint({amount} * 100)"
+    is_whole = f"abs({rounded}) < {2**53} AND abs({rounded} * {times}) < 1e18 AND {rounded} / 100 = {amount}"
+    cents = f"CAST(IF({is_whole}, bigint({rounded}) * {times}, 0) AS DECIMAL(18, 0))"
+    return f"named_struct('cents', {cents}, 'rest', IF({is_whole}, 0D, {amount} * {times}))"
+
+
+def money_subtotal(amounts: str) -> str:
+    """The aggregate sum of ``money`` values, in a form that can be summed again."""
+    return f"named_struct('cents', sum({amounts}.cents), 'rest', sum({amounts}.rest))"
+
+
+def money_total(amounts: str) -> str:
+    """The aggregate sum of ``money`` values, as a double."""
+    return f"(double(sum({amounts}.cents)) / 100 + sum({amounts}.rest))"
 
 
 def money_sum(amount: str) -> str:
-    """The aggregate sum of amounts, taken in cents."""
-    return f"(sum({cents(amount)}) / 100)"
+    """The aggregate sum of plain amounts, taken as ``money``."""
+    return money_total(money(amount))
 
 
 def percentage(part: str, whole: str) -> str:

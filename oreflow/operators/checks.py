@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from oreflow.functions.numbers import cents
+from oreflow.functions.numbers import money, money_total
 from oreflow.functions.sql import literal, quoted
 from oreflow.operators.frames import aggregate, checkpoint_and_measure, union_all, with_columns
 from oreflow.operators.gold import SUMMARIES, Summary, sales_facts
@@ -79,7 +79,7 @@ def reconcile_summaries(silver: DataFrame, summaries: Mapping[str, DataFrame], r
             rows.selectExpr(
                 f"{literal(name)} AS summary",
                 "order_count",
-                f"{cents('total_revenue')} AS revenue_cents",
+                f"{money('total_revenue')} AS revenue",
                 f"NOT ({_has_right_key(SUMMARIES[name])}) AS is_bad",
             )
         )
@@ -88,9 +88,9 @@ def reconcile_summaries(silver: DataFrame, summaries: Mapping[str, DataFrame], r
         ["summary"],
         "count(is_bad) AS group_count",
         "coalesce(sum(order_count), 0) AS order_count",
-        "coalesce(sum(revenue_cents), 0) / 100 AS total_revenue",
+        f"coalesce({money_total('revenue')}, 0) AS total_revenue",
         "sum(excluded_orders) AS excluded_orders",
-        "sum(excluded_cents) / 100 AS excluded_revenue",
+        "sum(excluded_revenue) AS excluded_revenue",
         "count_if(is_bad) AS bad_keys",
         "count_if(is_bad) = 0 AND coalesce(sum(order_count), 0) + sum(excluded_orders) = sum(all_orders) AS passed",
     )
@@ -110,11 +110,12 @@ def _expected_totals(facts: DataFrame, names: Iterable[str]) -> DataFrame:
     def totals(name: str) -> str:
         summary = SUMMARIES[name]
         left_out = f"FILTER (WHERE {summary.source} IS NULL)"
+        lost_revenue = money_total(f"IF({summary.source} IS NULL, revenue, NULL)")
         return f"""struct(
             {literal(name)} AS summary,
             coalesce(sum({summary.counted}), 0) AS all_orders,
             coalesce(sum({summary.counted}) {left_out}, 0) AS excluded_orders,
-            coalesce(sum(revenue_cents) {left_out}, 0) AS excluded_cents
+            coalesce({lost_revenue}, 0) AS excluded_revenue
         )"""
 
     return facts.selectExpr(f"array({', '.join(map(totals, names))}) AS totals").selectExpr("inline(totals)")

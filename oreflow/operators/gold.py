@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from oreflow.functions.casts import to_date, to_double, to_long, to_timestamp
 from oreflow.functions.dates import iso_week, utc_date, year_month
-from oreflow.functions.numbers import cents
+from oreflow.functions.numbers import money, money_subtotal, money_total
 from oreflow.functions.sql import literal, literals
 from oreflow.operators.conform import converted
 from oreflow.operators.frames import aggregate, checkpoint, union_all
@@ -76,9 +76,7 @@ def sales_facts(silver: DataFrame, runs: Sequence[Run]) -> DataFrame:
     present = set(silver.columns)
     quantity = f"coalesce({converted(silver, 'quantity', to_long)}, 0)"
     price = "value" if "value" in present else "unit_price"
-    revenue = cents(f"coalesce({converted(silver, price, to_double)}, 0)")
-    if price == "unit_price" and "quantity" in present:
-        revenue = f"{revenue} * {quantity}"
+    revenue = money("price", "quantity" if price == "unit_price" and "quantity" in present else "1")
 
     if "order_date" in present:
         order_date = converted(silver, "order_date", to_date)
@@ -87,20 +85,23 @@ def sales_facts(silver: DataFrame, runs: Sequence[Run]) -> DataFrame:
     else:
         order_date = value_by_run(runs, (run.date for run in runs))
 
-    return silver.selectExpr(
+    facts = silver.selectExpr(
         f"{value_by_run(runs, range(len(runs)))} AS run_index",
         f"{order_date} AS order_date",
         *(f"string({name if name in present else 'NULL'}) AS {name}" for name in DISTINCT_MEASURES.values()),
         "1 AS orders",
         f"{'int(id IS NOT NULL)' if 'id' in present else '1'} AS identified_orders",
-        f"{revenue} AS revenue_cents",
+        f"coalesce({converted(silver, price, to_double)}, 0) AS price",
         f"{quantity} AS quantity",
     )
+    return facts.selectExpr("* EXCEPT (price)", f"{revenue} AS revenue")
 
 
 def build_summary(silver: DataFrame, name: str, runs: Sequence[Run]) -> DataFrame:
     """One of the six summaries, in one pass over silver."""
-    return _summarise(sales_facts(silver, runs), SUMMARIES[name], runs, "count(DISTINCT customer_email)")
+    facts, summary = sales_facts(silver, runs), SUMMARIES[name]
+    dated = facts.where("order_date IS NOT NULL") if summary.is_period else facts
+    return _summarise(dated, summary, runs, "count(DISTINCT customer_email)")
 
 
 def build_gold(silver: DataFrame, runs: Sequence[Run]) -> dict[str, DataFrame]:
@@ -109,7 +110,8 @@ def build_gold(silver: DataFrame, runs: Sequence[Run]) -> dict[str, DataFrame]:
     totals = aggregate(
         facts,
         ["run_index", "order_date", "region", "category"],
-        *(f"sum({name}) AS {name}" for name in ("orders", "identified_orders", "revenue_cents", "quantity")),
+        *(f"sum({name}) AS {name}" for name in ("orders", "identified_orders", "quantity")),
+        f"{money_subtotal('revenue')} AS revenue",
     )
     condensed = checkpoint(union_all([totals, _first_visits(facts)]))
     return {
@@ -139,8 +141,8 @@ def _summarise(facts: DataFrame, summary: Summary, runs: Sequence[Run], customer
     """Group sales facts, single or condensed. ``customers`` is the aggregate that counts a period's customers."""
     measures = {
         "order_count": f"sum({summary.counted})",
-        "total_revenue": "sum(revenue_cents) / 100",
-        "avg_order_value": "sum(revenue_cents) / 100 / sum(orders)",
+        "total_revenue": money_total("revenue"),
+        "avg_order_value": f"{money_total('revenue')} / sum(orders)",
         "total_quantity": "sum(quantity)",
         # A filter on the key itself would sink below the cleaning and clean every label a second time.
         "has_key": f"bool_or({summary.source} IS NOT NULL)",

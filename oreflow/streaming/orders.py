@@ -7,6 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from oreflow.functions.numbers import money_subtotal, money_total
 from oreflow.operators.frames import aggregate, union_all
 from oreflow.operators.gold import DISTINCT_MEASURES, sales_facts
 from oreflow.operators.silver import INGESTED_AT, clean_cells
@@ -53,9 +54,9 @@ def maintain_daily_summary(
     """
     facts = sales_facts(clean_cells(orders), [Run.start()]).where("order_date IS NOT NULL")
     entries = [
-        "struct('totals' AS kind, '' AS member, orders, revenue_cents, quantity)",
+        "struct('totals' AS kind, '' AS member, orders, revenue, quantity)",
         *(
-            f"struct('{measure}' AS kind, {column} AS member, 0 AS orders, 0D AS revenue_cents, 0L AS quantity)"
+            f"struct('{measure}' AS kind, {column} AS member, 0 AS orders, NULL AS revenue, 0L AS quantity)"
             for measure, column in DISTINCT_MEASURES.items()
         ),
     ]
@@ -67,7 +68,8 @@ def maintain_daily_summary(
     touched_entries = aggregate(
         sightings.where("member IS NOT NULL"),
         ["order_date", "kind", "member"],
-        *(f"sum({name}) AS {name}" for name in ("orders", "revenue_cents", "quantity")),
+        *(f"sum({name}) AS {name}" for name in ("orders", "quantity")),
+        f"{money_subtotal('revenue')} AS revenue",
         "min(batch_time) = max(batch_time) AS is_new",
     )
 
@@ -79,15 +81,15 @@ def maintain_daily_summary(
 
 def _updated_days(touched_entries: DataFrame, stored: DataFrame | None) -> DataFrame:
     gains = (f"bigint(is_new AND kind = '{measure}') AS {measure}" for measure in DISTINCT_MEASURES)
-    parts = [touched_entries.selectExpr("order_date", "orders", "revenue_cents", "quantity", *gains)]
+    parts = [touched_entries.selectExpr("order_date", "orders", "revenue", "quantity", *gains)]
     if stored is not None:
         parts.append(stored.select("order_date", *DISTINCT_MEASURES))
     days = aggregate(
         union_all(parts),
         ["order_date"],
         "sum(orders) AS order_count",
-        "sum(revenue_cents) / 100 AS total_revenue",
-        "sum(revenue_cents) / 100 / sum(orders) AS avg_order_value",
+        f"{money_total('revenue')} AS total_revenue",
+        f"{money_total('revenue')} / sum(orders) AS avg_order_value",
         "sum(quantity) AS total_quantity",
         *(f"sum({measure}) AS {measure}" for measure in DISTINCT_MEASURES),
     )
