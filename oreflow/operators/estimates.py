@@ -14,7 +14,6 @@ PERCENTILE_ACCURACY = 10_000
 
 RECENT_WEEKS = 4
 WEEKS_PER_YEAR = 52
-HISTORY_WEEKS = 3 * WEEKS_PER_YEAR + RECENT_WEEKS
 
 
 def customer_estimates(silver: DataFrame) -> DataFrame:
@@ -51,14 +50,15 @@ def value_percentiles(silver: DataFrame) -> DataFrame:
     )
 
 
-def forecast_revenue(daily: DataFrame, first_day: dt.date, days: int = 28) -> DataFrame:
+def forecast_revenue(daily: DataFrame, first_day: dt.date, days: int = 28, max_swing: float = 2.0) -> DataFrame:
     """Predict the revenue of ``days`` days from the daily summary before ``first_day``, beside what really came.
 
-    The baseline to beat is the mean revenue of the 28 days before.
+    All earlier days are used. Where a year has few orders, chance can look like a season, so the season may raise or
+    lower a prediction by a factor of at most ``max_swing``. The baseline to beat is the mean of the 28 days before.
     """
     start = literal(first_day)
-    history = daily.where(f"order_date < {start} AND order_date >= date_sub({start}, {7 * HISTORY_WEEKS})")
-    model = _fit_weekly_model(history.selectExpr("*", f"datediff(order_date, {start}) AS offset"))
+    history = daily.where(f"order_date < {start}")
+    model = _fit_weekly_model(history.selectExpr("*", f"datediff(order_date, {start}) AS offset"), max_swing)
     predictions = model.selectExpr("*", f"explode(sequence(0, {literal(days - 1)}, 1)) AS offset").selectExpr(
         f"date_add({start}, offset) AS order_date",
         "baseline_revenue",
@@ -70,7 +70,7 @@ def forecast_revenue(daily: DataFrame, first_day: dt.date, days: int = 28) -> Da
     )
 
 
-def _fit_weekly_model(history: DataFrame) -> DataFrame:
+def _fit_weekly_model(history: DataFrame, max_swing: float) -> DataFrame:
     """One row with the factors of a prediction, from days at a negative ``offset``. Without history they are null.
 
     The factors are the recent orders per week, how orders moved at this time of earlier years, the usual order value,
@@ -90,7 +90,7 @@ def _fit_weekly_model(history: DataFrame) -> DataFrame:
     return weeks.selectExpr(
         f"coalesce(sum(revenue) {recent}, 0) / {7 * RECENT_WEEKS} AS baseline_revenue",
         f"median(orders) {recent} AS weekly_orders",
-        f"least(greatest(coalesce({season}, 1), 0.5), 2) AS season",
+        f"least(greatest(coalesce({season}, 1), {1 / max_swing}), double('{max_swing}')) AS season",
         f"median(try_divide(revenue, orders)) FILTER (WHERE age < {WEEKS_PER_YEAR}) AS order_value",
         f"array({', '.join(f'median(try_divide(day_{day}, revenue))' for day in range(7))}) AS shares",
     )

@@ -76,6 +76,17 @@ def test_forecast_learns_weekdays_and_ignores_outliers_and_later_days(spark):
     assert predicted == pytest.approx({each: by_weekday[each.weekday()] for each in days[70:]})
 
 
+def test_forecast_learns_the_season_from_all_earlier_years(spark):
+    first = day("2025-06-02")
+    long_ago = -5 * 52 * 7
+    orders = dict.fromkeys([*range(-28, 0), *range(long_ago - 28, long_ago)], 10)
+    orders |= dict.fromkeys(range(long_ago, long_ago + 28), 30)
+    rows = ((first + dt.timedelta(days=offset), count, float(count)) for offset, count in orders.items())
+    daily = frame(spark, "order_date date, order_count bigint, total_revenue double", rows)
+    for max_swing, expected in ((4, 30.0), (2, 20.0)):
+        assert_rows(estimates.forecast_revenue(daily, first, 1, max_swing).select("predicted_revenue"), [(expected,)])
+
+
 @pytest.mark.parametrize("tables", ["odd", "empty"])
 def test_forecast_is_finite_with_little_or_no_history(spark, folders, tables):
     rows = rows_of(sales.forecast_daily_revenue(spark, folders[tables]))
