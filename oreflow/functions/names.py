@@ -1,38 +1,60 @@
 """Safe, unique column names for archived tables and for the headers of uploaded files."""
 
-import itertools
 import re
+import sys
 from collections.abc import Iterable
 
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def safe_identifiers(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
-    """Names that need no quoting in any database: 'Tel - Home' gives tel___home and '1st' gives _1st.
+# The code of ``unique_names`` travels with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def unique_names(stems: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """From left to right, a name that is taken or ``reserved`` gains the smallest free suffix, from _2 upwards.
 
-    A name that is taken or ``reserved`` gains the smallest free suffix, from _2 upwards.
+    Each name that is taken remembers the last suffix tried on it, so the time is linear in the number of names.
     """
-    taken = set(reserved)
-    result = []
-    for name in names:
-        stem = re.sub(r"\W", "_", name, flags=re.ASCII).strip("_").lower() or "column"
-        stem = re.sub(r"^(?=\d)", "_", stem)
-        candidates = itertools.chain([stem], (f"{stem}_{suffix}" for suffix in itertools.count(2)))
-        result.append(next(candidate for candidate in candidates if candidate not in taken))
-        taken.add(result[-1])
-    return result
+    last_suffixes = dict.fromkeys(reserved, 1)
+    names = []
+    for stem in stems:
+        name = stem
+        while name in last_suffixes:
+            last_suffixes[stem] += 1
+            name = f"{stem}_{last_suffixes[stem]}"
+        last_suffixes[name] = 1
+        names.append(name)
+    return names
+
+
+def safe_identifiers(names: Iterable[str], reserved: Iterable[str] = ()) -> list[str]:
+    """``unique_names`` that need no quoting in any database: 'Tel - Home' gives tel___home and '1st' gives _1st."""
+    stems = (re.sub(r"\W", "_", name, flags=re.ASCII).strip("_").lower() or "column" for name in names)
+    return unique_names((re.sub(r"^(?=\d)", "_", stem) for stem in stems), reserved)
 
 
-def header_names(header: str) -> str:
-    """Column names for an array of header fields. Headers are data, one per file, so this is an expression.
+def header_stems(header: str) -> str:
+    """Column names, not yet unique, for an array of header fields. Headers are data, so this is an expression.
 
     ' Order - ID' gives order_id, '2024 Total' gives col_2024_total, and a field without ASCII letters or digits is
-    named by its position. From left to right, a name that is taken gains the smallest free suffix.
+    named by its position.
     """
     words = f"transform({header}, field -> btrim(regexp_replace(lower(field), '[^a-z0-9]+', '_'), '_'))"
-    stems = f"""transform({words}, (word, i) -> CASE
+    return f"""transform({words}, (word, i) -> CASE
         WHEN word = '' THEN concat('col_', string(i))
         WHEN word RLIKE '^[0-9]' THEN concat('col_', word)
         ELSE word
     END)"""
-    suffixed = "transform(sequence(2, size(taken) + 1), suffix -> concat(stem, '_', string(suffix)))"
-    free_name = f"IF(array_contains(taken, stem), array_except({suffixed}, taken)[0], stem)"
-    return f"aggregate({stems}, CAST(array() AS ARRAY<STRING>), (taken, stem) -> concat(taken, array({free_name})))"
+
+
+def without_collisions(stems: Column) -> Column:
+    """``unique_names`` for an array. Only arrays with a repeated name reach Python, as Spark has no hash table type."""
+
+    @F.arrow_udf("array<string>")
+    def add_suffixes(headers: pa.Array) -> pa.Array:
+        return pa.array([header and unique_names(header) for header in headers.to_pylist()], pa.list_(pa.string()))
+
+    return F.coalesce(add_suffixes(F.when(F.size(F.array_distinct(stems)) < F.size(stems), stems)), stems)

@@ -50,7 +50,7 @@ def file_outcomes(cleaned: DataFrame) -> DataFrame:
         "cleaned_rows": "size(records)",
         "dropped_rows": "raw_rows - filled_rows",
         "duplicate_rows": "filled_rows - size(records)",
-        "null_cells": f"IF(error IS NULL, bigint(size(records)) * size(column_names) - {filled_cells}, 0)",
+        "null_cells": f"IF(error IS NULL, bigint(size(records)) * size(column_types) - {filled_cells}, 0)",
     }
     totals = (f"sum({name}) AS {name}" for name in counts)
     return aggregate(with_columns(cleaned, counts), FILE, "max(error) AS error", *totals)

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from oreflow.functions.csv import CsvFormat, is_null_token
-from oreflow.functions.names import header_names
+from oreflow.functions.names import header_stems, without_collisions
 from oreflow.functions.numbers import INTEGER, NUMBER
 from oreflow.functions.sql import literal, literals, matches
 from oreflow.functions.text import null_if_missing, strip
@@ -25,6 +25,8 @@ CHUNK = [*VERSION, "chunk_no"]
 FILE_WINDOW = "PARTITION BY source_key, etag"
 IN_FILE_ORDER = f"{FILE_WINDOW} ORDER BY chunk_no"
 
+UNCLOSED_QUOTE = "A quoted field is never closed"
+
 # Type codes are chosen so that OR-ing those of a column's chunks gives the code of the whole column.
 _TYPE_CODES = {"empty": 0b000, "integer": 0b001, "number": 0b011, "boolean": 0b100, "text": 0b111}
 _TYPE_PATTERNS = {"integer": INTEGER, "number": NUMBER, "boolean": "(?i)true|false"}
@@ -100,7 +102,7 @@ def _split_cells(chunks: DataFrame, csv: CsvFormat, trim: bool) -> DataFrame:
     cells = f"transform({csv.fields('line')}, field -> {cell})"
     if trim:
         cells = f"transform({cells}, cell -> {null_if_missing('cell')})"
-    unclosed = f"IF({csv.ends_inside_quotes('try_element_at(lines, -1)')}, 'A quoted field is never closed', NULL)"
+    unclosed = f"IF({csv.ends_inside_quotes('try_element_at(lines, -1)')}, {literal(UNCLOSED_QUOTE)}, NULL)"
     parts = {
         "header": f"IF(has_header, {csv.fields('get(lines, 0)')}, NULL)",
         "records": f"transform(slice(lines, IF(has_header, 2, 1), size(lines)), line -> {cells})",
@@ -155,12 +157,13 @@ def _apply_file_facts(parsed: DataFrame) -> DataFrame:
         WHEN file_records = 0 THEN 'The file has no data record'
     END)"""
     type_names = " ".join(f"WHEN {code} THEN '{name}'" for name, code in _TYPE_CODES.items())
-    return compute_once(
+    described = compute_once(
         parsed,
         {
             "error": error,
             "records": f"IF({error} IS NULL, records, array())",
-            "column_names": header_names("header"),
+            "column_names": header_stems(f"IF({error} IS NULL, header, NULL)"),
             "column_types": f"transform(profile, found -> CASE found.code {type_names} ELSE 'text' END)",
         },
     )
+    return described.withColumn("column_names", without_collisions(described["column_names"]))

@@ -11,10 +11,11 @@ from fractions import Fraction
 import pytest
 
 from oreflow.functions import casts, dates, numbers, text
-from oreflow.functions.names import header_names, safe_identifiers
+from oreflow.functions.names import header_stems, safe_identifiers, unique_names, without_collisions
 from oreflow.functions.sql import literal
 from oreflow.operators.conform import as_text_table, conform
 from tests.csv_model import NUMBER
+from tests.csv_model import column_names
 from tests.support import day, frame, rows_of, utc
 
 
@@ -101,6 +102,22 @@ def test_money_adds_up_exactly_in_any_order(spark):
     assert apply(spark, numbers.money_sum, [0.004, 0.004], "double") == [pytest.approx(0.008)]
 
 
+def test_money_stays_exact_beyond_53_bits_and_finite_near_the_largest_double(spark):
+    rows = spark.range(200_000).selectExpr("double((999999999999 - id * 7) / 100) AS x")
+    totals = {rows.repartition(count).selectExpr(numbers.money_sum("x")).first()[0] for count in (1, 4, 7)}
+    assert totals == {float(sum(999999999999 - number * 7 for number in range(200_000))) / 100}
+    assert apply(spark, numbers.money_sum, [1e307, 0.5, None], "double") == [1e307]
+    many = numbers.money_total(numbers.money("x", str(2**62)))
+    assert apply(spark, lambda _: many, [9.99], "double") == [9.99 * 2**62]
+
+
+def test_long_exponents_compare_by_value(spark):
+    power = "7" * 50
+    texts = [f"1.5e{power}", f"+01.50E+000{power}", f"1.5e-{power}", f"-1.5e{power}", f"1.5e{power}0"]
+    first, *others = apply(spark, numbers.number_identity, texts)
+    assert first == others[0] and len(set(others)) == 4
+
+
 def test_percentages_take_halves_to_even(spark):
     pairs = [(part, whole) for whole in (3, 16, 80, 2000) for part in range(whole + 1)] + [(10**15 + 1, 16 * 10**15)]
     result = frame(spark, "a bigint, b bigint", [*pairs, (1, 0)]).selectExpr(numbers.percentage("a", "b"))
@@ -154,7 +171,15 @@ def test_literals_keep_any_value(spark):
 def test_header_names(spark):
     headers = [["a - b", "2024 Total", "%%%", "Số lượng"], ["A", "a", "a_2", "a"], ["col_1", ""]]
     expected = [["a_b", "col_2024_total", "col_2", "s_l_ng"], ["a", "a_2", "a_2_2", "a_3"], ["col_1", "col_1_2"]]
-    assert apply(spark, header_names, headers, "array<string>") == expected
+    stems = frame(spark, "x array<string>", ([header] for header in headers)).selectExpr(f"{header_stems('x')} AS x")
+    assert [names for (names,) in rows_of(stems.select(without_collisions(stems["x"])))] == expected
+
+
+def test_suffixes_are_the_smallest_free_ones():
+    rng = random.Random(4)
+    for _ in range(2000):
+        stems = rng.choices(["a", "a", "b", "a_2", "a_3", "a_5", "a_2_2"], k=rng.randrange(12))
+        assert unique_names(stems) == column_names(stems)
 
 
 def test_safe_identifiers():
