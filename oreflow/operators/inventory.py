@@ -4,12 +4,15 @@ A listing has the columns ``bucket_name``, ``object_key``, ``object_size_bytes``
 are the layers.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 
 from oreflow.functions.dates import ISO_DATE
 from oreflow.functions.sql import literal, literals
 from oreflow.operators.frames import aggregate, compute_once, union_all
 from oreflow.operators.gold import SUMMARIES
+from oreflow.operators.lookup import join_lookup
 from oreflow.runs import UPLOAD_JOB
 
 LAYERS = ("bronze", "silver", "gold")
@@ -63,6 +66,17 @@ def latest_gold_bundles(snapshots: DataFrame) -> DataFrame:
     return members.select("source", "summary", "dt", "run_id", "object_key")
 
 
+def expired_snapshots(snapshots: DataFrame, today: dt.date, retention_days: int = 14) -> DataFrame:
+    """The snapshots dated more than ``retention_days`` before ``today``, but for those that readers still use.
+
+    These are each dataset's latest snapshot, and each source's latest whole gold bundle. Nothing is deleted.
+    """
+    bundles = latest_gold_bundles(snapshots).selectExpr("'gold' AS bucket_name", "object_key")
+    in_use = latest_snapshots(snapshots).select(*LOCATION).union(bundles)
+    old = snapshots.where(f"dt < {literal(today - dt.timedelta(days=retention_days))}")
+    return join_lookup(old, in_use, LOCATION, "left_anti")
+
+
 def layer_audit(snapshots: DataFrame) -> DataFrame:
     """What each dataset holds, and whether it is present, missing or extra.
 

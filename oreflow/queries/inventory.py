@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.operators import inventory
 from oreflow.plans.incremental import update_catalog
-from oreflow.queries.tables import read_table
+from oreflow.queries.tables import AS_OF, read_table
 from oreflow.session import scratch_folder
 
 _DATED_OBJECTS = r"""(
@@ -67,6 +67,19 @@ GOLD_BUNDLES_SQL = f"""
 """
 
 
+def expired_snapshot_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots that a retention of 14 days would free, sparing each dataset's latest and the gold in use."""
+    return inventory.expired_snapshots(_snapshots(spark, data_dir), AS_OF.date(), retention_days=14)
+
+
+EXPIRED_SNAPSHOTS_SQL = f"""
+    SELECT bucket_name, object_key, dataset, dt, run_id, object_size_bytes, last_modified FROM {_SNAPSHOTS}
+    ANTI JOIN ({LATEST_SNAPSHOT_OBJECTS_SQL}) USING (bucket_name, object_key)
+    ANTI JOIN (SELECT 'gold' AS bucket_name, object_key FROM ({GOLD_BUNDLES_SQL})) USING (bucket_name, object_key)
+    WHERE dt < DATE '2025-06-16'
+"""
+
+
 def audit_lake_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every source has its bronze, silver and six gold datasets, and what each dataset holds."""
     return inventory.layer_audit(_snapshots(spark, data_dir))

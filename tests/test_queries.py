@@ -52,6 +52,7 @@ STATEMENTS = {
     snapshots.read_gold_bundle: snapshots.NEWEST_RUN_SUMMARIES_SQL,
     inventory.list_partitions: inventory.PARTITIONS_SQL,
     inventory.latest_snapshot_objects: inventory.LATEST_SNAPSHOT_OBJECTS_SQL,
+    inventory.expired_snapshot_objects: inventory.EXPIRED_SNAPSHOTS_SQL,
     inventory.resolve_gold_bundle: inventory.GOLD_BUNDLES_SQL,
     inventory.audit_lake_layers: inventory.LAYER_AUDIT_SQL,
     inventory.audit_run_lineage: inventory.RUN_LINEAGE_SQL,
