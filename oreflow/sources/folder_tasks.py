@@ -1,12 +1,13 @@
-"""The file system calls that tasks make to list a folder and to read byte ranges of its files.
+"""The file system calls that tasks make to list a folder, and to read or hash byte ranges of its files.
 
 Spark's own file sources skip empty files and names that start with "_" or ".", and can't return part of a file.
 """
 
+import hashlib
 import io
 import itertools
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -21,13 +22,15 @@ ENTRY_SCHEMA = pa.schema(
     }
 )
 
-# A longer record fails its file. One task would have to hold it, and it nearly always comes from a stray quote.
-MAX_RECORD_SIZE = 128 * 2**20
-RECORD_TOO_LONG = "A record is longer than 128 MB"
+# These faults say nothing about a file's content, so it is worth another try.
+UNOPENED = "The file can't be opened"
+CHANGED = "The file changed after it was listed"
 
 _ENTRIES_PER_BATCH = 10_000
 _BLOCKS_PER_BATCH = 16
 
+RangeReader = Callable[[io.BufferedReader, int, int], bytes]
+
 
 def expand_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries by what it holds. Files pass through."""
@@ -43,13 +46,28 @@ def expand_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
                 yield pa.RecordBatch.from_pylist(some, ENTRY_SCHEMA)
 
 
-def read_blocks(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add to each byte range its ``content``, which is the lines that start in it, or an ``error``."""
+def whole_lines(file: io.BufferedReader, start: int, end: int) -> bytes:
+    """The lines that start in a byte range, however far the last one reaches."""
+    if start > 0:
+        file.seek(start - 1)
+        file.readline(end - start + 1)
+    content = file.read(max(end - file.tell(), 0))
+    return content + file.readline() if content and not content.endswith(b"\n") else content
+
+
+def md5_digest(file: io.BufferedReader, start: int, end: int) -> bytes:
+    file.seek(start)
+    return hashlib.md5(file.read(end - start), usedforsecurity=False).digest()
+
+
+def read_blocks(root: str, read: RangeReader, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each byte range the ``content`` that ``read`` makes of it, or an ``error``."""
     filesystem, base = _open_root(root)
     for batch in batches:
         for first in range(0, batch.num_rows, _BLOCKS_PER_BATCH):
             blocks = batch.slice(first, _BLOCKS_PER_BATCH)
-            contents, errors = zip(*(_read_block(filesystem, base, block) for block in blocks.to_pylist()), strict=True)
+            outcomes = (_read_block(filesystem, base, block, read) for block in blocks.to_pylist())
+            contents, errors = zip(*outcomes, strict=True)
             with_content = blocks.append_column("content", pa.array(contents, pa.binary()))
             yield with_content.append_column("error", pa.array(errors, pa.string()))
 
@@ -63,7 +81,7 @@ def _open_root(root: str) -> tuple[fs.FileSystem, str]:
 
 
 def _entry(base: str, info: fs.FileInfo) -> dict:
-    """Size and modification time make the etag, so finding new versions reads no content."""
+    """A listing reads no content, so its etag is only made of size and modification time."""
     return {
         "source_key": info.path.removeprefix(base),
         "etag": f"{info.size or 0:x}-{info.mtime_ns or 0:x}",
@@ -73,18 +91,13 @@ def _entry(base: str, info: fs.FileInfo) -> dict:
     }
 
 
-def _read_block(filesystem: fs.FileSystem, base: str, block: dict) -> tuple[bytes, str | None]:
-    path, start, end = base + block["source_key"], block["first_byte"], block["end_byte"]
+def _read_block(filesystem: fs.FileSystem, base: str, block: dict, read: RangeReader) -> tuple[bytes, str | None]:
+    path = base + block["source_key"]
     try:
         with io.BufferedReader(filesystem.open_input_file(path), 2**16) as file:
-            if start > 0:
-                file.seek(start - 1)
-                file.readline(end - start + 1)
-            content = file.read(max(end - file.tell(), 0))
-            rest_of_line = file.readline(MAX_RECORD_SIZE) if content and not content.endswith(b"\n") else b""
+            content = read(file, block["first_byte"], min(block["end_byte"], block["source_size"]))
         now = filesystem.get_file_info(path)
-        if (now.size, now.mtime) != (block["source_size"], block["source_last_modified"]):
-            return b"", "The file changed after it was listed"
     except (FileNotFoundError, PermissionError) as error:
-        return b"", f"The file can't be opened: {error}"
-    return (b"", RECORD_TOO_LONG) if len(rest_of_line) >= MAX_RECORD_SIZE else (content + rest_of_line, None)
+        return b"", f"{UNOPENED}: {error}"
+    is_as_listed = (now.size, now.mtime) == (block["source_size"], block["source_last_modified"])
+    return (content, None) if is_as_listed else (b"", CHANGED)

@@ -28,13 +28,19 @@ def list_folder(spark: SparkSession, root: str, spread_levels: int = 2) -> DataF
     return checkpoint(files.drop("is_folder"))
 
 
-def read_ranges(ranges: DataFrame, root: str) -> DataFrame:
-    """For listed files with a ``first_byte`` and ``end_byte``, add the ``content`` of the lines that start there.
+def byte_ranges(files: DataFrame, size: int) -> DataFrame:
+    """Cut listed files into ranges of ``size`` bytes, numbered by ``chunk_no``. An empty file has one range."""
+    starts = f"posexplode(sequence(0L, greatest(source_size - 1, 0), {size}L)) AS (chunk_no, first_byte)"
+    return files.selectExpr("*", starts).selectExpr("*", f"first_byte + {size} AS end_byte")
+
+
+def read_ranges(ranges: DataFrame, root: str, read: folder_tasks.RangeReader = folder_tasks.whole_lines) -> DataFrame:
+    """For listed files with a ``first_byte`` and ``end_byte``, add the ``content`` that ``read`` finds there.
 
     A file that vanished or changed since its listing gets an ``error`` instead.
     """
     schema = ranges.selectExpr("*", "binary(NULL) AS content", "string(NULL) AS error").schema
-    return ranges.mapInArrow(partial(folder_tasks.read_blocks, _absolute(root)), schema)
+    return ranges.mapInArrow(partial(folder_tasks.read_blocks, _absolute(root), read), schema)
 
 
 def _absolute(root: str) -> str:

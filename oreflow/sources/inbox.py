@@ -10,17 +10,26 @@ from pyspark.sql import functions as F
 
 from oreflow.functions.csv import CsvFormat, without_byte_order_mark
 from oreflow.functions.sql import literal
-from oreflow.operators.csv_reading import CHUNK, FILE, FILE_WINDOW, IN_FILE_ORDER, VERSION, Chunks
+from oreflow.operators.csv_reading import CHUNK, FILE, FILE_WINDOW, IN_FILE_ORDER, UNCLOSED_QUOTE, VERSION, Chunks
 from oreflow.operators.frames import aggregate, checkpoint
-from oreflow.operators.lookup import join_lookup
-from oreflow.operators.upload_queue import csv_files
-from oreflow.sources.folder_tasks import MAX_RECORD_SIZE, RECORD_TOO_LONG
-from oreflow.sources.folders import list_folder, read_ranges
+from oreflow.operators.lookup import join_lookup, join_shuffled
+from oreflow.operators.upload_queue import Scope, csv_files, discover
+from oreflow.sources.folder_tasks import CHANGED, UNOPENED, md5_digest
+from oreflow.sources.folders import byte_ranges, list_folder, read_ranges
 
 CHUNK_BYTES = 2**20
 TASK_BYTES = 64 * 2**20
 # Opening a file in an object store takes about as long as cleaning this many bytes.
 OPEN_COST_BYTES = 64 * 2**10
+# A file in a folder is hashed in parts of this size. Changing it would make every large file a new version.
+DIGEST_PART_BYTES = 8 * 2**20
+# The etag of a file that could not be hashed.
+UNREAD = "unread"
+
+# The ledger events of attempts that got to see the file's bytes, whether they then loaded or were faulty.
+CONTENT_WAS_READ = (
+    f"(startswith(error_message, {literal(UNOPENED)}) OR error_message = {literal(CHANGED)}) IS NOT TRUE"
+)
 
 
 class Inbox(ABC):
@@ -30,28 +39,39 @@ class Inbox(ABC):
     def files(self) -> DataFrame:
         """Every stored file's ``source_key``, ``etag``, ``source_size`` and ``source_last_modified``."""
 
+    def versions(self, scope: Scope, ledger: DataFrame) -> DataFrame:
+        """The file versions in scope, as ``discover`` gives them. The ``ledger`` may spare the work of naming some."""
+        return discover(self.files(), scope)
+
     @abstractmethod
     def chunks(self, csv: CsvFormat = CsvFormat(), files: DataFrame | None = None) -> Chunks:
         """The text of some of the listed ``files``, by default of all CSV files."""
 
 
 class TableInbox(Inbox):
-    """A table with one row per file version: the listed columns, and the bytes in ``content``."""
+    """A table with one row per file version: the listed columns, and the bytes in ``content``.
+
+    If a version ``may_repeat``, its copies are dropped after the wanted files are chosen, so no others are shuffled.
+    """
 
-    def __init__(self, objects: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> None:
+    def __init__(self, objects: DataFrame, chunk_bytes: int = CHUNK_BYTES, may_repeat: bool = False) -> None:
         self._objects = _with_bare_etags(objects)
         self._chunk_bytes = chunk_bytes
+        self._may_repeat = may_repeat
 
     def files(self) -> DataFrame:
-        return self._objects.select(*FILE)
+        files = self._objects.select(*FILE)
+        return files.dropDuplicates(VERSION) if self._may_repeat else files
 
     def chunks(self, csv: CsvFormat = CsvFormat(), files: DataFrame | None = None) -> Chunks:
         objects = csv_files(self._objects) if files is None else self._objects_of(files)
+        if self._may_repeat:
+            objects = checkpoint(objects.dropDuplicates(VERSION))
         is_large = f"source_size > {self._chunk_bytes}"
 
         small = objects.where(f"NOT {is_large} OR source_size IS NULL")
         cores = objects.sparkSession.sparkContext.defaultParallelism
-        if self._objects.rdd.getNumPartitions() < cores:
+        if (objects if self._may_repeat else self._objects).rdd.getNumPartitions() < cores:
             small = small.repartition(cores, *VERSION)
         whole = self._texts(small, csv).selectExpr("*", "0 AS chunk_no", "true AS has_header")
 
@@ -69,9 +89,16 @@ class TableInbox(Inbox):
         return chunks.selectExpr("*", "chunk_no = 0 AS has_header")
 
     def _objects_of(self, files: DataFrame) -> DataFrame:
-        """The rows of some files. Their range of keys reaches the scan, which skips other folders' content."""
-        first, last = map(literal, files.selectExpr("min(source_key)", "max(source_key)").first())
-        nearby = self._objects.where(f"source_key >= {first} AND source_key <= {last}")
+        """The rows of some files. Their ranges of keys and times reach the scan, which skips content outside them."""
+        nearby = self._objects
+        extremes = (
+            f"IF(every({name} IS NOT NULL), array(min({name}), max({name})), NULL) AS {name}"
+            for name in ("source_key", "source_last_modified")
+        )
+        (ranges,) = files.selectExpr(*extremes).toArrow().to_pylist()
+        for name, bounds in ranges.items():
+            if bounds:
+                nearby = nearby.where(f"{name} >= {literal(bounds[0])} AND {name} <= {literal(bounds[1])}")
         return join_lookup(nearby, files.select(*VERSION), VERSION, "left_semi")
 
     @staticmethod
@@ -85,22 +112,44 @@ class FolderInbox(Inbox):
 
     Only files in UTF-16 or UTF-32 can't be cut that way, and are read whole.
 
+    A version's etag is a digest of its bytes, so writing them again makes no new version. A file whose size and
+    modification time the ledger knows is not hashed again, unless ``verify`` is set for a store that keeps old times.
+
     A file system lists each folder in one sequence. Where that is too slow, pass the object store's inventory as
-    ``listing``, with the columns of ``files``. The store's own etags then mark the versions.
+    ``listing``: a table with the columns of ``files``, or the path of one in Parquet, which is then read anew for each
+    run. The store's own etags then mark the versions.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, chunk_bytes: int = 4 * CHUNK_BYTES, listing: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        chunk_bytes: int = 4 * CHUNK_BYTES,
+        listing: DataFrame | str | None = None,
+        verify: bool = False,
     ) -> None:
         self._spark = spark
         self._root = root
         self._listing = listing
         self._chunk_bytes = chunk_bytes
+        self._verify = verify
 
     def files(self) -> DataFrame:
         if self._listing is None:
             return list_folder(self._spark, self._root)
-        return _with_bare_etags(self._listing).select(*FILE)
+        listing = self._spark.read.parquet(self._listing) if isinstance(self._listing, str) else self._listing
+        return _with_bare_etags(listing).select(*FILE)
+
+    def versions(self, scope: Scope, ledger: DataFrame) -> DataFrame:
+        found = super().versions(scope, ledger)
+        if self._listing is not None:
+            return found
+        looks = ["source_key", "source_size", "source_last_modified"]
+        trusted = ledger.where("false" if self._verify else CONTENT_WAS_READ)
+        known = aggregate(trusted, looks, "max(struct(processed_at, etag)).etag AS etag")
+        matched = checkpoint(join_shuffled(found.drop("etag"), known, looks))
+        hashed = self._with_digests(matched.where("etag IS NULL").drop("etag"))
+        return matched.where("etag IS NOT NULL").unionByName(hashed).select(*found.columns)
 
     def chunks(self, csv: CsvFormat = CsvFormat(), files: DataFrame | None = None) -> Chunks:
         files = (csv_files(self.files()) if files is None else files).select(*FILE)
@@ -111,14 +160,25 @@ class FolderInbox(Inbox):
         whole = self._texts(_deal_out(all_bytes, small), csv).selectExpr("*", "true AS has_header")
         if large.isEmpty():
             return Chunks(csv, whole)
-        starts = f"posexplode(sequence(0L, source_size - 1, {self._chunk_bytes}L)) AS (chunk_no, first_byte)"
-        ranges = large.selectExpr("*", starts).selectExpr("*", f"first_byte + {self._chunk_bytes} AS end_byte")
-        return Chunks(csv, whole, _align_to_records(self._texts(_deal_out(ranges, large), csv), csv))
+        ranges = _deal_out(byte_ranges(large, self._chunk_bytes), large)
+        return Chunks(csv, whole, _align_to_records(self._texts(ranges, csv), csv))
+
+    def _with_digests(self, files: DataFrame) -> DataFrame:
+        """Add an ``etag`` as object stores make it: the MD5 of the bytes, or of the parts' MD5s with their count."""
+        parts = read_ranges(_deal_out(byte_ranges(files, DIGEST_PART_BYTES), files), self._root, md5_digest)
+        digests = "array_join(sort_array(collect_list(struct(chunk_no, lower(hex(content)) AS digest))).digest, '')"
+        etag = f"""CASE
+            WHEN count(error) > 0 THEN {literal(UNREAD)}
+            WHEN count(*) = 1 THEN {digests}
+            ELSE concat(md5(unhex({digests})), '-', string(count(*)))
+        END"""
+        return aggregate(parts, files.columns, f"{etag} AS etag")
 
     def _texts(self, ranges: DataFrame, csv: CsvFormat) -> DataFrame:
         blocks = read_ranges(ranges, self._root).withColumn("text", csv.decode("content"))
         text = f"IF(chunk_no = 0, {without_byte_order_mark('text')}, text) AS text"
-        return blocks.selectExpr(*FILE, "chunk_no", text, "error")
+        error = f"coalesce(error, IF(etag = {literal(UNREAD)}, {literal(UNOPENED)}, NULL)) AS error"
+        return blocks.selectExpr(*FILE, "chunk_no", text, error)
 
 
 def _with_bare_etags(listed: DataFrame) -> DataFrame:
@@ -136,7 +196,8 @@ def _deal_out(chunks: DataFrame, files: DataFrame) -> DataFrame:
 def _align_to_records(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """Turn blocks of whole lines into chunks of whole records.
 
-    A block that starts inside a quoted field hands its head, the rest of that record, to the block where it began.
+    A block that starts inside a quoted field hands its head, the rest of that record, to the block where it began. If
+    the file ends inside quotes it is unreadable, and no head moves: a stray quote gathers no text in one task.
     """
     blocks = checkpoint(blocks)
     head = "struct(owner AS target, left(text, head_length) AS piece)"
@@ -145,8 +206,8 @@ def _align_to_records(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
         *FILE,
         "chunk_no AS block_no",
         "starts_file",
-        f"IF(too_long, {literal(RECORD_TOO_LONG)}, error) AS error",
-        f"inline(IF(head_length > 0 AND NOT too_long, array({head}, {tail}), array({tail})))",
+        f"coalesce(file_error, IF(unclosed, {literal(UNCLOSED_QUOTE)}, NULL)) AS error",
+        f"inline(IF(head_length > 0 AND NOT unclosed, array({head}, {tail}), array({tail})))",
     )
     joined_pieces = "array_join(sort_array(collect_list(struct(block_no, piece))).piece, '')"
     return aggregate(
@@ -161,12 +222,15 @@ def _align_to_records(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
 def _block_heads(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     """For each block: the length of its head, the block that is its ``owner``, and whether it ``starts_file``.
 
+    All blocks of a file also share whether it is ``unclosed``, and the ``file_error`` of any that couldn't be read.
+
     Each block is scanned twice, as if it started outside and inside quotes. That shows whether it passes on the state
     it gets, flips it, or ends the same either way. Its real start follows from those outcomes for the blocks before.
     """
     reopened = """concat('"', text)"""
-    outcomes = blocks.selectExpr(*CHUNK, "coalesce(text, '') AS text").selectExpr(
+    outcomes = blocks.selectExpr(*CHUNK, "error", "coalesce(text, '') AS text").selectExpr(
         *CHUNK,
+        "error",
         f"int({csv.ends_inside_quotes('text')}) AS from_outside",
         f"int({csv.ends_inside_quotes(reopened)}) AS from_inside",
         f"{csv.first_record_length(reopened)} - 1 AS possible_head",
@@ -178,12 +242,14 @@ def _block_heads(blocks: DataFrame, csv: CsvFormat) -> DataFrame:
     before = f"OVER ({IN_FILE_ORDER} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     flipped = outcomes.selectExpr("*", f"coalesce(sum(int(from_outside > from_inside)) {before}, 0) AS flips")
     last_known = f"last(IF(from_outside = from_inside, from_outside - flips, NULL), true) {before}"
-    heads = flipped.selectExpr("*", f"int(pmod(coalesce({last_known}, 0) + flips, 2)) * possible_head AS head_length")
+    started = flipped.selectExpr("*", f"int(pmod(coalesce({last_known}, 0) + flips, 2)) AS state")
+    heads = started.selectExpr("*", "state * possible_head AS head_length")
     # A head belongs to the last block before it in which a record starts, which is one that isn't all head.
-    owned = heads.selectExpr(
+    return heads.selectExpr(
         *CHUNK,
         "head_length",
         f"max(IF(head_length < block_length, chunk_no, NULL)) {before} AS owner",
         f"NOT is_blank AND coalesce(min(is_blank) {before}, true) AS starts_file",
+        f"max_by(IF(state = 0, from_outside, from_inside), chunk_no) OVER ({FILE_WINDOW}) = 1 AS unclosed",
+        f"max(error) OVER ({FILE_WINDOW}) AS file_error",
     )
-    return owned.selectExpr("*", f"sum(head_length) OVER ({FILE_WINDOW}, owner) > {MAX_RECORD_SIZE} AS too_long")

@@ -1,19 +1,16 @@
 """Loading uploads as they arrive. Each batch is a run of the upload job, and two batches never overlap.
 
-A version is tried once. Retrying the failed ones is left to an ordinary run of the job.
+A version is settled once it has loaded or its content has proved faulty. A file that could not be opened, or that
+changed while it was read, is tried again by the next batch.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from oreflow.operators import frames
-from oreflow.operators.csv_reading import VERSION
 from oreflow.plans.upload_job import UploadJob
-from oreflow.sources.inbox import TableInbox
+from oreflow.sources.inbox import CONTENT_WAS_READ, Inbox, TableInbox
 from oreflow.streaming.batches import for_each_batch
 
-_ANY_EVENT = "true"
-
 
 def load_arriving_objects(
     job: UploadJob, objects: DataFrame, checkpoint: str, every: str | None = None
@@ -21,16 +18,16 @@ def load_arriving_objects(
     """Load the files in a stream of rows that carry their bytes, shaped as for ``TableInbox``."""
 
     def load(batch: DataFrame, key: str) -> None:
-        job.run(TableInbox(frames.checkpoint(batch.dropDuplicates(VERSION))), key, settled_by=_ANY_EVENT)
+        job.run(TableInbox(batch, may_repeat=True), key, settled_by=CONTENT_WAS_READ)
 
     return for_each_batch(objects, load, checkpoint, every)
 
 
-def watch_folder(job: UploadJob, folder: str, checkpoint: str, every: str = "5 minutes") -> StreamingQuery:
+def watch_folder(job: UploadJob, folder: Inbox | str, checkpoint: str, every: str = "5 minutes") -> StreamingQuery:
     """Load the new file versions in an inbox folder at an interval, until the query is stopped.
 
     Spark's file stream remembers paths, and would miss new content under an old key. So the stream only gives the
     beat, and each batch holds the folder's listing against the ledger.
     """
     beats = job.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return for_each_batch(beats, lambda _, key: job.run(folder, key, settled_by=_ANY_EVENT), checkpoint, every)
+    return for_each_batch(beats, lambda _, key: job.run(folder, key, settled_by=CONTENT_WAS_READ), checkpoint, every)

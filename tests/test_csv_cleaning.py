@@ -1,7 +1,9 @@
 """Reading and cleaning CSV files, whole and in chunks, against a plain model."""
 
+import io
 import json
 import random
+import time
 from decimal import Decimal
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from oreflow.functions.csv import CsvFormat
 from oreflow.operators import csv_cleaning, csv_reading, upload_rows
 from oreflow.operators.frames import checkpoint
-from oreflow.sources.folder_tasks import RECORD_TOO_LONG
+from oreflow.sources.folder_tasks import whole_lines
 from oreflow.sources.inbox import FolderInbox, TableInbox
 from tests.csv_model import random_file, read_upload
 from tests.support import assert_rows, object_table, rows_of, run_at, write_files
@@ -150,12 +152,38 @@ def test_a_file_that_changes_or_vanishes_after_its_listing_fails_alone(spark, tm
     )
 
 
-def test_a_stray_quote_does_not_gather_a_whole_file_in_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("oreflow.sources.inbox.MAX_RECORD_SIZE", 500)
-    files = {"stray.csv": b'a\n"' + b"x\n" * 2000 + b'"\nlast\n', "sound.csv": b"a\n" + b'"x\ny"\n' * 500}
+def test_a_stray_quote_does_not_gather_a_whole_file_in_one_task(spark, tmp_path):
+    files = {"stray.csv": b'a\n"' + b"x\n" * 2000 + b"last\n", "sound.csv": b"a\n" + b'"x\ny"\n' * 500}
     chunks = FolderInbox(spark, write_files(tmp_path, files), chunk_bytes=100).chunks()
     assert chunks.split.selectExpr("max(length(text))").first()[0] < 200
-    assert_rows(csv_reading.unreadable_files(chunks).select("source_key", "error"), [("stray.csv", RECORD_TOO_LONG)])
+    unreadable = csv_reading.unreadable_files(chunks).select("source_key", "error")
+    assert_rows(unreadable, [("stray.csv", csv_reading.UNCLOSED_QUOTE)])
+
+
+def test_a_line_of_any_length_is_read_whole():
+    line = b"x" * 130 * 2**20 + b"\n"
+    assert len(whole_lines(io.BufferedReader(io.BytesIO(b"a\n" + line + b"last\n")), 2, 100)) == len(line)
+
+
+def test_very_wide_headers_are_named_quickly_and_block_no_other_file(spark):
+    files = {
+        "old_line_ends.csv": b"name,city,amount\r" + b"ann,paris,12\r" * 80_000,
+        "distinct.csv": b",".join(b"c%d" % number for number in range(20_000)) + b"\n1\n",
+        "equal.csv": b"c_3," + b",".join([b"c"] * 20_000) + b"\n1\n",
+        "plain.csv": b"a\n1\n",
+    }
+    started = time.monotonic()
+    cleaned = csv_cleaning.clean_chunks(TableInbox(object_table(spark, files)).chunks())
+    assert_rows(
+        cleaned.selectExpr("source_key", "error", "try_element_at(column_names, -1)"),
+        [
+            ("old_line_ends.csv", "The file has no data record", None),
+            ("distinct.csv", None, "c19999"),
+            ("equal.csv", None, "c_20001"),
+            ("plain.csv", None, "a"),
+        ],
+    )
+    assert time.monotonic() - started < 60
 
 
 @pytest.mark.parametrize("separator", ["", ";;", '"', "\n"])

@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -15,13 +14,10 @@ from oreflow.operators.frames import checkpoint
 from oreflow.operators.lookup import join_lookup
 from oreflow.operators.ranking import in_order, number_rows
 from oreflow.queries import gold, monitoring, sales, silver, uploads
+from oreflow.queries.tables import read_table
 from oreflow.session import shared_folder
 from oreflow.sources.inbox import TableInbox
-from tests.support import assert_rows, frame, object_table
-
-
-def plan_of(result) -> str:
-    return result._sc._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+from tests.support import assert_rows, frame, object_table, plan_of, settings
 
 
 def shuffles(result) -> int:
@@ -33,17 +29,6 @@ def scanned_columns(result) -> set[str]:
     return set(re.findall(r"(\w+):", ",".join(schemas)))
 
 
-@contextmanager
-def settings(spark, values):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
-
-
 @pytest.mark.parametrize(
     ("query", "most_shuffles", "columns"),
     [
@@ -70,6 +55,7 @@ def test_queries_shuffle_little_read_few_columns_and_stay_in_the_jvm(spark, fold
     ("query", "pushed"),
     [
         (sales.revenue_last_7_days, "GreaterThanOrEqual(order_date,2025-06-23)"),
+        (gold.gold_weekly, "IsNotNull(order_date)"),
         (sales.metric_query, "LessThan(order_date,2025-07-01)"),
         (monitoring.run_throughput, "LessThanOrEqual(started_at,"),
         (monitoring.failed_uploads, "EqualTo(status,failed)"),
@@ -86,6 +72,23 @@ def test_small_files_are_cleaned_without_a_shuffle_and_split_into_records_once(s
     assert plan_of(rows).count("regexp_extract_all(coalesce(") == 1
 
 
+def test_the_keys_and_times_of_pending_files_reach_the_scan(spark, folders):
+    inbox = TableInbox(read_table(spark, folders["usual"], "upload_objects"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 2000}):
+        plan = plan_of(inbox.chunks(files=checkpoint(inbox.files().limit(2))).whole)
+    for column in ("source_key", "source_last_modified"):
+        assert f"GreaterThanOrEqual({column}," in plan and f"LessThanOrEqual({column}," in plan
+
+
+def test_only_the_bytes_of_wanted_files_leave_the_scan_when_versions_repeat(spark):
+    objects = checkpoint(object_table(spark, dict.fromkeys(["a.csv", "loaded.csv", "z.csv"], b"n\n1\n")))
+    inbox = TableInbox(objects.union(objects), may_repeat=True)
+    with mock.patch("oreflow.sources.inbox.checkpoint", side_effect=checkpoint) as stored:
+        whole = inbox.chunks(files=inbox.files().where("source_key != 'loaded.csv'")).whole
+    for moved in (stored.call_args.args[0], whole):
+        assert_rows(moved.select("source_key"), [("a.csv",), ("z.csv",)])
+
+
 def test_a_huge_file_is_spread_over_all_tasks(spark):
     content = b"n,text\n" + b"".join(b'%d,"a\nb"\n' % number for number in range(20_000))
     split = TableInbox(object_table(spark, {"huge.csv": content}), chunk_bytes=1000).chunks().split
@@ -123,6 +126,15 @@ def test_a_lookup_is_broadcast_only_if_small_and_else_its_hot_key_is_split(spark
     assert "skew=true" in plan_of(matched) and "Broadcast" not in plan_of(matched)
 
 
+def test_null_keys_are_spread_when_a_lookup_is_shuffled(spark):
+    rows = spark.range(8000, numPartitions=32).selectExpr("IF(id < 2, id, NULL) AS code")
+    lookup = frame(spark, "code bigint, name string", [(1, "one"), (None, "none")])
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        placed = join_lookup(rows, lookup, ["code"], broadcast_bytes=0).select("name", F.spark_partition_id()).collect()
+    assert Counter(name for name, _ in placed) == {None: 7999, "one": 1}
+    assert max(Counter(task for _, task in placed).values()) < 3000
+
+
 def test_only_a_local_session_may_leave_the_shared_folder_unset():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
