@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.functions.csv import CsvFormat
 from oreflow.operators.upload_queue import Scope
+from oreflow.operators.upload_rows import select_columns
 from oreflow.plans import recovery
 from oreflow.plans.analysis import run_sql
 from oreflow.plans.archive_job import run_archive_job
@@ -22,10 +23,12 @@ from oreflow.queries.tables import TABLES
 from oreflow.runs import utc_now
 from oreflow.session import build_session, scratch_folder
 from oreflow.sources.database import Database
+from oreflow.sources.inbox import FolderInbox
 from oreflow.sources.source import Source, Table
 from oreflow.storage.files import path_segment
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.tables import AppendTable, KeyedTable
+from oreflow.storage.uploads import UploadStore
 from oreflow.streaming import logs, orders
 from oreflow.streaming.batches import read_arrivals
 from oreflow.streaming.uploads import watch_folder
@@ -83,17 +86,29 @@ def uploads(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the pending CSV files of an inbox folder."""
     scope, csv = Scope(args.prefix, anywhere=not args.prefix_only), CsvFormat(args.separator, args.encoding)
     job = UploadJob(spark, args.lake, scope=scope, csv=csv)
+    inbox = FolderInbox(spark, args.inbox, listing=args.inventory, verify=args.verify)
     if args.watch:
-        watch_folder(job, args.inbox, scratch_folder(spark, "watch"), args.watch).awaitTermination()
+        watch_folder(job, inbox, scratch_folder(spark, "watch"), args.watch).awaitTermination()
     elif args.drain:
-        print("Runs needed to drain the backlog:", len(job.drain(args.inbox, args.drain, args.run_id)))
-    elif run := job.run(args.inbox, args.run_id, args.file_limit):
+        print("Runs needed to drain the backlog:", len(job.drain(inbox, args.drain, args.run_id)))
+    elif run := job.run(inbox, args.run_id, args.file_limit):
         print(f"Finished run {run.run_id}")
         job.store.read("ledger", run.run_id).groupBy("status").count().show()
     else:
         print("No upload is pending")
 
 
+def read_uploads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read stored uploads of any layout as one table with the given columns."""
+    silver = UploadStore(Lake(spark, args.lake)).silver
+    if args.run_id is not None:
+        rows = silver.of_run(args.run_id)
+    else:
+        rows = silver.latest(args.date) if args.latest or args.date else silver.all()
+    columns = {name: sql_type or "string" for name, _, sql_type in (each.partition(":") for each in args.columns)}
+    _deliver(select_columns(rows, columns, args.require), args)
+
+
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the lake's newest whole run to the serving tables."""
     print("Rows added:", json.dumps(recovery.publish(Lake(spark, args.lake), args.dataset)))
@@ -104,6 +119,11 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     print("Rows served:", json.dumps(recovery.rebuild_serving(Lake(spark, args.lake), args.dataset)))
 
 
+def rebuild_rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the content of the uploads' JSON row store by what silver holds."""
+    print("Rows stored:", recovery.rebuild_row_store(Lake(spark, args.lake)))
+
+
 def reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean a date's bronze snapshot again, with missing amounts as 0, under a new run id."""
     snapshot = recovery.reprocess(Lake(spark, args.lake), args.dataset, args.date)
@@ -186,6 +206,8 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(uploads, restartable)
     options.add_argument("--inbox", required=True, help="the folder that files are uploaded to")
+    options.add_argument("--inventory", help="a Parquet listing of the inbox to use in place of listing it")
+    options.add_argument("--verify", action="store_true", help="hash every file, even if its size and time are known")
     options.add_argument("--prefix", default=Scope().prefix, help="files under it go first")
     options.add_argument("--prefix-only", action="store_true", help="take no files from elsewhere")
     options.add_argument("--separator", default=CsvFormat().separator)
@@ -195,8 +217,17 @@ def _parser() -> argparse.ArgumentParser:
     pace.add_argument("--drain", type=int, metavar="FILES", help="try all files, in runs of that many")
     pace.add_argument("--watch", metavar="INTERVAL", help='keep loading new files, say every "5 minutes"')
 
+    options = add(read_uploads, result)
+    options.add_argument("columns", nargs="+", metavar="NAME[:TYPE]", help="such as order_id:bigint region")
+    options.add_argument("--require", nargs="+", default=[], metavar="COLUMN", help="take only files that have these")
+    snapshot = options.add_mutually_exclusive_group()
+    snapshot.add_argument("--latest", action="store_true", help="read only the newest snapshot, not all of them")
+    snapshot.add_argument("--date", type=dt.date.fromisoformat, help="read the newest snapshot of that date")
+    snapshot.add_argument("--run-id", help="read the snapshot of that run")
+
     add(publish, dataset)
     add(rebuild, dataset)
+    add(rebuild_rows)
     add(reprocess, dataset).add_argument("--date", type=dt.date.fromisoformat, help="by default yesterday")
     add(backfill, dataset, result)
     add(sql, dataset, result).add_argument("statement")

@@ -33,6 +33,16 @@ def to_long(value: str, data_type: T.DataType) -> str:
     return "bigint(NULL)"
 
 
+def to_boolean(value: str, data_type: T.DataType) -> str:
+    """Of texts, only true and false fit, in any case."""
+    match data_type:
+        case T.StringType():
+            return f"CASE lower({value}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+        case T.BooleanType():
+            return value
+    return "boolean(NULL)"
+
+
 def to_date(value: str, data_type: T.DataType) -> str:
     """An instant gives its UTC date."""
     match data_type:

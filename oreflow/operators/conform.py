@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NullType, StringType
 
-from oreflow.functions.casts import to_date, to_double, to_long, to_text, to_timestamp
+from oreflow.functions.casts import to_boolean, to_date, to_double, to_long, to_text, to_timestamp
 from oreflow.functions.dates import whole_milliseconds
 from oreflow.functions.names import safe_identifiers
 from oreflow.functions.sql import Value, literal, quoted
@@ -19,6 +19,7 @@ _CONVERSIONS: dict[str, Conversion] = {
     "double": to_double,
     "bigint": to_long,
     "int": lambda value, data_type: f"try_cast({to_long(value, data_type)} AS INT)",
+    "boolean": to_boolean,
     "date": to_date,
     "timestamp": lambda value, data_type: whole_milliseconds(to_timestamp(value, data_type)),
 }

@@ -1,20 +1,28 @@
 """Using the clean rows of uploads, which carry their own ``column_names`` and ``column_types`` beside their ``cells``.
 
-That form lets files of any number of layouts share one table and one write.
+That form keeps every cell exactly, and lets files of any number of layouts share one table and one write. Silver rows
+also have the same cells as a typed ``record``, in which SQL finds a column by its name: ``record:order_id::bigint``.
 """
 
+import re
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from oreflow.functions.casts import to_double, to_text
 from oreflow.functions.dates import parse_date, year_month
 from oreflow.functions.numbers import json_number, money_sum, non_negative, parse_number, parse_whole_number
 from oreflow.functions.sql import literal, quoted
 from oreflow.functions.text import json_string
+from oreflow.operators.conform import conform
 from oreflow.operators.csv_reading import NUMERIC_TYPES, VERSION
-from oreflow.operators.frames import aggregate, compute_once, with_columns
+from oreflow.operators.frames import aggregate, column_types, compute_once, with_columns
 from oreflow.operators.lineage import stamp_extract
 from oreflow.runs import EXTRACTED_AT, RUN_ID, SILVER_PROCESSED_AT, SOURCE_TABLE, Run
 
 UPLOAD_SOURCE = "csv_upload"
+NULL_CELLS = "size(cells) - size(array_compact(cells))"
 
 # A file's own column names never start with an underscore, so these can stand beside them.
 _LINEAGE = [
@@ -38,17 +46,92 @@ def stamp_rows(rows: DataFrame, run: Run) -> DataFrame:
     return with_columns(stamp_extract(rows, UPLOAD_SOURCE, run), {SILVER_PROCESSED_AT: literal(run.time)})
 
 
+def with_record(rows: DataFrame) -> DataFrame:
+    """Set ``record``. It is null for a row that Spark's variant type can't hold, such as one of over 128 MB."""
+    return with_columns(rows, {"record": f"try_parse_json(concat('{{', {_json_members()}, '}}'))"})
+
+
 def with_row_json(silver: DataFrame) -> DataFrame:
     """Add ``row_json``: an object of the typed cells, nulls included, and the lineage. Numbers keep every digit."""
+    lineage = f"to_json(struct({', '.join(_LINEAGE)}), map('timeZone', 'UTC'))"
+    return silver.selectExpr("*", f"concat('{{', {_json_members()}, ',', substring({lineage}, 2)) AS row_json")
+
+
+def row_store_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows with all the columns of the row store."""
+    renamed = {"pipeline_run_id": RUN_ID, "source_etag": "etag", "processed_at": SILVER_PROCESSED_AT}
+    return with_columns(with_row_json(silver), renamed)
+
+
+def move_into_cells(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Make some of the frame's columns into columns of each row's file, in place of any that have their names."""
+    for name in names:
+        if not re.fullmatch("[a-z][a-z0-9_]*", name):
+            raise ValueError(f"An upload's column names have only a-z, 0-9 and _, and begin with a letter: {name!r}")
+        text, kind = _as_cell(quoted(name), column_types(rows)[name])
+        place = f"array_position(column_names, {literal(name)})"
+        arrays = {
+            array: f"IF({place} = 0, array_append({array}, {value}), "
+            f"transform({array}, (_old, _index) -> IF(_index + 1 = {place}, {value}, _old)))"
+            for array, value in {"column_names": literal(name), "column_types": literal(kind), "cells": text}.items()
+        }
+        rows = compute_once(rows, arrays, drop=[name])
+    return rows
+
+
+def _as_cell(value: str, data_type: T.DataType) -> tuple[str, str]:
+    """A value's text, and the type of a column of such cells."""
+    match data_type:
+        case T.IntegralType():
+            return f"string({value})", "integer"
+        case T.DecimalType():
+            return f"string({value})", "number"
+        case T.FractionalType():
+            return f"string({to_double(value, data_type)})", "number"
+    return to_text(value, data_type), "boolean" if isinstance(data_type, T.BooleanType) else "text"
+
+
+def _json_members() -> str:
     value = f"""CASE
         WHEN cell IS NULL THEN 'null'
         WHEN column_types[i] IN ({NUMERIC_TYPES}) THEN {json_number("cell")}
         WHEN column_types[i] = 'boolean' THEN string(boolean(cell))
         ELSE {json_string("cell")}
     END"""
-    members = f"""array_join(transform(cells, (cell, i) -> concat('"', column_names[i], '":', {value})), ',')"""
-    lineage = f"to_json(struct({', '.join(_LINEAGE)}), map('timeZone', 'UTC'))"
-    return silver.selectExpr("*", f"concat('{{', {members}, ',', substring({lineage}, 2)) AS row_json")
+    return f"""array_join(transform(cells, (cell, i) -> concat('"', column_names[i], '":', {value})), ',')"""
+
+
+def _having(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    for name in names:
+        rows = rows.where(f"array_contains(column_names, {literal(name)})")
+    return rows
+
+
+def select_columns(silver: DataFrame, columns: Mapping[str, str], required: Iterable[str] = ()) -> DataFrame:
+    """One ordinary table from all files that have the ``required`` columns, whatever their layouts.
+
+    It has the given columns and SQL types, the row numbers and the lineage. A cell is null if its file lacks the
+    column or if it doesn't fit the type.
+    """
+    texts = (f"{cell(name)} AS {quoted(name)}" for name in columns)
+    named = _having(silver, required).selectExpr(*texts, "row_number AS _row_number", *_LINEAGE)
+    return conform(named, {**dict(named.dtypes), **columns})
+
+
+def typed_cells(silver: DataFrame) -> DataFrame:
+    """One row per cell: its ``column_name``, its ``inferred_type``, and its value in the column for that type.
+
+    An integer beyond 64 bits counts as a number.
+    """
+    cells = "inline(arrays_zip(column_names, column_types, cells)) AS (column_name, inferred_type, cell)"
+    integer = "IF(inferred_type = 'integer', try_cast(cell AS BIGINT), NULL)"
+    return silver.selectExpr("* EXCEPT (record, column_names, column_types, cells)", cells).selectExpr(
+        "* EXCEPT (cell)",
+        f"{integer} AS integer_value",
+        f"IF(inferred_type IN ({NUMERIC_TYPES}) AND {integer} IS NULL, double(cell), NULL) AS number_value",
+        "IF(inferred_type = 'boolean', boolean(cell), NULL) AS boolean_value",
+        "IF(inferred_type = 'text', cell, NULL) AS text_value",
+    )
 
 
 def as_table(silver: DataFrame, source_key: str, etag: str) -> DataFrame:
@@ -82,10 +165,10 @@ def layouts(rows: DataFrame) -> DataFrame:
 def monthly_sales(rows: DataFrame) -> DataFrame:
     """Sales per month from all uploads that have an order_date and a value column, in any position.
 
-    Rows without a real date are left out. Unreadable and negative amounts and quantities count 0.
+    Rows without a real date are left out. Unreadable and negative amounts and quantities count 0. A month whose
+    quantities add up to more than 64 bits fails the query.
     """
-    order_rows = rows.where("array_contains(column_names, 'order_date') AND array_contains(column_names, 'value')")
-    texts = order_rows.selectExpr(
+    texts = _having(rows, ["order_date", "value"]).selectExpr(
         *VERSION, *(f"{cell(name)} AS {name}" for name in ("order_date", "value", "quantity"))
     )
     parsed = {
@@ -101,6 +184,6 @@ def monthly_sales(rows: DataFrame) -> DataFrame:
         "count(*) AS order_count",
         f"{revenue} AS total_revenue",
         f"{revenue} / count(*) AS avg_order_value",
-        "try_sum(greatest(quantity, 0)) AS total_quantity",
+        "sum(greatest(quantity, 0)) AS total_quantity",
     )
     return months.selectExpr(f"{year_month('month_start')} AS year_month", "* EXCEPT (month_start)")

@@ -1,5 +1,7 @@
 """What people read: the sales dashboard, and their own SQL on the served tables and logs."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.functions.numbers import money_sum
@@ -10,6 +12,7 @@ from oreflow.operators.sales_reports import dashboard_charts
 from oreflow.plans.table_job import run_table_job
 from oreflow.runs import RUN_ID, Clock, utc_now
 from oreflow.sources.source import Source
+from oreflow.storage.monthly import MONTH
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import LAYOUTS, Serving
 from oreflow.storage.snapshots import Lake
@@ -49,20 +52,47 @@ def served_totals(serving: Serving) -> DataFrame:
     )
 
 
+def monthly_holdings(lake: Lake, now: dt.datetime, recent_days: int = 7) -> DataFrame:
+    """What each month of the four reporting tables holds: rows, distinct runs or files, and the rows of late."""
+    uploads = UploadStore(lake).tables
+    tables = {
+        "run_log": (RunLog(lake).table, "run_id"),
+        "ledger": (uploads["ledger"], "source_key"),
+        "quality_log": (uploads["quality"], "source_key"),
+        "row_store": (uploads["row_store"], "source_key"),
+    }
+    rows = union_all(
+        table.read().selectExpr(f"'{name}' AS log_table", MONTH, f"{key} AS key", f"{table.layout.time} AS logged_at")
+        for name, (table, key) in tables.items()
+    )
+    is_recent = f"logged_at BETWEEN {literal(now - dt.timedelta(days=recent_days))} AND {literal(now)}"
+    return aggregate(
+        rows,
+        ["log_table", MONTH],
+        "count(*) AS row_count",
+        "count(DISTINCT key) AS key_count",
+        "min(logged_at) AS first_at",
+        "max(logged_at) AS last_at",
+        f"count_if({is_recent}) AS recent_rows",
+    )
+
+
 def register_views(lake: Lake, dataset: str) -> None:
     """Give the session views for ``spark.sql``, which stay on the runs that are served now.
 
     ``silver`` and ``gold_<summary>`` show the current run, and the same names with ``_history`` show all runs. The
-    logs are ``pipeline_runs`` and the ``UPLOAD_VIEWS``.
+    logs are ``pipeline_runs`` and the ``UPLOAD_VIEWS``, where a filter on ``partition_month`` skips the other months.
+    ``csv_silver`` has the rows of all uploads, as in ``SELECT record:order_id::bigint FROM csv_silver``.
     """
     serving, uploads = Serving(lake, dataset), UploadStore(lake)
     for table in LAYOUTS:
         view = table if table == "silver" else f"gold_{table}"
         serving.current(table).createOrReplaceTempView(view)
         serving.history(table).createOrReplaceTempView(f"{view}_history")
-    RunLog(lake).read().createOrReplaceTempView("pipeline_runs")
+    RunLog(lake).table.read().createOrReplaceTempView("pipeline_runs")
     for view, table in UPLOAD_VIEWS.items():
-        uploads.read(table).createOrReplaceTempView(view)
+        uploads.tables[table].read().createOrReplaceTempView(view)
+    uploads.silver.all().createOrReplaceTempView("csv_silver")
 
 
 def run_sql(lake: Lake, dataset: str, statement: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 ::
 
-    <root>/archive/<name>/dt=<date>/<name>_<time>_<token>/part-*.csv
-    <root>/archive/<name>/dt=<date>/<name>_<time>_<token>.json
+    <root>/archive/<name>/dt=<date>/<name>_<time>_<run>_<token>/part-*.csv
+    <root>/archive/<name>/dt=<date>/<name>_<time>_<run>_<token>.json
     <root>/staging/<name>/
 
 Archives lie apart from the layers and from any upload inbox, so the upload job never takes them for uploads.
@@ -65,7 +65,8 @@ def run_archive_job(
     """Archive the result of ``query`` or, without one, the whole ``table``, uncleaned and under safe column names.
 
     Both are looked up in ``database``, where a table is named schema.table, or else in Spark's catalog. The source is
-    read once, into staging, and the CSV is made from those rows. A restart under the same id stages no row twice.
+    read once, into staging, and the CSV is made from those rows. A restart under the same id goes on where the
+    run stopped, with its first start's time: it stages no row twice, and returns a finished archive as it is.
     """
     run = Run.start(run_id, clock)
     files, segment = Files(spark, lake_root), path_segment(name)
@@ -73,9 +74,15 @@ def run_archive_job(
 
     staging_uri = files.write_uri(f"staging/{segment}")
     staging = AppendTable(spark, staging_uri)
-    row_count = staging.append(with_columns(texts, {INGESTED_AT: literal(run.time)}), run.run_id)
+    row_count = staging.append(with_columns(texts, {INGESTED_AT: literal(run.time)}), run.run_id, run.to_record())
+    run = Run.from_record(staging.notes(run.run_id))
 
-    folder = f"archive/{segment}/dt={run.date}/{segment}_{run.time:%Y%m%dT%H%M%SZ}_{new_token()}"
+    stem = f"archive/{segment}/dt={run.date}/{segment}_{run.time:%Y%m%dT%H%M%SZ}_{path_segment(run.run_id)}_"
+    token = new_token()
+    if finished := files.find(f"{stem}{'?' * len(token)}.json"):
+        return Archive(spark, files, finished[0].removesuffix(".json"), files.read_json(finished[0]), staging)
+
+    folder = stem + token
     # A record with a single empty field would be a blank line, which readers skip, unless it is quoted.
     empty_fields = {"quoteAll": True} if len(texts.columns) == 1 else {"emptyValue": ""}
     records = staging.read(run.run_id).select(*texts.columns).fillna("")

@@ -1,4 +1,4 @@
-"""Jobs that work from the lake alone: publishing, rebuilding the serving tables, reprocessing and backfilling."""
+"""Jobs that work from the lake alone: publishing, rebuilding served tables, reprocessing and backfilling."""
 
 import datetime as dt
 import itertools
@@ -10,6 +10,7 @@ from oreflow.functions.numbers import money_sum
 from oreflow.functions.sql import literal
 from oreflow.operators.frames import aggregate, union_all, with_columns
 from oreflow.operators.lineage import runs_table
+from oreflow.operators.upload_rows import row_store_rows
 from oreflow.plans import stages
 from oreflow.plans.steps import Steps
 from oreflow.plans.table_job import refine
@@ -17,6 +18,7 @@ from oreflow.runs import RUN_ID, Clock, Run, in_batches, new_run_id, utc_now
 from oreflow.storage.run_log import COUNT_COLUMNS, RowCounts, RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake, Snapshot, runs_per_pass
+from oreflow.storage.uploads import UploadStore
 
 # Small runs share a pass up to about this many rows. A large run goes alone, which makes larger files and loses less
 # work in a stop.
@@ -44,6 +46,17 @@ def rebuild_serving(lake: Lake, dataset: str, clock: Clock = utc_now) -> RowCoun
     return counts[logged_id]
 
 
+def rebuild_row_store(lake: Lake, clock: Clock = utc_now) -> int:
+    """Replace the uploads' JSON row store by what silver holds, and return the number of rows.
+
+    Rows keep the run that loaded them. Neither the inbox nor the old row store is read, and no other table changes.
+    """
+    logged_id = new_run_id()
+    with RunLog(lake).recording("rebuild_row_store", [logged_id], clock) as counts:
+        counts[logged_id]["silver"] = UploadStore(lake).replace_row_store(row_store_rows)
+    return counts[logged_id]["silver"]
+
+
 def _serve(lake: Lake, dataset: str, run: Run | None, replace: bool) -> RowCounts:
     if run is None:
         raise FileNotFoundError(f"No run of {dataset} has silver and all six summaries")

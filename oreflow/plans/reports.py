@@ -8,9 +8,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from oreflow.operators import checks, estimates, history, inventory, lineage, monitoring, sales_reports, upload_rows
-from oreflow.operators.upload_queue import discover, in_queue_order, pending_files
+from oreflow.operators.upload_queue import Scope, in_queue_order, pending_files
 from oreflow.plans import analysis
-from oreflow.sources.folders import list_folder
+from oreflow.sources.inbox import FolderInbox
 from oreflow.storage.contents import LakeContents
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
@@ -45,12 +45,20 @@ class Stored:
     def uploads(self, table: str) -> DataFrame:
         return UploadStore(self.lake).read(table)
 
+    def uploaded_rows(self) -> DataFrame:
+        return UploadStore(self.lake).silver.all()
+
     def inbox_files(self) -> DataFrame:
-        return list_folder(self.lake.spark, _required(self.inbox, "an inbox"))
+        return FolderInbox(self.lake.spark, _required(self.inbox, "an inbox")).versions(Scope(), self.uploads("ledger"))
 
     def runs(self) -> DataFrame:
         return RunLog(self.lake).read()
 
+    def recent(self, log: str) -> DataFrame:
+        """The log of ``runs``, ``quality`` or ``ledger`` from a week ago onwards. Earlier months are not read."""
+        since = self.last_week.start
+        return RunLog(self.lake).read(since) if log == "runs" else UploadStore(self.lake).read(log, since=since)
+
     def loading_runs(self) -> DataFrame:
         """The log without the jobs that only fill serving tables."""
         return self.runs().where("NOT pipeline_name RLIKE '^(publish|rebuild)_'")
@@ -89,24 +97,24 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "approx_unique_customers": lambda stored: estimates.customer_estimates(stored.served("silver")),
     "approx_order_value_percentiles": lambda stored: estimates.value_percentiles(stored.served("silver")),
     "forecast_daily_revenue": lambda stored: estimates.forecast_revenue(stored.served("daily"), stored.now.date()),
-    "uploaded_orders_monthly": lambda stored: upload_rows.monthly_sales(stored.uploads("silver")),
+    "uploaded_orders_monthly": lambda stored: upload_rows.monthly_sales(stored.uploaded_rows()),
     # Monitoring
-    "upload_layouts": lambda stored: upload_rows.layouts(stored.uploads("silver")),
+    "upload_layouts": lambda stored: upload_rows.layouts(stored.uploaded_rows()),
     "system_pulse": lambda stored: monitoring.pulse(stored.runs(), stored.uploads("quality"), stored.uploads("ledger")),
-    "run_throughput": lambda stored: monitoring.throughput(stored.runs(), stored.last_week),
+    "run_throughput": lambda stored: monitoring.throughput(stored.recent("runs"), stored.last_week),
     "recent_runs": lambda stored: monitoring.latest_runs(stored.runs(), stored.now),
     "recent_failed_runs": lambda stored: monitoring.latest_failures(stored.runs()),
-    "run_success_rate": lambda stored: monitoring.success_rates(stored.runs(), stored.now),
+    "run_success_rate": lambda stored: monitoring.success_rates(stored.recent("runs"), stored.now),
     "time_since_last_success": lambda stored: monitoring.last_successes(stored.runs(), stored.now),
     "run_status_mix": lambda stored: monitoring.run_statuses(stored.runs()),
     "detect_slow_runs": lambda stored: monitoring.slow_runs(stored.runs()),
-    "csv_quality_over_time": lambda stored: monitoring.quality_over_time(stored.uploads("quality"), stored.last_week),
+    "csv_quality_over_time": lambda stored: monitoring.quality_over_time(stored.recent("quality"), stored.last_week),
     "csv_quality_summary": lambda stored: monitoring.latest_quality(stored.uploads("quality")),
-    "csv_status_mix": lambda stored: monitoring.upload_statuses(stored.uploads("ledger"), stored.last_week),
+    "csv_status_mix": lambda stored: monitoring.upload_statuses(stored.recent("ledger"), stored.last_week),
     "recent_upload_events": lambda stored: monitoring.latest_uploads(stored.uploads("ledger")),
     "failed_uploads": lambda stored: monitoring.upload_failures(stored.uploads("ledger")),
     "pending_upload_queue": lambda stored: in_queue_order(
-        pending_files(discover(stored.inbox_files()), stored.uploads("ledger"))
+        pending_files(stored.inbox_files(), stored.uploads("ledger"))
     ),
     "stuck_uploads": lambda stored: monitoring.stuck_versions(stored.uploads("ledger"), stored.inbox_files()),
     # Audits
@@ -114,6 +122,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
         stored.uploads("ledger"), stored.uploads("quality"), stored.runs()
     ),
     "audit_serving_tables": lambda stored: stored.serving.audit(),
+    "reporting_months": lambda stored: analysis.monthly_holdings(stored.lake, stored.now),
     "served_totals": lambda stored: analysis.served_totals(stored.serving),
     "audit_rows_by_source": lambda stored: lineage.rows_by_source(stored.extracts()),
     "check_required_fields": lambda stored: checks.required_field_report(stored.extracts()),
@@ -124,6 +133,7 @@ REPORTS: dict[str, Callable[[Stored], DataFrame]] = {
     "audit_run_lineage": lambda stored: inventory.run_lineage_audit(stored.contents.snapshots(), stored.loading_runs()),
     "latest_snapshot_objects": lambda stored: inventory.latest_snapshots(stored.contents.snapshots()),
     "resolve_gold_bundle": lambda stored: inventory.latest_gold_bundles(stored.contents.snapshots()),
+    "expired_snapshots": lambda stored: inventory.expired_snapshots(stored.contents.snapshots(), stored.now.date()),
     "list_partitions": lambda stored: inventory.partitions(stored.contents.listing()),
     "catalog_lake_objects": lambda stored: inventory.catalog_entries(stored.contents.listing()),
     "unused_folders": lambda stored: stored.contents.unused_folders(),

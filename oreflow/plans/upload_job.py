@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from oreflow.functions.csv import CsvFormat
 from oreflow.functions.sql import literal
 from oreflow.operators import csv_cleaning, upload_rows
-from oreflow.operators.frames import checkpoint, checkpoint_and_measure, with_columns
-from oreflow.operators.upload_queue import LOADED, Scope, discover, in_queue_order, pending_files
+from oreflow.operators.csv_reading import VERSION
+from oreflow.operators.frames import aggregate, checkpoint_and_measure, with_columns
+from oreflow.operators.lookup import join_shuffled
+from oreflow.operators.upload_queue import LOADED, Scope, in_queue_order, pending_files
 from oreflow.plans.steps import Steps
 from oreflow.runs import UPLOAD_JOB, Clock, Run, new_run_id, utc_now
 from oreflow.sources.inbox import FolderInbox, Inbox
@@ -25,6 +27,9 @@ class UploadJob:
 
     A file that is unreadable or has no clean row gets a failed event, and blocks no other. ``earlier_events`` are
     ledger rows from before this lake, which count as if they were in its ledger.
+
+    The ``steps`` get silver rows, whose cells they find by name in ``record`` or with ``upload_rows.cell``. A column
+    that a transform adds to the frame becomes a column of every file. Rows that it removes are logged as dropped.
     """
 
     spark: SparkSession
@@ -49,7 +54,7 @@ class UploadJob:
         ledger = self.store.read("ledger")
         if self.earlier_events is not None:
             ledger = ledger.unionByName(self.earlier_events, allowMissingColumns=True)
-        return pending_files(discover(self._inbox(inbox).files(), self.scope), ledger, settled_by)
+        return pending_files(self._inbox(inbox).versions(self.scope, ledger), ledger, settled_by)
 
     def run(
         self, inbox: Inbox | str, run_id: str | None = None, file_limit: int | None = None, settled_by: str = LOADED
@@ -74,7 +79,7 @@ class UploadJob:
                 self.store.add_run(load, run, tables, row_counts)
             counts[run.run_id] |= row_counts
             if self.steps.sinks:
-                self.steps.deliver(self.store.read("silver", run.run_id), run)
+                self.steps.deliver(self.store.silver.of_run(run.run_id), run)
         return run
 
     def drain(self, inbox: Inbox | str, file_limit: int, drain_id: str | None = None) -> list[Run]:
@@ -96,27 +101,48 @@ class UploadJob:
             csv_cleaning.clean_chunks(inbox.chunks(self.csv, files)),
             {"bronze": "sum(raw_rows)", "silver": "sum(size(records))"},
         )
-        silver = self.steps.transform(upload_rows.stamp_rows(csv_cleaning.clean_rows(cleaned), run))
+        silver = upload_rows.with_record(upload_rows.stamp_rows(csv_cleaning.clean_rows(cleaned), run))
+        outcomes = csv_cleaning.file_outcomes(cleaned)
         if self.steps.transforms:
-            silver = checkpoint(silver)
+            silver, stored = checkpoint_and_measure(self._transform(silver), {"silver": "count(*)"})
+            outcomes, row_counts = _count_stored_rows(outcomes, silver), row_counts | stored
         self.steps.check(silver)
 
         stamps = {"pipeline_run_id": literal(run.run_id), "processed_at": literal(run.time), "source_etag": "etag"}
-        outcomes = with_columns(csv_cleaning.file_outcomes(cleaned), stamps)
+        outcomes = with_columns(outcomes, stamps)
         event = {
             "status": "IF(cleaned_rows > 0, 'success', 'failed')",
             "row_count": "cleaned_rows",
             "dropped_rows": "IF(cleaned_rows > 0, dropped_rows, 0)",
-            "error_message": "IF(cleaned_rows > 0, NULL, coalesce(error, 'Every record is empty'))",
+            "duplicate_rows": "IF(cleaned_rows > 0, duplicate_rows, 0)",
+            "error_message": "IF(cleaned_rows > 0, NULL, coalesce(error, 'No clean row is left'))",
         }
         tables = {
             "silver": silver,
-            "row_store": with_columns(upload_rows.with_row_json(silver), stamps),
+            "row_store": upload_rows.row_store_rows(silver),
             "quality": outcomes.where("cleaned_rows > 0"),
             "ledger": with_columns(outcomes, event),
         }
         return tables, row_counts
 
+    def _transform(self, silver: DataFrame) -> DataFrame:
+        for step in self.steps.transforms:
+            changed = silver.transform(step)
+            added = [name for name in changed.columns if name not in silver.columns]
+            silver = upload_rows.with_record(upload_rows.move_into_cells(changed, added))
+        return silver
+
+
+def _count_stored_rows(outcomes: DataFrame, silver: DataFrame) -> DataFrame:
+    """Correct the files' counts for what the user's steps did to their rows."""
+    stored = aggregate(silver, VERSION, "count(*) AS stored_rows", f"sum({upload_rows.NULL_CELLS}) AS stored_nulls")
+    counts = {
+        "cleaned_rows": "coalesce(stored_rows, 0)",
+        "dropped_rows": "dropped_rows + cleaned_rows - coalesce(stored_rows, 0)",
+        "null_cells": "coalesce(stored_nulls, 0)",
+    }
+    return with_columns(join_shuffled(outcomes, stored, VERSION), counts)
+
 
 def _next_files(pending: DataFrame, file_limit: int | None) -> DataFrame | None:
     """The files for one run, fixed so that all its outputs agree on them, or ``None`` if there are none."""

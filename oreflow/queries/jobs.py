@@ -143,7 +143,7 @@ def ad_hoc_serving_sql(spark: SparkSession, data_dir: str, statement: str = SALE
     """An analyst's SQL over the served orders and the run log: by default sales and failed runs by month."""
     source = order_source(spark, data_dir, "source_orders")
     lake = _run_in_new_lake(spark, source)
-    RunLog(lake).append(read_table(spark, data_dir, "job_runs"), "earlier-runs")
+    RunLog(lake).load_history(read_table(spark, data_dir, "job_runs"), "earlier-runs")
     return run_sql(lake, source.dataset, statement)
 
 

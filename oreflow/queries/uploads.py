@@ -1,16 +1,43 @@
 """Queries that read, clean and load the uploaded CSV files."""
 
+import datetime as dt
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from oreflow.functions.csv import CsvFormat
-from oreflow.operators import csv_cleaning, csv_reading, upload_queue, upload_rows
+from oreflow.operators import csv_cleaning, csv_reading, upload_queue, upload_rows, upload_steps
+from oreflow.operators.frames import checkpoint, union_all, with_columns
+from oreflow.operators.lookup import join_lookup
 from oreflow.operators.upload_queue import Scope
+from oreflow.plans import analysis
+from oreflow.plans.steps import Steps
 from oreflow.plans.upload_job import UploadJob
-from oreflow.queries.tables import REPORT_RUN, read_table
+from oreflow.queries.tables import AS_OF, REPORT_RUN, read_table
+from oreflow.runs import RUN_ID
 from oreflow.session import scratch_folder
 from oreflow.sources.inbox import TableInbox
+from oreflow.storage.run_log import RunLog
+from oreflow.storage.snapshots import Lake
+from oreflow.storage.uploads import UploadStore
+
+UPLOADED_ORDER_COLUMNS = {
+    "order_id": "bigint",
+    "customer_name": "string",
+    "category": "string",
+    "value": "double",
+    "quantity": "bigint",
+    "order_date": "string",
+    "region": "string",
+}
+# Four runs of the upload job: when each one started, and which files had reached it.
+_SCHEDULE = {
+    "morning": ("2025-06-28T06:00Z", "source_last_modified < TIMESTAMP_LTZ'2025-06-01 00:00Z'"),
+    "evening": ("2025-06-28T18:00Z", "source_last_modified < TIMESTAMP_LTZ'2025-06-16 00:00Z'"),
+    "catchup": ("2025-06-29T06:00Z", "true"),
+    "retry": ("2025-06-30T06:00Z", "true"),
+}
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> TableInbox:
@@ -21,8 +48,9 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_cleaning.clean_chunks(_inbox(spark, data_dir).chunks())
 
 
-def _job_with_ledger(spark: SparkSession, data_dir: str) -> UploadJob:
-    return UploadJob(spark, scratch_folder(spark, "lake"), earlier_events=read_table(spark, data_dir, "upload_events"))
+def _job_with_ledger(spark: SparkSession, data_dir: str, steps: Steps = Steps()) -> UploadJob:
+    ledger = read_table(spark, data_dir, "upload_events")
+    return UploadJob(spark, scratch_folder(spark, "lake"), steps=steps, earlier_events=ledger)
 
 
 def discover_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +129,7 @@ def ingest_csv_legacy_format(spark: SparkSession, data_dir: str) -> DataFrame:
     job = UploadJob(spark, scratch_folder(spark, "lake"), scope=scope, csv=csv)
     job.run(_inbox(spark, data_dir))
     cells = "inline(arrays_zip(column_names, cells)) AS (column_name, cell)"
-    return job.store.read("silver").selectExpr("source_key", "row_number", cells)
+    return job.store.silver.all().selectExpr("source_key", "row_number", cells)
 
 
 def drain_upload_backlog(spark: SparkSession, data_dir: str, runs: int = 4) -> DataFrame:
@@ -110,3 +138,56 @@ def drain_upload_backlog(spark: SparkSession, data_dir: str, runs: int = 4) -> D
     job.drain(inbox, file_limit=max(math.ceil(job.pending(inbox).count() / runs), 1))
     run_number = "int(substring_index(pipeline_run_id, '-', -1)) AS round_no"
     return job.store.read("ledger").selectExpr("source_key", run_number, "status", "row_count")
+
+
+def ingest_csv_custom_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a run stores after dropping negative values and adding region codes, beside its logged counts."""
+    add_codes = partial(upload_steps.with_region_code, region_codes=read_table(spark, data_dir, "region_codes"))
+    job = _job_with_ledger(spark, data_dir, Steps([upload_steps.without_negative_values, add_codes]))
+    job.run(_inbox(spark, data_dir))
+    logged = job.store.read("ledger").selectExpr(
+        "source_key", "etag AS source_etag", "row_count AS logged_rows", "dropped_rows AS logged_dropped"
+    )
+    code = "get_json_object(row_json, '$.region_code') AS region_code"
+    rows = join_lookup(job.store.read("row_store"), logged, ["source_key", "source_etag"])
+    return rows.selectExpr("source_key", "row_number", code, "row_json", "logged_rows", "logged_dropped")
+
+
+def read_upload_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After four runs on three days, the typed cells of the latest snapshot, of one date's, and of one run's."""
+    lake, objects = Lake(spark, scratch_folder(spark, "lake")), read_table(spark, data_dir, "upload_objects")
+    for run_id, (started, has_arrived) in _SCHEDULE.items():
+        job = UploadJob(spark, lake.files.root, clock=partial(dt.datetime.fromisoformat, started))
+        job.run(TableInbox(objects.where(has_arrived)), run_id)
+    silver = UploadStore(lake).silver
+    reads = {"latest": silver.latest(), "date": silver.latest(dt.date(2025, 6, 28)), "run": silver.of_run("morning")}
+    requested = union_all(rows.selectExpr(f"'{name}' AS request", "*") for name, rows in reads.items())
+    cells = upload_rows.typed_cells(requested)
+    values = ["inferred_type", "integer_value", "number_value", "boolean_value", "text_value"]
+    return cells.selectExpr("request", "source_key", "row_number", "column_name", "dt", f"{RUN_ID} AS run_id", *values)
+
+
+def read_upload_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored uploads that have an order id, as one typed table, whatever their header spelling and column order."""
+    job = UploadJob(spark, scratch_folder(spark, "lake"))
+    job.run(_inbox(spark, data_dir))
+    orders = upload_rows.select_columns(job.store.silver.all(), UPLOADED_ORDER_COLUMNS, required=["order_id"])
+    origin = ["_source_file_key AS source_key", "_row_number AS row_number", "_source_file_etag AS source_etag"]
+    return orders.selectExpr(*origin, *UPLOADED_ORDER_COLUMNS)
+
+
+def load_reporting_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each month of the reporting tables holds once an earlier system's logs and uploads are loaded into them.
+
+    An upload's rows count as processed when its file was last modified.
+    """
+    lake = Lake(spark, scratch_folder(spark, "lake"))
+    silver = upload_rows.stamp_rows(csv_cleaning.clean_rows(checkpoint(_cleaned(spark, data_dir))), REPORT_RUN)
+    history = {
+        "ledger": read_table(spark, data_dir, "upload_events"),
+        "quality": read_table(spark, data_dir, "upload_quality"),
+        "row_store": with_columns(upload_rows.row_store_rows(silver), {"processed_at": "source_last_modified"}),
+    }
+    UploadStore(lake).load_history(history, REPORT_RUN)
+    RunLog(lake).load_history(read_table(spark, data_dir, "job_runs"), REPORT_RUN.run_id)
+    return analysis.monthly_holdings(lake, AS_OF)

@@ -4,7 +4,6 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from oreflow.functions.dates import utc_date
 from oreflow.operators.frames import aggregate, union_all
 from oreflow.operators.inventory import SNAPSHOT_COLUMNS
 from oreflow.operators.lookup import join_lookup, join_shuffled
@@ -32,14 +31,13 @@ class LakeContents:
 
     def snapshots(self) -> DataFrame:
         """The committed snapshots and each upload run's silver rows, shaped as ``inventory.snapshot_files``."""
-        is_upload = f"startswith(folder, '{SILVER_PATH}/load=')"
+        is_upload = f"startswith(folder, '{SILVER_PATH}/dt=')"
         stored = self._data_folders.where(f"is_visible AND (contains(folder, '/attempt=') OR {is_upload})")
-        written_date = "try_cast(regexp_extract(folder, '/dt=([^/]+)') AS DATE)"
         described = stored.selectExpr(
             "*",
             *_as_location("folder"),
             "split_part(folder, '/', 2) AS dataset",
-            f"coalesce({written_date}, {utc_date('last_modified')}) AS dt",
+            "try_cast(regexp_extract(folder, '/dt=([^/]+)') AS DATE) AS dt",
             "regexp_extract(folder, '/(?:run_id=|load=[^_]+_[^_]+_)([^/]+)') AS run_id",
         )
         return described.select(*SNAPSHOT_COLUMNS)
@@ -73,8 +71,8 @@ class LakeContents:
         return texts.selectExpr(f"replace(source_key, '/{MANIFEST}', concat('/attempt=', {attempt})) AS name")
 
     def _visible_loads(self) -> DataFrame:
-        commits = self._files.where(r"source_key RLIKE r'/_(commits|packs)/[^/]+\.json$'").selectExpr(
-            "regexp_extract(source_key, '^(.*)/') AS commit_folder",
+        commits = self._files.where(r"source_key RLIKE r'/_(commits|packs)/[0-9]+/[^/]+\.json$'").selectExpr(
+            "regexp_extract(source_key, '^(.*)/[0-9]+/') AS commit_folder",
             r"regexp_extract(source_key, r'/([^/]+?)(\.append|\.replace)?\.json$') AS name",
             "endswith(source_key, '.replace.json') AS replaces",
         )

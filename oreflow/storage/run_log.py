@@ -6,9 +6,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from oreflow.functions.sql import ddl, literal
+from oreflow.functions.sql import literal
 from oreflow.runs import Clock
 from oreflow.storage.files import new_token
+from oreflow.storage.monthly import MONTH, MonthlyLayout, MonthlyTable
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.tables import TableGroup
 
@@ -33,25 +34,23 @@ RUN_LOG_COLUMNS = {
 
 RowCounts = dict[str, int]
 
-_TABLE = "logs/pipeline_runs"
+_LAYOUT = MonthlyLayout("logs/pipeline_runs", RUN_LOG_COLUMNS, "started_at", ["started_at"])
 
 
 class RunLog:
     """A lake's log, with the ``RUN_LOG_COLUMNS``. Any number of jobs can write to it at once."""
 
     def __init__(self, lake: Lake) -> None:
-        self._group = TableGroup(lake.spark, lake.files, f"{_TABLE}/_commits", shared=True)
+        self._group = TableGroup(lake.spark, lake.files, f"{_LAYOUT.path}/_commits", shared=True)
+        self.table = MonthlyTable(self._group, _LAYOUT)
 
-    def read(self) -> DataFrame:
-        return self._group.read_all(_TABLE, ddl(RUN_LOG_COLUMNS))
+    def read(self, since: dt.datetime | None = None) -> DataFrame:
+        """The entries of all runs, or of those that started ``since`` a time."""
+        return self.table.read(since).drop(MONTH)
 
-    def append(self, entries: DataFrame, key: str) -> None:
-        """Add entries, such as those of an earlier system, unless entries with that key were added before."""
-        if self._group.find(key) is None:
-            load = self._group.begin(key)
-            self._group.write(load, _TABLE, entries)
-            self._group.commit(load)
-            self._group.pack(_TABLE, ddl(RUN_LOG_COLUMNS))
+    def load_history(self, entries: DataFrame, key: str) -> None:
+        """Add the entries of an earlier system, unless entries with that key were added before."""
+        self._append(entries, key, in_ranges=True)
 
     @contextmanager
     def recording(self, job: str, run_ids: Iterable[str], clock: Clock) -> Iterator[dict[str, RowCounts]]:
@@ -67,12 +66,19 @@ class RunLog:
         except BaseException as error:
             try:
                 message = f"{type(error).__name__}: {error}"
-                self.append(self._entries(job, counts, started_at, clock(), message), f"{job}-failed-{new_token()}")
+                self._append(self._entries(job, counts, started_at, clock(), message), f"{job}-failed-{new_token()}")
             except Exception as logging_error:
                 error.add_note(f"The failure could not be logged: {logging_error}")
             raise
         if counts:
-            self.append(self._entries(job, counts, started_at, clock(), None), "-".join([job, *counts]))
+            self._append(self._entries(job, counts, started_at, clock(), None), "-".join([job, *counts]))
+
+    def _append(self, entries: DataFrame, key: str, in_ranges: bool = False) -> None:
+        if self._group.find(key) is None:
+            load = self._group.begin(key)
+            self.table.write(load, entries, in_ranges)
+            self._group.commit(load)
+            self.table.pack_after(load)
 
     def _entries(
         self, job: str, counts: Mapping[str, RowCounts], start: dt.datetime, end: dt.datetime, error: str | None

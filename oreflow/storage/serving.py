@@ -77,7 +77,7 @@ LAYOUTS = {
 
 @dataclass(frozen=True)
 class Publication:
-    """A served run, the load that brought it, and the tables that it filled."""
+    """A served run, a load that brought rows of it, and the tables that this load filled."""
 
     run: Run
     load: str
@@ -95,33 +95,37 @@ class Serving:
     def publish(self, runs: Sequence[Run], tables: Mapping[str, DataFrame], replace: bool = False) -> dict[str, int]:
         """Add the rows of ``runs`` to all the given tables at once, creating any that are missing.
 
-        Runs that are already served add nothing. With ``replace``, all earlier content gives way. Returns the number
-        of rows that each table gained.
+        A table that holds a run already gains nothing from it. With ``replace``, all earlier content gives way.
+        Returns the number of rows that each table gained.
         """
         served = [] if replace else self._publications()
-        served_ids = {publication.run.run_id for publication in served}
-        fresh = sorted(run for run in runs if run.run_id not in served_ids)
-        if not fresh:
-            return dict.fromkeys(tables, 0)
-        if len(fresh) < len(runs):
-            tables = {name: rows_of_runs(rows, fresh) for name, rows in tables.items()}
-
-        load = self._group.begin(fresh[-1].run_id)
-        row_counts = in_parallel(self.spark, lambda name: self._write(load, name, tables[name], fresh), tables)
-        served += [Publication(run, load, list(tables)) for run in fresh]
-        records = [{**each.run.to_record(), "load": each.load, "tables": each.tables} for each in served]
+        held = {(publication.run.run_id, table) for publication in served for table in publication.tables}
+        lacking = {name: sorted(run for run in runs if (run.run_id, name) not in held) for name in tables}
+        row_counts = dict.fromkeys(tables, 0)
+        if not any(lacking.values()):
+            return row_counts
+
+        def write(name: str) -> int:
+            rows = tables[name] if len(lacking[name]) == len(runs) else rows_of_runs(tables[name], lacking[name])
+            return self._write(load, name, rows, lacking[name])
+
+        load = self._group.begin(max(runs).run_id)
+        row_counts |= in_parallel(self.spark, write, filter(lacking.get, tables))
+        served += [Publication(run, load, [name for name in tables if run in lacking[name]]) for run in runs]
+        records = [{**each.run.to_record(), "load": each.load, "tables": each.tables} for each in served if each.tables]
         self._group.commit(load, {"row_counts": row_counts, "runs": records}, replace)
         return row_counts
 
     def runs(self) -> list[Run]:
         """The served runs, oldest first."""
-        return [publication.run for publication in self._publications()]
+        return sorted({publication.run.run_id: publication.run for publication in self._publications()}.values())
 
     def current(self, table: str) -> DataFrame:
         """A table's rows of the current run. Reports read these, or each run would add to their totals again."""
-        newest = self._publications()[-1:]
+        publications = self._publications()
+        newest = [each for each in publications if each.run.run_id == publications[-1].run.run_id]
         rows = self._read(table, newest).drop(LAYOUTS[table].partition)
-        return rows_of_runs(rows, [publication.run for publication in newest])
+        return rows_of_runs(rows, [publication.run for publication in newest[-1:]])
 
     def history(self, table: str) -> DataFrame:
         """A table's rows of all served runs, with its partition column to filter on."""
@@ -173,8 +177,7 @@ class Serving:
             # One run has one processing time, so the only large table is already sorted and within one partition.
             return self._group.write(load, path, rows, subfolder=f"{layout.partition}={runs[0].time:%Y-%m}")
         placed = with_columns(rows, {layout.partition: layout.partition_value})
-        ordered = placed.sortWithinPartitions(layout.partition, *layout.order)
-        return self._group.write(load, path, ordered, [layout.partition])
+        return self._group.write(load, path, placed, [layout.partition], layout.order)
 
 
 def _loads_of(table: str, publications: Iterable[Publication]) -> list[str]:

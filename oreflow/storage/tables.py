@@ -3,13 +3,15 @@
 ::
 
     <root>/<table>/load=<number>_<token>_<key>/part-*.parquet
-    <root>/<commits>/<number>_<token>_<key>.<append or replace>.json
+    <root>/<commits>/<page>/<number>_<token>_<key>.<append or replace>.json
+    <root>/<commits>_by_key/<key>/<number>_<token>_<key>.load
 
 A load's key says what it carries, such as a run id, so that a repeated load can be recognised. A replacing load
-hides all earlier ones.
+hides all earlier ones. Commits lie in numbered pages, so that finding the latest ones lists only the last page.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,7 @@ from oreflow.storage.files import Files, new_token, path_segment
 # keeps a trickle of changes from rewriting a huge table again and again.
 COMPACT_AFTER_LOADS = 16
 COMPACT_AFTER_SHARE = 0.1
-# A log gains a tiny folder with every run. This many of them are copied into one, which readers then use instead.
-LOADS_PER_PACK = 200
+COMMITS_PER_PAGE = 200
 
 
 class OverlappingWrite(Exception):
@@ -35,96 +36,96 @@ class OverlappingWrite(Exception):
 class TableGroup:
     """Tables whose loads are committed together, in the folder ``commits``.
 
-    Unless the group is ``shared``, a load fails if another was committed since it began. That is a check and no lock:
-    it misses only two commits in the same instant.
+    A load fails if another was committed since it began or, in a ``shared`` group, if a whole page of them was. That is
+    a check and no lock: it misses only two commits in the same instant.
     """
 
     def __init__(self, spark: SparkSession, files: Files, commits: str = "_commits", shared: bool = False) -> None:
         self.spark = spark
-        self._files = files
+        self.files = files
+        self.allowed_lag = COMMITS_PER_PAGE if shared else 0
         self._commits = commits
-        self._shared = shared
 
-    def loads(self) -> list[str]:
-        """The visible loads, oldest first."""
+    def loads(self, after: int = 0) -> list[str]:
+        """The visible loads with a number above ``after``, oldest first."""
         visible = []
-        for path in self._files.find(f"{self._commits}/*.json"):
-            load, mode, _ = path.rpartition("/")[2].rsplit(".", 2)
-            if mode == "replace":
-                visible.clear()
+        for load, mode in self._newest_first():
+            if number_of(load) <= after:
+                break
             visible.append(load)
-        return visible
+            if mode == "replace":
+                break
+        return visible[::-1]
 
     def find(self, key: str) -> str | None:
-        """The visible load with that key."""
-        return next((load for load in reversed(self.loads()) if load.split("_", 2)[2] == path_segment(key)), None)
+        """The latest committed load with that key."""
+        tried = self.files.find(f"{self._commits}_by_key/{path_segment(key)}/*.load")
+        return max(filter(self.is_committed, (PurePosixPath(path).stem for path in tried)), default=None)
+
+    def is_committed(self, load: str) -> bool:
+        return any(map(self.files.exists, self._commit_paths(load)))
 
     def details(self, load: str) -> dict[str, Any]:
         """What was recorded with a load's commit."""
-        (path,) = self._files.find(f"{self._commits}/{load}.*.json")
-        return self._files.read_json(path)
+        return self.files.read_json(next(filter(self.files.exists, self._commit_paths(load))))
 
     def latest_details(self) -> dict[str, Any]:
-        loads = self.loads()
-        return self.details(loads[-1]) if loads else {}
+        return next((self.details(load) for load, _ in self._newest_first()), {})
 
     def begin(self, key: str) -> str:
         """The name of a new load."""
         return f"{self._last_number() + 1:09d}_{new_token()}_{path_segment(key)}"
 
     def write(
-        self, load: str, table: str, rows: DataFrame, partition_by: Sequence[str] = (), subfolder: str = ""
+        self,
+        load: str,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        order: Sequence[str] = (),
+        subfolder: str = "",
     ) -> int:
-        """Write a load's rows for one table, and return their number."""
+        """Write a load's rows for one table, in ``order`` inside each file, and return their number."""
         counted, counts = observe(rows, {"rows": "count(*)"})
-        counted.write.partitionBy(*partition_by).parquet(self._files.write_uri(f"{table}/load={load}/{subfolder}"))
+        ordered = counted.sortWithinPartitions(*partition_by, *order) if order else counted
+        ordered.write.partitionBy(*partition_by).parquet(self.files.write_uri(f"{table}/load={load}/{subfolder}"))
         return counts.get["rows"]
 
     def commit(self, load: str, details: Mapping[str, Any] | None = None, replace: bool = False) -> None:
         """Make all that a load wrote visible, and with ``replace`` hide the loads before it."""
-        if not self._shared and self._last_number() >= _number_of(load):
-            raise OverlappingWrite(f"Another job has written to {self._files.write_uri(self._commits)} meanwhile")
-        self._files.create_json(f"{self._commits}/{load}.{'replace' if replace else 'append'}.json", details or {})
+        if self._last_number() >= number_of(load) + self.allowed_lag:
+            raise OverlappingWrite(f"Another job has written to {self.files.write_uri(self._commits)} meanwhile")
+        self.files.create(f"{self._commits}_by_key/{load.split('_', 2)[2]}/{load}.load", b"")
+        appending, replacing = self._commit_paths(load)
+        self.files.create_json(replacing if replace else appending, details or {})
 
     def holds(self, table: str, loads: Sequence[str]) -> bool:
         """Whether the folders of these loads are all there."""
-        return {f"{table}/load={load}" for load in loads} <= set(self._files.find(f"{table}/load=*"))
+        return {f"{table}/load={load}" for load in loads} <= set(self.files.find(f"{table}/load=*"))
 
     def read(self, table: str, schema: StructType | str, loads: Sequence[str], partitioned: bool = False) -> DataFrame:
         """The rows of some loads. If they are ``partitioned``, the schema includes their partition columns."""
         reader = self.spark.read.schema(schema)
-        folders = [self._files.read_uri(f"{table}/load={load}") for load in loads]
+        folders = [self.files.read_uri(f"{table}/load={load}") for load in loads]
         if not (partitioned and folders):
             return reader.parquet(*folders)
-        return reader.option("basePath", self._files.write_uri(table)).parquet(*folders).drop("load")
+        return reader.option("basePath", self.files.write_uri(table)).parquet(*folders).drop("load")
 
-    def read_all(self, table: str, schema: StructType | str) -> DataFrame:
-        """The rows of all visible loads, taken from packs where there are any."""
-        packs, unpacked = self._packs(table)
-        return self.read(table, schema, packs + unpacked)
+    def _commit_paths(self, load: str) -> list[str]:
+        page = number_of(load) // COMMITS_PER_PAGE
+        return [f"{self._commits}/{page:07d}/{load}.{mode}.json" for mode in ("append", "replace")]
 
-    def pack(self, table: str, schema: StructType | str) -> None:
-        """Copy a table's latest loads into one folder, once there are ``LOADS_PER_PACK`` of them."""
-        _, unpacked = self._packs(table)
-        if len(unpacked) >= LOADS_PER_PACK:
-            pack = self.begin("pack")
-            self.write(pack, table, self.read(table, schema, unpacked).hint("rebalance"))
-            self._files.create_json(f"{table}/_packs/{pack}.json", {"pack": pack, "loads": unpacked})
+    def _newest_first(self) -> Iterator[list[str]]:
+        """Each commit's load and mode. A page is listed only once it is reached."""
+        for page in reversed(self.files.find(f"{self._commits}/*")):
+            for path in reversed(self.files.find(f"{page}/*.json")):
+                yield PurePosixPath(path).stem.rsplit(".", 1)
 
     def _last_number(self) -> int:
-        return max(map(_number_of, self.loads()), default=0)
+        return next((number_of(load) for load, _ in self._newest_first()), 0)
 
-    def _packs(self, table: str) -> tuple[list[str], list[str]]:
-        """A table's packs, and the loads that are in none. Of packs that two jobs made at once, one is ignored."""
-        packs, unpacked = [], set(self.loads())
-        for record in map(self._files.read_json, self._files.find(f"{table}/_packs/*.json")):
-            if unpacked.issuperset(record["loads"]):
-                packs.append(record["pack"])
-                unpacked.difference_update(record["loads"])
-        return packs, sorted(unpacked)
 
-
-def _number_of(load: str) -> int:
+def number_of(load: str) -> int:
     return int(load.partition("_")[0])
 
 
@@ -135,13 +136,17 @@ class AppendTable:
         self._group = TableGroup(spark, Files(spark, root))
 
     def exists(self) -> bool:
-        return bool(self._group.loads())
+        return bool(self._group.latest_details())
 
     def has(self, key: str) -> bool:
         """Whether a load with that key was committed."""
         return self._group.find(key) is not None
 
-    def append(self, rows: DataFrame, key: str) -> int:
+    def notes(self, key: str) -> dict[str, Any]:
+        """What the load with that key recorded together with its rows."""
+        return self._group.details(self._group.find(key))["notes"]
+
+    def append(self, rows: DataFrame, key: str, notes: Mapping[str, Any] | None = None) -> int:
         """Add rows, unless a load with that key is already there. Returns the number of rows in that load."""
         if load := self._group.find(key):
             return self._group.details(load)["row_count"]
@@ -151,7 +156,8 @@ class AppendTable:
                 raise TypeError(f"The column {field.name} is stored as {fields[field.name].dataType.simpleString()}")
         load = self._group.begin(key)
         row_count = self._group.write(load, "rows", rows)
-        self._group.commit(load, {"row_count": row_count, "schema": StructType(list(fields.values())).jsonValue()})
+        schema = StructType(list(fields.values()))
+        self._group.commit(load, {"row_count": row_count, "schema": schema.jsonValue(), "notes": notes or {}})
         return row_count
 
     def read(self, key: str | None = None) -> DataFrame:
@@ -179,11 +185,11 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def exists(self) -> bool:
-        return bool(self._group.loads())
+        return bool(self._group.latest_details())
 
     def has(self, key: str) -> bool:
         """Whether a change with that key was made since the last compaction, or led to it."""
-        return self._group.find(key) is not None
+        return self._group.find(key) in self._group.loads()
 
     def notes(self) -> dict[str, Any]:
         """What the last change recorded together with its rows."""

@@ -1,12 +1,15 @@
 """The four tables of the upload job. A run's rows appear in all of them at once, or in none."""
 
-from collections.abc import Mapping
+import datetime as dt
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame
 
-from oreflow.functions.sql import ddl
+from oreflow.functions.sql import ddl, literal
 from oreflow.runs import EXTRACTED_AT, RUN_ID, SILVER_PROCESSED_AT, SOURCE_TABLE, Run
 from oreflow.session import in_parallel
+from oreflow.storage.monthly import MONTH, MonthlyLayout, MonthlyTable
 from oreflow.storage.run_log import RowCounts
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.tables import TableGroup
@@ -14,7 +17,9 @@ from oreflow.storage.tables import TableGroup
 SILVER_COLUMNS = {
     "source_key": "string",
     "etag": "string",
+    "source_last_modified": "timestamp",
     "row_number": "bigint",
+    "record": "variant",
     "column_names": "array<string>",
     "column_types": "array<string>",
     "cells": "array<string>",
@@ -58,30 +63,83 @@ LEDGER_COLUMNS = {
 }
 
 SILVER_PATH = "silver/csv_upload"
-_TABLES = {
-    "silver": (SILVER_PATH, SILVER_COLUMNS),
-    "row_store": ("uploads/csv_clean_rows", ROW_STORE_COLUMNS),
-    "quality": ("uploads/csv_quality_metrics", QUALITY_COLUMNS),
-    "ledger": ("uploads/csv_upload_events", LEDGER_COLUMNS),
+LAYOUTS = {
+    "row_store": MonthlyLayout(
+        "uploads/csv_clean_rows", ROW_STORE_COLUMNS, "processed_at", ["processed_at", "source_key", "row_number"]
+    ),
+    "quality": MonthlyLayout(
+        "uploads/csv_quality_metrics", QUALITY_COLUMNS, "processed_at", ["processed_at", "source_key"]
+    ),
+    "ledger": MonthlyLayout(
+        "uploads/csv_upload_events", LEDGER_COLUMNS, "processed_at", ["source_key", "etag", "processed_at"]
+    ),
 }
 
 
+class UploadSilver:
+    """The clean rows of uploads, as one snapshot for each run that stored any, under the run's date.
+
+    Reads have the ``SILVER_COLUMNS`` and that date as ``dt``. They pass over half-written snapshots, and give no rows
+    where no snapshot matches.
+    """
+
+    def __init__(self, group: TableGroup) -> None:
+        self._group = group
+
+    def dates(self) -> list[dt.date]:
+        """The dates that hold a snapshot, newest first."""
+        return [date for date in self._folder_dates() if any(self._snapshots([date]))]
+
+    def latest(self, date: dt.date | None = None) -> DataFrame:
+        """The newest snapshot of all, or of exactly that date."""
+        return self._read(islice(self._snapshots([date] if date else self._folder_dates()), 1))
+
+    def of_run(self, run_id: str) -> DataFrame:
+        """One run's snapshot, whatever its date."""
+        if (load := self._group.find(run_id)) is None:
+            return self._read([])
+        return self._read(self._group.files.find(f"{SILVER_PATH}/dt={self._group.details(load)['date']}/load={load}"))
+
+    def of_loads(self, loads: Iterable[str]) -> DataFrame:
+        wanted, folders = set(loads), self._group.files.find(f"{SILVER_PATH}/dt=*/load=*")
+        return self._read(folder for folder in folders if _load(folder) in wanted)
+
+    def all(self) -> DataFrame:
+        """All snapshots together, which hold every loaded file version once."""
+        return self.of_loads(self._group.loads())
+
+    def _folder_dates(self) -> list[dt.date]:
+        folders = self._group.files.find(f"{SILVER_PATH}/dt=????-??-??")
+        return [dt.date.fromisoformat(folder.rpartition("=")[2]) for folder in reversed(folders)]
+
+    def _snapshots(self, dates: Iterable[dt.date]) -> Iterator[str]:
+        for date in dates:
+            folders = reversed(self._group.files.find(f"{SILVER_PATH}/dt={date}/load=*"))
+            yield from (folder for folder in folders if self._group.is_committed(_load(folder)))
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        reader = self._group.spark.read.schema(ddl(SILVER_COLUMNS | {"dt": "date"}))
+        if uris := [self._group.files.read_uri(folder) for folder in folders]:
+            reader = reader.option("basePath", self._group.files.write_uri(SILVER_PATH))
+        return reader.parquet(*uris).drop("load")
+
+
+def _load(folder: str) -> str:
+    return folder.rpartition("/load=")[2]
+
+
 class UploadStore:
-    """The tables ``silver``, ``row_store`` (each clean row as JSON), ``quality`` and ``ledger`` in a lake."""
+    """A lake's upload ``silver``, and the ``tables`` row_store (each clean row as JSON), quality and ledger."""
 
     def __init__(self, lake: Lake) -> None:
         self._group = TableGroup(lake.spark, lake.files, "uploads/_commits")
+        self.silver = UploadSilver(self._group)
+        self.tables = {name: MonthlyTable(self._group, layout) for name, layout in LAYOUTS.items()}
 
-    def read(self, table: str, run_id: str | None = None) -> DataFrame:
-        """A table's rows of all runs, or of one. A blank or unknown id gives no rows."""
-        if run_id is None:
-            return self._group.read_all(*_path_and_schema(table))
-        load = self._group.find(run_id)
-        return self._group.read(*_path_and_schema(table), [load] if load else [])
-
-    def read_latest(self, table: str) -> DataFrame:
-        """A table's rows of the newest run."""
-        return self._group.read(*_path_and_schema(table), self._group.loads()[-1:])
+    def read(self, table: str, run_id: str | None = None, since: dt.datetime | None = None) -> DataFrame:
+        """The rows of one of the ``tables``: all, those of one run, or those processed ``since`` a time."""
+        rows = self.tables[table].read(since).drop(MONTH)
+        return rows if run_id is None else rows.where(f"pipeline_run_id = {literal(run_id)}")
 
     def find_run(self, run_id: str) -> tuple[Run, RowCounts] | None:
         """A stored run, with the row counts for its log entry."""
@@ -94,19 +152,27 @@ class UploadStore:
         """Name a run's load. Do so before reading the ledger, so that a run which overlaps another is noticed."""
         return self._group.begin(run.run_id)
 
-    def add_run(self, load: str, run: Run, tables: Mapping[str, DataFrame], row_counts: RowCounts) -> None:
-        """Write a run's rows to all four tables, then commit them together."""
+    def add_run(
+        self, load: str, run: Run, tables: Mapping[str, DataFrame], row_counts: RowCounts, in_ranges: bool = False
+    ) -> None:
+        """Write a run's rows to ``silver``, if it has any, and to the ``tables``, then commit them together."""
 
-        def write(table: str) -> int:
-            path, columns = _TABLES[table]
-            return self._group.write(load, path, tables[table].selectExpr(*columns))
+        def write(name: str) -> int:
+            if name == "silver":
+                return self._group.write(load, f"{SILVER_PATH}/dt={run.date}", tables[name].select(*SILVER_COLUMNS))
+            return self.tables[name].write(load, tables[name], in_ranges)
 
-        in_parallel(self._group.spark, write, _TABLES)
+        in_parallel(self._group.spark, write, [name for name in tables if name != "silver" or row_counts["silver"]])
         self._group.commit(load, {**run.to_record(), "row_counts": row_counts})
         for log in ("quality", "ledger"):
-            self._group.pack(*_path_and_schema(log))
+            self.tables[log].pack_after(load)
 
+    def load_history(self, tables: Mapping[str, DataFrame], run: Run) -> None:
+        """Add an earlier system's rows to some of the ``tables``, unless a run with that id did so before."""
+        if self.find_run(run.run_id) is None:
+            self.add_run(self.begin(run), run, tables, {}, in_ranges=True)
 
-def _path_and_schema(table: str) -> tuple[str, str]:
-    path, columns = _TABLES[table]
-    return path, ddl(columns)
+    def replace_row_store(self, from_silver: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the row store's content by what a function makes of all of silver. Returns the number of rows."""
+        loads = self._group.loads()
+        return self.tables["row_store"].replace(loads, from_silver(self.silver.of_loads(loads)))

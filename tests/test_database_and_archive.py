@@ -14,7 +14,7 @@ from oreflow.plans.archive_job import run_archive_job
 from oreflow.sources.database import Database, TableNotFound
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake
-from tests.support import Stopped, assert_rows, day, frame, stopping_at_commit, utc
+from tests.support import Stopped, assert_rows, day, files_under, frame, stopping_at_commit, utc
 
 SCHEMA = "`Order No` bigint, value decimal(12,2), notes string, order_date date, created_at timestamp"
 ROWS = [
@@ -123,3 +123,13 @@ def test_staging_grows_by_run_but_not_by_restart(spark, lake_root):
     assert_rows(staged.selectExpr("ingested_at_2", "isnull(ingested_at)"), [("own", False)] * 2)
     with pytest.raises(ValueError, match="table or a query"):
         run_archive_job(spark, lake_root, "nothing")
+
+
+def test_a_repeated_run_leaves_one_archive_even_on_a_later_day(spark, lake_root):
+    def archive(run_id, time):
+        return run_archive_job(spark, lake_root, "once", query="SELECT 1 AS n", run_id=run_id, clock=lambda: utc(time))
+
+    first, files = archive("slot_1", "2025-01-01"), files_under(lake_root)
+    again = archive("slot_1", "2025-01-02")
+    assert (again.folder, again.manifest, files_under(lake_root)) == (first.folder, first.manifest, files)
+    assert archive("slot", "2025-01-01").folder != first.folder

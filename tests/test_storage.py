@@ -2,21 +2,25 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from oreflow.operators.frames import union_all
 from oreflow.operators.inventory import catalog_entries
 from oreflow.operators.lineage import stamp_extract
 from oreflow.plans.incremental import update_catalog
+from oreflow.plans.reports import REPORTS, Stored
 from oreflow.plans.stages import import_extracts
 from oreflow.runs import utc_now
-from oreflow.storage import tables
+from oreflow.storage import monthly, tables
 from oreflow.storage.contents import LakeContents
+from oreflow.storage.monthly import MonthlyLayout, MonthlyTable
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.serving import Serving
 from oreflow.storage.snapshots import Lake
-from oreflow.storage.tables import AppendTable, KeyedTable
-from tests.support import Stopped, assert_rows, day, files_under, frame, run_at, stopping_at_commit, table_of
+from oreflow.storage.tables import AppendTable, KeyedTable, TableGroup
+from oreflow.storage.uploads import UploadStore
+from tests.support import Stopped, assert_rows, day, files_under, frame, run_at, stopping_at_commit, table_of, utc
 
 EARLY = run_at("z-early", "2025-01-01T10:00")
 NOON = run_at("007", "2025-01-02T12:00")
@@ -111,13 +115,47 @@ def test_a_large_keyed_table_is_rewritten_only_for_many_changes(spark, lake_root
 
 
 def test_a_long_log_is_read_from_few_folders(spark, lake, monkeypatch):
-    monkeypatch.setattr(tables, "LOADS_PER_PACK", 3)
+    monkeypatch.setattr(monthly, "LOADS_PER_PACK", 3)
+    monkeypatch.setattr(tables, "COMMITS_PER_PAGE", 2)
     log = RunLog(lake)
     for number in range(7):
         with log.recording("job", [f"run-{number}"], utc_now):
             pass
     assert_rows(log.read().select("run_id"), [(f"run-{number}",) for number in range(7)])
-    assert len(log.read().inputFiles()) == 3
+    assert len(log.read().inputFiles()) == 2
+
+
+def test_a_slow_writer_of_a_shared_log_is_not_lost_to_a_pack(spark, lake, monkeypatch):
+    monkeypatch.setattr(monthly, "LOADS_PER_PACK", 2)
+    group = TableGroup(spark, lake.files, shared=True)
+    log = MonthlyTable(group, MonthlyLayout("log", {"name": "string", "time": "timestamp"}, "time", ["time"]))
+
+    def finish(load, name):
+        log.write(load, frame(spark, "name string, time timestamp", [(name, EARLY.time)]))
+        group.commit(load)
+        log.pack_after(load)
+
+    slow = group.begin("slow")
+    for name in ("a", "b", "c"):
+        finish(group.begin(name), name)
+    finish(slow, "slow")
+    assert_rows(log.read().select("name"), [("a",), ("b",), ("c",), ("slow",)])
+
+
+def test_reporting_tables_are_sorted_by_month_and_a_recent_report_opens_no_older_month(spark, lake):
+    times = ["2025-06-30T01:00", "2025-05-31T23:59:59.999999", "2025-06-01", "2025-06-24", "2024-06-25"]
+    events = [{"source_key": key, "status": "failed", "processed_at": utc(time)} for time in times for key in "ba"]
+    store = UploadStore(lake)
+    for _ in range(2):
+        store.load_history({"ledger": table_of(spark, "upload_events", events)}, EARLY)
+
+    months = {path.parent.name: path for path in Path(lake.files.root).rglob("part-*.parquet")}
+    june = pq.read_table(months.pop("partition_month=202506"), columns=["source_key", "processed_at"])
+    assert len(june) == 6 and june == june.sort_by([("source_key", "ascending"), ("processed_at", "ascending")])
+    assert months.keys() == {"partition_month=202406", "partition_month=202505"}
+    for path in months.values():
+        path.write_text("deliberately corrupted for the test")
+    assert_rows(REPORTS["csv_status_mix"](Stored(lake, utc("2025-06-30T20:00"))), [("failed", 4)])
 
 
 def test_only_failed_attempts_and_replaced_loads_are_unused(spark, lake, monkeypatch):
@@ -128,7 +166,7 @@ def test_only_failed_attempts_and_replaced_loads_are_unused(spark, lake, monkeyp
     table.upsert(ids(spark, 1), "old")
     table.replace(ids(spark, 2), "new.replace")
     table.upsert(ids(spark, 3), "newer")
-    monkeypatch.setattr(tables, "LOADS_PER_PACK", 1)
+    monkeypatch.setattr(monthly, "LOADS_PER_PACK", 1)
     with RunLog(lake).recording("job", ["run"], utc_now):
         pass
 
@@ -174,3 +212,11 @@ def test_publishing_several_runs_skips_those_already_served(spark, lake):
     assert serving.publish(runs, {"silver": rows}) == {"silver": 2}
     assert_rows(serving.history("silver").select("id", "_pipeline_run_id"), enumerate(run.run_id for run in runs))
     assert_rows(serving.current("silver").select("id"), [(2,)])
+
+
+def test_a_partly_published_run_gains_the_tables_that_it_lacks(spark, lake):
+    serving, silver = Serving(lake, "orders"), ids(spark, 1, 2)
+    daily = frame(spark, "order_date date, order_count bigint", [(EARLY.date, 2)])
+    serving.publish([EARLY], {"silver": silver})
+    assert serving.publish([EARLY], {"silver": silver, "daily": daily}) == {"silver": 0, "daily": 1}
+    assert (serving.runs(), serving.current("silver").count(), serving.current("daily").count()) == ([EARLY], 2, 1)

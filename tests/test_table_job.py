@@ -150,7 +150,7 @@ def test_backfill_resumes_and_rebuild_recovers_damaged_serving_tables(lake_with_
     )
 
     layers = {layer: files_under(Path(lake_root, layer)) for layer in ("bronze", "silver", "gold")}
-    next(Path(lake_root, "serving/orders/_commits").glob("*.json")).write_text("deliberately corrupted for the test")
+    next(Path(lake_root, "serving/orders/_commits").rglob("*.json")).write_text("deliberately corrupted for the test")
     recovery.rebuild_serving(lake, "orders")
     assert_rows(serving.history("daily").select("_pipeline_run_id", "total_revenue"), [("run-3", 6.0)])
     assert serving.runs() == [THIRD] and layers == {layer: files_under(Path(lake_root, layer)) for layer in layers}

@@ -1,8 +1,10 @@
 """The upload job: versions, retries, stops and user steps."""
 
+import hashlib
 import json
 import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -10,13 +12,17 @@ from oreflow.operators.checks import CheckFailed
 from oreflow.operators.frames import with_columns
 from oreflow.operators.monitoring import cross_check_uploads
 from oreflow.operators.upload_queue import Scope
-from oreflow.operators.upload_rows import as_table, cell
+from oreflow.operators.upload_rows import as_table, cell, select_columns
+from oreflow.plans.analysis import run_sql
+from oreflow.plans.recovery import rebuild_row_store
 from oreflow.plans.steps import Steps
 from oreflow.plans.upload_job import UploadJob
-from oreflow.sources.inbox import FolderInbox, TableInbox
+from oreflow.sources.inbox import CONTENT_WAS_READ, FolderInbox, TableInbox
+from oreflow.storage.files import Files
 from oreflow.storage.run_log import RunLog
 from oreflow.storage.tables import OverlappingWrite
-from tests.support import Stopped, assert_rows, object_table, rows_of, stopping_at_commit, write_files
+from tests.long_history import age_lake
+from tests.support import Stopped, assert_rows, day, object_table, rows_of, stopping_at_commit, utc, write_files
 
 STOCK = b"SKU,On Hand,Checked?,Serial\n a ,1,true,1\na,01,true,1\n,,,\nb,2.5,NA," + b"9" * 30 + b"\n"
 # Made up for the tests, and deliberately broken.
@@ -37,7 +43,7 @@ def test_a_folder_is_loaded_once_per_version_and_failures_are_retried(spark, tmp
     write_files(Path(inbox), {"csv_upload/stock.csv": b"Other\nx\n"})
     second = job.run(inbox)
     assert_rows(events(job, second), [("csv_upload/stock.csv", "success", 1), ("bad.csv", "failed", 0)])
-    ((row_json,),) = rows_of(job.store.read_latest("row_store").select("row_json"))
+    ((row_json,),) = rows_of(job.store.read("row_store", second.run_id).select("row_json"))
     assert json.loads(row_json).items() >= {"other": "x", "_pipeline_run_id": second.run_id}.items()
 
     runs = RunLog(job.lake).read()
@@ -45,13 +51,13 @@ def test_a_folder_is_loaded_once_per_version_and_failures_are_retried(spark, tmp
     audit = cross_check_uploads(job.store.read("ledger"), job.store.read("quality"), runs)
     assert [row[3:] for row in rows_of(audit)] == [(1, 1, 1, True, True)] * 3
 
-    silver = job.store.read("silver", first.run_id)
+    silver = job.store.silver.of_run(first.run_id)
     table = as_table(silver, *silver.select("source_key", "etag").first())
     assert_rows(
         table.select("sku", "on_hand", "checked", "serial", "_row_number", "_source_table"),
         [("a", 1.0, True, "1", 1, "csv_upload"), ("b", 2.5, None, "9" * 30, 2, "csv_upload")],
     )
-    assert job.store.read("silver", "").isEmpty() and job.store.read("silver", "unknown").isEmpty()
+    assert job.store.silver.of_run("").isEmpty() and job.store.silver.of_run("unknown").isEmpty()
 
 
 def test_an_inventory_stands_in_for_the_listing_and_matches_an_earlier_ledger(spark, tmp_path, lake_root):
@@ -120,3 +126,121 @@ def test_user_steps(spark, lake_root):
     sinks = [lambda rows, run: delivered.extend(rows_of(rows.selectExpr(cell("sku"))))]
     UploadJob(spark, lake_root, steps=Steps([in_capitals], [skus_are_capitals], sinks)).run(inbox)
     assert_rows(delivered, [("A",), ("B",)])
+
+
+def test_added_columns_are_stored_and_the_logs_count_what_the_steps_left(spark, lake_root):
+    def in_stock(rows):
+        return rows.where("record:on_hand::double > 0")
+
+    def with_more_columns(rows):
+        return rows.selectExpr("*", "record:on_hand::int * 2 AS doubled", "row_number > 1 AS sku", "NULL AS note")
+
+    files = {"stock.csv": b"SKU,On Hand\na,1\nb,0\n,\nc,3\nc,3\n", "sold_out.csv": b"on_hand\n0\n0\n"}
+    job = UploadJob(spark, lake_root, steps=Steps([in_stock, with_more_columns]))
+    job.run(TableInbox(object_table(spark, files)))
+
+    wanted = {"sku": "boolean", "doubled": "int", "note": "string"}
+    stored = select_columns(job.store.silver.all(), wanted).select("_row_number", *wanted)
+    assert_rows(stored, [(1, False, 2, None), (3, True, 6, None)])
+    assert_rows(run_sql(job.lake, "orders", "SELECT sum(record:doubled::bigint) FROM csv_silver"), [(8,)])
+    row_json = job.store.read("row_store").where("row_number = 3").first().row_json
+    assert json.loads(row_json).items() >= {"sku": True, "on_hand": 3, "doubled": 6, "note": None}.items()
+
+    logged = job.store.read("ledger").select("source_key", "status", "row_count", "dropped_rows", "duplicate_rows")
+    assert_rows(logged, [("stock.csv", "success", 2, 2, 1), ("sold_out.csv", "failed", 0, 0, 0)])
+    counts = ["raw_rows", "cleaned_rows", "dropped_rows", "duplicate_rows", "null_cells"]
+    assert_rows(job.store.read("quality").select(*counts), [(5, 2, 2, 1, 2)])
+    assert_rows(RunLog(job.lake).read().select("rows_extracted", "rows_silver"), [(7, 2)])
+
+
+def test_a_version_in_a_folder_is_its_bytes(spark, tmp_path, lake_root, monkeypatch):
+    monkeypatch.setattr("oreflow.sources.inbox.DIGEST_PART_BYTES", 5)
+    job, folder = UploadJob(spark, lake_root), tmp_path / "inbox"
+
+    def upload(content, modified):
+        write_files(folder, {"a.csv": content})
+        os.utime(folder / "a.csv", (modified, modified))
+
+    upload(b"n\n1\n", 1000)
+    job.run(folder)
+    upload(b"n\n1\n", 2000)
+    assert job.run(folder) is None
+    upload(b"n\n1\n2\n", 3000)
+    job.run(folder)
+    upload(b"n\n1\n3\n", 3000)
+    assert job.run(folder) is None
+    job.run(FolderInbox(spark, str(folder), verify=True))
+
+    def in_two_parts(content):
+        return hashlib.md5(hashlib.md5(content[:5]).digest() + hashlib.md5(content[5:]).digest()).hexdigest() + "-2"
+
+    etags = [hashlib.md5(b"n\n1\n").hexdigest(), in_two_parts(b"n\n1\n2\n"), in_two_parts(b"n\n1\n3\n")]
+    assert_rows(job.store.read("ledger").select("etag", "row_count"), zip(etags, [1, 2, 2], strict=True))
+
+
+def test_a_stream_retries_a_file_that_it_could_not_open_but_not_a_faulty_one(spark, tmp_path, lake_root):
+    files = {"late.csv": STOCK, "bad.csv": BROKEN}
+    job, inventory = UploadJob(spark, lake_root), object_table(spark, files)
+    inbox = FolderInbox(spark, str(tmp_path), listing=inventory.drop("content"))
+    times = dict(rows_of(inventory.select("source_key", "source_last_modified")))
+
+    def poll_after_arrival_of(key):
+        write_files(tmp_path, {key: files[key]})
+        os.utime(tmp_path / key, (times[key].timestamp(),) * 2)
+        return events(job, job.run(inbox, settled_by=CONTENT_WAS_READ))
+
+    assert_rows(poll_after_arrival_of("bad.csv"), [("bad.csv", "failed", 0), ("late.csv", "failed", 0)])
+    assert_rows(poll_after_arrival_of("late.csv"), [("late.csv", "success", 2)])
+
+
+def test_silver_is_read_by_date_and_a_run_without_rows_leaves_no_snapshot(spark, lake_root):
+    def run(run_id, time, *keys):
+        inbox = TableInbox(object_table(spark, dict.fromkeys(keys, b"n\n1\n") | {"bad.csv": BROKEN}))
+        UploadJob(spark, lake_root, clock=lambda: utc(time)).run(inbox, run_id)
+
+    run("z", "2025-01-01T06:00", "a.csv")
+    run("y", "2025-01-01T18:00", "b.csv")
+    run("x", "2025-01-02", "c.csv")
+    run("retry", "2025-01-03")
+    with stopping_at_commit("uploads/"), pytest.raises(Stopped):
+        run("stopped", "2025-01-04", "d.csv")
+
+    silver, first, second = UploadJob(spark, lake_root).store.silver, day("2025-01-01"), day("2025-01-02")
+    assert silver.dates() == [second, first]
+    reads = [silver.latest(), silver.latest(first), silver.of_run("z")]
+    reads += [silver.latest(day("2025-01-03")), silver.of_run("retry"), silver.of_run("stopped")]
+    expected = [[("c.csv", second)], [("b.csv", first)], [("a.csv", first)], [], [], []]
+    assert [rows_of(rows.select("source_key", "dt")) for rows in reads] == expected
+
+
+def test_the_row_store_is_rebuilt_from_silver_alone_and_grows_on(spark, lake_root):
+    job = UploadJob(spark, lake_root)
+    for key in ("a.csv", "b.csv"):
+        job.run(TableInbox(object_table(spark, {key: STOCK})))
+    before = {table: rows_of(job.store.read(table)) for table in job.store.tables}
+    for path in Path(lake_root, "uploads/csv_clean_rows").rglob("*.parquet"):
+        path.write_text("deliberately corrupted for the test")
+
+    with stopping_at_commit("_packs"), pytest.raises(Stopped):
+        rebuild_row_store(job.lake)
+    assert [rebuild_row_store(job.lake) for _ in range(2)] == [4, 4]
+    for table, rows in before.items():
+        assert_rows(job.store.read(table), rows)
+    job.run(TableInbox(object_table(spark, {"a.csv": STOCK, "c.csv": STOCK})))
+    assert job.store.read("row_store").count() == 6
+
+
+def test_a_run_lists_little_however_many_runs_came_before(spark, lake_root):
+    job = UploadJob(spark, lake_root)
+    age_lake(job.lake, runs=10_010)
+    listed, find = [], Files.find
+
+    def find_and_count(files, pattern):
+        listed.append(len(found := find(files, pattern)))
+        return found
+
+    with mock.patch.object(Files, "find", find_and_count):
+        run = job.run(TableInbox(object_table(spark, {"stock.csv": STOCK})), "next")
+    assert len(listed) <= 20 and sum(listed) <= 600
+    assert_rows(events(job, run), [("stock.csv", "success", 2)])
+    assert job.store.read("ledger").count() == RunLog(job.lake).read().count() == 10_011

@@ -11,9 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from oreflow.queries import uploads
-from oreflow.queries.tables import table_path
+from oreflow.queries.tables import AS_OF, table_path
 from tests.csv_model import NUMBER, read_upload
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, day, rows_of, utc
 
 
 @pytest.fixture(scope="module", params=["usual", "odd", "empty"])
@@ -150,3 +150,84 @@ def test_backlog_is_drained_in_order(spark, folder, pending, readable):
         rows = len(readable[key].rows) if key in readable else 0
         expected.append((key, place // math.ceil(len(pending) / 4) + 1, "success" if rows else "failed", rows))
     assert_rows(uploads.drain_upload_backlog(spark, folder), expected)
+
+
+def named_rows(upload):
+    return [(number, dict(zip(upload.names, row, strict=True))) for number, row in enumerate(upload.rows, 1)]
+
+
+def test_custom_steps(spark, folder, pending, readable):
+    regions = pq.read_table(table_path(folder, "region_codes")).sort_by([("region_code", "descending")]).to_pylist()
+    codes, expected = {region["region_name"]: region["region_code"] for region in regions}, []
+    for key in readable.keys() & {file["source_key"] for file in pending}:
+        upload = readable[key]
+        values = ((number, row, row.get("value") or "") for number, row in named_rows(upload))
+        kept = [(number, row) for number, row, value in values if not (NUMBER.fullmatch(value) and Decimal(value) < 0)]
+        logged = (len(kept), upload.dropped + len(upload.rows) - len(kept))
+        expected += [(key, number, codes.get(row.get("region")), *logged) for number, row in kept]
+    rows = rows_of(uploads.ingest_csv_custom_steps(spark, folder))
+    assert_rows([row[:3] + row[4:] for row in rows], expected)
+    assert all(json.loads(row[3])["region_code"] == row[2] for row in rows)
+
+
+def test_snapshots(spark, folder, files, readable):
+    def values(cell, kind):
+        if kind == "integer" and cell and not -(2**63) <= int(cell) < 2**63:
+            kind = "number"
+        parsers = {"integer": int, "number": float, "boolean": lambda text: text.lower() == "true", "text": str}
+        return [parse(cell) if cell and name == kind else None for name, parse in parsers.items()]
+
+    snapshots = defaultdict(list)
+    for file in sorted(files, key=lambda file: file["source_last_modified"]):
+        key, modified = file["source_key"], file["source_last_modified"]
+        run_id = "morning" if modified < utc("2025-06-01") else "evening" if modified < utc("2025-06-16") else "catchup"
+        date = day("2025-06-29" if run_id == "catchup" else "2025-06-28")
+        for number, row in named_rows(readable[key]) if file["etag"] and key in readable else []:
+            for (name, cell), kind in zip(row.items(), readable[key].types, strict=True):
+                snapshots[run_id].append((key, number, name, date, run_id, kind, *values(cell, kind)))
+    of_date = snapshots["evening"] or snapshots["morning"]
+    requests = {"latest": snapshots["catchup"] or of_date, "date": of_date, "run": snapshots["morning"]}
+    expected = [(request, *cell) for request, cells in requests.items() for cell in cells]
+    assert_rows(uploads.read_upload_snapshots(spark, folder), expected)
+
+
+def test_typed_table(spark, folder, files, readable):
+    def typed(text, sql_type):
+        if sql_type == "string" or not NUMBER.fullmatch(text or ""):
+            return text if sql_type == "string" else None
+        if sql_type == "double":
+            return float(text) if math.isfinite(float(text)) else None
+        number = Decimal(text)
+        return int(number) if -(2**63) <= number < 2**63 and number == int(number) else None
+
+    columns = uploads.UPLOADED_ORDER_COLUMNS.items()
+    expected = [
+        (file["source_key"], number, file["etag"], *(typed(row.get(name), sql_type) for name, sql_type in columns))
+        for file in files
+        if file["etag"] and file["source_key"] in readable
+        for number, row in named_rows(readable[file["source_key"]])
+        if "order_id" in row
+    ]
+    assert_rows(uploads.read_upload_table(spark, folder), expected)
+
+
+def test_reporting_history(spark, folder, files, readable):
+    def logged(name, key, time):
+        return [(row[key], row[time]) for row in pq.read_table(table_path(folder, name)).to_pylist()]
+
+    modified = {file["source_key"]: file["source_last_modified"] for file in files}
+    tables = {
+        "run_log": logged("job_runs", "run_id", "started_at"),
+        "ledger": logged("upload_events", "source_key", "processed_at"),
+        "quality_log": logged("upload_quality", "source_key", "processed_at"),
+        "row_store": [(key, modified[key]) for key, upload in readable.items() for _ in upload.rows],
+    }
+    months, expected = defaultdict(list), []
+    for table, entries in tables.items():
+        for key, time in entries:
+            months[table, int(f"{time:%Y%m}")].append((key, time.replace(microsecond=time.microsecond // 1000 * 1000)))
+    for month, entries in months.items():
+        keys, times = zip(*entries, strict=True)
+        recent = sum(AS_OF - dt.timedelta(days=7) <= time <= AS_OF for time in times)
+        expected.append((*month, len(entries), len(set(keys)), min(times), max(times), recent))
+    assert_rows(uploads.load_reporting_history(spark, folder), expected)
