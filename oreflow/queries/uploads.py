@@ -33,8 +33,8 @@ UPLOADED_ORDER_COLUMNS = {
 }
 # Four runs of the upload job: when each one started, and which files had reached it.
 _SCHEDULE = {
-    "morning": ("2025-06-28T06:00Z", "source_last_modified < TIMESTAMP_LTZ'2025-06-01 00:00Z'"),
-    "evening": ("2025-06-28T18:00Z", "source_last_modified < TIMESTAMP_LTZ'2025-06-16 00:00Z'"),
+    "morning": ("2025-06-28T06:00Z", "source_last_modified < TIMESTAMP_LTZ'2025-06-01 00:00:00Z'"),
+    "evening": ("2025-06-28T18:00Z", "source_last_modified < TIMESTAMP_LTZ'2025-06-16 00:00:00Z'"),
     "catchup": ("2025-06-29T06:00Z", "true"),
     "retry": ("2025-06-30T06:00Z", "true"),
 }
