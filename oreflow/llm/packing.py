@@ -1,5 +1,6 @@
 """Packing tokenised documents into training sequences, with similar documents next to each other."""
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import accumulate
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 from oreflow.llm.corpus import Corpus
 from oreflow.llm.hilbert import hilbert_keys
 from oreflow.llm.tasks import map_texts
-from oreflow.llm.vocabulary import id_encoder, load_tokenizer, word_gaps
+from oreflow.llm.vocabulary import load_tokenizer, word_encoder, word_gaps
 from oreflow.llm.words import WordFunction, bytes_of, cut_texts, from_bytes
 from oreflow.operators.frames import checkpoint
 from oreflow.operators.lookup import join_shuffled
@@ -75,7 +76,7 @@ class DocumentEncoder:
         self._tokenizer = tokenizer
         self._end_id = end_id
         n_ids = max(end_id, *tokenizer.get_vocab().values()) + 1
-        self.id_type = np.dtype("<u2" if n_ids <= 2**16 else "<u4")
+        self.id_type = np.dtype(np.uint16 if n_ids <= 2**16 else np.uint32)
         # Hashes each id to a random direction. Whole numbers keep the sums exact, and so equal on all machines.
         self._directions = np.random.default_rng(PROJECTION_SEED).choice([-1.0, 1.0], (n_ids, dimensions))
 
@@ -93,8 +94,8 @@ class DocumentEncoder:
 
     @cached_property
     def _encode_words(self) -> Callable[[pa.StringArray], pa.Array]:
-        encode, id_type = id_encoder(self._tokenizer), self.id_type
-        return WordFunction(lambda word: np.array(encode(word), id_type).tobytes(), pa.binary())
+        encode, type_code = word_encoder(self._tokenizer), self.id_type.char
+        return WordFunction(lambda word: array(type_code, encode(word)).tobytes(), pa.binary())
 
     def _curve_keys(self, documents: list[np.ndarray]) -> np.ndarray:
         points = np.array([self._project(ids) for ids in documents])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from oreflow.llm.tasks import annotate
-from oreflow.llm.vocabulary import load_tokenizer, word_gaps
+from oreflow.llm.vocabulary import load_tokenizer, plain_word_splitter, word_gaps
 from oreflow.llm.words import WordFunction, cut_texts, offsets_of
 
 
@@ -49,16 +49,18 @@ class TokenCounter:
     def _count_words(self) -> Callable[[pa.StringArray], pa.Array]:
         tokenizer, whole, merge = self._tokenizer, self._whole_tokens, self._tokenizer.model.tokenize
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+        split_plain, pre_tokenize = plain_word_splitter(tokenizer), tokenizer.pre_tokenizer.pre_tokenize_str
         specials = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         split_at_specials = re.compile("|".join(map(re.escape, reversed(specials))) or "(?!)").split
 
         def count(word: str) -> int:
-            stretches = split_at_specials(word)
-            total = len(stretches) - 1
-            for stretch in stretches:
-                for pre_token, _ in pre_tokenize(normalize(stretch)):
-                    total += 1 if pre_token in whole else len(merge(pre_token))
+            pre_tokens, total = split_plain(word), 0
+            if pre_tokens is None:
+                stretches = split_at_specials(word)
+                pre_tokens = [found for stretch in stretches for found, _ in pre_tokenize(normalize(stretch))]
+                total = len(stretches) - 1
+            for pre_token in pre_tokens:
+                total += 1 if pre_token in whole else len(merge(pre_token))
             return total
 
         return WordFunction(count, pa.int32())

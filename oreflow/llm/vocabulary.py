@@ -1,6 +1,7 @@
 """Loading public tokenizers, and cutting texts into parts that they encode independently."""
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
@@ -12,6 +13,8 @@ from oreflow.llm.words import cut_texts, is_blank
 
 # Made-up text with every kind of cut, and the contractions and runs of white space that a cut could disturb.
 _PROBE = "It's a test,  isn't\n\nit?  \u00a0 \u3000x 12 34.5 Déjà vu.\r\n\t end.\n"
+# No Unicode normal form combines one of these letters with another.
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -24,20 +27,55 @@ def load_tokenizer(path: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    encode = id_encoder(tokenizer)
+    encode = word_encoder(tokenizer)
     probe = "  ".join([_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
     parts, _ = cut_texts(pa.array([probe]), word_gaps)
-    if [token for part in parts.to_pylist() for token in encode(part)] != encode(probe):
+    by_parts = [token for part in parts.to_pylist() for token in encode(part)]
+    if by_parts != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer {path} doesn't encode words independently of each other.")
     return tokenizer
 
 
-def id_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+def plain_word_splitter(tokenizer: Tokenizer) -> Callable[[str], list[str] | None]:
+    """A function that gives the pre-tokens of Latin letters after a blank or line feed, and None for any other word.
+
+    Most words are of this kind, and the library takes longer to normalise and split a word than to merge it. So it is
+    asked once what it makes of each such beginning, and of each letter inside a word.
+    """
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+
+    def pre_tokens(text: str) -> list[str]:
+        return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))]
+
+    beginnings = {blank: pre_tokens(f"{blank}x") for blank in " \n"}
+    between_xs = {letter: pre_tokens(f"x{letter}x") for letter in _LATIN_LETTERS}
+    letters = {letter: found[0].partition("x")[2][:-1] for letter, found in between_xs.items() if len(found) == 1}
+    is_plain = re.compile(f"[ \n][{''.join(letters)}]+" if letters else "(?!)").fullmatch
+    spellings = str.maketrans(letters)
+
+    def split(word: str) -> list[str] | None:
+        if not is_plain(word):
+            return None
+        beginning = beginnings[word[0]]
+        return [*beginning[:-1], beginning[-1][:-1] + word[1:].translate(spellings)]
+
+    return split
+
+
+def word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function that gives the ids of a word, with no tokens added."""
+    split, merge = plain_word_splitter(tokenizer), tokenizer.model.tokenize
+
+    def encode(word: str) -> list[int]:
+        if pre_tokens := split(word):
+            return [token.id for pre_token in pre_tokens for token in merge(pre_token)]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return encode
 
 
 def word_gaps(data: np.ndarray) -> np.ndarray:
-    """Gaps between bytes that no pre-token spans: where white space begins, and between a letter and ``.`` or ``,``.
+    """Gaps between bytes that no pre-token spans: where white space begins, and before ``.`` or ``,`` after a letter.
 
     White space beyond ASCII has two bytes that begin with 0xC2 or three that begin with 0xE1 to 0xE3. After such a
     character a run of white space may be under way, so no cut is made there.
@@ -47,5 +85,6 @@ def word_gaps(data: np.ndarray) -> np.ndarray:
     may_be_blank[1:] |= data[:-1] == 0xC2
     may_be_blank[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
     is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] >= 0x9F) & (data[1:] != 0xB7)  # From ß to ÿ, but for ÷.
     is_pause = (data == ord(".")) | (data == ord(","))
     return (~may_be_blank[:-1] & blank[1:]) | (is_letter[:-1] & is_pause[1:])

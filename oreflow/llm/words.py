@@ -4,15 +4,15 @@ Lists of lists are kept flat, as in Arrow: the items of list ``i`` lie between `
 """
 
 from collections.abc import Callable, Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A worker remembers this many words, which takes under 100 MB. Longer words than the limit rarely come again.
-CACHED_WORDS = 400_000
+# A worker remembers this many words, which takes about 100 MB. Longer words than the limit rarely come again.
+CACHED_WORDS = 650_000
 CACHED_WORD_CHARS = 40
 
 
@@ -56,18 +56,31 @@ class WordFunction:
     """A Python function of one word, applied to arrays. It runs once for a word that keeps coming back."""
 
     def __init__(self, function: Callable[[str], Any], result_type: pa.DataType) -> None:
-        self._function = function
-        self._cached = lru_cache(CACHED_WORDS)(function)
+        self._results = _Memo(function)
         self._result_type = result_type
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
         coded = words.dictionary_encode()
-        cached, function = self._cached, self._function
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = [cached(word) if len(word) <= CACHED_WORD_CHARS else function(word) for word in distinct]
+        results = list(map(self._results.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
         return pa.array(results, self._result_type).take(coded.indices)
 
 
+class _Memo(dict):
+    """A full memo forgets its newer half: common words were among the first to come. A hit thus needs no upkeep."""
+
+    def __init__(self, function: Callable[[str], Any]) -> None:
+        self._function = function
+
+    def __missing__(self, word: str) -> Any:
+        if len(self) >= CACHED_WORDS:
+            for _ in range(CACHED_WORDS // 2):
+                self.popitem()
+        result = self._function(word)
+        if len(word) <= CACHED_WORD_CHARS:
+            self[word] = result
+        return result
+
+
 class Words:
     """The words of some texts, numbered through all of them."""
 
