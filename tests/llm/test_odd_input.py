@@ -23,7 +23,7 @@ from tests.support import assert_rows, data_dir, frame, rows_of
 CARRIED = {
     **dict.fromkeys(["rank", "block", "bucket", "computed", "length", "label", "lines", "carried_0", "origin"], "7"),
     "a.b `c`": "map('key', array(1, NULL))",
-    "seen_at": "TIMESTAMP_LTZ'2025-01-01 00:00Z'",
+    "seen_at": "TIMESTAMP_LTZ'2025-01-01 00:00:00Z'",
     "nothing": "NULL",
 }
 OUTPUT_NAMES = ["kept", "N_WORDS", "fingerprint", "ids", "n_tokens", "n_lines", "quality_score", "toxicity_score"]
