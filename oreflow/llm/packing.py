@@ -95,7 +95,7 @@ class DocumentEncoder:
     @cached_property
     def _encode_words(self) -> Callable[[pa.StringArray], pa.Array]:
         encode, type_code = word_encoder(self._tokenizer), self.id_type.char
-        return WordFunction(lambda word: array(type_code, encode(word)).tobytes(), pa.binary())
+        return WordFunction(lambda words: [array(type_code, encode(word)).tobytes() for word in words], pa.binary())
 
     def _curve_keys(self, documents: list[np.ndarray]) -> np.ndarray:
         points = np.array([self._project(ids) for ids in documents])

@@ -1,110 +1,189 @@
-"""The ways to spell a text in vocabulary pieces: the best by Viterbi, and the next best by backward A*."""
+"""The ways to spell words in vocabulary pieces: forward Viterbi, then backward A* for the N best (Nagata, 1994).
+
+A segmentation scores the sum of its pieces' scores. For a unigram model that is all. A BPE model merges greedily
+instead, and its result is the one segmentation in which every two neighbours, merged on their own, stay as they are.
+So there every other pair of neighbours costs more than pieces can gain. Either way the best path is the model's own.
+"""
 
 import heapq
-import math
-from collections.abc import Iterator, Sequence
-from itertools import count
-from typing import Self
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, lru_cache
+from itertools import count, pairwise
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from oreflow.llm.words import bytes_of, offsets_of, owners_of
+
+# The links into this many arcs are held at a time.
+ARCS_PER_BLOCK = 2**17
+CACHED_PAIRS = 300_000
+
 # SentencePiece writes a blank as this character.
 _BLANK = "▁"
-
-# A step through the lattice: the best total of a path that ends with it, the place where it starts, and its ids. These
-# are one piece, or the bytes of a character that no piece spells.
-Arc = tuple[float, int, tuple[int, ...]]
+# Two bytes that UTF-8 never uses open and close each word in a lattice.
+_OPEN, _CLOSE = b"\xfe", b"\xff"
 
 
 class PieceModel:
-    """The pieces of a SentencePiece model with their scores. A segmentation scores the sum of its pieces."""
-
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: Sequence[int]) -> None:
-        self.pieces = pieces
-        self.byte_ids = byte_ids
-        # The score that SentencePiece gives to an unknown character.
-        self._fallback_score = min(score for _, score in pieces.values()) - 10
-        # A search for the pieces that end at a place goes on for as long as it finds an ending of some piece.
-        self._endings = {piece[start:]: -math.inf for piece in pieces for start in range(1, len(piece) - 1)}
-        self._endings |= {piece: score for piece, (_, score) in pieces.items()}
-
-    @classmethod
-    def load(cls, path: str) -> Self:
-        """Read a model that can spell any text unchanged: one with byte fallback and without normalisation rules."""
-        model = SentencePieceProcessor(model_file=path)
-        byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+    """A SentencePiece model that can spell any text unchanged: it has byte fallback and no normalisation rules."""
+
+    def __init__(self, path: str) -> None:
+        self._model = model = SentencePieceProcessor(model_file=path)
+        self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         probe = " A\u00a0\ufb01  b\n"
-        if not all(map(model.is_byte, byte_ids)) or model.normalize(probe) != f" {probe}".replace(" ", _BLANK):
+        if not all(map(model.is_byte, self.byte_ids)) or model.normalize(probe) != f" {probe}".replace(" ", _BLANK):
             raise ValueError(f"The model {path} must have byte fallback, add a leading blank and change nothing else.")
+
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         plain = (piece_id for piece_id in range(len(model)) if not any(test(piece_id) for test in special))
-        return cls({model.id_to_piece(i).replace(_BLANK, " "): (i, model.get_score(i)) for i in plain}, byte_ids)
-
-    def forward(self, text: str) -> list[float]:
-        """For each place, the best score of the text before it."""
-        best, find, fallback = [0.0], self._endings.get, self._fallback_score
-        for last, character in enumerate(text):
-            top, start, end = best[last] + find(character, fallback), last - 1, last + 1
-            while start >= 0 and (score := find(text[start:end])) is not None:
-                if best[start] + score > top:
-                    top = best[start] + score
-                start -= 1
-            best.append(top)
-        return best
-
-    def best_path(self, text: str) -> tuple[float, float, list[int]]:
-        """The best segmentation's score, its lead over the second best, and its ids."""
-        best = self.forward(text)
-        lead, place, reversed_ids = math.inf, len(text), []
-        while place:
-            arcs = self._arcs(text, best, place)
-            total, place, ids = arcs.pop()
-            if arcs:
-                lead = min(lead, total - arcs[-1][0])
-            reversed_ids += ids[::-1]
-        return best[-1], lead, reversed_ids[::-1]
-
-    def paths(self, texts: Sequence[str]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All joint segmentations of some texts, best first: the score, and the ids of each text.
-
-        Hypotheses grow from the end. What the rest can add to one is exactly its place's forward score, so the search
-        expands only hypotheses that lie on the paths it returns. The first path is that of ``best_path``.
+        self.pieces = {piece_id: model.id_to_piece(piece_id).replace(_BLANK, " ") for piece_id in plain}
+        # One more id, which scores nothing, stands for the edges of words.
+        self.edge_id = len(model)
+        self.scores = np.array([*map(model.get_score, range(len(model))), 0.0])
+        self.pair_penalty = -1000 * float(self.scores.min()) if _merges_greedily(model) else 0.0
+
+    def find_arcs(self, data: np.ndarray) -> list[np.ndarray]:
+        """The start, end and id of every piece in UTF-8 bytes, and of each byte of a character that is no piece."""
+        steps, step_ids = self._trie
+        characters = np.cumsum((data & 0xC0) != 0x80)
+        is_spelled = np.zeros(len(data) + 1, bool)
+        starts, nodes, length, arcs = np.arange(len(data)), np.full(len(data), -1), 0, []
+        while len(starts):
+            nodes = steps.get_indexer(nodes << 8 | data.take(starts + length, mode="clip"))
+            starts, nodes, length = starts[nodes >= 0], nodes[nodes >= 0], length + 1
+            ids = step_ids[nodes]
+            found = starts[ids >= 0]
+            arcs.append((found, found + length, ids[ids >= 0]))
+            is_spelled[characters[found[characters[found] == characters[found + length - 1]]]] = True
+        lone = np.flatnonzero(~is_spelled[characters])
+        arcs.append((lone, lone + 1, np.take(self.byte_ids, data[lone])))
+        return [np.concatenate(part, dtype=np.int32) for part in zip(*arcs)]
+
+    @cached_property
+    def pair_cost(self) -> Callable[[int], float]:
+        """The cost of two neighbours, by ``left << 32 | right``. A NUL keeps the model's leading blank off them."""
+
+        @lru_cache(CACHED_PAIRS)
+        def cost(pair: int) -> float:
+            ids = [piece_id for piece_id in divmod(pair, 2**32) if piece_id in self.pieces]
+            fits = not self.pair_penalty or self._model.encode("".join(["\0", *map(self.pieces.get, ids)]))[2:] == ids
+            return 0.0 if fits else self.pair_penalty
+
+        return cost
+
+    @cached_property
+    def _trie(self) -> tuple[pd.Index, np.ndarray]:
+        """Each node's ``parent << 8 | byte``, where the root is -1, and the id of the piece that ends there, or -1."""
+        ids = {piece.encode(): piece_id for piece_id, piece in self.pieces.items()}
+        ids |= dict.fromkeys([_OPEN, _CLOSE], self.edge_id)
+        prefixes = sorted({piece[: end + 1] for piece in ids for end in range(len(piece))})
+        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
+        steps = pd.Index([nodes.get(prefix[:-1], -1) << 8 | prefix[-1] for prefix in prefixes])
+        return steps, np.array([ids.get(prefix, -1) for prefix in prefixes])
+
+
+class Lattice:
+    """The arcs of many words, each with the best score of a path from its word's opening through it."""
+
+    def __init__(self, model: PieceModel, words: pa.StringArray) -> None:
+        self._model = model
+        data, self._offsets = bytes_of(pc.binary_join_element_wise(_OPEN, words.cast(pa.binary()), _CLOSE, b""))
+        starts, ends, ids = model.find_arcs(data)
+
+        # In this order an arc follows all that can precede it, and the arcs that end at one place lie together.
+        depths = (np.arange(len(data)) - self._offsets[owners_of(self._offsets)])[ends - 1]
+        order = np.argsort(depths << 32 | ends, kind="stable")
+        self._starts, self._ids = starts[order], ids[order]
+        self._count_ending = np.bincount(ends)
+        self._first_ending = np.full(len(data) + 1, len(order))
+        np.minimum.at(self._first_ending, ends[order], np.arange(len(order)))
+        self._closings = self._first_ending[self._offsets[1:]]
+
+        self._totals, self._leads = np.zeros(len(order)), np.full(len(order), np.inf)
+        self._best_before = np.full(len(order), -1)
+        for first in range(len(words), len(order), ARCS_PER_BLOCK):
+            self._forward(first, depths[order[first : first + ARCS_PER_BLOCK]])
+
+    def best_paths(self) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """For each word its best score, the lead of that over the second best, and its best ids."""
+        is_on_path, arcs = np.zeros(len(self._ids), bool), self._closings
+        while len(arcs):
+            is_on_path[arcs] = True
+            arcs = self._best_before[arcs]
+            arcs = arcs[arcs >= 0]
+        arcs = np.flatnonzero(is_on_path)[np.argsort(self._starts[is_on_path])]
+        offsets, ids = np.searchsorted(self._starts[arcs], self._offsets), self._ids[arcs]
+        paths = [ids[first + 1 : stop - 1] for first, stop in pairwise(offsets.tolist())]
+        return self._totals[self._closings], np.minimum.reduceat(self._leads[arcs], offsets[:-1]), paths
+
+    def paths(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
+        """All joint segmentations of some of the words, best first: the loss against the best, and each word's ids.
+
+        Hypotheses grow from the end. What the rest can add to one is exactly its first arc's forward score, so the
+        search expands only hypotheses that lie on the paths it returns. The first path is that of ``best_paths``.
         """
-        forwards = [self.forward(text) for text in texts]
-        top = sum(best[-1] for best in forwards)
         # Of equal hypotheses the newest is taken, which finishes one path before it begins the next.
         ages = count(0, -1)
-        agenda = [(0.0, next(ages), len(texts), 0, None)]
+        agenda = [(0.0, next(ages), len(words) - 1, self._closings[words[-1]], None)]
         while agenda:
-            loss, _, index, place, tail = heapq.heappop(agenda)
-            while index and not place:
-                index -= 1
-                place = len(texts[index])
-            if not place:
-                yield top - loss, _unwind(tail, len(texts))
-                continue
-            best = forwards[index]
-            for total, start, ids in self._arcs(texts[index], best, place):
-                heapq.heappush(agenda, (loss + (best[place] - total), next(ages), index, start, (index, ids, tail)))
-
-    def _arcs(self, text: str, best: list[float], end: int) -> list[Arc]:
-        """The arcs that end at a place, the best last."""
-        start, arcs = end - 1, []
-        if text[start] not in self.pieces:
-            byte_ids = tuple(self.byte_ids[byte] for byte in text[start].encode())
-            arcs.append((best[start] + self._fallback_score, start, byte_ids))
-            start -= 1
-        while start >= 0 and (ending := text[start:end]) in self._endings:
-            if piece := self.pieces.get(ending):
-                arcs.append((best[start] + piece[1], start, piece[:1]))
-            start -= 1
-        arcs.sort()
-        return arcs
-
-
-def _unwind(tail: tuple | None, n_texts: int) -> list[list[int]]:
-    segmentations: list[list[int]] = [[] for _ in range(n_texts)]
-    while tail:
-        index, ids, tail = tail
-        segmentations[index] += ids
-    return segmentations
+            loss, _, index, arc, tail = heapq.heappop(agenda)
+            if arc < len(self._closings):  # The first arcs are the openings.
+                if index == 0:
+                    yield loss, self._unwind(tail, len(words))
+                    continue
+                index, arc = index - 1, self._closings[words[index - 1]]
+            choices = self._choices_before(arc)
+            best = max(choices)[0]
+            for total, before, piece_id in choices:
+                heapq.heappush(agenda, (loss + (best - total), next(ages), index, before, (index, piece_id, tail)))
+
+    def _forward(self, first: int, depths: np.ndarray) -> None:
+        """The Viterbi pass over a block of arcs. A link joins one of them to an arc that ends where it starts."""
+        block = slice(first, first + len(depths))
+        starts, ids, totals = self._starts[block], self._ids[block], self._totals
+        offsets = offsets_of(self._count_ending[starts])
+        rights = owners_of(offsets)
+        lefts = (self._first_ending[starts] - offsets[:-1])[rights] + np.arange(len(rights))
+        pairs, distinct = pd.factorize(self._ids[lefts].astype(np.int64) << 32 | ids[rights])
+        costs = np.fromiter(map(self._model.pair_cost, distinct.tolist()), float)[pairs]
+
+        best, scores = np.empty(len(depths)), self._model.scores[ids]
+        for low, high in pairwise([*np.flatnonzero(np.diff(depths, prepend=-1)).tolist(), len(depths)]):
+            links = slice(offsets[low], offsets[high])
+            best[low:high] = np.maximum.reduceat(totals[lefts[links]] - costs[links], offsets[low:high] - offsets[low])
+            totals[first + low : first + high] = best[low:high] + scores[low:high]
+
+        losses = best[rights] - (totals[lefts] - costs)
+        lossless = np.flatnonzero(losses == 0)
+        chosen = lossless[np.diff(rights[lossless], append=-1) != 0]
+        losses[chosen] = np.inf
+        self._best_before[block], self._leads[block] = lefts[chosen], np.minimum.reduceat(losses, offsets[:-1])
+
+    def _choices_before(self, arc: int) -> list[tuple[float, int, int]]:
+        """The arcs that can precede one: the best score through each, less its pair's cost, its number and its id."""
+        start, right, cost = self._starts.item(arc), self._ids.item(arc), self._model.pair_cost
+        first = self._first_ending.item(start)
+        lefts = slice(first, first + self._count_ending.item(start))
+        choices = zip(self._totals[lefts].tolist(), count(first), self._ids[lefts].tolist())
+        return [(total - cost(left << 32 | right), number, left) for total, number, left in choices]
+
+    def _unwind(self, tail: tuple | None, n_words: int) -> list[list[int]]:
+        segmentations: list[list[int]] = [[] for _ in range(n_words)]
+        while tail:
+            index, piece_id, tail = tail
+            if piece_id != self._model.edge_id:
+                segmentations[index].append(piece_id)
+        return segmentations
+
+
+def _merges_greedily(model: SentencePieceProcessor) -> bool:
+    """The library doesn't tell a model's type, but refuses an N-best search for BPE."""
+    try:
+        model.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return True
+    return False

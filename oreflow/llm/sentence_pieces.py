@@ -1,14 +1,13 @@
 """SentencePiece encoding with the N best segmentations of each document, and decoding.
 
-A segmentation scores the sum of its pieces' scores in the model. For a unigram model the best one is the model's own
-encoding. A BPE model scores pieces by merge rank, and its own encoder merges greedily: the ids here decode to the same
-text with that model, but need not be the ones that its encoder picks.
+The best segmentation is the one that the model's own encoder gives, with one exception. That encoder takes the
+character U+2581 for a blank. Here it is spelled in bytes, so that every text decodes to itself.
 """
 
 import struct
 from collections.abc import Callable, Iterator
 from functools import cached_property
-from itertools import islice, pairwise
+from itertools import count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from oreflow.llm.piece_lattice import PieceModel
+from oreflow.llm.piece_lattice import Lattice, PieceModel
 from oreflow.llm.tasks import annotate, in_chunks, ship_package
 from oreflow.llm.words import WordFunction, bytes_of, cut_texts, offsets_of, owners_of
 
@@ -24,6 +23,10 @@ _COLUMNS = """
     ids array<int>,
     score double,
     alternatives array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>"""
+# A word's best path is cached as its score and lead, followed by its ids.
+_HEAD = struct.Struct("<dd")
+# A character in a lattice takes about this many times the memory that it takes in other kernels.
+_LATTICE_WEIGHT = 12
 
 
 def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
@@ -35,7 +38,7 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
-    return annotate(docs, PieceEncoder(PieceModel.load(model_path), n_best), _COLUMNS)
+    return annotate(docs, PieceEncoder(PieceModel(model_path), n_best), _COLUMNS)
 
 
 def nth_best_ids(n: Column | int) -> Column:
@@ -51,8 +54,8 @@ def nth_best_ids(n: Column | int) -> Column:
 def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
     """The text of an array of ids, or null for null. Control and unknown ids give nothing, stray bytes U+FFFD."""
     ship_package(spark)
-    model = PieceModel.load(model_path)
-    spellings = {piece_id: piece.encode() for piece, (piece_id, _) in model.pieces.items()}
+    model = PieceModel(model_path)
+    spellings = {piece_id: piece.encode() for piece_id, piece in model.pieces.items()}
     spellings |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(model.byte_ids)}
     known_ids, spelled = pa.array(spellings.keys(), pa.int32()), pa.array([*spellings.values(), b""])
 
@@ -78,48 +81,54 @@ class PieceEncoder:
         self._model = model
         self._n_best = n_best
         self._joins = np.zeros(2**16, bool)
-        self._joins[[left << 8 | right for piece in model.pieces for left, right in pairwise(piece.encode())]] = True
+        for piece in model.pieces.values():
+            self._joins[[left << 8 | right for left, right in pairwise(piece.encode())]] = True
         self._joins.reshape(256, 256)[:, 0x80:0xC0] = True  # Bytes that continue a character.
 
     def __call__(self, texts: pa.StringArray) -> dict[str, pa.Array | np.ndarray | list]:
         prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
         words, offsets = cut_texts(prefixed, lambda data: ~self._joins[data[:-1].astype(np.uint16) << 8 | data[1:]])
         paths = self._best_paths(words)
-        scores, leads = bytes_of(pc.binary_slice(paths, 0, 16))[0].view("<f8").reshape(-1, 2).T
-        id_bytes, byte_offsets = bytes_of(pc.binary_replace_slice(paths, 0, 16, b""))
+        scores, leads = bytes_of(pc.binary_slice(paths, 0, _HEAD.size))[0].view("<f8").reshape(-1, 2).T
+        id_bytes, byte_offsets = bytes_of(pc.binary_replace_slice(paths, 0, _HEAD.size, b""))
         id_offsets = byte_offsets // 4
-
         totals = np.bincount(owners_of(offsets), scores, len(texts))
-        alternatives = [
-            self._alternatives(words[first:stop], leads[first:stop], id_offsets[first : stop + 1], total)
-            for (first, stop), total in zip(pairwise(offsets.tolist()), totals.tolist())
-        ]
-        ids = pa.ListArray.from_arrays(pa.array(id_offsets[offsets], pa.int32()), id_bytes.view("<i4"))
+
+        chosen = [first + _smallest(leads[first:stop], self._n_best - 1) for first, stop in pairwise(offsets)]
+        lattice = Lattice(self._model, words.take(np.concatenate(chosen)))
+        alternatives, numbers = [], count()
+        for own, first_id, total in zip(chosen, id_offsets[offsets], totals.tolist()):
+            ranges = {next(numbers): (id_offsets[word : word + 2] - first_id).tolist() for word in own}
+            alternatives.append(self._alternatives(lattice, ranges, total) if ranges else [])
+        ids = pa.ListArray.from_arrays(pa.array(id_offsets[offsets], pa.int32()), id_bytes.view(np.int32))
         return {"ids": ids, "score": totals, "alternatives": alternatives}
 
     @cached_property
     def _best_paths(self) -> Callable[[pa.StringArray], pa.Array]:
         model = self._model
 
-        def packed_path(word: str) -> bytes:
-            score, lead, ids = model.best_path(word)
-            return struct.pack(f"<dd{len(ids)}i", score, lead, *ids)
+        def packed_paths(words: list[str]) -> Iterator[bytes]:
+            for some in in_chunks(pa.array(words), _LATTICE_WEIGHT * np.fromiter(map(len, words), int)):
+                for score, lead, ids in zip(*Lattice(model, some).best_paths()):
+                    yield _HEAD.pack(score, lead) + ids.tobytes()
 
-        return WordFunction(packed_path, pa.binary())
+        return WordFunction(packed_paths, pa.binary())
 
-    def _alternatives(self, words: pa.Array, leads: np.ndarray, id_offsets: np.ndarray, total: float) -> list[dict]:
-        n_changed = min(self._n_best - 1, len(words))
-        if not n_changed:
-            return []
-        close = np.flatnonzero(leads <= np.partition(leads, n_changed - 1)[n_changed - 1])
-        chosen = np.sort(close[np.argsort(leads[close], kind="stable")[:n_changed]]).tolist()
-        ranges = [(id_offsets[index : index + 2] - id_offsets[0]).tolist() for index in chosen]
-
-        (top, best), *others = islice(self._model.paths([words[index].as_py() for index in chosen]), self._n_best)
+    def _alternatives(self, lattice: Lattice, ranges: dict[int, list[int]], best_score: float) -> list[dict]:
+        """``ranges`` has some words of the lattice, each with the range that it takes in its document's best ids."""
+        (_, best), *others = islice(lattice.paths(list(ranges)), self._n_best)
         return [
             {
-                "score": total - (top - score),
-                "edits": [(*replaced, ids) for replaced, ids, usual in zip(ranges, path, best) if ids != usual],
+                "score": best_score - loss,
+                "edits": [(*taken, ids) for taken, ids, usual in zip(ranges.values(), path, best) if ids != usual],
             }
-            for score, path in others
+            for loss, path in others
         ]
+
+
+def _smallest(values: np.ndarray, n: int) -> np.ndarray:
+    """The places of the ``n`` smallest values, in ascending order. Of equal values the first count."""
+    if not 0 < n < len(values):
+        return np.arange(min(n, len(values)))
+    close = np.flatnonzero(values <= np.partition(values, n - 1)[n - 1])
+    return np.sort(close[np.argsort(values[close], kind="stable")[:n]])

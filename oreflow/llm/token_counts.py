@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,4 +63,4 @@ class TokenCounter:
                 total += 1 if pre_token in whole else len(merge(pre_token))
             return total
 
-        return WordFunction(count, pa.int32())
+        return WordFunction(partial(map, count), pa.int32())

@@ -81,7 +81,7 @@ class Lexicon:
             tokens = _TOKEN.findall(word.lower().replace("’", "'"))
             return np.array([next(self.matches(token), 0) for token in tokens], np.int32).tobytes()
 
-        return WordFunction(numbers, pa.binary())
+        return WordFunction(partial(map, numbers), pa.binary())
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,7 @@
 Lists of lists are kept flat, as in Arrow: the items of list ``i`` lie between ``offsets[i]`` and ``offsets[i + 1]``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from typing import Any
 
@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A worker remembers this many words, which takes about 100 MB. Longer words than the limit rarely come again.
-CACHED_WORDS = 650_000
+CACHED_WORDS = 600_000
 CACHED_WORD_CHARS = 40
 
 
@@ -53,32 +53,32 @@ def cut_texts(texts: pa.StringArray, may_cut: Callable[[np.ndarray], np.ndarray]
 
 
 class WordFunction:
-    """A Python function of one word, applied to arrays. It runs once for a word that keeps coming back."""
+    """A ``function`` from a list of words to their results, which is spared the words that keep coming back.
 
-    def __init__(self, function: Callable[[str], Any], result_type: pa.DataType) -> None:
-        self._results = _Memo(function)
+    A full cache forgets its newer half: common words were among the first to come. A hit thus needs no upkeep.
+    """
+
+    def __init__(self, function: Callable[[list[str]], Iterable[Any]], result_type: pa.DataType) -> None:
+        self._function = function
         self._result_type = result_type
+        self._cache: dict[str, Any] = {}
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
         coded = words.dictionary_encode()
-        results = list(map(self._results.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
-        return pa.array(results, self._result_type).take(coded.indices)
-
-
-class _Memo(dict):
-    """A full memo forgets its newer half: common words were among the first to come. A hit thus needs no upkeep."""
-
-    def __init__(self, function: Callable[[str], Any]) -> None:
-        self._function = function
-
-    def __missing__(self, word: str) -> Any:
-        if len(self) >= CACHED_WORDS:
-            for _ in range(CACHED_WORDS // 2):
-                self.popitem()
-        result = self._function(word)
-        if len(word) <= CACHED_WORD_CHARS:
-            self[word] = result
-        return result
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        results = pa.array(list(map(self._cache.get, distinct)), self._result_type)
+        if results.null_count:
+            unknown = distinct[results.is_null().to_numpy(zero_copy_only=False)].tolist()
+            computed = list(self._function(unknown))
+            self._remember(unknown, computed)
+            results = pc.replace_with_mask(results, results.is_null(), pa.array(computed, self._result_type))
+        return results.take(coded.indices)
+
+    def _remember(self, words: list[str], results: list[Any]) -> None:
+        self._cache.update(entry for entry in zip(words, results, strict=True) if len(entry[0]) <= CACHED_WORD_CHARS)
+        if len(self._cache) > CACHED_WORDS:
+            for _ in range(len(self._cache) - CACHED_WORDS // 2):
+                self._cache.popitem()
 
 
 class Words:

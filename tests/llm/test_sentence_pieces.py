@@ -10,7 +10,7 @@ from oreflow.llm import queries
 from oreflow.llm.piece_lattice import PieceModel
 from oreflow.llm.sentence_pieces import PieceEncoder, decode_pieces, encode_pieces, nth_best_ids
 from oreflow.llm.vocabulary import vocabulary_file
-from tests.llm.support import ODD_TEXTS, documents, prose, scrambled_texts
+from tests.llm.support import ODD_TEXTS, documents, prose, scrambled_texts, stored_texts
 from tests.support import assert_rows, data_dir, frame, rows_of
 
 
@@ -19,17 +19,17 @@ def path():
     return vocabulary_file(queries.PIECE_MODEL)
 
 
-@pytest.fixture(scope="module")
-def model(path):
-    return PieceModel.load(path)
-
-
-def all_scores(text, pieces):
-    """The score of every way to spell the text in pieces."""
+def all_spellings(text, library, left=()):
+    """The ids and score of every way to spell the text. A pair that the merges would change costs 10^12."""
     if not text:
-        return [0.0]
-    heads = (text[:end] for end in range(1, len(text) + 1) if text[:end] in pieces)
-    return [pieces[head][1] + rest for head in heads for rest in all_scores(text[len(head) :], pieces)]
+        yield (), 0.0
+    for end in range(1, len(text) + 1):
+        if piece_id := library.piece_to_id(text[:end]):
+            pair = [*left, piece_id]
+            fits = library.encode("\n" + "".join(map(library.id_to_piece, pair)))[2:] == pair
+            score = library.get_score(piece_id) - (0 if fits else 1e12)
+            for ids, rest in all_spellings(text[end:], library, [piece_id]):
+                yield (piece_id, *ids), score + rest
 
 
 def segmentations(spark, texts, path, n_best):
@@ -38,20 +38,33 @@ def segmentations(spark, texts, path, n_best):
     return rows_of(encoded.select("text", paths, F.expr("array_prepend(alternatives.score, score)")))
 
 
-def test_the_best_segmentations_match_an_enumeration_of_all(spark, path, model):
+def test_the_best_segmentations_match_an_enumeration_of_all(spark, path):
     rng, library = random.Random(2), SentencePieceProcessor(model_file=path)
     texts = ["a", "aaaaaa", "to to to to", "a   b", "so, so.", *(prose(rng, 4)[:12] for _ in range(40))]
     for text, paths, scores in segmentations(spark, texts, path, n_best=6):
-        assert scores == sorted(all_scores(f" {text}", model.pieces), reverse=True)[:6]
-        assert scores == [sum(map(library.get_score, ids)) for ids in paths]
+        spellings = dict(all_spellings(library.normalize(text), library))
+        assert scores == sorted(spellings.values(), reverse=True)[:6]
+        assert scores == [spellings[tuple(ids)] for ids in paths]
         assert len(set(map(tuple, paths))) == len(paths)
 
 
-def test_the_library_finds_the_same_scores_when_it_reads_the_pieces_as_a_unigram_model(path, model):
+@pytest.mark.parametrize("n_best", [1, 2])
+def test_the_best_ids_are_those_of_the_library(path, n_best, monkeypatch):
+    monkeypatch.setattr("oreflow.llm.piece_lattice.ARCS_PER_BLOCK", 1001)
+    runs = [character * length for character in "a -=.*" for length in range(1, 70)]
+    texts = [*ODD_TEXTS[1:], *runs, *scrambled_texts(2000), *stored_texts().values()]
+    texts = [text.replace("▁", "") for text in texts]
+    encoded = PieceEncoder(PieceModel(path), n_best)(pa.array(texts))
+    assert encoded["ids"].to_pylist() == SentencePieceProcessor(model_file=path).encode(texts)
+
+
+def test_the_library_finds_the_same_scores_when_it_reads_the_pieces_as_a_unigram_model(path, tmp_path):
     # A later field of a serialised model overrides an earlier one. These bytes set its type to unigram.
-    library = SentencePieceProcessor(model_proto=Path(path).read_bytes() + b"\x12\x02\x18\x01")
+    unigram = tmp_path / "unigram.model"
+    unigram.write_bytes(Path(path).read_bytes() + b"\x12\x02\x18\x01")
+    library = SentencePieceProcessor(model_file=str(unigram))
     texts = [prose(random.Random(seed), 12) for seed in range(30)]
-    encoded = PieceEncoder(model, n_best=4)(pa.array(texts))
+    encoded = PieceEncoder(PieceModel(str(unigram)), n_best=4)(pa.array(texts))
     for text, score, alternatives in zip(texts, encoded["score"], encoded["alternatives"], strict=True):
         expected = [sum(map(library.get_score, ids)) for ids in library.nbest_encode(text, nbest_size=4)]
         assert [score, *(each["score"] for each in alternatives)] == expected
