@@ -15,7 +15,7 @@ from oreflow.operators.lookup import join_shuffled
 from oreflow.operators.upload_queue import LOADED, Scope, in_queue_order, pending_files
 from oreflow.plans.steps import Steps
 from oreflow.runs import UPLOAD_JOB, Clock, Run, new_run_id, utc_now
-from oreflow.sources.inbox import FolderInbox, Inbox
+from oreflow.sources.inbox import Inbox, as_inbox
 from oreflow.storage.run_log import RowCounts, RunLog
 from oreflow.storage.snapshots import Lake
 from oreflow.storage.uploads import UploadStore
@@ -54,7 +54,7 @@ class UploadJob:
         ledger = self.store.read("ledger")
         if self.earlier_events is not None:
             ledger = ledger.unionByName(self.earlier_events, allowMissingColumns=True)
-        return pending_files(self._inbox(inbox).versions(self.scope, ledger), ledger, settled_by)
+        return pending_files(as_inbox(self.spark, inbox).versions(self.scope, ledger), ledger, settled_by)
 
     def run(
         self, inbox: Inbox | str, run_id: str | None = None, file_limit: int | None = None, settled_by: str = LOADED
@@ -66,7 +66,7 @@ class UploadJob:
         """
         if file_limit is not None and file_limit < 1:
             raise ValueError("The file limit must be at least 1")
-        inbox = self._inbox(inbox)
+        inbox = as_inbox(self.spark, inbox)
         finished = self.store.find_run(run_id) if run_id else None
         run, row_counts = finished or (Run.start(run_id, self.clock), None)
         with RunLog(self.lake).recording(UPLOAD_JOB, [run.run_id], self.clock) as counts:
@@ -87,14 +87,11 @@ class UploadJob:
 
         Their ids are ``<drain_id>-1``, ``-2`` and so on, so a stopped drain goes on if it gets the same id again.
         """
-        prefix = f"{drain_id or new_run_id()}-"
+        inbox, prefix = as_inbox(self.spark, inbox), f"{drain_id or new_run_id()}-"
         loaded_or_tried = f"{LOADED} OR startswith(pipeline_run_id, {literal(prefix)})"
         runs = (self.run(inbox, f"{prefix}{number}", file_limit, loaded_or_tried) for number in itertools.count(1))
         return list(itertools.takewhile(bool, runs))
 
-    def _inbox(self, inbox: Inbox | str) -> Inbox:
-        return inbox if isinstance(inbox, Inbox) else FolderInbox(self.spark, str(inbox))
-
     def _build_tables(self, inbox: Inbox, files: DataFrame, run: Run) -> tuple[dict[str, DataFrame], RowCounts]:
         """Read and clean the files once, and derive from that the rows of all four tables and the counts to log."""
         cleaned, row_counts = checkpoint_and_measure(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from oreflow.functions.csv import CsvFormat, without_byte_order_mark
 from oreflow.functions.sql import literal
 from oreflow.operators.csv_reading import CHUNK, FILE, FILE_WINDOW, IN_FILE_ORDER, UNCLOSED_QUOTE, VERSION, Chunks
-from oreflow.operators.frames import aggregate, checkpoint
+from oreflow.operators.frames import aggregate, checkpoint, union_all
 from oreflow.operators.lookup import join_lookup, join_shuffled
 from oreflow.operators.upload_queue import Scope, csv_files, discover
 from oreflow.sources.folder_tasks import CHANGED, UNOPENED, md5_digest
@@ -112,8 +112,9 @@ class FolderInbox(Inbox):
 
     Only files in UTF-16 or UTF-32 can't be cut that way, and are read whole.
 
-    A version's etag is a digest of its bytes, so writing them again makes no new version. A file whose size and
-    modification time the ledger knows is not hashed again, unless ``verify`` is set for a store that keeps old times.
+    A version's etag is a digest of its bytes, so writing them again makes no new version. A file is not hashed again
+    while it has the size and modification time known to the ledger or to this object's last listing, unless ``verify``
+    is set for a store that keeps old times.
 
     A file system lists each folder in one sequence. Where that is too slow, pass the object store's inventory as
     ``listing``: a table with the columns of ``files``, or the path of one in Parquet, which is then read anew for each
@@ -133,6 +134,7 @@ class FolderInbox(Inbox):
         self._listing = listing
         self._chunk_bytes = chunk_bytes
         self._verify = verify
+        self._last_versions: list[DataFrame] = []
 
     def files(self) -> DataFrame:
         if self._listing is None:
@@ -145,11 +147,13 @@ class FolderInbox(Inbox):
         if self._listing is not None:
             return found
         looks = ["source_key", "source_size", "source_last_modified"]
-        trusted = ledger.where("false" if self._verify else CONTENT_WAS_READ)
-        known = aggregate(trusted, looks, "max(struct(processed_at, etag)).etag AS etag")
+        seen = ledger.limit(0) if self._verify else union_all([ledger.where(CONTENT_WAS_READ), *self._last_versions])
+        known = aggregate(seen, looks, "max(struct(processed_at, etag)).etag AS etag")
         matched = checkpoint(join_shuffled(found.drop("etag"), known, looks))
         hashed = self._with_digests(matched.where("etag IS NULL").drop("etag"))
-        return matched.where("etag IS NOT NULL").unionByName(hashed).select(*found.columns)
+        versions = checkpoint(matched.where("etag IS NOT NULL").unionByName(hashed).select(*found.columns))
+        self._last_versions = [versions.where(f"etag != {literal(UNREAD)}")]
+        return versions
 
     def chunks(self, csv: CsvFormat = CsvFormat(), files: DataFrame | None = None) -> Chunks:
         files = (csv_files(self.files()) if files is None else files).select(*FILE)
@@ -181,6 +185,11 @@ class FolderInbox(Inbox):
         return blocks.selectExpr(*FILE, "chunk_no", text, error)
 
 
+def as_inbox(spark: SparkSession, inbox: Inbox | str) -> Inbox:
+    """An inbox as it is, or that of a folder's path."""
+    return inbox if isinstance(inbox, Inbox) else FolderInbox(spark, str(inbox))
+
+
 def _with_bare_etags(listed: DataFrame) -> DataFrame:
     """Object stores list etags inside double quotes."""
     return listed.selectExpr("* EXCEPT (etag)", "btrim(etag, '\"') AS etag")

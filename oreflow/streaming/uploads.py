@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from oreflow.plans.upload_job import UploadJob
-from oreflow.sources.inbox import CONTENT_WAS_READ, Inbox, TableInbox
+from oreflow.sources.inbox import CONTENT_WAS_READ, Inbox, TableInbox, as_inbox
 from oreflow.streaming.batches import for_each_batch
 
 
@@ -29,5 +29,6 @@ def watch_folder(job: UploadJob, folder: Inbox | str, checkpoint: str, every: st
     Spark's file stream remembers paths, and would miss new content under an old key. So the stream only gives the
     beat, and each batch holds the folder's listing against the ledger.
     """
+    inbox = as_inbox(job.spark, folder)
     beats = job.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    return for_each_batch(beats, lambda _, key: job.run(folder, key, settled_by=CONTENT_WAS_READ), checkpoint, every)
+    return for_each_batch(beats, lambda _, key: job.run(inbox, key, settled_by=CONTENT_WAS_READ), checkpoint, every)

@@ -7,12 +7,23 @@ import pytest
 
 from oreflow.cli import main
 from oreflow.plans.reports import REPORTS, Stored
+from oreflow.plans.upload_job import UploadJob
 from oreflow.queries.gold import GOLD_DAILY_SQL
 from oreflow.queries.sales import SALES_KPIS_SQL
 from oreflow.queries.tables import AS_OF, table_path
 from oreflow.runs import utc_now
+from oreflow.sources.inbox import TableInbox
 from oreflow.storage.snapshots import Lake
-from tests.support import Stopped, assert_matches_sql, assert_rows, stopping_at_commit, write_files
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_rows,
+    day,
+    object_table,
+    stopping_at_commit,
+    utc,
+    write_files,
+)
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +39,8 @@ def root(spark, folders, inbox, tmp_path_factory):
     main(["table", "--lake", root, "--dataset", "orders", "--table", table, "--run-id", "first"], spark)
     with stopping_at_commit("bronze/"), pytest.raises(Stopped):
         main(["table", "--lake", root, "--dataset", "orders", "--query", f"SELECT id FROM {table}"], spark)
+    earlier = TableInbox(object_table(spark, {"old.csv": b"a\n1\n"}))
+    UploadJob(spark, root, clock=lambda: utc("2020-01-01")).run(earlier, "long-ago")
     main(["uploads", "--lake", root, "--inbox", inbox, "--separator", ";", "--run-id", "intake"], spark)
     return root
 
@@ -48,7 +61,17 @@ def test_the_audits_find_the_lake_whole(stored):
     layers = REPORTS["audit_lake_layers"](stored).where("dataset LIKE 'orders%'")
     assert_rows(layers.select("verdict", "snapshot_count"), [("present", 1)] * 8)
     runs = REPORTS["audit_run_lineage"](stored).where("verdict != 'unsuccessful'")
-    assert_rows(runs, [("first", 1, 1, 6, "complete"), ("intake", 0, 1, 0, "complete")])
+    uploads = [(run_id, 0, 1, 0, "complete") for run_id in ("long-ago", "intake")]
+    assert_rows(runs, [("first", 1, 1, 6, "complete"), *uploads])
+    assert_rows(REPORTS["expired_snapshots"](stored).select("run_id"), [("long-ago",)])
+
+
+def test_stored_uploads_can_be_read_as_a_table_and_their_row_store_rebuilt(spark, root, tmp_path, capsys):
+    output, columns = str(tmp_path / "orders"), ["value:double", "order_date:date", "a"]
+    main(["read_uploads", *columns, "--latest", "--lake", root, "--output", output], spark)
+    assert_rows(spark.read.parquet(output).select("value", "order_date", "a"), [(5.0, day("2025-01-01"), None)])
+    main(["rebuild_rows", "--lake", root], spark)
+    assert capsys.readouterr().out == "Rows stored: 2\n"
 
 
 def test_a_report_can_be_written_out(spark, root, folders, tmp_path):

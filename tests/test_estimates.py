@@ -9,7 +9,7 @@ from oreflow.operators import estimates
 from oreflow.queries import sales
 from oreflow.queries.gold import GOLD_DAILY_SQL
 from oreflow.queries.sql_parts import SILVER
-from tests.support import data_dir, day, frame, rows_of, run_duckdb
+from tests.support import assert_rows, data_dir, day, frame, rows_of, run_duckdb
 
 
 @pytest.mark.parametrize("tables", ["large", "odd", "empty"])

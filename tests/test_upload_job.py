@@ -178,6 +178,19 @@ def test_a_version_in_a_folder_is_its_bytes(spark, tmp_path, lake_root, monkeypa
     assert_rows(job.store.read("ledger").select("etag", "row_count"), zip(etags, [1, 2, 2], strict=True))
 
 
+def test_a_drain_hashes_each_waiting_file_once(spark, tmp_path, lake_root):
+    hashed, with_digests = [], FolderInbox._with_digests
+
+    def count_and_hash(inbox, files):
+        hashed.append(files.count())
+        return with_digests(inbox, files)
+
+    folder = write_files(tmp_path / "inbox", {"a.csv": STOCK, "b.csv": STOCK})
+    with mock.patch.object(FolderInbox, "_with_digests", count_and_hash):
+        assert len(UploadJob(spark, lake_root).drain(folder, file_limit=1)) == 2
+    assert hashed == [2, 0, 0]
+
+
 def test_a_stream_retries_a_file_that_it_could_not_open_but_not_a_faulty_one(spark, tmp_path, lake_root):
     files = {"late.csv": STOCK, "bad.csv": BROKEN}
     job, inventory = UploadJob(spark, lake_root), object_table(spark, files)
