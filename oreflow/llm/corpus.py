@@ -4,15 +4,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreflow.operators.ranking import number_rows
 
 
-def single_spaced(text: Column | str) -> Column:
-    """The text with each run of ASCII white space replaced by one blank. Lone blanks, the usual case, don't match."""
-    return F.regexp_replace(text, r"\s(?:\s+|(?<! ))", " ")
+def single_spaced(text: str) -> str:
+    """The text with each run of ASCII white space as one blank; empty for null. Lone blanks are not even matched."""
+    return rf"regexp_replace(coalesce({text}, ''), r'\s(?:\s+|(?<! ))', ' ')"
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ def mark_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     shuffles, so a group of any size costs one row per task.
     """
     corpus = Corpus.ranked(docs)
-    text = single_spaced(F.coalesce("text", F.lit("")))
+    text = F.expr(single_spaced("text"))
 
     suspects = corpus.rows.select("rank", text.alias("text")).select(
         "rank", F.octet_length("text").alias("length"), F.xxhash64(F.left("text", F.lit(prefix_chars))).alias("prefix")

@@ -6,11 +6,11 @@ which needs no order of the lines and no task that holds a whole leaf. Leaves, t
 64-bit hashes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oreflow.llm.corpus import Corpus, single_spaced
-from oreflow.operators.frames import checkpoint
+from oreflow.operators.frames import checkpoint, compute_once
 from oreflow.operators.lookup import join_lookup
 
 WILDCARD = "<*>"
@@ -55,23 +55,16 @@ def drop_template_lines(
     return corpus.result(_without_lines(join_lookup(corpus.rows, dropped, ["rank"])), "n_lines", "dropped_lines")
 
 
-def _once(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Set columns through a one-row generator, which keeps the optimizer from copying them into later filters."""
-    fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*(name for name in frame.columns if name not in columns), F.inline(F.array(fields)))
-
-
 def _parse_lines(rows: DataFrame, leading_tokens: int) -> DataFrame:
     """Each line with a word: its ``shape``, in which tokens that look variable are masked, and its ``leaf``."""
     lines = rows.select("rank", F.posexplode(F.split("text", "\n")).alias("line_number", "line"))
-    lines = _once(lines, line=F.trim(single_spaced("line"))).where("line != ''")
-    lines = _once(
-        lines,
-        n_tokens=F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "))) + 1,
-        n_variable=F.when(F.col("line").rlike(_VARIABLE_MARK), F.regexp_count("line", F.lit(_VARIABLE_TOKEN))),
-    )
-    masked = F.when(F.expr("2 * n_variable <= n_tokens"), F.regexp_replace("line", _VARIABLE_TOKEN, WILDCARD))
-    return _once(lines, shape=F.coalesce(masked, "line")).select(
+    lines = compute_once(lines, {"line": f"trim({single_spaced('line')})"}).where("line != ''")
+    counts = {
+        "n_tokens": "octet_length(line) - octet_length(replace(line, ' ')) + 1",
+        "n_variable": f"IF(line RLIKE '{_VARIABLE_MARK}', regexp_count(line, '{_VARIABLE_TOKEN}'), NULL)",
+    }
+    shape = f"IF(2 * n_variable <= n_tokens, regexp_replace(line, '{_VARIABLE_TOKEN}', '{WILDCARD}'), line)"
+    return compute_once(compute_once(lines, counts), {"shape": shape}).select(
         "rank",
         "line_number",
         "shape",

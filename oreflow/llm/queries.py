@@ -88,7 +88,7 @@ WINDOW copies AS (PARTITION BY text_sha256)
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text but for white space, and that text's digest."""
-    digest = F.sha2(single_spaced(F.coalesce("text", F.lit(""))), 256)
+    digest = F.sha2(F.expr(single_spaced("text")), 256)
     marked = mark_exact_copies(_read_texts(spark, data_dir).withColumn("text_sha256", digest))
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -162,5 +162,5 @@ GROUP BY doc_id
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier windows of 20 words, and a digest of the words that it keeps."""
     cleaned = remove_repeated_passages(_read_texts(spark, data_dir))
-    digest = F.sha2(F.trim(single_spaced(F.coalesce("text", F.lit("")))), 256)
+    digest = F.sha2(F.trim(F.expr(single_spaced("text"))), 256)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

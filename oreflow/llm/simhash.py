@@ -66,9 +66,9 @@ def fingerprints(texts: pa.StringArray, shingle_words: int) -> dict[str, np.ndar
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8", len(firsts))
 
     # Counting the values of each byte takes 8 passes, where counting bits would take 64.
-    histograms = [
+    histograms = (
         np.bincount(owners << 8 | byte, minlength=256 * len(texts)) for byte in hashes.view(np.uint8).reshape(-1, 8).T
-    ]
+    )
     votes = np.hstack([histogram.reshape(-1, 256) @ _BITS_OF_BYTE for histogram in histograms])
     bits = 2 * votes > np.bincount(owners, minlength=len(texts))[:, None]
     return {"fingerprint": np.packbits(bits, axis=1, bitorder="little").view("<i8").ravel()}
