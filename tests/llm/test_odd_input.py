@@ -46,13 +46,14 @@ OPERATORS = {
 }
 
 
-@pytest.fixture(scope="module", params=["odd rows", "no rows"])
+@pytest.fixture(scope="module", params=["odd rows", "no words", "no rows"])
 def docs(request, spark):
     rng = random.Random(1)
     copied = prose(rng, 50)
     rows = [*enumerate(ODD_TEXTS), (20, prose(rng, 400_000)), (21, "z" * 100_000), (-(2**63), "a"), (2**63 - 1, "a")]
     rows += [(None, None), (None, copied), (30, copied), (30, copied), (30, "other text")]
-    texts = frame(spark, "doc_id bigint, text string", rows if request.param == "odd rows" else [])
+    tables = {"odd rows": rows, "no words": [(0, None), (1, "")], "no rows": []}
+    texts = frame(spark, "doc_id bigint, text string", tables[request.param])
     extras = CARRIED | dict.fromkeys(OUTPUT_NAMES, "'own'")
     return texts.selectExpr("*", *extras.values()).toDF("doc_id", "text", *extras)
 
@@ -73,7 +74,11 @@ def test_a_filtering_stage_returns_the_columns_that_it_got(spark, docs, name, st
     kept = stage(spark, docs, data_dir("sf0.001"))
     assert kept.dtypes == docs.dtypes
     before, after = rows_of(docs), rows_of(kept)
-    assert len(after) < max(len(before), 1) and all(row[2:] == before[0][2:] for row in after)
+    assert all(row[2:] == before[0][2:] for row in after)
+    empty = sum(not row[1] for row in before)
+    empty_survivors = {"quality_classifier": 0, "substring_dedup": empty}.get(name, min(empty, 1))
+    assert sum(not row[1] for row in after) == empty_survivors
+    assert len(after) < len(before) or len(before) == empty
 
 
 def test_packing_places_every_row(spark, docs):
