@@ -114,13 +114,12 @@ def _split_cells(chunks: DataFrame, csv: CsvFormat, trim: bool) -> DataFrame:
 def _describe(chunks: DataFrame) -> DataFrame:
     """Measure each chunk as if it were its whole file. ``profile`` has each column's type code and filled cells."""
     width = "greatest(array_size(header), array_max(transform(records, record -> size(record))), 0)"
-    filled_cells = "filter(transform(records, record -> get(record, i)), cell -> cell IS NOT NULL)"
     fitting = " ".join(
         f"WHEN forall(cells, cell -> {matches('cell', pattern)}) THEN {_TYPE_CODES[name]}"
         for name, pattern in _TYPE_PATTERNS.items()
     )
     code = f"CASE WHEN size(cells) = 0 THEN {_TYPE_CODES['empty']} {fitting} ELSE {_TYPE_CODES['text']} END"
-    columns = f"transform(array_repeat(0, {width}), (unused, i) -> {filled_cells})"
+    columns = _filled_cells_by_column(width)
     facts = {
         "width": width,
         "profile": f"transform({columns}, cells -> struct({code} AS code, bigint(size(cells)) AS filled))",
@@ -130,6 +129,20 @@ def _describe(chunks: DataFrame) -> DataFrame:
     return with_columns(chunks, facts)
 
 
+def _filled_cells_by_column(width: str) -> str:
+    """For each column of a chunk, its filled cells.
+
+    Columns are taken in bands that grow fourfold, each from the records that reach it. So the work follows the number
+    of cells, even where one record is far wider than all others.
+    """
+    band_starts = f"filter(array({literals([0, *(64 * 4**step for step in range(13))])}), first -> first < {width})"
+    band = f"sequence(first, int(least(greatest(4L * first, 64), {width})) - 1)"
+    cells = "filter(transform(reaching, record -> get(record, i)), cell -> cell IS NOT NULL)"
+    reaching = "array(filter(records, record -> size(record) > first))"
+    columns = f"transform({reaching}, reaching -> transform({band}, i -> {cells}))[0]"
+    return f"flatten(transform({band_starts}, first -> {columns}))"
+
+
 def _share_file_facts(parsed: DataFrame) -> DataFrame:
     """Replace what each chunk found by itself with what holds for its whole file."""
     parsed = checkpoint(parsed)

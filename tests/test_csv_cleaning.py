@@ -170,17 +170,19 @@ def test_very_wide_headers_are_named_quickly_and_block_no_other_file(spark):
         "old_line_ends.csv": b"name,city,amount\r" + b"ann,paris,12\r" * 80_000,
         "distinct.csv": b",".join(b"c%d" % number for number in range(20_000)) + b"\n1\n",
         "equal.csv": b"c_3," + b",".join([b"c"] * 20_000) + b"\n1\n",
+        "one_wide_record.csv": b"a\n" + b"1\n" * 100_000 + b"," * 100_000,
         "plain.csv": b"a\n1\n",
     }
     started = time.monotonic()
     cleaned = csv_cleaning.clean_chunks(TableInbox(object_table(spark, files)).chunks())
     assert_rows(
-        cleaned.selectExpr("source_key", "error", "try_element_at(column_names, -1)"),
+        cleaned.selectExpr("source_key", "error", "try_element_at(column_names, -1)", "size(column_types)"),
         [
-            ("old_line_ends.csv", "The file has no data record", None),
-            ("distinct.csv", None, "c19999"),
-            ("equal.csv", None, "c_20001"),
-            ("plain.csv", None, "a"),
+            ("old_line_ends.csv", "The file has no data record", None, 160_003),
+            ("one_wide_record.csv", "A record has more fields than the header", None, 100_001),
+            ("distinct.csv", None, "c19999", 20_000),
+            ("equal.csv", None, "c_20001", 20_001),
+            ("plain.csv", None, "a", 1),
         ],
     )
     assert time.monotonic() - started < 60
