@@ -10,7 +10,7 @@ from oreflow.llm.line_dedup import drop_template_lines
 from oreflow.llm.packing import pack_documents
 from oreflow.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from oreflow.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from oreflow.llm.sentence_pieces import decode_pieces, encode_pieces
+from oreflow.llm.sentence_pieces import encode_pieces
 from oreflow.llm.simhash import mark_near_copies
 from oreflow.llm.substring_dedup import remove_repeated_passages
 from oreflow.llm.token_counts import count_tokens
@@ -67,11 +67,8 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's four best SentencePiece segmentations, and whether the best one decodes to its text."""
-    model = vocabulary_file(PIECE_MODEL)
-    round_trip = decode_pieces(spark, "ids", model) == F.coalesce("text", F.lit(""))
-    return encode_pieces(_read_texts(spark, data_dir), model).select(
-        "doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", round_trip.alias("round_trip")
-    )
+    encoded = encode_pieces(_read_texts(spark, data_dir), vocabulary_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "score", "alternatives", "round_trip")
 
 
 EXACT_COPIES_SQL = r"""

@@ -22,7 +22,8 @@ from oreflow.llm.words import WordFunction, bytes_of, cut_texts, offsets_of, own
 _COLUMNS = """
     ids array<int>,
     score double,
-    alternatives array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>"""
+    alternatives array<struct<score: double, edits: array<struct<start: int, stop: int, ids: array<int>>>>>,
+    round_trip boolean"""
 # A word's best path is cached as its score and lead, followed by its ids.
 _HEAD = struct.Struct("<dd")
 # A character in a lattice takes about this many times the memory that it takes in other kernels.
@@ -35,6 +36,8 @@ def encode_pieces(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFram
     Alternatives come best first; a text may have fewer than asked for. As each differs from the best in a few words,
     it is stored as ``edits``, which replace the half-open range from ``start`` to ``stop`` of the best ids.
     ``nth_best_ids`` applies them. A null or empty text has no ids, score 0 and no alternatives.
+
+    The ids are also decoded again, in the same task, and ``round_trip`` tells that this gave back the text.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1.")
@@ -54,22 +57,32 @@ def nth_best_ids(n: Column | int) -> Column:
 def decode_pieces(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
     """The text of an array of ids, or null for null. Control and unknown ids give nothing, stray bytes U+FFFD."""
     ship_package(spark)
-    model = PieceModel(model_path)
-    spellings = {piece_id: piece.encode() for piece_id, piece in model.pieces.items()}
-    spellings |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(model.byte_ids)}
-    known_ids, spelled = pa.array(spellings.keys(), pa.int32()), pa.array([*spellings.values(), b""])
+    decoder = PieceDecoder(PieceModel(model_path))
 
     @F.arrow_udf("binary")
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for lists in in_chunks(batch, 4 * np.diff(batch.offsets)):
-                pieces = spelled.take(pc.index_in(lists.flatten(), known_ids).fill_null(len(known_ids)))
-                offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
-                yield pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=lists.is_null()), b"")
+            yield from map(decoder, in_chunks(batch, 4 * np.diff(batch.offsets)))
 
     return F.regexp_replace(F.make_valid_utf8(spell(ids).cast("string")), r"\A ", "")
 
 
+class PieceDecoder:
+    """Spells lists of ids in UTF-8, with the leading blank that the model adds."""
+
+    def __init__(self, model: PieceModel) -> None:
+        spellings = {piece_id: piece.encode() for piece_id, piece in model.pieces.items()}
+        spellings |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(model.byte_ids)}
+        self._known_ids = pa.array(spellings.keys(), pa.int32())
+        self._spellings = pa.array([*spellings.values(), b""])
+
+    def __call__(self, lists: pa.ListArray) -> pa.BinaryArray:
+        places = pc.index_in(lists.flatten(), self._known_ids).fill_null(len(self._known_ids))
+        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        pieces = pa.ListArray.from_arrays(offsets, self._spellings.take(places), mask=lists.is_null())
+        return pc.binary_join(pieces, b"")
+
+
 class PieceEncoder:
     """Segments texts word by word, where a word ends at any gap that no piece spans.
 
@@ -80,6 +93,7 @@ class PieceEncoder:
     def __init__(self, model: PieceModel, n_best: int) -> None:
         self._model = model
         self._n_best = n_best
+        self._decode = PieceDecoder(model)
         self._joins = np.zeros(2**16, bool)
         for piece in model.pieces.values():
             self._joins[[left << 8 | right for left, right in pairwise(piece.encode())]] = True
@@ -101,7 +115,8 @@ class PieceEncoder:
             ranges = {next(numbers): (id_offsets[word : word + 2] - first_id).tolist() for word in own}
             alternatives.append(self._alternatives(lattice, ranges, total) if ranges else [])
         ids = pa.ListArray.from_arrays(pa.array(id_offsets[offsets], pa.int32()), id_bytes.view(np.int32))
-        return {"ids": ids, "score": totals, "alternatives": alternatives}
+        round_trip = pc.equal(self._decode(ids), prefixed.cast(pa.binary()))
+        return {"ids": ids, "score": totals, "alternatives": alternatives, "round_trip": round_trip}
 
     @cached_property
     def _best_paths(self) -> Callable[[pa.StringArray], pa.Array]:

@@ -83,6 +83,7 @@ def test_decoding_passes_over_control_and_unknown_ids(spark, path):
     assert rows_of(decoded) == [("Hello  you",), ("",), (None,), ("",), ("\ufffd",)]
 
 
-def test_every_stored_document_makes_the_round_trip(spark):
+def test_every_stored_document_makes_the_round_trip(spark, path):
     result = queries.piece_segmentations(spark, data_dir("sf0.001"))
-    assert_rows(result.groupBy("round_trip").count(), [(True, 200)])
+    decoded = result.select("doc_id", decode_pieces(spark, "ids", path), "round_trip")
+    assert_rows(decoded, [(*document, True) for document in stored_texts().items()])
