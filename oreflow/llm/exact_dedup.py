@@ -7,8 +7,11 @@ from oreflow.llm.corpus import Corpus, single_spaced
 from oreflow.operators.frames import checkpoint
 from oreflow.operators.lookup import join_lookup
 
+# A prime, so that ids of any stride use all bits. They fill at most 2**20 words of 64 bits.
+FILTER_BITS = 2**26 - 5
 
-def mark_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
+
+def mark_exact_copies(docs: DataFrame, prefix_chars: int = 256, filter_bits: int = FILTER_BITS) -> DataFrame:
     """Group the documents whose texts are equal once each run of white space is one blank.
 
     Adds ``keep_id`` (the ``doc_id`` of the group's earliest row), ``group_size`` and ``kept``, which is true for
@@ -17,6 +20,10 @@ def mark_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     Documents are grouped by length, the groups of two or more by a hash of the first ``prefix_chars`` characters, and
     only those that are still not alone are fetched again for a SHA-256 of the whole text. Each step counts before it
     shuffles, so a group of any size costs one row per task.
+
+    The survivors are fetched through a bit filter of fixed size and hashed where they lie, so the search shuffles no
+    text. ``filter_bits`` never changes the result: a document whose id differs from a survivor's by a multiple of it is
+    hashed needlessly, and found to be alone.
     """
     corpus = Corpus.ranked(docs)
     text = F.expr(single_spaced("text"))
@@ -27,7 +34,7 @@ def mark_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
     for keys in (["length"], ["length", "prefix"]):
         suspects = _not_alone(checkpoint(suspects), keys)
 
-    fetched = join_lookup(corpus.rows, suspects.select("rank"), ["rank"], "left_semi")
+    fetched = _pass_filter(corpus.rows, suspects, filter_bits)
     digests = checkpoint(fetched.select("rank", "doc_id", F.unhex(F.sha2(text, 256)).alias("digest")))
     groups = digests.groupBy("digest").agg(
         F.min("rank").alias("keep_rank"), F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -47,3 +54,11 @@ def mark_exact_copies(docs: DataFrame, prefix_chars: int = 256) -> DataFrame:
 def _not_alone(rows: DataFrame, keys: list[str]) -> DataFrame:
     shared = rows.groupBy(*keys).count().where("count > 1").select(*keys)
     return join_lookup(rows, shared, keys, "left_semi")
+
+
+def _pass_filter(rows: DataFrame, wanted: DataFrame, filter_bits: int) -> DataFrame:
+    """The rows whose ``rank`` equals a wanted one modulo ``filter_bits``, which also bounds what is broadcast."""
+    slot = F.pmod("rank", F.lit(filter_bits))
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return rows.join(F.broadcast(words), (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0), "left_semi")

@@ -1,8 +1,10 @@
 import hashlib
 import re
 
+import pytest
+
 from oreflow.llm import queries
-from oreflow.llm.exact_dedup import mark_exact_copies
+from oreflow.llm.exact_dedup import FILTER_BITS, mark_exact_copies
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_matches_sql, assert_rows, data_dir, frame, write_parquet
 
@@ -30,6 +32,16 @@ def test_exactly_one_of_repeated_rows_stays_and_null_ids_come_last(spark):
     assert_rows(marked, [row + verdict for row, verdict in zip(rows, verdicts, strict=True)])
 
 
+@pytest.mark.parametrize("filter_bits", [1, 67, FILTER_BITS])
+def test_ids_that_share_a_bit_of_the_filter_are_told_apart(spark, filter_bits):
+    ids = [-(2**63), -FILTER_BITS, -1, 0, 31, 63, 64, 67, 130, FILTER_BITS, FILTER_BITS + 63, 2**63 - 1]
+    texts = ["a", "only", "bb", "a", "a", "bb", "single", "alone", "the one", "x", "unmatched", "bb"]
+    marked = mark_exact_copies(frame(spark, "doc_id bigint, text string", zip(ids, texts)), filter_bits=filter_bits)
+    firsts = [ids[texts.index(text)] for text in texts]
+    expected = [(own, text, first, texts.count(text), own == first) for own, text, first in zip(ids, texts, firsts)]
+    assert_rows(marked, expected)
+
+
 def test_the_query_matches_its_sql(spark):
     folder = data_dir("sf0.01")
     assert_matches_sql(queries.exact_copies(spark, folder), queries.EXACT_COPIES_SQL, folder)

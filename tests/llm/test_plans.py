@@ -6,7 +6,6 @@ from unittest import mock
 import pytest
 
 from oreflow.llm import queries
-from oreflow.operators.lookup import join_lookup, join_measured
 from tests.support import assert_rows, data_dir, plan_of, rows_of
 
 
@@ -18,21 +17,36 @@ def rows_and_plans(spark, query):
     return rows_of(result), "".join(map(plan_of, [result, *(call.args[0] for call in stored.call_args_list)]))
 
 
+def columns_entering(step, plans):
+    """The different lists of columns that enter the steps of this name."""
+    inputs = re.findall(rf"^\(\d+\) {step}\nInput \[\d+\]: (.*)", plans, re.MULTILINE)
+    return {tuple(re.findall(r"(\w+)#", columns)) for columns in inputs}
+
+
 @pytest.mark.parametrize(
-    ("query", "python_steps"),
-    [(queries.exact_copies, 0), (queries.texts_without_boilerplate, 0), (queries.near_copies, 1)],
+    ("query", "python_steps", "fixed_broadcasts"),
+    [
+        (queries.exact_copies, 0, {("word", "bits")}),
+        (queries.texts_without_boilerplate, 0, set()),
+        (queries.near_copies, 1, set()),
+    ],
 )
-def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, monkeypatch, query, python_steps):
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, request, query, python_steps, fixed_broadcasts):
     expected, plans = rows_and_plans(spark, query)
     assert len(re.findall(r"^\(\d+\) \w*(?:Python|Arrow|Pandas)", plans, re.MULTILINE)) == python_steps
 
-    for join in (join_lookup, join_measured):
-        monkeypatch.setattr(join, "__defaults__", ("left", -1))
+    request.getfixturevalue("large_lookups")
     rows, plans = rows_and_plans(spark, query)
-    assert not re.search("Broadcast|Cartesian", plans)
+    assert not re.search("NestedLoop|Cartesian", plans)
+    assert columns_entering("BroadcastExchange", plans) == fixed_broadcasts
     assert_rows(rows, expected)
 
 
+def test_finding_exact_copies_shuffles_no_text_at_any_size(spark, large_lookups):
+    shuffled = columns_entering("Exchange", rows_and_plans(spark, queries.exact_copies)[1])
+    assert shuffled and not any("text" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("query", [queries.token_counts, queries.piece_segmentations])
 def test_tokenising_shuffles_nothing_and_reads_only_ids_and_texts(spark, query):
     plan = plan_of(query(spark, data_dir("sf0.001")))
