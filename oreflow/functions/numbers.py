@@ -9,6 +9,10 @@ _PLAIN_JSON_NUMBER = r"-?[1-9][0-9]*+(?:\.[0-9]++)?"
 _ZERO = r"[+-]?[0.]++(?:[eE].*)?"
 _AT_MOST_19_DIGITS = r"[+-]?[0.]*+(?:[0-9]\.?){1,19}+[0.]*+(?:[eE].*)?"
 
+# Whole cents are summed in three parts of 20 bits, each with its shift. No part overflows in under 2**43 rows.
+_CENT_PARTS = {"high": 40, "middle": 20, "low": 0}
+_MONEY_FIELDS = (*_CENT_PARTS, "rest")
+
 
 def finite(number: str) -> str:
     """Null in place of NaN and the infinities."""
@@ -67,30 +71,47 @@ def json_number(text: str) -> str:
 
 
 def money(amount: str, times: str = "1") -> str:
-    """An amount, or a whole multiple of it, as whole ``cents`` if it is any, and else as a double ``rest``.
+    """An amount, or a whole multiple of it, as whole cents if it is any, and else as a double ``rest``.
 
-    Cents are decimals and add up exactly, so their totals don't depend on the order of the rows.
+    Cents add up exactly, so their totals don't depend on the order of the rows. They are held in parts, because three
+    sums of bigints cost less than one of decimals.
     """
-    amount = f"double({amount})"
-    rounded = f"rint({amount} * 100)"
-    is_whole = f"abs({rounded}) < {2**53} AND abs({rounded} * {times}) < 1e18 AND {rounded} / 100 = {amount}"
-    cents = f"CAST(IF({is_whole}, bigint({rounded}) * {times}, 0) AS DECIMAL(18, 0))"
-    return f"named_struct('cents', {cents}, 'rest', IF({is_whole}, 0D, {amount} * {times}))"
+    return _struct(_money_fields(amount, times))
 
 
 def money_subtotal(amounts: str) -> str:
     """The aggregate sum of ``money`` values, in a form that can be summed again."""
-    return f"named_struct('cents', sum({amounts}.cents), 'rest', sum({amounts}.rest))"
+    return _struct({name: f"sum({amounts}.{name})" for name in _MONEY_FIELDS})
 
 
 def money_total(amounts: str) -> str:
     """The aggregate sum of ``money`` values, as a double."""
-    return f"(double(sum({amounts}.cents)) / 100 + sum({amounts}.rest))"
+    return _sum_fields({name: f"{amounts}.{name}" for name in _MONEY_FIELDS})
 
 
 def money_sum(amount: str) -> str:
     """The aggregate sum of plain amounts, taken as ``money``."""
-    return money_total(money(amount))
+    return _sum_fields(_money_fields(amount, "1"))
+
+
+def _money_fields(amount: str, times: str) -> dict[str, str]:
+    amount = f"double({amount})"
+    rounded = f"rint({amount} * 100)"
+    is_whole = f"abs({rounded}) < {2**53} AND abs({rounded} * {times}) < 1e18 AND {rounded} / 100 = {amount}"
+    cents = f"IF({is_whole}, bigint({rounded}) * {times}, 0)"
+    shifted = {name: f"shiftright({cents}, {shift})" for name, shift in _CENT_PARTS.items()}
+    # The high part is not masked, and so keeps the sign.
+    masked = {name: f"{shifted[name]} & {2**20 - 1}" for name in ("middle", "low")}
+    return shifted | masked | {"rest": f"IF({is_whole}, 0D, {amount} * {times})"}
+
+
+def _sum_fields(fields: dict[str, str]) -> str:
+    parts = (f"CAST(sum({fields[name]}) AS DECIMAL(19, 0)) * {2**shift}" for name, shift in _CENT_PARTS.items())
+    return f"(double({' + '.join(parts)}) / 100 + sum({fields['rest']}))"
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
 
 
 def percentage(part: str, whole: str) -> str:

@@ -14,6 +14,7 @@ from oreflow.functions import casts, dates, numbers, text
 from oreflow.functions.names import header_stems, safe_identifiers, unique_names, without_collisions
 from oreflow.functions.sql import literal
 from oreflow.operators.conform import as_text_table, conform
+from oreflow.operators.frames import aggregate
 from tests.csv_model import NUMBER
 from tests.csv_model import column_names
 from tests.support import day, frame, rows_of, utc
@@ -102,6 +103,16 @@ def test_money_adds_up_exactly_in_any_order(spark):
     assert apply(spark, numbers.money_sum, [0.004, 0.004], "double") == [pytest.approx(0.008)]
 
 
+def test_money_of_either_sign_carries_between_its_parts_and_through_subtotals(spark):
+    cents = [1, -1, -3, 2**20 - 1, 2**20, -(2**20), 2**40 - 1, 2**40 + 7, -(2**40) - 1, -(2**45), 2**44 + 2**21]
+    rows = spark.createDataFrame([(index % 3, each / 100) for index, each in enumerate(cents)], "part int, x double")
+    assert rows.selectExpr(numbers.money_sum("x")).first()[0] == sum(cents) / 100
+
+    amounts = rows.selectExpr("part", f"{numbers.money('x', '-7')} AS amount")
+    subtotals = aggregate(amounts, ["part"], f"{numbers.money_subtotal('amount')} AS amount")
+    assert subtotals.selectExpr(numbers.money_total("amount")).first()[0] == -7 * sum(cents) / 100
+
+
 def test_money_stays_exact_beyond_53_bits_and_finite_near_the_largest_double(spark):
     rows = spark.range(200_000).selectExpr("double((999999999999 - id * 7) / 100) AS x")
     totals = {rows.repartition(count).selectExpr(numbers.money_sum("x")).first()[0] for count in (1, 4, 7)}
