@@ -6,12 +6,12 @@ which needs no order of the lines and no task that holds a whole leaf. Leaves, t
 64-bit hashes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oreflow.llm.corpus import Corpus, single_spaced
 from oreflow.operators.frames import checkpoint, compute_once
-from oreflow.operators.lookup import join_lookup
+from oreflow.operators.lookup import join_lookup, join_shuffled
 
 WILDCARD = "<*>"
 # Tokens with one of these hold a number, a date, an address or a path.
@@ -27,8 +27,12 @@ def drop_template_lines(
     Lines end at line feeds, and their tokens are words. A template is a line with its variable fields generalised:
 
     - A token with a digit, ``@`` or ``/`` is variable, unless over half of the line's tokens are: that is data.
-    - A token is variable if fewer than ``min_documents`` lines of its leaf have it in that position, unless less than
-      ``min_similarity`` of the line would be left: that is prose which happens to begin alike.
+    - The steadiest ``min_similarity`` of a line's tokens are constant, and the rest is variable. Lines that agree on
+      less are prose which happens to begin alike. Tokens are compared with each other, not with a fixed count, so a
+      field stays variable however often its values recur.
+    - Steadiness is judged in two ways, and either template may recur: by how many lines of the leaf have the token in
+      that position, and by how few values the position takes. The first tells apart templates whose fields lie in
+      different positions. The second finds a rare template that shares its fields' values with a frequent one.
 
     ``text`` loses the dropped lines and is otherwise unchanged: null stays null, and lines without a word stay. Adds
     ``n_lines``, before dropping, and ``dropped_lines``, their numbers from 0. Copies of a document each count as a
@@ -47,11 +51,12 @@ def drop_template_lines(
     templates = _generalise(shapes, min_documents, min_similarity)
 
     matched = join_lookup(occurrences, templates, ["shape_id"])
-    matched = matched.select("rank", "line_number", F.coalesce("template", "shape_id").alias("template"))
+    template = F.explode(F.coalesce("templates", F.array("shape_id")))
+    matched = matched.select("rank", "line_number", template.alias("template"))
     spread = matched.groupBy("template").agg(F.count_distinct("rank").alias("n_documents"))
     recurring = spread.where(F.col("n_documents") >= min_documents).select("template")
     dropped = join_lookup(matched, recurring, ["template"], "left_semi")
-    dropped = dropped.groupBy("rank").agg(F.sort_array(F.collect_list("line_number")).alias("dropped_lines"))
+    dropped = dropped.groupBy("rank").agg(F.sort_array(F.collect_set("line_number")).alias("dropped_lines"))
     return corpus.result(_without_lines(join_lookup(corpus.rows, dropped, ["rank"])), "n_lines", "dropped_lines")
 
 
@@ -74,17 +79,28 @@ def _parse_lines(rows: DataFrame, leading_tokens: int) -> DataFrame:
 
 
 def _generalise(shapes: DataFrame, min_lines: int, min_similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape_id`` that has variable fields. It stands for the set of its constant fields."""
+    """The ``templates`` of each ``shape_id`` that may share one. Each stands for the set of its constant fields."""
     fields = shapes.withColumn("tokens", F.split("shape", " ")).withColumn("n_tokens", F.size("tokens"))
     fields = fields.select("leaf", "shape_id", "n_lines", "n_tokens", F.posexplode("tokens").alias("place", "token"))
-    fields = fields.select("shape_id", "n_lines", "n_tokens", F.xxhash64("leaf", "place", "token").alias("field"))
-
-    support = fields.groupBy("field").agg(F.sum("n_lines").alias("n_lines"))
-    constant = join_lookup(fields, support.where(F.col("n_lines") >= min_lines).select("field"), ["field"], "left_semi")
-    templates = constant.groupBy("shape_id").agg(
-        F.bit_xor("field").alias("template"), (F.count("*") / F.max("n_tokens")).alias("similarity")
+    fields = fields.withColumn("field", F.xxhash64("leaf", "place", "token"))
+
+    values = fields.groupBy("leaf", "place", "field").agg(F.sum("n_lines").alias("support"))
+    variety = values.groupBy("leaf", "place").agg(F.count("support").alias("n_values"))
+    # A token in fewer lines can't be part of a template that recurs.
+    frequent = join_shuffled(values.where(F.col("support") >= min_lines), variety, ["leaf", "place"], "inner")
+    candidates = join_lookup(fields, frequent.drop("leaf", "place"), ["field"], "inner").groupBy("shape_id")
+    candidates = candidates.agg(
+        F.collect_list(F.struct("support", "n_values", "place", "field")).alias("fields"),
+        F.expr(f"int(ceil({min_similarity} * max(n_tokens)))").alias("n_constant"),
     )
-    return templates.where(F.col("similarity") >= min_similarity).drop("similarity")
+    templates = F.array_distinct(F.array(_template("-f.support, f.n_values"), _template("f.n_values, -f.support")))
+    return candidates.where("size(fields) >= n_constant").select("shape_id", templates.alias("templates"))
+
+
+def _template(order: str) -> Column:
+    """A hash of the set of the first ``n_constant`` of ``fields``, each an ``f``, in that order."""
+    ranked = f"sort_array(transform(fields, f -> struct({order}, f.place, f.field AS field)))"
+    return F.expr(f"aggregate(slice({ranked}, 1, greatest(n_constant, 1)), 0L, (bits, f) -> bits ^ f.field)")
 
 
 def _without_lines(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
+import random
 import re
+import string
 from collections import Counter, defaultdict
 
+import pytest
+
 from oreflow.llm import queries
 from oreflow.llm.line_dedup import drop_template_lines
-from tests.llm.support import ODD_TEXTS, documents, stored_texts, words_of
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_texts, words_of
 from tests.support import assert_rows, write_parquet
 
 NAMES = ["ann", "bo", "cy", "dee", "eli", "flo"]
@@ -31,6 +35,19 @@ def dropped_lines(texts, min_documents=5):
     return {place for same in places.values() if len({doc_id for doc_id, _ in same}) >= min_documents for place in same}
 
 
+def full_names(count):
+    """Made up for the tests: first and last names, each drawn from the same 1,000."""
+    rng = random.Random(3)
+    names = ["".join(rng.choices(string.ascii_lowercase, k=7)) for _ in range(1000)]
+    return [" ".join(rng.choices(names, k=2)) for _ in range(count)]
+
+
+def assert_only_kept(spark, kept, dropped):
+    left = drop_template_lines(documents(spark, [*kept, *dropped])).where("text != ''")
+    assert left.count() == len(kept)
+    assert_rows(left.select("doc_id", "text"), enumerate(kept))
+
+
 def test_templates_with_variable_fields_go_and_prose_that_begins_alike_stays(spark):
     # Made up for the test, addresses included.
     texts = [
@@ -42,6 +59,21 @@ def test_templates_with_variable_fields_go_and_prose_that_begins_alike_stays(spa
     assert_rows(drop_template_lines(documents(spark, texts)), expected)
 
 
+@pytest.mark.parametrize("n_documents", [500, 20_000])
+def test_a_template_with_two_word_fields_goes_however_often_their_values_recur(spark, n_documents):
+    bylines = [f"This post was written by {name} for our weekly newsletter" for name in full_names(n_documents)]
+    assert_only_kept(spark, [], bylines)
+
+
+def test_rare_templates_go_and_prose_stays_in_the_leaf_of_a_frequent_template(spark):
+    rng, names = random.Random(4), full_names(20_000)
+    frequent = [f"This post was written by {name} for our weekly newsletter" for name in names]
+    same_places = [f"This post was checked with {name} before it went out" for name in names[:5]]
+    other_places = [f"This post was sent to you with thanks from {name}" for name in names[:5]]
+    alike = [f"This post was {prose(rng, 8)}" for _ in range(300)]
+    assert_only_kept(spark, alike, [*frequent, *same_places, *other_places])
+
+
 def test_a_template_must_recur_across_documents_not_within_one(spark):
     texts = ["la la\n" * 9, "la la", "menu", "menu\nown", " menu \r"]
     cleaned = drop_template_lines(documents(spark, texts), min_documents=3)
