@@ -17,6 +17,12 @@ WILDCARD = "<*>"
 # Tokens with one of these hold a number, a date, an address or a path.
 _VARIABLE_MARK = "[0-9@/]"
 _VARIABLE_TOKEN = f"(?<![^ ])[^ 0-9@/]*+{_VARIABLE_MARK}[^ ]*+"
+# A date, a time, an address or a path, as opposed to a plain number.
+_STAMP = "[@/]|[0-9]:[0-9]|[0-9]-[0-9A-Za-z]++-[0-9]|[0-9][.][0-9]{1,2}[.][0-9]"
+# A token with a letter and no variable mark.
+_WORD = r"(?=[^ \p{L}]*+\p{L})[^ 0-9@/]++(?![^ ])"
+# A plain number and its unit, as "2.5 kg". A word in capitals, as in "200 OK", is not taken for a unit.
+_QUANTITY = rf"(?<![^ ])[-+]?[0-9]++(?:,[0-9]++)*+(?:[.][0-9]++)? (?!\p{{Lu}}{{2}}){_WORD}"
 
 
 def drop_template_lines(
@@ -27,6 +33,8 @@ def drop_template_lines(
     Lines end at line feeds, and their tokens are words. A template is a line with its variable fields generalised:
 
     - A token with a digit, ``@`` or ``/`` is variable, unless over half of the line's tokens are: that is data.
+    - Stamps and log lines are not data, however many such tokens they have. They hold a date, a time, an address or a
+      path, and a label: a word that is not a number's unit. Their first label is constant, so it has to recur.
     - The steadiest ``min_similarity`` of a line's tokens are constant, and the rest is variable. Lines that agree on
       less are prose which happens to begin alike. Tokens are compared with each other, not with a fixed count, so a
       field stays variable however often its values recur.
@@ -68,13 +76,17 @@ def _parse_lines(rows: DataFrame, leading_tokens: int) -> DataFrame:
         "n_tokens": "octet_length(line) - octet_length(replace(line, ' ')) + 1",
         "n_variable": f"IF(line RLIKE '{_VARIABLE_MARK}', regexp_count(line, '{_VARIABLE_TOKEN}'), NULL)",
     }
-    shape = f"IF(2 * n_variable <= n_tokens, regexp_replace(line, '{_VARIABLE_TOKEN}', '{WILDCARD}'), line)"
-    return compute_once(compute_once(lines, counts), {"shape": shape}).select(
+    first_label = f"regexp_substr(regexp_replace(line, r'{_QUANTITY}', ''), r'(?<![^ ]){_WORD}')"
+    label = f"IF(2 * n_variable > n_tokens, IF(line RLIKE '{_STAMP}', {first_label}, NULL), NULL)"
+    lines = compute_once(compute_once(lines, counts), {"label": label})
+    masked = f"regexp_replace(line, '{_VARIABLE_TOKEN}', '{WILDCARD}')"
+    shape = f"IF(2 * n_variable <= n_tokens OR label IS NOT NULL, {masked}, line)"
+    return compute_once(lines, {"shape": shape}).select(
         "rank",
         "line_number",
         "shape",
-        F.xxhash64("shape").alias("shape_id"),
-        F.xxhash64("n_tokens", F.substring_index("shape", " ", leading_tokens)).alias("leaf"),
+        F.xxhash64("shape", "label").alias("shape_id"),
+        F.xxhash64("n_tokens", F.substring_index("shape", " ", leading_tokens), "label").alias("leaf"),
     )
 
 

@@ -74,6 +74,17 @@ def test_rare_templates_go_and_prose_stays_in_the_leaf_of_a_frequent_template(sp
     assert_only_kept(spark, alike, [*frequent, *same_places, *other_places])
 
 
+def test_stamps_and_log_lines_go_if_their_label_recurs_and_data_rows_stay(spark):
+    # Made up for the test, log lines included.
+    kept, dropped = [], []
+    for n, name in enumerate(full_names(200)):
+        date, time = f"2024-05-{n % 28 + 1:02}", f"{n // 60:02}:{n % 60:02}"
+        dropped += [f"Updated {date} {time}", f"{date} {time}:01 GET /p/{n} 200", f"{date} {time} 200 OK"]
+        kept += [f"{date} {n}.5 {n}", f"{date} {n}.5 kg", f"Total {n} {n}.5 -{n}"]
+        kept.append(f"{date} {time} /p/{n} {name.replace(' ', '')}")
+    assert_only_kept(spark, kept, dropped)
+
+
 def test_a_template_must_recur_across_documents_not_within_one(spark):
     texts = ["la la\n" * 9, "la la", "menu", "menu\nown", " menu \r"]
     cleaned = drop_template_lines(documents(spark, texts), min_documents=3)
