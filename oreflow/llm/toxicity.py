@@ -97,16 +97,14 @@ class ToxicityModel:
         return self.bias + evidence - self.length_allowance * _length_scale(clauses)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 40_000, max_insults: int = 2_000
-) -> ToxicityModel:
-    """Learn up to ``max_insults`` words and stems from at most ``max_rows`` documents with a ``label``, 1 for toxic.
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_rows: int = 40_000) -> ToxicityModel:
+    """Learn insulting words and stems from at most ``max_rows`` documents with a ``label``, 1 for toxic.
 
     Spark counts which words go with the label. A sparse logistic fit on the matched clauses then sets their strengths,
     and leaves none to those that merely share documents with real insults. Without labels, the built-in words remain.
     """
     labelled = labelled_texts(docs, labels, max_rows)
-    lexicon = Lexicon(_candidate_insults(labelled, max_insults))
+    lexicon = Lexicon(_candidate_insults(labelled))
     matched = map_texts(labelled, lexicon.clauses, "n_tokens bigint, entries array<int>, weights array<double>")
     sample = collect_sample(matched.drop("text"), max_rows)
     return _fit_strengths(lexicon, {name: sample[name].combine_chunks() for name in sample.column_names})
@@ -121,7 +119,7 @@ def _score(texts: pa.StringArray, model: ToxicityModel) -> dict[str, np.ndarray]
     return {"toxicity_score": sigmoid(model.margins(model.lexicon.clauses(texts)))}
 
 
-def _candidate_insults(labelled: DataFrame, max_insults: int) -> list[str]:
+def _candidate_insults(labelled: DataFrame) -> list[str]:
     """The words and stems whose uses lie mostly in toxic documents. A use is a word in a document, however often."""
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(f"(?U){_WORD}"), 0))
     uses = labelled.select("label", F.explode(words).alias("word")).groupBy("word")
@@ -131,8 +129,7 @@ def _candidate_insults(labelled: DataFrame, max_insults: int) -> list[str]:
     entries = uses.select("toxic", "total", F.explode(F.array("word", *stems)).alias("entry")).dropna().groupBy("entry")
     entries = entries.agg(*map(F.expr, ["sum(toxic) AS toxic", "sum(total) AS total", "count_if(toxic > 0) AS forms"]))
     likely = entries.where(f"toxic >= {MIN_TOXIC_USES} AND 2 * toxic > total AND (forms > 1 OR entry NOT LIKE '%*')")
-    best = likely.orderBy(F.expr("total - 2 * toxic"), "entry").limit(max_insults)
-    return [row.entry for row in best.collect()]
+    return sorted(row.entry for row in likely.select("entry").collect())
 
 
 def _fit_strengths(lexicon: Lexicon, sample: dict[str, pa.Array]) -> ToxicityModel:

@@ -1,6 +1,7 @@
 """The clause grammar and the learned lexicon. All abusive sentences here are made up for the tests."""
 
 import random
+import string
 import zlib
 
 import pytest
@@ -60,6 +61,16 @@ def test_learned_stems_cover_unseen_forms_and_obey_the_grammar(spark):
     assert {text: score >= 0.3 for text, score in scores_of(spark, cases, model).items()} == cases
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    rng = random.Random(5)
+    abuse = ["you " + "".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(2500)]
+    texts = abuse * 3 + ["you win"] * 7500
+    labels = frame(spark, "doc_id bigint, label int", [(n, int(text != "you win")) for n, text in enumerate(texts)])
+    scores = scores_of(spark, [*abuse, "you win"], fit_toxicity_model(documents(spark, texts), labels))
+    assert scores.pop("you win") < 0.3
+    assert sum(score >= 0.3 for score in scores.values()) == len(abuse)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_held_out_documents_are_flagged_accurately(spark, scale):
     labels, scores = stored_labels("toxic", scale), rows_of(queries.toxicity_scores(spark, data_dir(scale)))
