@@ -37,11 +37,19 @@ def collect_sample(rows: DataFrame, max_rows: int) -> pa.Table:
     return rows.orderBy(F.xxhash64(*rows.columns)).limit(max_rows).toArrow()
 
 
+def describe_texts(rows: DataFrame) -> DataFrame:
+    """The rows with a column for each of ``FEATURES`` in place of ``text``."""
+    return map_texts(rows, _describe, ", ".join(f"{name} double" for name in FEATURES)).drop("text")
+
+
+def features_of(described: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([described[name].to_numpy() for name in FEATURES])
+
+
 def sample_features(rows: DataFrame, max_rows: int) -> tuple[np.ndarray, pa.Table]:
     """``collect_sample`` with each ``text`` turned into a row of ``FEATURES``: that matrix, and the other columns."""
-    described = map_texts(rows, _describe, ", ".join(f"{name} double" for name in FEATURES))
-    sample = collect_sample(described.drop("text"), max_rows)
-    return np.column_stack([sample[name].to_numpy() for name in FEATURES]), sample.drop_columns(list(FEATURES))
+    sample = collect_sample(describe_texts(rows), max_rows)
+    return features_of(sample), sample.drop_columns(list(FEATURES))
 
 
 def _describe(texts: pa.StringArray) -> dict[str, np.ndarray]:

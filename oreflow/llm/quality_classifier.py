@@ -4,22 +4,32 @@ It minimises the non-negative positive-unlabelled risk of Kiryo et al. (2017). T
 in the unlabelled text, which is estimated as by Garg et al. (2021).
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import add, or_
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oreflow.llm.fitting import descend, sample_features, sigmoid, texts_of, thin
-from oreflow.llm.tasks import annotate, map_texts
+from oreflow.llm.fitting import descend, describe_texts, features_of, sample_features, sigmoid, texts_of, thin
+from oreflow.llm.tasks import annotate
 from oreflow.llm.text_statistics import FEATURES, count_statistics, feature_matrix
+from oreflow.operators.frames import checkpoint
 
 # A statistic is unusual where it lies outside these quantiles of the trusted documents.
 USUAL_QUANTILES = (0.01, 0.99)
 # The weight of the squared weights against the summed loss of the trusted documents.
 RIDGE = 0.05
 PRIOR_THRESHOLDS = 200
+# One process sums this many documents, whose features take 32 MB. More are spread over tasks, for the same sums.
+ROWS_PER_PROCESS = 32 * 2**20 // (8 * len(FEATURES))
+
+# Sums something over the rows of a matrix of model inputs.
+Measure = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -40,26 +50,41 @@ class QualityModel:
         return self.inputs(features) @ self.weights
 
 
+@dataclass(frozen=True)
+class Mixture:
+    """The model inputs of all unlabelled documents. Those with no unusual statistic have the same, and are counted."""
+
+    size: int
+    n_usual: int
+    usual: np.ndarray
+    unusual: np.ndarray | RDD
+
+    def __len__(self) -> int:
+        return self.size
+
+
 def fit_quality_model(trusted: DataFrame, unlabelled: DataFrame, max_rows: int = 30_000) -> QualityModel:
-    """Fit the weights on at most ``max_rows`` documents of each table. The class prior counts all ``unlabelled``.
+    """Fit the model on at most ``max_rows`` of the ``trusted`` documents, and on all the ``unlabelled``.
 
     ``trusted`` should be a random choice of good documents. If either table is empty there is nothing to learn, and
     the model scores every text with a word 0.5.
     """
     positives, _ = sample_features(thin(texts_of(trusted), max_rows), max_rows)
-    mixture, _ = sample_features(thin(texts_of(unlabelled), max_rows), max_rows)
     neutral = np.zeros(2 * len(FEATURES) + 1)
-    if not len(positives) or not len(mixture):
+    if not len(positives) or unlabelled.isEmpty():
         return QualityModel(*np.ones((3, len(FEATURES))), neutral)
 
-    model = QualityModel(*np.quantile(positives, USUAL_QUANTILES, axis=0), mixture.std(axis=0) + 1e-3, neutral)
-    positives, mixture = model.inputs(positives), model.inputs(mixture)
+    features = checkpoint(describe_texts(texts_of(unlabelled).select("text")))
+    # The last digits depend on the order in which Spark adds.
+    deviations = np.round(features.agg(*map(F.stddev_pop, FEATURES)).first(), 9)
+    model = QualityModel(*np.quantile(positives, USUAL_QUANTILES, axis=0), deviations + 1e-3, neutral)
+    positives, mixture = model.inputs(positives), _mixture_of(features, model)
     ridge = np.append(np.full(len(neutral) - 1, RIDGE / len(positives)), 0)
     floor = np.append(np.zeros(len(neutral) - 1), -np.inf)
 
     # Telling trusted from unlabelled ranks documents as telling good from junk does, and needs no prior.
     ranking = descend(lambda w: _contrast_gradient(w, positives, mixture) + ridge * w, neutral, floor=floor)
-    prior = _estimate_prior(replace(model, weights=ranking), positives @ ranking, unlabelled)
+    prior = _estimate_prior(ranking, positives @ ranking, mixture)
     weights = descend(lambda w: risk_gradient(w, positives, mixture, prior) + ridge * w, ranking, floor=floor)
     return replace(model, weights=weights, class_prior=prior)
 
@@ -69,35 +94,66 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return annotate(docs, partial(_score, model=model), "quality_score double")
 
 
-def risk_gradient(weights: np.ndarray, positives: np.ndarray, mixture: np.ndarray, prior: float) -> np.ndarray:
+def risk_gradient(
+    weights: np.ndarray, positives: np.ndarray, mixture: Mixture | np.ndarray, prior: float
+) -> np.ndarray:
     """The gradient of the non-negative risk under the sigmoid loss.
 
     The loss of accepting junk is that of accepting the whole mixture, less the part that its good documents explain.
     If this comes out negative the model has overfitted, and the step raises it again.
     """
-    accepted, mixed = sigmoid(positives @ weights), sigmoid(mixture @ weights)
-    good_slope = prior * positives.T @ (accepted * (1 - accepted)) / len(positives)
-    junk_slope = mixture.T @ (mixed * (1 - mixed)) / len(mixture) - good_slope
-    junk_risk = mixed.mean() - prior * accepted.mean()
+    accepted = prior * _acceptance(positives, weights) / len(positives)
+    junk = _total(mixture, partial(_acceptance, weights=weights)) / len(mixture) - accepted
+    junk_risk, junk_slope, good_slope = junk[0], junk[1:], accepted[1:]
     return (junk_slope if junk_risk >= 0 else -junk_slope) - good_slope
 
 
-def _contrast_gradient(weights: np.ndarray, positives: np.ndarray, mixture: np.ndarray) -> np.ndarray:
-    missed, mixed = sigmoid(-(positives @ weights)), sigmoid(mixture @ weights)
-    return mixture.T @ mixed / len(mixture) - positives.T @ missed / len(positives)
+def _acceptance(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of the rows' scores, followed by its gradient."""
+    scores = sigmoid(inputs @ weights)
+    return np.append(scores.sum(), inputs.T @ (scores * (1 - scores)))
+
+
+def _contrast_gradient(weights: np.ndarray, positives: np.ndarray, mixture: Mixture) -> np.ndarray:
+    mixed_slope = _total(mixture, lambda inputs: inputs.T @ sigmoid(inputs @ weights)) / len(mixture)
+    return mixed_slope - positives.T @ sigmoid(-(positives @ weights)) / len(positives)
+
+
+def _mixture_of(features: DataFrame, model: QualityModel) -> Mixture:
+    ranges = zip(FEATURES, model.lows.tolist(), model.highs.tolist())
+    is_unusual = reduce(or_, (~F.col(name).between(low, high) for name, low, high in ranges))
+    size, n_unusual = features.agg(F.count("*"), F.count_if(is_unusual)).first()
+    rows = features.where(is_unusual)
+    if n_unusual <= ROWS_PER_PROCESS:
+        collected = features_of(rows.toArrow())
+        unusual = model.inputs(collected[np.lexsort(collected.T)])
+    else:
+        spread = rows.repartition(n_unusual // ROWS_PER_PROCESS + 1)
+        blocks = checkpoint(spread.mapInArrow(partial(_input_blocks, model=model), "inputs binary"))
+        unusual = blocks.rdd.map(lambda block: np.frombuffer(block.inputs).reshape(-1, len(model.weights)))
+    return Mixture(size, size - n_unusual, model.inputs(model.lows[np.newaxis]), unusual)
+
+
+def _input_blocks(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+    """Each batch's inputs as one value, so that the many steps of a fit decode no rows."""
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"inputs": [model.inputs(features_of(batch)).tobytes()]})
+
+
+def _total(inputs: Mixture | RDD | np.ndarray, measure: Measure) -> np.ndarray:
+    if isinstance(inputs, Mixture):
+        return inputs.n_usual * measure(inputs.usual) + _total(inputs.unusual, measure)
+    return inputs.map(measure).treeReduce(add) if isinstance(inputs, RDD) else measure(inputs)
 
 
-def _estimate_prior(ranker: QualityModel, trusted_margins: np.ndarray, unlabelled: DataFrame) -> float:
+def _estimate_prior(ranking: np.ndarray, trusted_margins: np.ndarray, mixture: Mixture) -> float:
     """Above a margin that no junk reaches, the unlabelled share is the prior times the trusted share.
 
     Every threshold thus bounds the prior from above. The one taken has the lowest bound, allowing for sampling error.
     """
     quantiles = np.quantile(trusted_margins, np.linspace(0, 1, PRIOR_THRESHOLDS), method="lower")
     thresholds = np.unique(quantiles) - 1e-9
-    bands = map_texts(texts_of(unlabelled), partial(_band, ranker=ranker, thresholds=thresholds), "band bigint")
-    band_sizes = np.zeros(len(thresholds) + 1)
-    for band, size in bands.groupBy("band").count().collect():
-        band_sizes[band] = size
+    band_sizes = _total(mixture, partial(_band_sizes, ranking=ranking, thresholds=thresholds))
 
     unlabelled_shares = 1 - np.cumsum(band_sizes)[:-1] / band_sizes.sum()
     trusted_shares = 1 - np.searchsorted(np.sort(trusted_margins), thresholds) / len(trusted_margins)
@@ -107,8 +163,8 @@ def _estimate_prior(ranker: QualityModel, trusted_margins: np.ndarray, unlabelle
     return min(float(unlabelled_shares[best] / trusted_shares[best]), 1.0)
 
 
-def _band(texts: pa.StringArray, ranker: QualityModel, thresholds: np.ndarray) -> dict[str, np.ndarray]:
-    return {"band": np.searchsorted(thresholds, ranker.margins(feature_matrix(count_statistics(texts))))}
+def _band_sizes(inputs: np.ndarray, ranking: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    return np.bincount(np.searchsorted(thresholds, inputs @ ranking), minlength=len(thresholds) + 1)
 
 
 def _score(texts: pa.StringArray, model: QualityModel) -> dict[str, np.ndarray]:

@@ -3,14 +3,17 @@
 import random
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from oreflow.llm import queries
+from oreflow.llm import quality_classifier, queries
 from oreflow.llm.boosted_trees import fit_forest
-from oreflow.llm.fitting import collect_sample, labelled_texts, sigmoid
+from oreflow.llm.fitting import collect_sample, descend, labelled_texts, sigmoid
 from oreflow.llm.quality_classifier import fit_quality_model, risk_gradient, score_quality
+from oreflow.llm.text_statistics import count_statistics, feature_matrix
 from tests.llm.support import ODD_TEXTS, documents, f1_score, prose, scrambled_texts, stored_labels, words_of
 from tests.support import assert_rows, data_dir, frame, rows_of, write_parquet
 
@@ -97,6 +100,25 @@ def test_the_class_prior_is_estimated_without_an_example_of_junk(spark, good_sha
     assert np.mean([(score >= 0.3) == (doc_id < n_good) for doc_id, score in scores]) > 0.99
 
 
+def test_junk_too_rare_for_a_sample_shapes_the_weights_and_the_scales(spark):
+    rng = random.Random(7)
+    good = [prose(rng, rng.randint(30, 200)) for _ in range(3300)]
+    # Made up for the test: prose that is deliberately corrupted, often by capitals and three times by digits.
+    texts = [text.replace("a", "4") for text in good[:3]] + [text.upper() for text in good[3:600]] + good[600:3000]
+    model = fit_quality_model(documents(spark, good[3000:]), documents(spark, texts), max_rows=300)
+    assert score_quality(documents(spark, texts[:3]), model).where("quality_score < 0.3").count() == 3
+    assert model.scales == pytest.approx(feature_matrix(count_statistics(pa.array(texts))).std(axis=0) + 1e-3)
+
+
+def test_sums_spread_over_tasks_give_the_same_model(spark, monkeypatch):
+    # Each step is a Spark job once the sums are spread, and a few of them show any difference.
+    monkeypatch.setattr(quality_classifier, "descend", partial(descend, steps=5))
+    expected = queries.trained_quality_model(spark, data_dir("sf0.01"))
+    monkeypatch.setattr(quality_classifier, "ROWS_PER_PROCESS", 150)
+    model = queries.trained_quality_model(spark, data_dir("sf0.01"))
+    assert model.weights == pytest.approx(expected.weights, abs=1e-9) and model.class_prior == expected.class_prior
+
+
 @pytest.mark.parametrize(("prior", "sign"), [(0.2, 1), (1.0, -1)])
 def test_a_negative_junk_risk_is_pushed_back_up(prior, sign):
     rng = np.random.default_rng(2)
