@@ -8,6 +8,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from oreflow.functions.casts import to_date, to_double, to_long, to_timestamp
 from oreflow.functions.dates import iso_week, utc_date, year_month
@@ -107,17 +108,38 @@ def build_summary(silver: DataFrame, name: str, runs: Sequence[Run]) -> DataFram
 def build_gold(silver: DataFrame, runs: Sequence[Run]) -> dict[str, DataFrame]:
     """All six summaries. The work that grows with the orders is done once, and each summary rolls up its result."""
     facts = sales_facts(silver, runs)
-    totals = aggregate(
-        facts,
-        ["run_index", "order_date", "region", "category"],
+    condensed = checkpoint(union_all([_subtotals(facts), _first_visits(facts)]))
+    dated = union_all([condensed, _labels_by_day(condensed)])
+
+    def roll_up(name: str, summary: Summary) -> DataFrame:
+        rows = (dated if summary.is_period else condensed).where(f"{summary.source} IS NOT NULL")
+        return _summarise(rows, summary, runs, f"coalesce(sum(first_visits_{name}), 0)")
+
+    return {name: roll_up(name, summary) for name, summary in SUMMARIES.items()}
+
+
+def _subtotals(facts: DataFrame) -> DataFrame:
+    """Each run's sums per day, per month and region, and per month and category. A row's other keys are null.
+
+    Grouping by day and both labels would combine few orders before the shuffle. The periods still need to know their
+    labels, so ``sold_on`` tells for each day of the month whether the group had an order.
+    """
+    groups = (["order_date"], ["month", "region"], ["month", "category"])
+    sold_on = (f"bool_or(day = {day})" for day in range(1, 32))
+    measures = (
         *(f"sum({name}) AS {name}" for name in ("orders", "identified_orders", "quantity")),
         f"{money_subtotal('revenue')} AS revenue",
+        f"array({', '.join(sold_on)}) AS sold_on",
     )
-    condensed = checkpoint(union_all([totals, _first_visits(facts)]))
-    return {
-        name: _summarise(condensed, summary, runs, f"coalesce(sum(first_visits_{name}), 0)")
-        for name, summary in SUMMARIES.items()
-    }
+    dated = facts.selectExpr("*", "trunc(order_date, 'month') AS month", "dayofmonth(order_date) AS day")
+    keys = ("run_index", "order_date", "month", "region", "category")
+    return dated.groupingSets([["run_index", *group] for group in groups], *keys).agg(*map(F.expr, measures))
+
+
+def _labels_by_day(subtotals: DataFrame) -> DataFrame:
+    """A row for each day on which a region had an order, and the same for categories. These rows hold no sums."""
+    days = subtotals.where("month IS NOT NULL").selectExpr("*", "posexplode(sold_on) AS (place, sold)")
+    return days.where("sold").selectExpr("run_index", "date_add(month, place) AS order_date", "region", "category")
 
 
 def _first_visits(facts: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from oreflow.operators import csv_cleaning
 from oreflow.operators.frames import checkpoint
+from oreflow.operators.gold import build_gold
 from oreflow.operators.lookup import join_lookup
 from oreflow.operators.ranking import in_order, number_rows
 from oreflow.queries import gold, monitoring, sales, silver, uploads
-from oreflow.queries.tables import read_table
+from oreflow.queries.tables import REPORT_RUN, read_table
 from oreflow.session import shared_folder
 from oreflow.sources.inbox import TableInbox
 from tests.support import assert_rows, frame, object_table, plan_of, settings
@@ -65,6 +66,22 @@ def test_filters_reach_the_scan(spark, folders, query, pushed):
     assert pushed in plan_of(query(spark, folders["usual"]))
 
 
+def test_gold_condenses_silver_in_two_scans_to_days_and_labels_and_not_their_combinations(spark):
+    days, regions, categories = 10, 11, 13
+    orders = spark.range(days * regions * categories).selectExpr(
+        f"date_add(DATE '2025-01-01', int(id % {days})) AS order_date",
+        f"string(id % {regions}) AS region",
+        f"string(id % {categories}) AS category",
+        "string(IF(id % 5 = 0, 0, id)) AS customer_email",
+    )
+    with mock.patch("oreflow.operators.gold.checkpoint", side_effect=checkpoint) as stored:
+        build_gold(checkpoint(orders), [REPORT_RUN])
+    condensed = stored.call_args.args[0].select("*")
+    assert condensed.count() <= 2 * days + regions + categories
+    assert len(re.findall(r"^\(\d+\) Scan", plan_of(condensed), re.MULTILINE)) == 2
+    assert not re.search("Broadcast|ObjectHashAggregate|SortAggregate", plan_of(condensed))
+
+
 def test_small_files_are_cleaned_without_a_shuffle_and_split_into_records_once(spark):
     objects = checkpoint(object_table(spark, {f"{number}.csv": b"a\n1\n" for number in range(500)}))
     rows = csv_cleaning.clean_rows(csv_cleaning.clean_chunks(TableInbox(objects).chunks()))
