check_required_fields: shuffle row digests, not whole rows

Symptom: Counting the nulls in three fields shuffled 134 MB for 37 MB of orders.
Evidence: The step that drops repeated rows wrote all of it, sending all 14 columns of 1.24 million rows although only four flags of each are counted.
Fix: Work out the flags first, and drop repeats on the run id, those flags and a SHA-256 of the raw row; columns without one exact spelling, such as doubles and maps, are still compared directly.
Effect: at 1 GB of input CPU 172 -> 149 s, shuffle 1.38 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 596 -> 468 s, shuffle 8.30 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 187 -> 172 s, shuffle 1.37 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -5,9 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from oreflow.functions.identity import row_identity
 from oreflow.functions.numbers import money, money_total
 from oreflow.functions.sql import literal, quoted
-from oreflow.operators.frames import aggregate, checkpoint_and_measure, union_all, with_columns
+from oreflow.operators.frames import aggregate, checkpoint_and_measure, column_types, union_all, with_columns
 from oreflow.operators.gold import SUMMARIES, Summary, sales_facts
 from oreflow.operators.silver import NEVER_NEGATIVE, drop_repeats, null_negatives, tidy_cells
 from oreflow.runs import RUN_ID, Run
@@ -42,22 +43,28 @@ def warn_about_nulls(null_counts: Mapping[str, int | None], subject: str) -> Non
 def required_field_report(bronze: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """Per run and required field, its nulls in silver and how many of them were negative numbers.
 
-    Gaps are logged as warnings; they stop nothing.
+    Gaps are logged as warnings; they stop nothing. Repeats are told by the identity that a row has before cleaning, and
+    only that and a few flags are shuffled.
     """
-    tidy = tidy_cells(drop_repeats(bronze))
+    cells = {name: data_type for name, data_type in column_types(bronze).items() if name != RUN_ID}
+    identity = {f"_identity_{index}": part for index, part in enumerate(row_identity(cells))}
+    tidy = tidy_cells(with_columns(bronze, identity))
     was_negative = {name: f"_negative_{name}" for name in NEVER_NEGATIVE if name in bronze.columns}
     silver = null_negatives(with_columns(tidy, {flag: f"{name} < 0" for name, flag in was_negative.items()}))
+    filled = {name: f"_filled_{index}" for index, name in enumerate(fields)}
+    marks = (f"IF({quoted(name)} IS NULL, NULL, true) AS {filled[name]}" for name in filled if name in bronze.columns)
+    flags = drop_repeats(silver.selectExpr(RUN_ID, *identity, *marks, *was_negative.values()))
     findings = (
         f"""struct(
             {literal(name)} AS field_name,
             count(*) AS row_count,
-            {null_count(bronze, name)} AS null_count,
+            {null_count(flags, filled[name])} AS null_count,
             count_if({was_negative.get(name, "false")}) AS negative_count,
-            {null_count(bronze, name)} = 0 AS passed
+            {null_count(flags, filled[name])} = 0 AS passed
         )"""
         for name in fields
     )
-    per_run = aggregate(silver, [f"{RUN_ID} AS run_id"], f"array({', '.join(findings)}) AS findings")
+    per_run = aggregate(flags, [f"{RUN_ID} AS run_id"], f"array({', '.join(findings)}) AS findings")
     report, null_counts = checkpoint_and_measure(
         per_run.selectExpr("run_id", "inline(findings)"),
         {name: f"sum(IF(field_name = {literal(name)}, null_count, 0))" for name in fields},

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from oreflow.operators import csv_cleaning
-from oreflow.operators.frames import checkpoint
+from oreflow.operators.frames import checkpoint, checkpoint_and_measure
 from oreflow.operators.gold import build_gold
 from oreflow.operators.lookup import join_lookup
 from oreflow.operators.ranking import in_order, number_rows
 from oreflow.queries import gold, monitoring, sales, silver, uploads
-from oreflow.queries.tables import REPORT_RUN, read_table
+from oreflow.queries.tables import ORDER_COLUMNS, REPORT_RUN, read_table
 from oreflow.session import shared_folder
 from oreflow.sources.inbox import TableInbox
 from tests.support import assert_rows, frame, object_table, plan_of, settings
@@ -82,6 +82,15 @@ def test_gold_condenses_silver_in_two_scans_to_days_and_labels_and_not_their_com
     assert not re.search("Broadcast|ObjectHashAggregate|SortAggregate", plan_of(condensed))
 
 
+def test_the_required_field_check_scans_once_and_shuffles_no_cell_of_an_order(spark, folders):
+    with mock.patch("oreflow.operators.checks.checkpoint_and_measure", side_effect=checkpoint_and_measure) as stored:
+        silver.check_required_fields(spark, folders["usual"])
+    plan = plan_of(stored.call_args.args[0])
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan, re.MULTILINE)
+    assert len(shuffled) == 2 and ORDER_COLUMNS.keys().isdisjoint(re.findall(r"(\w+)#", "".join(shuffled)))
+    assert plan.count("ReadSchema") == 1 and "Broadcast" not in plan
+
+
 def test_small_files_are_cleaned_without_a_shuffle_and_split_into_records_once(spark):
     objects = checkpoint(object_table(spark, {f"{number}.csv": b"a\n1\n" for number in range(500)}))
     rows = csv_cleaning.clean_rows(csv_cleaning.clean_chunks(TableInbox(objects).chunks()))
